@@ -20,27 +20,24 @@ def without_byte_order_mark(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted; null if its quoting is broken."""
+    """The line's fields, unquoted and null where empty; null if its quoting is broken."""
     closed = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
+    quoted = F.when(~line.contains('"'), F.split(line, ",")).when(
         closed.rlike(rf"\A(?:{_FIELD},)++\z"), F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"))
     )
+    return F.transform(quoted, _unquote)
 
 
-def unquote(field: Column) -> Column:
-    """A field's text, with an empty one read as null."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+def fits(text: Column, kind: T.DataType) -> Column:
+    """Whether non-null text spells a value of the type, within its range."""
+    value = text.try_cast(kind)
+    in_range = F.abs(value) < float("inf") if isinstance(kind, T.DoubleType) else value.isNotNull()
+    return text.rlike(rf"\A(?:{_spelling(kind)})\z") & in_range
 
 
-def parse(text: Column, kind: T.DataType) -> Column:
-    """The text as a value of the type; null if it is misspelt or out of range."""
-    if isinstance(kind, T.StringType):
-        return text
-    value = F.when(text.rlike(rf"\A(?:{_spelling(kind)})\z"), text.try_cast(kind))
-    if isinstance(kind, T.DoubleType):
-        return F.when(F.abs(value) < float("inf"), value)
-    return value
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
 
 def _spelling(kind: T.DataType) -> str:

@@ -48,6 +48,16 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def bit_block(number: Column) -> Column:
+    """Which 64-bit word holds a whole number, in a set stored as one bit per number."""
+    return F.shiftright(number, 6)
+
+
+def bit_in_block(number: Column) -> Column:
+    """The word in which only that number's bit is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 def logistic(log_odds: Column) -> Column:
     """The probability that goes with the given log-odds."""
     return 1 / (1 + F.exp(-log_odds))

@@ -14,8 +14,8 @@ def churn_intervals(tables: Tables, resamples: int = 10_000, seed: int = 0) -> D
     """95% percentile-bootstrap intervals for the at most twelve groups of the driver matrix."""
     installed = subscribers(tables, FLAGS, installed=True)
     rows = [
-        (*group, customers, churned / customers, *rate_interval(customers, churned, resamples, seed))
-        for *group, customers, churned in churn_counts(installed, *FLAGS, delay_bucket()).collect()
+        (*group, size, lost / size, *rate_interval(size, lost, resamples, seed))
+        for *group, size, lost in churn_counts(installed, *FLAGS, delay_bucket()).collect()
     ]
     schema = (
         "has_ticket int, has_upsell int, delay_bucket string, customers bigint, "

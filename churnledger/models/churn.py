@@ -106,7 +106,8 @@ def reason_codes(rows: DataFrame, model: PipelineModel, min_prob: float, reasons
     averages = prepared.agg(*[or_zero(F.avg(part)) for part in log_odds.values()]).first()
     contributions = [
         F.struct(
-            F.round(part - average, SCORE_PLACES).alias("contribution"), F.lit(factor).alias("reason")
+            F.round(part - average, SCORE_PLACES).alias("contribution"),
+            F.lit(factor).alias("reason"),
         )
         for (factor, part), average in zip(log_odds.items(), averages)
     ]
@@ -127,7 +128,11 @@ def reason_codes(rows: DataFrame, model: PipelineModel, min_prob: float, reasons
 
 def addon_interactions() -> Factors:
     """Inputs that let an add-on matter more for some customers than for others."""
-    conditions = [f"delay > {rules.SLA_DAYS}", "tickets_first_60d > 0", "contract_length_months >= 36"]
+    conditions = [
+        f"delay > {rules.SLA_DAYS}",
+        "tickets_first_60d > 0",
+        "contract_length_months >= 36",
+    ]
     return {"addon_interaction": [f"has_upsell = 1 AND {condition}" for condition in conditions]}
 
 

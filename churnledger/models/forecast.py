@@ -32,8 +32,9 @@ def regional_revenue(tables: Tables, prices: PriceList, cutoff: date, months: in
     is_outcome = month_of("payment_date").between(first, last)
     revenue = materialize(
         paid_per_customer(
-            tables.payments.where(is_history | is_outcome),
+            tables.payments,
             tables.customers,
+            is_history | is_outcome,
             cycle=F.when(is_history, -quotient(days_ago, rules.CYCLE_DAYS)),
             month=F.when(is_outcome, month_of("payment_date")),
         )

@@ -38,10 +38,12 @@ class Fit:
     def table(self, spark: SparkSession, **counts: int) -> DataFrame:
         """One row per term, each with the state of the fit and the given counts."""
         estimates = zip(self.terms, self.coefficients, self.std_errors or [None] * len(self.terms))
-        schema = "term string, coefficient double, std_error double, converged boolean, iterations int"
+        shared = (self.converged, self.iterations, *counts.values())
+        schema = "term string, coefficient double, std_error double"
+        schema += ", converged boolean, iterations int"
         return literal_table(
             spark,
-            [(*estimate, self.converged, self.iterations, *counts.values()) for estimate in estimates],
+            [(*estimate, *shared) for estimate in estimates],
             schema + "".join(f", {name} bigint" for name in counts),
         )
 

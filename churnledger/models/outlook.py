@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from churnledger import rules
 from churnledger.functions.dates import month_number, month_of
+from churnledger.functions.numbers import bit_block, bit_in_block
 from churnledger.functions.terms import is_attempt, is_failed, is_paid
 from churnledger.operators.series import literal_table, steps
 
@@ -20,30 +21,36 @@ def monthly_moves(
     """Count the moves between the states of consecutive months, over all subscriptions.
 
     A month is 'cancelled' if the subscription ends in it, else 'failed' with any failed payment,
-    else 'paid' with any paid one, else 'idle'. An account's payments shrink to two sets of
-    months before the shuffle.
+    else 'paid' with any paid one, else 'idle'. An account's payments shrink to one bit per
+    month and outcome before the shuffle.
     """
     month, end_month = F.col("month"), month_of("cancellation_date")
-    payment_months = (
+    months_with = [
+        F.bit_or(F.when(outcome, bit_in_block(month))).alias(name)
+        for name, outcome in (("failed", is_failed()), ("paid", is_paid()))
+    ]
+    calendars = (
         payments.where(is_attempt())
+        .withColumn("month", month_of("payment_date"))
+        .groupBy("customer_id", bit_block(month).alias("block"))
+        .agg(F.struct(*months_with).alias("bits"))
         .groupBy("customer_id")
-        .agg(
-            F.collect_set(F.when(is_failed(), month_of("payment_date"))).alias("failed_in"),
-            F.collect_set(F.when(is_paid(), month_of("payment_date"))).alias("paid_in"),
-        )
+        .agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("calendar"))
     )
 
     def state(of: Column) -> Column:
+        bits = F.try_element_at("calendar", bit_block(of))
         return (
-            F.when(of == end_month, "cancelled")
-            .when(F.array_contains("failed_in", of), "failed")
-            .when(F.array_contains("paid_in", of), "paid")
+            F.when(of == F.col("end_month"), "cancelled")
+            .when(bits["failed"].bitwiseAND(bit_in_block(of)) != 0, "failed")
+            .when(bits["paid"].bitwiseAND(bit_in_block(of)) != 0, "paid")
             .otherwise("idle")
         )
 
     last_month = F.least(end_month, F.lit(month_number(window_end)))
     return (
-        subscriptions.join(payment_months, "customer_id", "left")
+        subscriptions.withColumn("end_month", end_month)
+        .join(calendars, "customer_id", "left")
         .withColumn("month", steps(month_of("start_date"), last_month - 1))
         .groupBy(state(month).alias("origin"), state(month + 1).alias("target"))
         .agg(F.count("*").alias("moves"))

@@ -72,5 +72,6 @@ def train(days: DataFrame, cutoff: date) -> PipelineModel:
 def score(charges: DataFrame, days: DataFrame, model: PipelineModel, cutoff: date) -> DataFrame:
     """Each charge from `cutoff` on, with its outcome and its predicted fail_prob."""
     is_scored, day = F.col("payment_date") >= cutoff, ["customer_id", "payment_date"]
-    chances = classifier.predict(model, days.where(is_scored), "fail_prob").select(*day, "fail_prob")
+    predicted = classifier.predict(model, days.where(is_scored), "fail_prob")
+    chances = predicted.select(*day, "fail_prob")
     return lookup(charges.where(is_scored), chances, on=day).distinct().drop("payment_date")

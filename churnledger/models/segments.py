@@ -64,7 +64,7 @@ def assign(customers: DataFrame, scaling: DataFrame, centres: DataFrame) -> Data
     point = _scaled(scaling)
     distances = [
         F.struct(
-            sum((value - middle) ** 2 for value, middle in zip(point, row.centre)).alias("distance"),
+            sum((x - middle) ** 2 for x, middle in zip(point, row.centre)).alias("distance"),
             F.lit(row.segment).alias("segment"),
         )
         for row in centres.collect()

@@ -12,6 +12,8 @@ from churnledger.operators.ordered import SLICE, Slices, following, previous, ru
 from churnledger.operators.skew import broadcast_if_small
 
 PAYMENT = ["payment_id", "customer_id", "payment_date", "amount"]
+ACCOUNT = ["customer_id"]
+SAME_CHARGE = ["customer_id", "amount"]
 IN_ORDER = ["payment_date", "payment_id"]
 
 
@@ -20,7 +22,7 @@ def failure_streaks(payments: DataFrame, min_failures: int = 2) -> DataFrame:
     attempts = payments.where(is_attempt()).select(*PAYMENT, is_paid().alias("paid"))
     ended_by = following(F.when(F.col("paid"), F.col("payment_id")))
     return (
-        scan(attempts, ["customer_id"], IN_ORDER, distinct=True, ended_by=ended_by)
+        scan(attempts, ACCOUNT, IN_ORDER, distinct=True, sampled=payments, ended_by=ended_by)
         .where(~F.col("paid"))
         .groupBy("customer_id", "ended_by")
         .agg(
@@ -49,7 +51,7 @@ def failure_recoveries(payments: DataFrame, max_days: int = 14) -> DataFrame:
     retry = following(F.when(F.col("paid"), F.struct(*IN_ORDER)))
     days = F.datediff("retry.payment_date", "payment_date")
     return (
-        scan(attempts, ["customer_id", "amount"], IN_ORDER, distinct=True, retry=retry)
+        scan(attempts, SAME_CHARGE, IN_ORDER, distinct=True, sampled=payments, retry=retry)
         .where(~F.col("paid"))
         .select(
             *PAYMENT,
@@ -64,7 +66,7 @@ def double_charges(payments: DataFrame, max_days: int = 3) -> DataFrame:
     paid = payments.where(is_attempt() & is_paid() & (F.col("amount") > 0)).select(*PAYMENT)
     before = previous(F.struct(*IN_ORDER))
     return (
-        scan(paid, ["customer_id", "amount"], IN_ORDER, distinct=True, before=before)
+        scan(paid, SAME_CHARGE, IN_ORDER, distinct=True, sampled=payments, before=before)
         .select(
             *PAYMENT,
             F.col("before.payment_id").alias("previous_payment_id"),
@@ -77,12 +79,13 @@ def double_charges(payments: DataFrame, max_days: int = 3) -> DataFrame:
 def statements(payments: DataFrame) -> DataFrame:
     """Numbered statement lines with the total paid to date and over the last 90 days."""
     paid_amount = or_zero(F.when(is_paid(), F.col("amount"))).alias("paid_amount")
-    dated = payments.where(filled("customer_id", "payment_date"))
-    slices = Slices(dated, ["customer_id"], IN_ORDER)
-    lines = slices.assign_distinct(dated.select("customer_id", *IN_ORDER, paid_amount))
+    numbered_days = payments.withColumn("day", F.unix_date("payment_date"))
+    slices = Slices(numbered_days, ACCOUNT, ["day", "payment_id"])
+    dated = numbered_days.where(filled("customer_id", "payment_date"))
+    lines = slices.assign_distinct(dated.select("customer_id", "day", "payment_id", paid_amount))
 
     # The 90 days of a sliced account reach into other slices, so they come from daily totals.
-    day = ["customer_id", SLICE, "payment_date"]
+    day = ["customer_id", SLICE, "day"]
     sliced_days = (
         lines.where(slices.is_cut)
         .groupBy(*day)
@@ -99,7 +102,7 @@ def statements(payments: DataFrame) -> DataFrame:
         .select(
             "payment_id",
             "customer_id",
-            "payment_date",
+            F.date_from_unix_date("day").alias("payment_date"),
             "line_no",
             "paid_amount",
             "paid_to_date",
@@ -112,8 +115,7 @@ def _last_90_days(account: WindowSpec) -> Column:
     """A difference of two running sums: linear time, where a sliding frame is re-added."""
 
     def paid_through(days_ago: int) -> Column:
-        by_day = account.orderBy(F.unix_date("payment_date"))
-        frame = by_day.rangeBetween(Window.unboundedPreceding, -days_ago)
+        frame = account.orderBy("day").rangeBetween(Window.unboundedPreceding, -days_ago)
         return or_zero(F.sum("paid_amount").over(frame))
 
     return paid_through(0) - paid_through(90)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from churnledger import rules
 from churnledger.functions.numbers import or_zero, quotient
-from churnledger.functions.terms import billed_until, charges_through, filled, is_attempt
+from churnledger.functions.terms import (
+    billed_until,
+    charges_through,
+    filled,
+    is_attempt,
+    is_churned,
+)
 from churnledger.operators.customers import paid_totals, with_addon_fees
 from churnledger.operators.ordered import Slices, running_total
 from churnledger.operators.series import stack, steps
@@ -136,7 +142,7 @@ def addon_early_billing(
             "customer_id",
             early.alias("early_charges"),
             (early * fee).alias("early_amount"),
-            F.coalesce(bought > F.col("cancellation_date"), F.lit(False)).alias("after_cancellation"),
+            (is_churned() & (bought > F.col("cancellation_date"))).alias("after_cancellation"),
         )
         .distinct()
     )

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnledger.functions.csv_text import parse, split_fields, unquote, without_byte_order_mark
+from churnledger.functions.csv_text import fits, split_fields, without_byte_order_mark
 from churnledger.functions.numbers import MONEY
 from churnledger.functions.terms import filled
 from churnledger.operators.skew import lookup
-from churnledger.sources.schemas import BRANCH_FILES, FEEDS
+from churnledger.sources.schemas import BRANCH_FILES, FEEDS, TEXT
 
 LINE = FEEDS["csv_lines"].names
 
@@ -28,27 +28,36 @@ def judge_lines(lines: DataFrame, schemas: Mapping[str, StructType] = BRANCH_FIL
         .groupBy("file_name", F.coalesce(*announced).alias("table_name"))
         .agg(F.lit(True).alias("has_header"))
     )
-    body = lines.where(F.col("line_no") > 1)
-    width = max(len(schema) for schema in schemas.values())
-    faults = [F.when(F.col("table_name") == table, _fault(s)) for table, s in schemas.items()]
+    layouts = [
+        F.when(F.col("table_name") == table, F.lit([c.dataType.typeName() for c in schema]))
+        for table, schema in schemas.items()
+    ]
+    typed = dict.fromkeys(c.dataType for s in schemas.values() for c in s if c.dataType != TEXT)
+
+    def is_valid(text: Column, kind: Column) -> Column:
+        return F.coalesce(*[F.when(kind == known.typeName(), fits(text, known)) for known in typed])
+
+    verdicts = F.zip_with("fields", "kinds", lambda t, k: F.when(t.isNotNull(), is_valid(t, k)))
     outcome = (
         F.when(~filled("has_header"), "bad_header")
         .when(F.col("line_text") == "", "blank")
-        .otherwise(F.coalesce(*faults, F.lit("loaded")))
+        .when(~F.array_size("fields").eqNullSafe(F.array_size("kinds")), "bad_shape")
+        .when(F.array_contains(verdicts, False), "bad_value")
+        .when(F.get("fields", 0).isNull(), "no_id")
+        .otherwise("loaded")
     )
-    fields = {_field(i): unquote(F.get("fields", i)) for i in range(width)}
+    body = lines.where(F.col("line_no") > 1)
     return (
         lookup(body, sound_files, on=["file_name", "table_name"], sampled=lines)
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumns(fields)
-        .select(*LINE, *fields, outcome.alias("outcome"))
+        .withColumns({"fields": split_fields(F.col("line_text")), "kinds": F.coalesce(*layouts)})
+        .select(*LINE, "fields", outcome.alias("outcome"))
     )
 
 
 def records(judged: DataFrame, table: str) -> DataFrame:
     """The typed rows of one table's loaded lines, with the line_id that each came from."""
     values = [
-        F.col(_field(i)).try_cast(column.dataType).alias(column.name)
+        F.get("fields", i).try_cast(column.dataType).alias(column.name)
         for i, column in enumerate(BRANCH_FILES[table])
     ]
     loaded = judged.where((F.col("table_name") == table) & (F.col("outcome") == "loaded"))
@@ -63,7 +72,7 @@ def refused_lines(judged: DataFrame) -> DataFrame:
 
 def line_outcomes(judged: DataFrame) -> DataFrame:
     """Every line's outcome and, where it was loaded, the id of its record."""
-    record_id = F.when(F.col("outcome") == "loaded", F.col(_field(0)).try_cast("long"))
+    record_id = F.when(F.col("outcome") == "loaded", F.get("fields", 0).try_cast("long"))
     return judged.select("line_id", "table_name", "outcome", record_id.alias("record_id"))
 
 
@@ -71,7 +80,7 @@ def judge_payment_lines(lines: DataFrame) -> DataFrame:
     """Judge the payment files alone. An amount wider than a money field is refused outright."""
     schema = BRANCH_FILES["payments"]
     relevant = lines.where((F.col("table_name") == "payments") | (F.col("line_no") == 1))
-    amount, outcome = F.col(_field(schema.names.index("amount"))), F.col("outcome")
+    amount, outcome = F.get("fields", schema.names.index("amount")), F.col("outcome")
     is_padded = amount.rlike(f"[0-9]{{{MONEY.precision - MONEY.scale + 1}}}")
     return judge_lines(relevant, {"payments": schema}).withColumn(
         "outcome", F.when((outcome == "loaded") & is_padded, "bad_value").otherwise(outcome)
@@ -100,15 +109,3 @@ def payment_corrections(judged: DataFrame, ledger: DataFrame) -> DataFrame:
         .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
         .select(*ledger.columns)
     )
-
-
-def _field(position: int) -> str:
-    return f"field_{position}"
-
-
-def _fault(schema: StructType) -> Column:
-    fault = F.when(~F.array_size("fields").eqNullSafe(len(schema)), "bad_shape")
-    for position, column in enumerate(schema):
-        text = F.col(_field(position))
-        fault = fault.when(text.isNotNull() & parse(text, column.dataType).isNull(), "bad_value")
-    return fault.when(~filled(_field(0)), "no_id")

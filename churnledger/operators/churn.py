@@ -53,7 +53,8 @@ def segment_cube(tables: Tables) -> DataFrame:
 def driver_strength(tables: Tables) -> DataFrame:
     """Pearson's chi-square and Cramér's V between churn and each of seven attributes."""
     attributes = [*PROFILE, "delay_bucket", *FLAGS]
-    installed = subscribers(tables, FLAGS, installed=True).withColumn("delay_bucket", delay_bucket())
+    installed = subscribers(tables, FLAGS, installed=True)
+    installed = installed.withColumn("delay_bucket", delay_bucket())
     finest = materialize(churn_counts(installed, *attributes))
     size, lost = _totals(finest)
 
@@ -122,17 +123,18 @@ def upsell_effect(tables: Tables) -> DataFrame:
     A stratum shares signup quarter, age group, channel and delay band. Strata are weighted by
     their buyers, so the adjusted gap is the one that applies to the customers who bought.
     """
-    is_buyer = F.col("has_upsell") == 1
+    is_buyer, quarter = F.col("has_upsell") == 1, F.trunc("signup_date", "quarter")
+    gap = F.try_divide("buyers_lost", "buyers") - F.try_divide("others_lost", "others")
     strata = (
         subscribers(tables, ["has_upsell"], installed=True)
-        .groupBy(F.trunc("signup_date", "quarter"), "age_group", "acquisition_channel", delay_bucket())
+        .groupBy(quarter, "age_group", "acquisition_channel", delay_bucket())
         .agg(
             F.count_if(is_buyer).alias("buyers"),
             F.count_if(is_buyer & is_churned()).alias("buyers_lost"),
             F.count_if(~is_buyer).alias("others"),
             F.count_if(~is_buyer & is_churned()).alias("others_lost"),
         )
-        .withColumn("gap", F.try_divide("buyers_lost", "buyers") - F.try_divide("others_lost", "others"))
+        .withColumn("gap", gap)
     )
 
     def churn_rate(group: str) -> Column:
@@ -159,18 +161,20 @@ def month_end_snapshots(tables: Tables, first_month: date, last_month: date) ->
         return steps(F.greatest(month_of(since), first), F.least(month_of(before) - 1, last))
 
     day = F.col("day")
-    tickets = tables.support_tickets.select("customer_id", "ticket_id", F.col("created_date").alias("day"))
+    tickets = tables.support_tickets.select(
+        "customer_id", "ticket_id", F.col("created_date").alias("day")
+    )
     failures = tables.payments.where(is_failed()).select(
         "customer_id", "payment_id", F.col("payment_date").alias("day")
     )
-    counts = F.struct(F.count("ticket_id").alias("tickets"), F.count("payment_id").alias("failures"))
+    counts = [F.count("ticket_id").alias("tickets"), F.count("payment_id").alias("failures")]
     trouble_by_month = (
         stack([tickets, failures])
         .where(filled("customer_id", "day"))
         .distinct()
         .withColumn("month", months(day, F.date_add(day, rules.TICKET_DAYS + 1)))
         .groupBy("customer_id", "month")
-        .agg(counts.alias("counts"))
+        .agg(F.struct(*counts).alias("counts"))
         .groupBy("customer_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "counts"))).alias("trouble"))
     )

@@ -125,14 +125,14 @@ class Slices:
         """Add one column per measure to rows that have been assigned their slices."""
         rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
         in_slice = Window.partitionBy(*self.partition_keys).orderBy(*self.order)
-        local = rows.withColumns({name: m.over_rows(name, in_slice) for name, m in measures.items()})
+        local = rows.withColumns({n: m.over_rows(n, in_slice) for n, m in measures.items()})
         if not self._cuts:
             return local
 
         # Each cut adds one slice to one key, so this table has at most two rows per cut.
         slice_id = F.struct(*self.keys, SLICE)
         in_key = Window.partitionBy(*self.keys).orderBy(SLICE)
-        carried = F.struct(*[m.over_slices(name, in_key).alias(name) for name, m in measures.items()])
+        carried = F.struct(*[m.over_slices(n, in_key).alias(n) for n, m in measures.items()])
         carries = (
             rows.where(self.is_cut)
             .groupBy(*self.keys, SLICE)
@@ -165,14 +165,15 @@ def scan(
     order: Sequence[str],
     *,
     distinct: bool = False,
+    sampled: DataFrame | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, each taken over a key's rows in `order`.
 
     `rows` is read more than once, so it should be a stored table or little more than one.
-    With `distinct`, identical rows count once.
+    The cuts are taken from `sampled`, if given. With `distinct`, identical rows count once.
     """
-    slices = Slices(rows, keys, order)
+    slices = Slices(sampled or rows, keys, order)
     assigned = slices.assign_distinct(rows) if distinct else slices.assign(rows)
     return slices.scan(assigned, **measures).drop(SLICE)
 
@@ -184,4 +185,5 @@ def number_rows(
     missing = {f"_no_{column}": F.col(column).isNull() for column in order}
     nulls_last = [column for pair in zip(missing, order) for column in pair]
     count = {name: running_total(F.lit(1))}
-    return scan(rows.withColumns(missing), [], nulls_last, distinct=distinct, **count).drop(*missing)
+    numbered = scan(rows.withColumns(missing), [], nulls_last, distinct=distinct, **count)
+    return numbered.drop(*missing)

@@ -26,11 +26,12 @@ def table_row_counts(tables: Tables) -> DataFrame:
 def kpi_snapshot(tables: Tables, paid_only: bool = False) -> DataFrame:
     """The business on one row. Churn is a share of subscriptions, other rates of customers."""
     delay = "installation_delay_days"
+    mean_delay = F.try_divide(exact(F.sum(delay)), F.count(delay))
     figures = side_by_side(
         [
             tables.customers.agg(F.count("*").alias("total")),
             tables.subscriptions.agg(_churn_percent().alias("churn_pct")),
-            tables.installations.agg(F.try_divide(exact(F.sum(delay)), F.count(delay)).alias(delay)),
+            tables.installations.agg(mean_delay.alias(delay)),
             tables.support_tickets.agg(F.count_distinct("customer_id").alias("with_tickets")),
             tables.upsells.agg(F.count_distinct("customer_id").alias("with_upsells")),
             _charges(tables, paid_only).agg(F.sum("amount").alias("total_revenue")),

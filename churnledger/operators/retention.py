@@ -63,6 +63,7 @@ def _recurring_fees(subscriptions: DataFrame, upsells: DataFrame) -> DataFrame:
     contracts = subscriptions.where(filled("start_date")).withColumns(
         {"opened": month_of("start_date"), "closed": month_of("cancellation_date")}
     )
+    base_fees = contracts.withColumn("fee", F.col("monthly_fee"))
     addons = (
         upsells.where(filled("upsell_date"))
         .drop("upsell_type")
@@ -71,7 +72,7 @@ def _recurring_fees(subscriptions: DataFrame, upsells: DataFrame) -> DataFrame:
         .agg(F.sum("upsell_monthly_fee").alias("fee"))
     )
     return (
-        stack([contracts.withColumn("fee", F.col("monthly_fee")), contracts.join(addons, "customer_id")])
+        stack([base_fees, contracts.join(addons, "customer_id")])
         .select("fee", "opened", "closed", F.greatest("opened", "bought").alias("since"))
         .where(~filled("closed") | (F.col("since") < F.col("closed")))
     )

@@ -21,8 +21,10 @@ def receipts(payments: DataFrame) -> DataFrame:
     return payments.where(is_paid() & filled("payment_date", "amount"))
 
 
-def paid_per_customer(payments: DataFrame, customers: DataFrame, **periods: Column) -> DataFrame:
-    """Count and sum receipts per customer and period, next to the customer's profile."""
+def paid_per_customer(
+    payments: DataFrame, customers: DataFrame, covered: Column | bool = True, **periods: Column
+) -> DataFrame:
+    """Count and sum the `covered` receipts per customer and period, beside the customer's row."""
 
     def summarize(rows: DataFrame) -> DataFrame:
         return (
@@ -32,9 +34,9 @@ def paid_per_customer(payments: DataFrame, customers: DataFrame, **periods: Colu
             .join(customers, "customer_id", "left")
         )
 
-    paid = receipts(payments).withColumns(periods)
+    paid = receipts(payments).where(F.lit(covered)).withColumns(periods)
     paid = paid.select("payment_id", "customer_id", "amount", *periods)
-    return within_keys(paid, ["customer_id"], summarize)
+    return within_keys(paid, ["customer_id"], summarize, sampled=payments)
 
 
 def by_segment(payments: DataFrame, customers: DataFrame) -> DataFrame:
@@ -81,9 +83,9 @@ def growth_by_region(
     window_end: date = rules.WINDOW_END,
 ) -> DataFrame:
     """Each region's monthly revenue against the month and the year before, and year to date."""
-    in_window = payments.where(F.col("payment_date").between(window_start, window_end))
+    in_window = F.col("payment_date").between(window_start, window_end)
     monthly = (
-        paid_per_customer(in_window, customers, month=month_of("payment_date"))
+        paid_per_customer(payments, customers, in_window, month=month_of("payment_date"))
         .groupBy("region", "month")
         .agg(F.sum("revenue_paid").alias("revenue_paid"))
     )
@@ -186,4 +188,5 @@ def value_deciles(payments: DataFrame, customers: DataFrame) -> DataFrame:
     )
     ten_rows = Window.partitionBy()
     so_far = F.sum("total_value").over(ten_rows.orderBy("decile"))
-    return deciles.withColumn("cumulative_share", ratio(so_far, F.sum("total_value").over(ten_rows)))
+    overall = F.sum("total_value").over(ten_rows)
+    return deciles.withColumn("cumulative_share", ratio(so_far, overall))

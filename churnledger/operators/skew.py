@@ -2,6 +2,8 @@
 
 A sample of bounded size finds the hot keys, and their rows take a route that never gathers
 them in one task. The sample only chooses routes: results are the same whatever it finds.
+Where the rows are derived from a stored table, pass that as `sampled`: it is counted from its
+footers, and only its key columns are read.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,12 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A table is thought of as equal shares, a few for each task. A key is hot if it fills a share.
-SHARES_PER_TASK = 4
+# A table is thought of as equal shares, several for each task. A key is hot if it fills a share.
+SHARES_PER_TASK = 16
 MAX_SHARES = 16_384
 SAMPLES_PER_SHARE = 32
 MIN_SHARE_ROWS_SETTING = "spark.churnledger.minShareRows"
-MIN_SHARE_ROWS = 5_000
+MIN_SHARE_ROWS = 20_000
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -60,11 +62,13 @@ def lookup(
 ) -> DataFrame:
     """Left-join rows to tables that have at most one row per key.
 
-    Rows of hot keys stay where they are and get their matches by broadcast, which is bounded
-    by the number of hot keys. All others take an ordinary join. If `rows` is costly to
-    compute, pass as `sampled` the stored table that it comes from.
+    Tables that Spark would broadcast anyway are simply joined. Otherwise the rows of hot keys
+    stay where they are and get their matches by broadcast, which the number of hot keys bounds,
+    and all other rows take an ordinary join.
     """
-    is_hot = find_hot_keys(rows if sampled is None else sampled, on)
+    if all(map(_fits_broadcast, tables)):
+        return left_join(rows, *tables, on=on)
+    is_hot = find_hot_keys(sampled or rows, on)
     if is_hot is None:
         return left_join(rows, *tables, on=on)
     matches = [F.broadcast(table.where(is_hot)) for table in tables]
@@ -73,6 +77,12 @@ def lookup(
     )
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's estimated size is within spark.sql.autoBroadcastJoinThreshold."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def left_join(rows: DataFrame, *tables: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join several tables on the same keys, for inputs that have no hot keys."""
     for table in tables:
@@ -81,14 +91,17 @@ def left_join(rows: DataFrame, *tables: DataFrame, on: Sequence[str]) -> DataFra
 
 
 def within_keys(
-    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    steps: Callable[[DataFrame], DataFrame],
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """Apply `steps`, a chain of distincts, groupings and joins that never mixes keys.
 
     Ordinary keys are shuffled once, and every step reuses that partitioning. Hot keys are
     shuffled at each step, after its partial aggregation, so they arrive already reduced.
     """
-    is_hot = find_hot_keys(rows, keys)
+    is_hot = find_hot_keys(sampled or rows, keys)
     if is_hot is None:
         return steps(rows.repartition(*keys))
     return steps(rows.where(~is_hot).repartition(*keys)).unionByName(steps(rows.where(is_hot)))

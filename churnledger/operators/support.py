@@ -23,7 +23,8 @@ def resolution_report(tickets: DataFrame, repeat_days: int = 14) -> DataFrame:
     dated = dated.withColumn("month", month_of("created_date"))
     groups, hours = ["month", "issue_type"], "resolution_time_hours"
 
-    histogram = dated.groupBy(*groups, F.when(F.col("resolved_flag"), F.col(hours)).alias(hours)).agg(
+    resolved_in = F.when(F.col("resolved_flag"), F.col(hours)).alias(hours)
+    histogram = dated.groupBy(*groups, resolved_in).agg(
         F.count("*").alias("tickets"), F.count_if("resolved_flag").alias("resolved")
     )
     return (

@@ -110,4 +110,5 @@ def payments_as_of_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each payment the subscription fee and status in force on its date."""
     tables = Tables.from_parquet(spark, data_dir)
     payments, changes = tables.payments, tables.subscription_changes
-    return decimals_as_doubles(amendments.payments_with_terms(payments, changes, tables.subscriptions))
+    with_terms = amendments.payments_with_terms(payments, changes, tables.subscriptions)
+    return decimals_as_doubles(with_terms)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnledger import rules
-from churnledger.functions.numbers import MONEY_TOTAL, decimals_as_doubles, flag, or_zero
+from churnledger.functions.numbers import decimals_as_doubles, flag, or_zero
 from churnledger.functions.terms import filled, is_churned
 from churnledger.operators import billing, cancellations, installations, orders
 from churnledger.operators.customers import with_addon_fees
@@ -41,7 +41,7 @@ def build_book_from_orders(
     """
     feeds, folder = Tables.from_parquet(spark, data_dir), output_folder(spark, output_dir)
     book = publish(spark, _contracts(feeds, window_end), database, folder)
-    charges = billing.ledger(book, window_end).withColumn("amount", F.col("amount").cast(MONEY_TOTAL))
+    charges = billing.ledger(book, window_end)
     publish(spark, {"charges": charges}, database, folder)
     export_csv({name: book[name] for name in BOOK_TABLES}, folder, byte_order_mark=True)
 

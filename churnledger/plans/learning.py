@@ -67,7 +67,8 @@ def fit_churn_hazards(
     """
     tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
     store.commit({"weights": regressions.fit_churn_hazards(tables, window_end)})
-    return store.read("weights").select("term", "coefficient", "hazard_ratio", "customers", "events")
+    columns = ["term", "coefficient", "hazard_ratio", "customers", "events"]
+    return store.read("weights").select(*columns)
 
 
 def bootstrap_churn_intervals(
@@ -101,7 +102,8 @@ def churn_classifier(
     examples = materialize(churn.examples(Tables.from_parquet(spark, data_dir)))
     path = _save_model(churn.train(examples, churn.factors(examples, as_of)), store)
     scored = classifier.predict(PipelineModel.load(path), examples, "churn_prob")
-    quality = score_quality(scored.where("is_holdout"), F.col("churn_prob"), F.col("is_churned") == 1)
+    holdout = scored.where("is_holdout")
+    quality = score_quality(holdout, F.col("churn_prob"), F.col("is_churned") == 1)
     store.commit({"quality": quality}, model=path)
     return scored.select("customer_id", "is_holdout", "is_churned", "churn_prob")
 
@@ -158,7 +160,12 @@ def payment_failure_model(
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, count: int = 5, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    count: int = 5,
+    seed: int = 0,
 ) -> DataFrame:
     """Cluster customers by price, installation delay, support load and add-ons.
 

@@ -25,7 +25,8 @@ def sample_cohort(
     tables = Tables.from_parquet(spark, data_dir)
     installed = tables.customers.join(tables.installations, "customer_id")
     risk = early_ticket_chance(F.col("installation_delay_days"), F.col("first_time_success_flag"))
-    offers = campaigns.sample_cohort(tables.customers, "customer_id", "addon_offer", offer_rate, seed)
+    everyone = tables.customers
+    offers = campaigns.sample_cohort(everyone, "customer_id", "addon_offer", offer_rate, seed)
     calls = campaigns.sample_cohort(installed, "customer_id", "care_call", risk, seed)
     return offers.unionByName(calls)
 

@@ -34,7 +34,8 @@ def open_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_upsells(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Quote each add-on order's monthly fee from the catalogue."""
-    return decimals_as_doubles(_priced_orders(Tables.from_parquet(spark, data_dir), strict).distinct())
+    tables = Tables.from_parquet(spark, data_dir)
+    return decimals_as_doubles(_priced_orders(tables, strict).distinct())
 
 
 def onboard_signups(
@@ -106,10 +107,15 @@ def apply_cancellations(
     tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
     requests = tables.cancellation_requests
     current = store.read("subscriptions") if "subscriptions" in store else tables.subscriptions
-    updated = materialize(cancellations.apply_requests(current, tables.customers, requests, window_end))
+    updated = materialize(
+        cancellations.apply_requests(current, tables.customers, requests, window_end)
+    )
     refused = cancellations.refused_requests(requests, updated)
     store.commit(
-        {"subscriptions": updated, "quarantine": _quarantine(store, requests, refused, "request_id")}
+        {
+            "subscriptions": updated,
+            "quarantine": _quarantine(store, requests, refused, "request_id"),
+        }
     )
     return decimals_as_doubles(store.read("subscriptions"))
 

@@ -60,4 +60,5 @@ def churn_after_ticket(
 ) -> DataFrame:
     """Show which kinds of tickets are soon followed by a cancellation."""
     tables = Tables.from_parquet(spark, data_dir)
-    return support.churn_after_ticket(tables.support_tickets, tables.subscriptions, window_end, days)
+    tickets = tables.support_tickets
+    return support.churn_after_ticket(tickets, tables.subscriptions, window_end, days)

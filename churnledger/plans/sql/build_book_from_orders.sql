@@ -29,7 +29,8 @@ spans AS (
 ),
 ended AS (
     SELECT *,
-        if(max_days > 30, signup_date + CAST(floor(30 + window_frac * (max_days - 30)) AS INT), NULL)
+        if(max_days > 30,
+           signup_date + CAST(floor(30 + window_frac * (max_days - 30)) AS INT), NULL)
             AS cancellation_date
     FROM spans
 ),

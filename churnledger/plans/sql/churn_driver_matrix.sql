@@ -1,7 +1,8 @@
 -- Percentages are rounded in whole numbers, so that exact halves go up.
 WITH installed AS (
     SELECT *,
-        CAST(EXISTS (FROM support_tickets x WHERE x.customer_id = c.customer_id) AS INT) AS has_ticket,
+        CAST(EXISTS (FROM support_tickets x WHERE x.customer_id = c.customer_id) AS INT)
+            AS has_ticket,
         CAST(EXISTS (FROM upsells x WHERE x.customer_id = c.customer_id) AS INT) AS has_upsell,
         if(installation_delay_days <= 2, '0–2', if(installation_delay_days <= 5, '3–5', '6+'))
             AS delay_bucket

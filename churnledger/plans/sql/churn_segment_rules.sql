@@ -1,6 +1,7 @@
 WITH covered AS (
     SELECT *, CAST(installation_delay_days > 7 AS INT) AS over_sla,
-        CAST(EXISTS (FROM support_tickets x WHERE x.customer_id = c.customer_id) AS INT) AS has_ticket,
+        CAST(EXISTS (FROM support_tickets x WHERE x.customer_id = c.customer_id) AS INT)
+            AS has_ticket,
         CAST(EXISTS (FROM upsells x WHERE x.customer_id = c.customer_id) AS INT) AS has_upsell
     FROM customers c
     JOIN subscriptions USING (customer_id)

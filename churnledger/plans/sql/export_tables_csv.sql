@@ -39,7 +39,8 @@ cells AS (
 )
 SELECT l.table_name, column_name, row_count, row_count - count(value) AS null_count,
     count(DISTINCT value) AS distinct_count,
-    CAST(if(column_type = 'VARCHAR', coalesce(sum(length(value)), 0), NULL) AS BIGINT) AS total_chars
+    CAST(if(column_type = 'VARCHAR', coalesce(sum(length(value)), 0), NULL) AS BIGINT)
+        AS total_chars
 FROM layout l
 LEFT JOIN cells c ON c.table_name = l.table_name AND c.name = column_name AND value <> ''
 GROUP BY l.table_name, column_name, column_type, row_count

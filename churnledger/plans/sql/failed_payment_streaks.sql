@@ -6,7 +6,8 @@ WITH attempts AS (
 runs AS (
     SELECT *,
         count(*) FILTER (payment_status = 'paid')
-            OVER (PARTITION BY customer_id ORDER BY payment_date DESC, payment_id DESC) AS paid_later
+            OVER (PARTITION BY customer_id ORDER BY payment_date DESC, payment_id DESC)
+            AS paid_later
     FROM attempts
 )
 SELECT first(payment_id ORDER BY payment_date, payment_id) AS first_payment_id, customer_id,

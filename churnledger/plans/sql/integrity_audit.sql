@@ -10,7 +10,8 @@ UNPIVOT (
     SELECT 'subscriptions' AS table_name,
         count(*) - count(DISTINCT x.subscription_id) AS repeated_id,
         count(*) FILTER (c.customer_id IS NULL) AS orphan,
-        count(*) FILTER (status IS DISTINCT FROM if(cancellation_date IS NULL, 'active', 'cancelled'))
+        count(*) FILTER (
+            status IS DISTINCT FROM if(cancellation_date IS NULL, 'active', 'cancelled'))
             AS status_mismatch,
         count(*) FILTER (cancellation_date < start_date) AS ends_before_start
     FROM subscriptions x

@@ -58,7 +58,11 @@ def merge_payment_files(
 
 
 def refresh_monthly_kpis(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, through: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    through: date | None = None,
 ) -> DataFrame:
     """Load new months of bookings into the stored monthly figures, and return the change log.
 
@@ -69,7 +73,8 @@ def refresh_monthly_kpis(
     pending, store = Tables.from_parquet(spark, data_dir).payments, Store(spark, output_dir)
     loaded = store.progress.get("loaded_months", [])
     if loaded:
-        pending = pending.where(F.col("booked_at") >= _month_after(date.fromisoformat(f"{loaded[-1]}-01")))
+        last_loaded = date.fromisoformat(f"{loaded[-1]}-01")
+        pending = pending.where(F.col("booked_at") >= _month_after(last_loaded))
     if through:
         pending = pending.where(F.col("booked_at") < _month_after(through))
 

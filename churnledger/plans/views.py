@@ -54,13 +54,18 @@ def create_and_export_views(
 
     Returns each export's size and churn count, measured on the files. `as_of=None` means today.
     """
-    exports = export_views(Tables.from_parquet(spark, data_dir), output_folder(spark, output_dir), as_of)
+    tables = Tables.from_parquet(spark, data_dir)
+    exports = export_views(tables, output_folder(spark, output_dir), as_of)
     return stack(
         rows.agg(
             F.lit(name).alias("view_name"),
             F.count("*").alias("row_count"),
             F.lit(len(rows.columns)).alias("column_count"),
-            total("is_churned" if "is_churned" in rows.columns else "churned_customers").alias("churned"),
+            total(_churn_column(rows)).alias("churned"),
         )
         for name, rows in exports.items()
     )
+
+
+def _churn_column(view: DataFrame) -> str:
+    return "is_churned" if "is_churned" in view.columns else "churned_customers"

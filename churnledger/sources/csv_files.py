@@ -18,8 +18,8 @@ DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # A file with quoted line breaks is read by a single task, and must also fit in a worksheet.
 ROWS_PER_FILE = 1_000_000
@@ -48,7 +48,7 @@ def write_csv(rows: DataFrame, folder: str, name: str, byte_order_mark: bool = F
         text = text.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
     path = f"{folder}/{name}.csv"
     writer = text.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", lineSep="\n")
+    writer.option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path, mode="overwrite", lineSep="\n")
     return path
 
 

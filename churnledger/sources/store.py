@@ -125,7 +125,8 @@ def _apply_upserts(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame
     """Per key, the rows of the last layer that has it. The large first layer is only probed."""
     base, *upserts = layers
     stacked = reduce(
-        DataFrame.unionByName, [rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(upserts)]
+        DataFrame.unionByName,
+        [rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(upserts)],
     )
     untouched = base.join(stacked.select(*key), list(key), "left_anti").select(*base.columns)
     if len(upserts) > 1:

@@ -31,9 +31,10 @@ class Tables:
         spark: SparkSession,
         folder: str,
         schemas: Mapping[str, StructType] = SCHEMAS,
+        line_end: str = "\n",
     ) -> Tables:
         """Tables stored as headed `folder/<name>.csv`, each a file or a folder of files."""
-        return cls(lambda name: read_csv(spark, table_path(folder, name, "csv"), schemas[name]))
+        return cls(lambda name: read_csv(spark, f"{folder}/{name}.csv", schemas[name], line_end))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
@@ -60,9 +61,9 @@ class Tables:
         return {name: self[name] for name in CORE}
 
 
-def table_path(folder: str, name: str, extension: str = "parquet") -> str:
+def table_path(folder: str, name: str) -> str:
     """Where a table lies in a data folder."""
-    return f"{folder}/{name}.{extension}"
+    return f"{folder}/{name}.parquet"
 
 
 def require_columns(spark: SparkSession, folder: str, needed: Mapping[str, Sequence[str]]) -> None:

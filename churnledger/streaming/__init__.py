@@ -1,6 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Rows can arrive months late and are never dropped, so no stream has a watermark. Spark's state
-store remembers the ids it has seen; the figures themselves live in a `Store`, which takes each
-micro-batch exactly once.
+Rows can arrive months late and are never dropped, so no stream has a watermark. The figures,
+and the ids seen so far, live in a `Store`, which takes each micro-batch exactly once.
 """

@@ -28,12 +28,16 @@ def ledger(payments: DataFrame) -> Updater:
             "quarantine": Append(batch.rows.withColumn("reason", reason).where(filled("reason"))),
         }
 
-    return Updater(_first_deliveries(payments), changes)
+    return Updater(payments, changes, ["payment_id"])
 
 
 def regional_kpis(payments: DataFrame, customers: DataFrame) -> Updater:
     """Add each batch to `regional_kpis`: payment counts and paid revenue by month and region."""
-    counted = {"payments_total": F.lit(True), "payments_paid": is_paid(), "payments_failed": is_failed()}
+    counted = {
+        "payments_total": F.lit(True),
+        "payments_paid": is_paid(),
+        "payments_failed": is_failed(),
+    }
     regions = customers.select("customer_id", "region")
 
     def changes(batch: Batch) -> dict:
@@ -50,7 +54,7 @@ def regional_kpis(payments: DataFrame, customers: DataFrame) -> Updater:
         figures = batch.with_stored(added, "regional_kpis").groupBy("year_month", "region")
         return {"regional_kpis": figures.agg(*sums)}
 
-    return Updater(_first_deliveries(payments.where(filled("payment_date"))), changes)
+    return Updater(payments.where(filled("payment_date")).select(*PAYMENT), changes, ["payment_id"])
 
 
 def failure_windows(
@@ -58,16 +62,27 @@ def failure_windows(
 ) -> Updater:
     """Keep `windows`: the failure rate over 24 hours of bookings, every 6 hours, with alerts."""
     attempts, rate = F.col("attempts"), F.col("failures") / F.col("attempts")
-    changed_windows = (
-        payments.where(is_paid() | is_failed())
-        .select("payment_id", "payment_status", "booked_at")
-        .dropDuplicates(["payment_id"])
-        .groupBy(F.window("booked_at", "24 hours", "6 hours")["start"].alias("window_start"))
-        .agg(F.count("*").alias("attempts"), F.count_if(is_failed()).alias("failures"))
-        .withColumn("failure_rate", rate)
-        .withColumn("is_alert", (attempts >= min_attempts) & (rate > alert_rate))
-    )
-    return Updater(changed_windows, lambda batch: {"windows": Upsert(batch.rows, ["window_start"])})
+
+    def changes(batch: Batch) -> dict:
+        # Payments are counted once, per six hours; only those counts are copied into windows.
+        added = (
+            batch.rows.groupBy(F.window("booked_at", "6 hours")["start"].alias("slot"))
+            .agg(F.count("*").alias("attempts"), F.count_if(is_failed()).alias("failures"))
+            .withColumn("window_start", F.window("slot", "24 hours", "6 hours")["start"])
+            .drop("slot")
+        )
+        windows = (
+            batch.with_stored(added, "windows", "window_start")
+            .groupBy("window_start")
+            .agg(F.sum("attempts").alias("attempts"), F.sum("failures").alias("failures"))
+            .withColumn("failure_rate", rate)
+            .withColumn("is_alert", (attempts >= min_attempts) & (rate > alert_rate))
+        )
+        return {"windows": Upsert(windows, ["window_start"])}
+
+    final = payments.where(is_paid() | is_failed())
+    outcomes = final.select("payment_id", "payment_status", "booked_at")
+    return Updater(outcomes, changes, ["payment_id"])
 
 
 def dunning(payments: DataFrame) -> Updater:
@@ -85,7 +100,8 @@ def dunning(payments: DataFrame) -> Updater:
 
     def changes(batch: Batch) -> dict:
         added = batch.rows.groupBy("customer_id").agg(
-            _paid_amount().alias("paid_total"), F.max(F.when(is_paid(), position)).alias("last_paid")
+            _paid_amount().alias("paid_total"),
+            F.max(F.when(is_paid(), position)).alias("last_paid"),
         )
         touched = batch.cache(
             batch.with_stored(added, "accounts", "customer_id")
@@ -104,11 +120,7 @@ def dunning(payments: DataFrame) -> Updater:
         )
         return {"accounts": Upsert(accounts, ["customer_id"]), "open_failures": still_open}
 
-    return Updater(_first_deliveries(payments.where(is_attempt())), changes)
-
-
-def _first_deliveries(payments: DataFrame) -> DataFrame:
-    return payments.select(*PAYMENT).dropDuplicates(["payment_id"])
+    return Updater(payments.where(is_attempt()).select(*PAYMENT), changes, ["payment_id"])
 
 
 def _paid_amount() -> Column:

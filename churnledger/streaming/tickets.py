@@ -49,7 +49,7 @@ def episodes(tickets: DataFrame, quiet_days: int = 7) -> Updater:
         )
         return {"episodes": Upsert(merged.drop("episode"), ["customer_id"])}
 
-    return Updater(_first_deliveries(tickets, "resolved_flag"), changes)
+    return Updater(_dated(tickets, "resolved_flag"), changes, ["ticket_id"])
 
 
 def billing_complaints(tickets: DataFrame, payments: DataFrame, max_days: int = 7) -> Updater:
@@ -59,12 +59,12 @@ def billing_complaints(tickets: DataFrame, payments: DataFrame, max_days: int =
     that its new tickets fall on or that its new failures reach.
     """
     complaints = tickets.where(F.col("issue_type") == "Billing")
-    events = (
-        stack([complaints, payments.where(is_failed())])
-        .withColumn("day", F.coalesce("created_date", "payment_date"))
-        .where(filled("customer_id", "day"))
-        .select("ticket_id", "payment_id", "customer_id", "day", "amount")
-        .dropDuplicates(["ticket_id", "payment_id"])
+    events = stack([complaints, payments.where(is_failed())]).select(
+        filled("ticket_id").alias("is_ticket"),
+        F.coalesce("ticket_id", "payment_id").alias("id"),
+        "customer_id",
+        F.coalesce("created_date", "payment_date").alias("day"),
+        "amount",
     )
     ticket_day = ["customer_id", "created_date"]
 
@@ -73,10 +73,9 @@ def billing_complaints(tickets: DataFrame, payments: DataFrame, max_days: int =
         return spread.withColumn("created_date", F.date_add("day", "lag"))
 
     def changes(batch: Batch) -> dict:
-        new_tickets = batch.rows.where(filled("ticket_id")).withColumnRenamed("day", "created_date")
-        new_tickets = new_tickets.select(*TICKET)
+        new_tickets = batch.rows.where("is_ticket").select("id", "customer_id", "day").toDF(*TICKET)
         new_failures = (
-            batch.rows.where(filled("payment_id"))
+            batch.rows.where(~F.col("is_ticket"))
             .groupBy("customer_id", "day")
             .agg(F.count("*").alias("failures"), total("amount").alias("amount"))
         )
@@ -100,7 +99,7 @@ def billing_complaints(tickets: DataFrame, payments: DataFrame, max_days: int =
             "links": Upsert(links.where(filled("failed_payments")), ["ticket_id"]),
         }
 
-    return Updater(events, changes)
+    return Updater(events.where(filled("customer_id", "day")), changes, ["is_ticket", "id"])
 
 
 def risk_alerts(
@@ -123,7 +122,8 @@ def risk_alerts(
     is_high = F.col("churn_prob") >= threshold
 
     def changes(batch: Batch) -> dict:
-        new_days = batch.cache(early_ticket_days(tickets_per_day(batch.rows), profiles, card.ticket_days))
+        daily = tickets_per_day(batch.rows)
+        new_days = batch.cache(early_ticket_days(daily, profiles, card.ticket_days))
         alerts = (
             batch.with_stored(new_days, "early_tickets", "customer_id")
             .withColumn("tickets_first_60d", F.sum("tickets").over(so_far))
@@ -139,8 +139,8 @@ def risk_alerts(
         )
         return {"early_tickets": Append(new_days), "alerts": Upsert(alerts, ["customer_id"])}
 
-    return Updater(_first_deliveries(tickets), changes)
+    return Updater(_dated(tickets), changes, ["ticket_id"])
 
 
-def _first_deliveries(tickets: DataFrame, *details: str) -> DataFrame:
-    return tickets.where(filled(*TICKET)).select(*TICKET, *details).dropDuplicates(["ticket_id"])
+def _dated(tickets: DataFrame, *details: str) -> DataFrame:
+    return tickets.where(filled(*TICKET)).select(*TICKET, *details)

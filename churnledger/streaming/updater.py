@@ -1,43 +1,31 @@
 """Applying a stream to stored tables exactly once."""
 
-from __future__ import annotations
-
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from churnledger.sources.store import Change, Store
+from churnledger.sources.store import Change, Store, Upsert
+from churnledger.streaming import repeats
 
-# The ids seen so far outgrow the heap, so unless the session says otherwise they go to RocksDB.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+SEEN_IDS = "seen_ids"
 
 
+@dataclass
 class Batch:
     """One micro-batch's rows, beside the stored tables as the previous batch left them."""
 
-    def __init__(self, rows: DataFrame, store: Store, cleanup: ExitStack):
-        self.store, self._cleanup = store, cleanup
-
-        # A stream's own session has adaptive execution off, so the rows move to the store's.
-        view = f"batch_{uuid.uuid4().hex}"
-        self.cache(rows).createGlobalTempView(view)
-        cleanup.callback(store.spark.catalog.dropGlobalTempView, view)
-        self.rows = store.spark.table(f"global_temp.{view}")
+    rows: DataFrame
+    store: Store
+    cleanup: ExitStack
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, and keep them until the batch is committed."""
-        self._cleanup.callback(rows.persist().unpersist)
-        rows.write.format("noop").mode("append").save()
+        self.cleanup.callback(rows.persist().unpersist)
+        rows.select().write.format("noop").mode("append").save()
         return rows
 
     def with_stored(self, rows: DataFrame, table: str, key: str | None = None) -> DataFrame:
@@ -52,45 +40,47 @@ class Batch:
 
 @dataclass(frozen=True)
 class Updater:
-    """A stream, and the changes that each of its batches makes to the stored tables."""
+    """A stream, and the changes that each of its batches makes to the stored tables.
+
+    With an `identity`, as in `repeats`, a row reaches `changes` only on its first delivery.
+    """
 
     stream: DataFrame
     changes: Callable[[Batch], Mapping[str, Change]]
+    identity: Sequence[str] = ()
 
     def start(self, store: Store, **trigger) -> StreamingQuery:
         """Start or resume the stream with a trigger such as processingTime="1 minute".
 
-        The batch number is committed together with the changes. A batch that Spark delivers
-        again after a stop is still computed, which restores the stream's state, but not applied.
+        The batch number is committed together with the changes, so a batch that Spark delivers
+        again after a stop is recognised and skipped.
         """
 
-        def apply(rows: DataFrame, number: int) -> None:
-            with ExitStack() as cleanup:
-                batch = Batch(rows, store, cleanup)
-                if number > store.progress.get("batch", -1):
-                    store.commit(self.changes(batch), batch=number)
+        def apply_once(rows: DataFrame, number: int) -> None:
+            if number > store.progress.get("batch", -1):
+                self._apply(rows, store, number)
 
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-        with _defaults(store.spark, STATE_SETTINGS):
-            return writer.start(checkpointLocation=f"{store.root}/_checkpoint")
+        writer = self.stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{store.root}/_checkpoint")
 
     def catch_up(self, store: Store) -> None:
         """Process everything that has arrived, then stop. The tables then exist, if empty."""
         self.start(store, availableNow=True).awaitTermination()
         if "batch" not in store.progress:
-            with ExitStack() as cleanup:
-                nothing = store.spark.createDataFrame([], self.stream.schema)
-                store.commit(self.changes(Batch(nothing, store, cleanup)), batch=-1)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream copies its session's when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+            self._apply(store.spark.createDataFrame([], self.stream.schema), store, -1)
+
+    def _apply(self, rows: DataFrame, store: Store, number: int) -> None:
+        with ExitStack() as cleanup:
+            # The stream runs in a session of its own; a global view hands its rows to the store's.
+            view = f"batch_{uuid.uuid4().hex}"
+            rows.createGlobalTempView(view)
+            cleanup.callback(store.spark.catalog.dropGlobalTempView, view)
+            batch, seen = Batch(store.spark.table(f"global_temp.{view}"), store, cleanup), {}
+
+            if self.identity:
+                before = store.read(SEEN_IDS) if SEEN_IDS in store else None
+                new_rows = batch.cache(repeats.unseen(batch.rows, self.identity, before))
+                blocks = repeats.updated_blocks(new_rows, self.identity)
+                seen[SEEN_IDS] = Upsert(blocks, blocks.columns[:-1])
+                batch.rows = new_rows.select(*rows.columns)
+            store.commit({**self.changes(batch), **seen}, batch=number)
