@@ -10,8 +10,10 @@ from datetime import date
 from types import UnionType
 
 from churnledger.functions.scores import Scorecard
-from churnledger.jobs import all_jobs
+from churnledger.jobs import Job, all_jobs
+from churnledger.plans.views import run_sql
 from churnledger.session import build_session
+from churnledger.sources.workspace import discard_intermediates
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -21,24 +23,36 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("churnledger").setLevel(logging.INFO)
 
-    result = job(build_session(), **options)
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.show(truncate=40)
+    spark = build_session()
+    try:
+        result = job(spark=spark, **options)
+        if result_path:
+            result.write.parquet(result_path)
+        else:
+            result.show(truncate=40)
+    finally:
+        discard_intermediates(spark)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose subcommands, flags and help all come from the jobs' own signatures."""
     parser = argparse.ArgumentParser(prog="churnledger", description="Run a subscription job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+
+    def add_command(name: str, job: Job) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--result", metavar="PATH", help="save the result to this new folder")
+        return command
+
+    sql = add_command("sql", run_sql)
+    sql.add_argument("statement")
+    sql.add_argument("--as-of", help="default: today", **_flag_type(date))
+    for name, job in sorted(all_jobs().items()):
+        command = add_command(name, job)
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
                 command.add_argument(

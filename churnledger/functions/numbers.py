@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(12, 2)
-MONEY_TOTAL = DecimalType(22, 2)
+
+# Wide enough for any total, and the widest decimal that Spark still holds in 64 bits.
+MONEY_TOTAL = DecimalType(18, 2)
 
 
 def clamp(value: Column, low, high) -> Column:

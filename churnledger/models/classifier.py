@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnledger.functions.numbers import logistic
 from churnledger.functions.scores import SCORE_PLACES
 from churnledger.operators.series import literal_table, stack
 
@@ -32,9 +32,14 @@ def train(examples: DataFrame, features: Mapping[str, str]) -> PipelineModel:
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """Add the model's probability as column `name`."""
-    chance = F.round(vector_to_array(F.col("probability"))[1], SCORE_PLACES)
-    return model.transform(rows).select(*rows.columns, chance.alias(name))
+    """Add the model's probability as column `name`.
+
+    This equals `model.transform`, but stays in generated code and builds no vector per row.
+    """
+    terms = [f"{weight!r}D * {feature}" for feature, weight in weights(model).items()]
+    log_odds = F.expr(" + ".join(terms)) + model.stages[-1].intercept
+    chance = F.round(logistic(log_odds), SCORE_PLACES)
+    return prepare(model, rows).select(*rows.columns, chance.alias(name))
 
 
 def prepare(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Each returns one row per term, which also says whether the fit converged.
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -110,23 +111,28 @@ def fit_churn_hazards(tables: Tables, window_end: date = rules.WINDOW_END) -> Da
     customers, events, *centres = cells.agg(total("customers"), total("events"), *means).first()
 
     # Centring changes no coefficient, and keeps the exponentials in range.
-    centred = [F.col(name) - centre for name, centre in zip(terms, centres)]
-    fit = maximize(lambda weights: _partial_likelihood(cells, centred, weights), list(terms))
+    centred = cells.withColumns({name: F.col(name) - at for name, at in zip(terms, centres)})
+    fit = maximize(partial(_partial_likelihood, centred, list(terms)), list(terms))
     estimates = fit.table(cells.sparkSession, customers=customers, events=events)
     return estimates.withColumn("hazard_ratio", F.exp("coefficient"))
 
 
-def _partial_likelihood(cells: DataFrame, terms: list[Column], weights: np.ndarray) -> Likelihood:
+def _partial_likelihood(cells: DataFrame, terms: list[str], weights: np.ndarray) -> Likelihood:
     """One pass over the cells. Spark returns a row of sums for each day of tenure, no more."""
-    risk = F.col("customers") * F.exp(sum(term * w for term, w in zip(terms, weights.tolist())))
+    hazard = F.exp(sum(F.col(term) * weight for term, weight in zip(terms, weights.tolist())))
     summands = [
-        F.col("events"),
-        *[F.col("events") * term for term in terms],
-        risk,
-        *[risk * term for term in terms],
-        *[risk * left * right for left in terms for right in terms],
+        "events",
+        *[f"events * {term}" for term in terms],
+        "risk",
+        *[f"risk * {term}" for term in terms],
+        *[f"risk * {left} * {right}" for left in terms for right in terms],
     ]
-    days = cells.groupBy("tenure_days").agg(*map(F.sum, summands)).collect()
+    days = (
+        cells.withColumn("risk", F.col("customers") * hazard)
+        .groupBy("tenure_days")
+        .agg(*[F.expr(f"sum({summand})") for summand in summands])
+        .collect()
+    )
     sums = np.array(sorted(days, reverse=True), dtype=float).reshape(-1, len(summands) + 1)
 
     # With the longest tenure first, a running sum covers everyone who is at risk on that day.

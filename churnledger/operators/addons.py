@@ -7,8 +7,9 @@ from churnledger.functions.numbers import total
 from churnledger.functions.terms import filled, is_churned
 from churnledger.operators.pricing import PriceList
 from churnledger.operators.series import stack
-from churnledger.operators.skew import broadcast_if_small, left_join
+from churnledger.operators.skew import left_join, lookup
 from churnledger.sources.tables import Tables
+from churnledger.sources.workspace import materialize
 
 
 def attach_rates(tables: Tables, prices: PriceList) -> DataFrame:
@@ -84,8 +85,8 @@ def recommendations(baskets: DataFrame, shares: DataFrame) -> DataFrame:
     )
     basis = F.when(F.size("basket") > 0, "owned").otherwise("popular")
     return (
-        baskets.where("is_running")
-        .join(broadcast_if_small(best), "basket")
+        lookup(baskets.where("is_running"), materialize(best), on=["basket"])
+        .where(filled("upsell_type"))
         .select("customer_id", "upsell_type", "score", basis.alias("basis"))
     )
 

@@ -3,9 +3,12 @@
 Changes arrive out of order. They take effect by changed_at, and the higher change_id wins a tie.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnledger.functions.numbers import ratio, total
 from churnledger.operators.ordered import Slices, following, previous, running_total, scan
 from churnledger.operators.series import stack
 from churnledger.sources.schemas import FEEDS
@@ -60,6 +63,38 @@ def history(changes: DataFrame) -> DataFrame:
     )
 
 
+def churn_after_fee_change(
+    changes: DataFrame, subscriptions: DataFrame, window_end: date, follow_days: int
+) -> DataFrame:
+    """How often a subscription ends within `follow_days` of a fee rise, a cut or no change.
+
+    Each change is compared with the one before it in the feed. Only changes to a running
+    subscription, early enough to be followed up, count; the stored table says when it ended.
+    """
+    slices = Slices(changes, ["subscription_id"], ["changed_at"])
+    effective = slices.assign(_last_changes(changes, "subscription_id", "changed_at"))
+    fee = F.when(~F.col("is_delete"), F.col("monthly_fee"))
+    step, day = fee - F.col("before.fee"), F.col("changed_at").cast("date")
+    direction = F.when(step > 0, "raised").when(step < 0, "cut").otherwise("unchanged")
+    days_left, count = F.datediff("cancellation_date", "day"), F.sum("changes")
+    followed = total(F.when(days_left <= follow_days, F.col("changes")))
+    return (
+        slices.scan(effective, before=previous(F.struct(fee.alias("fee"))))
+        .where(step.isNotNull() & (day <= window_end - timedelta(days=follow_days)))
+        .groupBy("subscription_id", day.alias("day"), direction.alias("direction"))
+        .agg(F.count("*").alias("changes"), F.sum(step).alias("steps"))
+        .join(subscriptions, "subscription_id")
+        .where(days_left.isNull() | (days_left > 0))
+        .groupBy("direction")
+        .agg(
+            count.alias("changes"),
+            ratio(F.sum("steps"), count).alias("avg_fee_change"),
+            followed.alias("followed_by_churn"),
+            (followed / count).alias("churn_rate"),
+        )
+    )
+
+
 def payments_with_terms(
     payments: DataFrame, changes: DataFrame, subscriptions: DataFrame
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnledger import rules
-from churnledger.functions.numbers import or_zero, quotient
+from churnledger.functions.numbers import MONEY_TOTAL, or_zero, quotient
 from churnledger.functions.terms import (
     billed_until,
     charges_through,
@@ -30,7 +30,7 @@ def billing_terms(tables: Tables, window_end: date, cycle_days: int) -> DataFram
     return with_addon_fees(tables.subscriptions, tables.upsells).select(
         "customer_id",
         "start_date",
-        (F.col("monthly_fee") + F.col("upsell_fee")).alias("amount"),
+        (F.col("monthly_fee") + F.col("upsell_fee")).cast(MONEY_TOTAL).alias("amount"),
         charges_through(billed_until(window_end), cycle_days).alias("charges"),
     )
 

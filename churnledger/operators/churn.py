@@ -1,5 +1,7 @@
 """Which customers cancel: segments, tests of association and point-in-time features."""
 
+import math
+from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
 
@@ -58,12 +60,6 @@ def driver_strength(tables: Tables) -> DataFrame:
     finest = materialize(churn_counts(installed, *attributes))
     size, lost = _totals(finest)
 
-    as_text = [F.col(name).cast("string") for name in attributes]
-    levels = (
-        finest.unpivot(["customers", "churned"], as_text, "driver", "level")
-        .groupBy("driver", "level")
-        .agg(F.sum("customers").alias("customers"), F.sum("churned").alias("churned"))
-    )
     every_driver = finest.sparkSession.tvf.explode(F.lit(attributes)).toDF("driver")
 
     # With two outcomes, a level's two cells collapse into one term over exact integers.
@@ -71,7 +67,7 @@ def driver_strength(tables: Tables) -> DataFrame:
     spread = F.lit(float(lost * (size - lost)))
     chi_square = ratio(F.sum(excess * excess / F.col("customers")), spread)
     return (
-        stack([levels, every_driver])
+        stack([_levels(finest, attributes), every_driver])
         .groupBy("driver")
         .agg(F.count("customers").alias("levels"), chi_square.alias("chi_square"))
         .withColumn("cramers_v", F.sqrt(ratio(F.col("chi_square"), F.lit(size))))
@@ -91,28 +87,45 @@ def segment_rules(
         .join(tables.installations, "customer_id", "left")
         .withColumn("over_sla", (F.col("installation_delay_days") > rules.SLA_DAYS).cast("int"))
     )
-    segments = materialize(churn_counts(covered, *attributes))
-    size, lost = _totals(segments)
+    finest = materialize(churn_counts(covered, *attributes))
+    size, lost = _totals(finest)
+    smallest = max(min_customers, math.ceil(Fraction(str(min_share)) * size))
+
+    # A value too rare to make a segment alone is in no segment, so it is treated as unknown.
+    # That bounds the groups to expand, however many different labels the customers have.
+    common = _levels(finest, attributes).where(F.col("customers") >= smallest).collect()
+    usable = {name: [row.level for row in common if row.driver == name] for name in attributes}
+    segments = _add_up(
+        finest,
+        *[F.when(F.col(n).cast("string").isin(usable[n]), F.col(n)).alias(n) for n in attributes],
+    )
 
     # Each known value is either kept or freed; an unknown one can only be free.
     for name in attributes:
         choices = F.array_distinct(F.array(name, F.lit(None)))
         segments = segments.withColumn(name, F.explode(choices))
 
-    customers = F.col("customers")
-    observed, expected = exact(F.col("churned")) * size, exact(customers) * lost
-    share, lift = Fraction(str(min_share)), Fraction(str(min_lift))
+    observed, expected = exact(F.col("churned")) * size, exact(F.col("customers")) * lost
+    lift = Fraction(str(min_lift))
     return (
-        segments.dropna(how="all", subset=attributes)
-        .groupBy(*attributes)
-        .agg(F.sum("customers").alias("customers"), F.sum("churned").alias("churned"))
-        .where(customers >= min_customers)
-        .where(exact(customers) * share.denominator >= size * share.numerator)
+        _add_up(segments.dropna(how="all", subset=attributes), *attributes)
+        .where(F.col("customers") >= smallest)
         .where((expected > 0) & (observed * lift.denominator >= expected * lift.numerator))
         .withColumn("lift", ratio(observed, expected))
     )
 
 
+def _add_up(counts: DataFrame, *keys: Column | str) -> DataFrame:
+    return counts.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in ("customers", "churned")])
+
+
+def _levels(counts: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The counts for each attribute (driver) and each of its values (level, as text)."""
+    as_text = [F.col(name).cast("string") for name in attributes]
+    each = counts.unpivot(["customers", "churned"], as_text, "driver", "level")
+    return _add_up(each, "driver", "level")
+
+
 def _totals(counts: DataFrame) -> tuple[int, int]:
     return tuple(counts.agg(total("customers"), total("churned")).first())
 

@@ -96,6 +96,7 @@ class Slices:
         self._cuts = [row.cut for row in found]
         self._cut_keys = sorted({row.key_hash for row in found})
         self.partition_keys = self.keys if self.keys and not found else [*self.keys, SLICE]
+        self._in_slice = Window.partitionBy(*self.partition_keys).orderBy(*order)
 
     @property
     def is_cut(self) -> Column:
@@ -114,18 +115,18 @@ class Slices:
     def assign_distinct(self, rows: DataFrame) -> DataFrame:
         """Like `assign`, keeping one of each group of identical rows.
 
-        Copies share a slice, so they are normally dropped within the scan's own shuffle. Equal
-        cuts show that the copies of one row overflow a slice; those must be dropped first.
+        Copies sort next to each other, so they are normally dropped within the scan's own sort.
+        Equal cuts show that the copies of one row overflow a slice; those must collapse first.
         """
         if len(set(self._cuts)) < len(self._cuts):
             return self.assign(rows.distinct())
-        return self.assign(rows).repartition(*self.partition_keys).distinct()
+        is_first = F.row_number().over(self._in_slice) == F.rank().over(self._in_slice)
+        return self.assign(rows).withColumn("_first", is_first).where("_first").drop("_first")
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to rows that have been assigned their slices."""
         rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
-        in_slice = Window.partitionBy(*self.partition_keys).orderBy(*self.order)
-        local = rows.withColumns({n: m.over_rows(n, in_slice) for n, m in measures.items()})
+        local = rows.withColumns({n: m.over_rows(n, self._in_slice) for n, m in measures.items()})
         if not self._cuts:
             return local
 

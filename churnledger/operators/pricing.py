@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnledger import rules
-from churnledger.functions.numbers import MONEY, clamp
+from churnledger.functions.dates import month_label, month_of
+from churnledger.functions.numbers import MONEY, clamp, ratio
+from churnledger.functions.terms import filled
 
 MAX_PRICE_RULES = 10_000
 
@@ -33,6 +35,12 @@ class PriceList:
         amounts = F.create_map(*listed).cast(f"map<string,{MONEY.simpleString()}>")
         return F.try_element_at(amounts, label)
 
+    def meant(self, kind: str, label: str) -> Column:
+        """The listed label that the text equals but for case, accents and outer spaces."""
+        written = F.collate(F.trim(label), "UNICODE_CI_AI")
+        alike = F.filter(self.labels(kind), lambda x: F.collate(x, "UNICODE_CI_AI") == written)
+        return F.get(alike, 0)
+
 
 def price_subscriptions(
     signups: DataFrame,
@@ -55,3 +63,33 @@ def price_upsells(orders: DataFrame, prices: PriceList, strict: bool = False) ->
     if strict and (unknown := priced.where(F.col("upsell_monthly_fee").isNull()).first()):
         raise ValueError(f"add-on {unknown.upsell_type!r} is not in the catalogue")
     return priced
+
+
+def unlisted_labels(rows: DataFrame, column: str, kind: str, prices: PriceList) -> DataFrame:
+    """Each label in a column that has no price, its row count, and what was probably meant."""
+    return (
+        rows.where(filled(column) & prices.amount(kind, column).isNull())
+        .groupBy(F.col(column).alias("label"))
+        .agg(F.count_distinct(rows.columns[0]).alias("records"))
+        .withColumn("suggestion", prices.meant(kind, "label"))
+    )
+
+
+def addon_discounts(upsells: DataFrame, prices: PriceList) -> DataFrame:
+    """Per month of sale and add-on, how far the fees agreed fall short of the list price."""
+    fee, list_price = F.col("upsell_monthly_fee"), F.col("list_price")
+    shortfall = F.sum(F.greatest(list_price - fee, F.lit(0)))
+    return (
+        upsells.withColumn("list_price", prices.amount("addon", "upsell_type"))
+        .where(filled("list_price", "upsell_monthly_fee", "upsell_date"))
+        .distinct()
+        .groupBy(month_of("upsell_date").alias("year_month"), "upsell_type")
+        .agg(
+            F.count("*").alias("sold"),
+            F.count_if(fee < list_price).alias("discounted"),
+            F.count_if(fee <= 0).alias("given_away"),
+            shortfall.alias("monthly_fees_forgone"),
+            ratio(shortfall, F.sum(list_price)).alias("discount_rate"),
+        )
+        .withColumn("year_month", month_label(F.col("year_month")))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.functions.dates import month_label, month_of
-from churnledger.functions.numbers import exact, flag, percent
+from churnledger.functions.numbers import bit_block, bit_in_block, exact, flag, percent, total
 from churnledger.functions.terms import delay_bucket, is_churned, is_paid
 from churnledger.operators.customers import subscribers
 from churnledger.operators.series import side_by_side, stack
@@ -71,13 +71,19 @@ def churn_driver_matrix(tables: Tables) -> DataFrame:
 
 
 def monthly_revenue(tables: Tables, paid_only: bool = False) -> DataFrame:
-    """Revenue and the exact number of customers charged, month by month."""
+    """Revenue and the exact number of customers charged, month by month.
+
+    Customers are counted as bits, so neighbouring ids share a row in the shuffle.
+    """
+    customer = F.col("customer_id")
     return (
         _charges(tables, paid_only)
-        .groupBy(month_of("payment_date").alias("month"))
+        .groupBy(month_of("payment_date").alias("month"), bit_block(customer))
+        .agg(F.sum("amount").alias("amount"), F.bit_or(bit_in_block(customer)).alias("bits"))
+        .groupBy("month")
         .agg(
             F.sum("amount").alias("monthly_revenue"),
-            F.count_distinct("customer_id").alias("paying_customers"),
+            total(F.bit_count("bits")).alias("paying_customers"),
         )
         .orderBy("month")
         .withColumn("month", month_label(F.col("month")))

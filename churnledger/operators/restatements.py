@@ -1,11 +1,14 @@
-"""Monthly payment figures that are kept current batch by batch."""
+"""Monthly payment figures under late bookings: keeping them current, and when they settle."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnledger.functions.dates import month_label, month_of
-from churnledger.functions.numbers import MONEY_TOTAL, total
+from churnledger.functions.numbers import MONEY_TOTAL, ratio, total
 from churnledger.functions.terms import filled, is_paid
+from churnledger.operators.revenue import receipts
 from churnledger.operators.series import stack
 
 FIGURES = ["payments_total", "payments_paid", "revenue_paid"]
@@ -50,3 +53,25 @@ def latest_figures(log: DataFrame) -> DataFrame:
     """Each month's figures after the last batch that touched it."""
     latest = [F.max_by(name, "load_month").alias(name) for name in FIGURES]
     return log.groupBy("year_month").agg(*latest)
+
+
+def completeness(payments: DataFrame, waits: Sequence[int]) -> DataFrame:
+    """How much of each month's paid revenue was booked by so many days after the month's end."""
+    days_late = F.datediff("booked_at", F.last_day("payment_date"))
+    in_time = F.col("days_late") <= F.col("days_waited")
+    booked = total(F.when(in_time, F.col("amount")))
+    return (
+        receipts(payments)
+        .withColumns({"month": month_of("payment_date"), "days_late": days_late})
+        .select("payment_id", "month", "days_late", "amount")
+        .distinct()
+        .groupBy("month", "days_late")
+        .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
+        .withColumn("days_waited", F.explode(F.lit(sorted(set(waits)))))
+        .groupBy(month_label(F.col("month")).alias("year_month"), "days_waited")
+        .agg(
+            total(F.when(~in_time, F.col("payments"))).alias("payments_outstanding"),
+            booked.alias("revenue_booked"),
+            ratio(booked, F.sum("amount")).alias("booked_share"),
+        )
+    )

@@ -14,14 +14,14 @@ from churnledger.sources.tables import Tables
 
 def upsell_fee_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's add-on fees, and whether they pay for any."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     fees = customers.with_addon_fees(tables.customers.select("customer_id"), tables.upsells)
     return decimals_as_doubles(fees)
 
 
 def total_monthly_fee(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer is charged a month: the subscription fee plus all add-ons."""
-    return decimals_as_doubles(customers.total_monthly_fees(Tables.from_parquet(spark, data_dir)))
+    return decimals_as_doubles(customers.total_monthly_fees(Tables.from_folder(spark, data_dir)))
 
 
 def billing_schedule(
@@ -32,7 +32,7 @@ def billing_schedule(
     cycle_days: int = rules.CYCLE_DAYS,
 ) -> DataFrame:
     """Preview the charges due, without numbering or storing them."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return decimals_as_doubles(billing.schedule(tables, window_end, cycle_days))
 
 
@@ -45,14 +45,14 @@ def billing_run(
     cycle_days: int = rules.CYCLE_DAYS,
 ) -> DataFrame:
     """Store the numbered ledger of all charges due. A rerun replaces it, with the same ids."""
-    tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
+    tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
     store.commit({"ledger": billing.ledger(tables, window_end, cycle_days)})
     return decimals_as_doubles(store.read("ledger"))
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give recorded payments gap-free ledger numbers in customer and date order."""
-    payments = Tables.from_parquet(spark, data_dir).payments
+    payments = Tables.from_folder(spark, data_dir).payments
     entries = payments.select("payment_id", "customer_id", "payment_date")
     order = ["customer_id", "payment_date", "payment_id"]
     return number_rows(entries, order, "row_id", distinct=True)
@@ -62,7 +62,7 @@ def billing_reconciliation(
     spark: SparkSession, data_dir: str, *, window_end: date = rules.WINDOW_END
 ) -> DataFrame:
     """List missing, unexpected, multiple and wrong charges."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return decimals_as_doubles(billing.reconciliation(tables, window_end))
 
 
@@ -70,14 +70,14 @@ def arrears_aging(
     spark: SparkSession, data_dir: str, *, as_of: date = rules.WINDOW_END
 ) -> DataFrame:
     """Age each customer's unpaid balance, with payments settling the oldest charges first."""
-    return decimals_as_doubles(billing.arrears_aging(Tables.from_parquet(spark, data_dir), as_of))
+    return decimals_as_doubles(billing.arrears_aging(Tables.from_folder(spark, data_dir), as_of))
 
 
 def addon_early_billing(
     spark: SparkSession, data_dir: str, *, window_end: date = rules.WINDOW_END
 ) -> DataFrame:
     """Size the overcharge from billing add-ons before they were bought."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return decimals_as_doubles(billing.addon_early_billing(tables, window_end))
 
 
@@ -85,30 +85,30 @@ def failed_payment_streaks(
     spark: SparkSession, data_dir: str, *, min_failures: int = 2
 ) -> DataFrame:
     """Find runs of consecutive failed payments for collections to follow up."""
-    payments = Tables.from_parquet(spark, data_dir).payments
+    payments = Tables.from_folder(spark, data_dir).payments
     return decimals_as_doubles(accounts.failure_streaks(payments, min_failures))
 
 
 def failed_payment_recovery(spark: SparkSession, data_dir: str, *, max_days: int = 14) -> DataFrame:
     """Match each failed payment to the successful retry that made up for it."""
-    payments = Tables.from_parquet(spark, data_dir).payments
+    payments = Tables.from_folder(spark, data_dir).payments
     return decimals_as_doubles(accounts.failure_recoveries(payments, max_days))
 
 
 def double_charges(spark: SparkSession, data_dir: str, *, max_days: int = 3) -> DataFrame:
     """Find the same amount paid twice within days, as candidates for a refund."""
-    payments = Tables.from_parquet(spark, data_dir).payments
+    payments = Tables.from_folder(spark, data_dir).payments
     return decimals_as_doubles(accounts.double_charges(payments, max_days))
 
 
 def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's statement lines, with running and trailing paid totals."""
-    return decimals_as_doubles(accounts.statements(Tables.from_parquet(spark, data_dir).payments))
+    return decimals_as_doubles(accounts.statements(Tables.from_folder(spark, data_dir).payments))
 
 
 def payments_as_of_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each payment the subscription fee and status in force on its date."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     payments, changes = tables.payments, tables.subscription_changes
     with_terms = amendments.payments_with_terms(payments, changes, tables.subscriptions)
     return decimals_as_doubles(with_terms)

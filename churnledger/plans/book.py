@@ -17,8 +17,9 @@ from churnledger.operators.skew import left_join, lookup
 from churnledger.sources.catalog import publish
 from churnledger.sources.csv_files import export_csv
 from churnledger.sources.schemas import CORE
+from churnledger.sources.store import Store
 from churnledger.sources.tables import Tables
-from churnledger.sources.workspace import materialize, output_folder
+from churnledger.sources.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -39,13 +40,11 @@ def build_book_from_orders(
     exported as CSV. Every id follows from the input, so a rerun leaves the same book. Returns
     each customer's fees, dates and billed total, read from the published tables.
     """
-    feeds, folder = Tables.from_parquet(spark, data_dir), output_folder(spark, output_dir)
-    book = publish(spark, _contracts(feeds, window_end), database, folder)
-    charges = billing.ledger(book, window_end)
-    publish(spark, {"charges": charges}, database, folder)
-    export_csv({name: book[name] for name in BOOK_TABLES}, folder, byte_order_mark=True)
-
-    publish(spark, {"summary": _summary(book)}, database, folder)
+    feeds, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
+    built = concurrently(store.stage, _contracts(feeds, window_end))
+    built["charges"] = store.stage("charges", billing.ledger(Tables.of(**built), window_end))
+    book = publish(store, {**built, "summary": _summary(Tables.of(**built))}, database)
+    export_csv(built, store.root, byte_order_mark=True)
     log.info("built %s: %s", database, book["summary"].first().asDict())
     return decimals_as_doubles(_per_customer(book))
 

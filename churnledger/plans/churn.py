@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnledger import rules
 from churnledger.functions.dates import month_ends
 from churnledger.functions.numbers import decimals_as_doubles
-from churnledger.operators import churn, retention
+from churnledger.operators import amendments, churn, retention
 from churnledger.sources.partitions import replace_partitions
 from churnledger.sources.tables import Tables
 from churnledger.sources.workspace import output_folder
@@ -24,7 +24,7 @@ def active_subscribers_daily(
     window_end: date = rules.WINDOW_END,
 ) -> DataFrame:
     """Count starts, cancellations and live subscriptions for every day and region."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return retention.active_daily(tables.subscriptions, tables.customers, window_start, window_end)
 
 
@@ -32,7 +32,7 @@ def cohort_retention(
     spark: SparkSession, data_dir: str, *, window_end: date = rules.WINDOW_END
 ) -> DataFrame:
     """The retention triangle: how much of each start month's intake is left, month by month."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return retention.cohort_retention(tables.subscriptions, window_end)
 
 
@@ -40,18 +40,18 @@ def survival_by_install_delay(
     spark: SparkSession, data_dir: str, *, window_end: date = rules.WINDOW_END
 ) -> DataFrame:
     """Survival curves by installation delay, so that young subscriptions do not hide churn."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return retention.survival_curves(tables.subscriptions, tables.installations, window_end)
 
 
 def churn_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn and lost fees for every combination of region, age, channel and contract length."""
-    return decimals_as_doubles(churn.segment_cube(Tables.from_parquet(spark, data_dir)))
+    return decimals_as_doubles(churn.segment_cube(Tables.from_folder(spark, data_dir)))
 
 
 def churn_driver_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test which customer attributes really go with churn, and how strongly."""
-    return churn.driver_strength(Tables.from_parquet(spark, data_dir))
+    return churn.driver_strength(Tables.from_folder(spark, data_dir))
 
 
 def churn_segment_rules(
@@ -63,13 +63,22 @@ def churn_segment_rules(
     min_lift: float = 1.5,
 ) -> DataFrame:
     """Search all combinations of attributes for sizeable segments with unusually high churn."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return churn.segment_rules(tables, min_customers, min_share, min_lift)
 
 
 def upsell_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the churn gap between add-on buyers and others among comparable customers."""
-    return churn.upsell_effect(Tables.from_parquet(spark, data_dir))
+    return churn.upsell_effect(Tables.from_folder(spark, data_dir))
+
+
+def churn_after_fee_change(
+    spark: SparkSession, data_dir: str, *, window_end: date = rules.WINDOW_END, days: int = 90
+) -> DataFrame:
+    """Show whether fee rises are followed by more cancellations than other amendments."""
+    tables = Tables.from_folder(spark, data_dir)
+    changes = tables.subscription_changes
+    return amendments.churn_after_fee_change(changes, tables.subscriptions, window_end, days)
 
 
 def monthly_churn_snapshots(
@@ -85,7 +94,7 @@ def monthly_churn_snapshots(
     A run replaces only the months from `first_month` through `last_month`, each named by any of
     its days. It returns the whole stored table.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     snapshots = churn.month_end_snapshots(tables, first_month, last_month)
     path = f"{output_folder(spark, output_dir)}/snapshots"
     return replace_partitions(snapshots, path, "snapshot_date", month_ends(first_month, last_month))

@@ -34,7 +34,7 @@ def refit_churn_scorecard(
     them into a card for the scoring jobs.
     """
     store = Store(spark, output_dir)
-    store.commit({"weights": regressions.refit_scorecard(Tables.from_parquet(spark, data_dir))})
+    store.commit({"weights": regressions.refit_scorecard(Tables.from_folder(spark, data_dir))})
     return store.read("weights").select("term", "coefficient", "std_error", "customers")
 
 
@@ -49,7 +49,7 @@ def fit_ticket_count_model(
 
     The stored `weights` add standard errors and say whether the fit converged.
     """
-    tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
+    tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
     store.commit({"weights": regressions.fit_ticket_counts(tables, window_end)})
     return store.read("weights").select("term", "coefficient", "rate_ratio", "customers")
 
@@ -65,7 +65,7 @@ def fit_churn_hazards(
 
     The stored `weights` add standard errors and say whether the fit converged.
     """
-    tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
+    tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
     store.commit({"weights": regressions.fit_churn_hazards(tables, window_end)})
     columns = ["term", "coefficient", "hazard_ratio", "customers", "events"]
     return store.read("weights").select(*columns)
@@ -75,14 +75,14 @@ def bootstrap_churn_intervals(
     spark: SparkSession, data_dir: str, *, resamples: int = 10_000, seed: int = 0
 ) -> DataFrame:
     """Put 95% resampling intervals around the churn rates of the driver matrix."""
-    return bootstrap.churn_intervals(Tables.from_parquet(spark, data_dir), resamples, seed)
+    return bootstrap.churn_intervals(Tables.from_folder(spark, data_dir), resamples, seed)
 
 
 def payment_state_outlook(
     spark: SparkSession, data_dir: str, *, window_end: date = rules.WINDOW_END, months: int = 12
 ) -> DataFrame:
     """Project the chance of cancelling from whether this month's payments succeeded."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     moves = outlook.monthly_moves(tables.subscriptions, tables.payments, window_end)
     return outlook.cancellation_outlook(moves, months)
 
@@ -99,7 +99,7 @@ def churn_classifier(
     The store's `quality` table measures it on the held-out customers.
     """
     store = Store(spark, output_dir)
-    examples = materialize(churn.examples(Tables.from_parquet(spark, data_dir)))
+    examples = materialize(churn.examples(Tables.from_folder(spark, data_dir)))
     path = _save_model(churn.train(examples, churn.factors(examples, as_of)), store)
     scored = classifier.predict(PipelineModel.load(path), examples, "churn_prob")
     holdout = scored.where("is_holdout")
@@ -121,7 +121,7 @@ def churn_reason_codes(
 
     Explains the model that `churn_classifier` saved at `model_path`, or else a fresh one.
     """
-    examples = materialize(churn.examples(Tables.from_parquet(spark, data_dir)))
+    examples = materialize(churn.examples(Tables.from_folder(spark, data_dir)))
     if model_path:
         model = PipelineModel.load(model_path)
     else:
@@ -133,7 +133,7 @@ def upsell_uplift_scores(
     spark: SparkSession, data_dir: str, *, as_of: date = rules.WINDOW_END
 ) -> DataFrame:
     """Estimate for each subscriber how much selling an add-on would lower their churn."""
-    examples = materialize(churn.examples(Tables.from_parquet(spark, data_dir)))
+    examples = materialize(churn.examples(Tables.from_folder(spark, data_dir)))
     inputs = churn.factors(examples, as_of) | churn.addon_interactions()
     return churn.addon_uplift(examples, churn.train(examples, inputs))
 
@@ -150,7 +150,7 @@ def payment_failure_model(
     The model is saved, and the store's `quality` table measures it on the scored period.
     """
     store = Store(spark, output_dir)
-    charges = payment_failure.attempts(Tables.from_parquet(spark, data_dir).payments)
+    charges = payment_failure.attempts(Tables.from_folder(spark, data_dir).payments)
     days = materialize(payment_failure.account_days(charges))
     model = payment_failure.train(days, cutoff)
     scored = materialize(payment_failure.score(charges, days, model, cutoff))
@@ -172,7 +172,7 @@ def customer_segments(
     Stores the segments' `profiles`, and the `scaling` and `centres` that `segments.assign`
     needs to place new customers.
     """
-    customers = materialize(segments.features(Tables.from_parquet(spark, data_dir)))
+    customers = materialize(segments.features(Tables.from_folder(spark, data_dir)))
     scaling = segments.fit_scaling(customers)
     centres = segments.fit_centres(customers, scaling, count, seed)
     assigned = segments.assign(customers, scaling, centres)
@@ -185,7 +185,7 @@ def revenue_forecast(
     spark: SparkSession, data_dir: str, *, cutoff: date = date(2025, 9, 30), months: int = 3
 ) -> DataFrame:
     """Forecast each region's paid revenue from what was paid by `cutoff`, beside the actuals."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return forecast.regional_revenue(tables, PriceList(tables.price_rules), cutoff, months)
 
 
@@ -198,7 +198,7 @@ def predicted_customer_value(
     horizon_days: int = 180,
 ) -> DataFrame:
     """Predict from what was known at `cutoff` what each subscriber will pay, and save the model."""
-    tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
+    tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
     accounts = materialize(customer_value.accounts_at(tables, cutoff, horizon_days))
     model = customer_value.fit(accounts)
     store.commit({"model": model}, cutoff=cutoff.isoformat())

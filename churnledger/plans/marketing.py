@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnledger import rules
+from churnledger.functions.numbers import decimals_as_doubles
 from churnledger.functions.scores import early_ticket_chance
-from churnledger.operators import addons, campaigns
+from churnledger.operators import addons, campaigns, pricing
 from churnledger.operators.pricing import PriceList
 from churnledger.sources.store import Store
 from churnledger.sources.tables import Tables
@@ -22,7 +23,7 @@ def sample_cohort(
     offer_rate: float = rules.ADDON_OFFER_RATE,
 ) -> DataFrame:
     """Draw reproducible cohorts: an add-on offer at a flat rate, a care call by ticket risk."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     installed = tables.customers.join(tables.installations, "customer_id")
     risk = early_ticket_chance(F.col("installation_delay_days"), F.col("first_time_success_flag"))
     everyone = tables.customers
@@ -39,21 +40,28 @@ def assign_weighted(
     weights: Mapping[str, float] = rules.CHANNEL_WEIGHTS,
 ) -> DataFrame:
     """Split customers reproducibly into weighted arms, by default the contact channels."""
-    customers = Tables.from_parquet(spark, data_dir).customers.select("customer_id")
+    customers = Tables.from_folder(spark, data_dir).customers.select("customer_id")
     return campaigns.assign_weighted(customers, "customer_id", "arm", weights, seed)
 
 
 def addon_attach_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which channels sell which add-ons, and how soon after signup."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return addons.attach_rates(tables, PriceList(tables.price_rules))
 
 
+def addon_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size the recurring revenue that is forgone by selling add-ons below their list price."""
+    tables = Tables.from_folder(spark, data_dir)
+    discounts = pricing.addon_discounts(tables.upsells, PriceList(tables.price_rules))
+    return decimals_as_doubles(discounts)
+
+
 def next_best_addon(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Recommend an add-on to each running customer, and store the shares behind the choice."""
-    tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
+    tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
     prices = PriceList(tables.price_rules)
     baskets = materialize(addons.customer_baskets(tables, prices))
     store.commit({"pair_shares": addons.pair_shares(baskets, prices)})

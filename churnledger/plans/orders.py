@@ -21,34 +21,49 @@ from churnledger.sources.workspace import materialize
 
 def price_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote each signup's monthly fee from its base fee, region and channel."""
-    quotes = _priced_signups(Tables.from_parquet(spark, data_dir))
+    quotes = _priced_signups(Tables.from_folder(spark, data_dir))
     columns = ["customer_id", "region", "acquisition_channel", "base_fee", "monthly_fee"]
     return decimals_as_doubles(quotes.select(*columns))
 
 
 def open_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscription that each signup would open, without storing or refusing any."""
-    quotes = _priced_signups(Tables.from_parquet(spark, data_dir))
+    quotes = _priced_signups(Tables.from_folder(spark, data_dir))
     return decimals_as_doubles(orders.open_subscriptions(quotes))
 
 
 def price_upsells(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Quote each add-on order's monthly fee from the catalogue."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return decimals_as_doubles(_priced_orders(tables, strict).distinct())
 
 
+def unpriced_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the labels that keep orders from being priced, each with its likely correction."""
+    tables = Tables.from_folder(spark, data_dir)
+    prices = PriceList(tables.price_rules)
+    return stack(
+        pricing.unlisted_labels(rows, column, kind, prices).select(F.lit(kind).alias("kind"), "*")
+        for rows, column, kind in (
+            (tables.signups, "region", "region"),
+            (tables.signups, "acquisition_channel", "channel"),
+            (tables.addon_orders, "upsell_type", "addon"),
+        )
+    )
+
+
 def onboard_signups(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Price new signups, open a subscription for each, and add them to the stored book."""
-    tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
+    tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
     store.seed(customers=tables.customers, subscriptions=tables.subscriptions)
     customers, subscriptions = store.read("customers"), store.read("subscriptions")
     judged = materialize(orders.judge_signups(_priced_signups(tables), customers, subscriptions))
 
     opened = judged.where(F.col("outcome") == "opened")
-    refused = judged.where(F.col("outcome").isin("undated", "unpriced"))
+    others = judged.where(F.col("outcome") != "opened")
+    refused = others.where(F.col("outcome") != "exists")
     new_subscriptions = orders.open_subscriptions(opened)
     store.commit(
         {
@@ -57,7 +72,7 @@ def onboard_signups(
             "quarantine": _quarantine(store, judged, refused, "customer_id"),
         }
     )
-    outcomes = judged.join(new_subscriptions.drop("monthly_fee"), "customer_id", "left")
+    outcomes = stack([new_subscriptions.withColumn("outcome", F.lit("opened")), others])
     columns = ["customer_id", "outcome", "monthly_fee", "subscription_id", "start_date", "status"]
     return decimals_as_doubles(outcomes.select(*columns))
 
@@ -69,7 +84,7 @@ def book_addon_orders(
 
     If `strict`, an add-on that is not in the catalogue fails the job before anything is written.
     """
-    tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
+    tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
     priced = _priced_orders(tables, strict)
     store.seed(upsells=tables.upsells.withColumn("order_id", F.lit(None).cast("long")))
     upsells = store.read("upsells")
@@ -92,7 +107,7 @@ def cancellation_window(
     spark: SparkSession, data_dir: str, *, window_end: date = rules.WINDOW_END
 ) -> DataFrame:
     """The period in which each subscription may be cancelled."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return cancellations.windows(tables.subscriptions, tables.customers, window_end)
 
 
@@ -104,12 +119,11 @@ def apply_cancellations(
     window_end: date = rules.WINDOW_END,
 ) -> DataFrame:
     """Merge cancellation requests into the stored subscriptions, and return that table."""
-    tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
+    tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
     requests = tables.cancellation_requests
     current = store.read("subscriptions") if "subscriptions" in store else tables.subscriptions
-    updated = materialize(
-        cancellations.apply_requests(current, tables.customers, requests, window_end)
-    )
+    ended = cancellations.apply_requests(current, tables.customers, requests, window_end)
+    updated = store.stage("subscriptions", ended)
     refused = cancellations.refused_requests(requests, updated)
     store.commit(
         {

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from churnledger.functions.numbers import total
 from churnledger.operators import reports
 from churnledger.operators.series import stack
-from churnledger.sources.folders import Folder
 from churnledger.sources.schemas import CORE
 from churnledger.sources.store import Store
-from churnledger.sources.tables import Tables, require_columns
+from churnledger.sources.tables import Tables, checked_tables
 from churnledger.sources.workspace import concurrently
 
 
@@ -63,24 +62,21 @@ def run_report_pack(
 ) -> DataFrame:
     """Run and save all or some of the eight standard reports, and return their manifest.
 
-    Reports go to `edition-<n>/<report>`. The manifest is written last and closes the edition:
-    until then a restart computes only the missing reports, and after it a run starts afresh.
+    Each report is a store at `edition-<n>/<name>`. The manifest is written last and closes the
+    edition: until then a restart computes only the missing reports, after it a run starts afresh.
     """
     if not names or not set(names) <= set(PACK):
         raise ValueError(f"choose one or more of: {', '.join(PACK)}")
     chosen = {name: PACK[name] for name in names}
     needed = {table: COLUMNS_READ[table] for report in chosen.values() for table in report.reads}
-    require_columns(spark, data_dir, needed)
-
-    tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
+    tables, store = checked_tables(spark, data_dir, needed), Store(spark, output_dir)
     edition = f"edition-{store.version + 1}"
 
     def save(name: str, report: Report) -> DataFrame:
-        rows, path = report.compute(tables), f"{store.root}/{edition}/{name}"
-        if not Folder(spark, path).has("_SUCCESS"):
-            rows.write.parquet(path, mode="overwrite")
-        saved = spark.read.schema(rows.schema).parquet(path)
-        return saved.agg(
+        saved = Store(spark, f"{store.root}/{edition}/{name}")
+        if "report" not in saved:
+            saved.commit({"report": report.compute(tables)})
+        return saved.read("report").agg(
             F.lit(name).alias("report_name"),
             F.count("*").alias("row_count"),
             total(report.control).cast("double").alias("control_total"),

@@ -9,38 +9,38 @@ from churnledger.sources.tables import Tables
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in each core table, as a check before analysis."""
-    return reports.table_row_counts(Tables.from_parquet(spark, data_dir))
+    return reports.table_row_counts(Tables.from_folder(spark, data_dir))
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str, *, paid_only: bool = False) -> DataFrame:
     """The business on one row: customers, churn, delay, ticket and add-on rates, revenue."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return decimals_as_doubles(reports.kpi_snapshot(tables, paid_only))
 
 
 def churn_by_install_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether slow installations go with higher churn."""
-    return decimals_as_doubles(reports.churn_by_install_delay(Tables.from_parquet(spark, data_dir)))
+    return decimals_as_doubles(reports.churn_by_install_delay(Tables.from_folder(spark, data_dir)))
 
 
 def churn_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn of customers with and without support tickets."""
-    return decimals_as_doubles(reports.churn_by_ticket(Tables.from_parquet(spark, data_dir)))
+    return decimals_as_doubles(reports.churn_by_ticket(Tables.from_folder(spark, data_dir)))
 
 
 def churn_by_upsell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn of customers with and without add-ons."""
-    return decimals_as_doubles(reports.churn_by_upsell(Tables.from_parquet(spark, data_dir)))
+    return decimals_as_doubles(reports.churn_by_upsell(Tables.from_folder(spark, data_dir)))
 
 
 def churn_driver_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn for each combination of tickets, add-ons and installation delay."""
-    return decimals_as_doubles(reports.churn_driver_matrix(Tables.from_parquet(spark, data_dir)))
+    return decimals_as_doubles(reports.churn_driver_matrix(Tables.from_folder(spark, data_dir)))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str, *, paid_only: bool = False) -> DataFrame:
     """The monthly trend of charged revenue and customers charged."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return decimals_as_doubles(reports.monthly_revenue(tables, paid_only))
 
 
@@ -48,10 +48,10 @@ def top_lifetime_value(
     spark: SparkSession, data_dir: str, *, limit: int = 20, paid_only: bool = False
 ) -> DataFrame:
     """The customers with the highest total charges to date."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return decimals_as_doubles(reports.top_lifetime_value(tables, limit, paid_only))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-row health check after a load: table sizes and four headline figures."""
-    return reports.dataset_summary(Tables.from_parquet(spark, data_dir))
+    return reports.dataset_summary(Tables.from_folder(spark, data_dir))

@@ -1,12 +1,13 @@
 """Jobs that follow paid and recurring revenue."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnledger import rules
 from churnledger.functions.numbers import decimals_as_doubles
-from churnledger.operators import retention, revenue, sketches
+from churnledger.operators import restatements, retention, revenue, sketches
 from churnledger.sources.store import Store
 from churnledger.sources.tables import Tables
 from churnledger.sources.workspace import materialize
@@ -20,14 +21,14 @@ def mrr_movement(
     window_end: date = rules.WINDOW_END,
 ) -> DataFrame:
     """Bridge monthly recurring revenue from month to month: new, expansion and churn."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     bridge = retention.mrr_movement(tables.subscriptions, tables.upsells, window_start, window_end)
     return decimals_as_doubles(bridge)
 
 
 def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid revenue, payers and revenue per payer by month, region and channel, with subtotals."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return decimals_as_doubles(revenue.by_segment(tables.payments, tables.customers))
 
 
@@ -39,7 +40,7 @@ def revenue_growth_by_region(
     window_end: date = rules.WINDOW_END,
 ) -> DataFrame:
     """Monitor each region's paid revenue against the previous month and year."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     growth = revenue.growth_by_region(tables.payments, tables.customers, window_start, window_end)
     return decimals_as_doubles(growth)
 
@@ -48,7 +49,7 @@ def cohort_revenue_curve(
     spark: SparkSession, data_dir: str, *, window_end: date = rules.WINDOW_END
 ) -> DataFrame:
     """Compare channels by the paid revenue that each signup cohort accumulates per customer."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return decimals_as_doubles(revenue.cohort_curve(tables.payments, tables.customers, window_end))
 
 
@@ -56,13 +57,21 @@ def recognized_revenue(
     spark: SparkSession, data_dir: str, *, service_days: int = rules.CYCLE_DAYS
 ) -> DataFrame:
     """Spread each paid charge over its days of service: earned and deferred revenue per month."""
-    payments = Tables.from_parquet(spark, data_dir).payments
+    payments = Tables.from_folder(spark, data_dir).payments
     return decimals_as_doubles(revenue.recognized(payments, service_days))
 
 
+def month_close_completeness(
+    spark: SparkSession, data_dir: str, *, waits: Sequence[int] = (0, 3, 7, 14, 30, 60)
+) -> DataFrame:
+    """Show how long to wait for late bookings before a month's revenue can be called final."""
+    payments = Tables.from_folder(spark, data_dir).payments
+    return decimals_as_doubles(restatements.completeness(payments, waits))
+
+
 def lifetime_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all customers by paid revenue and show how much of it each tenth brings."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return decimals_as_doubles(revenue.value_deciles(tables.payments, tables.customers))
 
 
@@ -70,17 +79,17 @@ def approx_paying_customers(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate distinct payers by region and period, from stored monthly sketches alone."""
-    tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
+    tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
     store.commit({"payer_sketches": sketches.payer_sketches(tables.payments, tables.customers)})
     return sketches.payers_by_period(store.read("payer_sketches"))
 
 
 def approx_payer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for every two months how many of the earlier one's payers paid in the later."""
-    payments = Tables.from_parquet(spark, data_dir).payments
+    payments = Tables.from_folder(spark, data_dir).payments
     return sketches.payer_retention(materialize(sketches.payer_sketches(payments)))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the spread of paid amounts by month, to notice price drift and billing errors."""
-    return sketches.amount_quantiles(Tables.from_parquet(spark, data_dir).payments)
+    return sketches.amount_quantiles(Tables.from_folder(spark, data_dir).payments)

@@ -18,28 +18,28 @@ def churn_risk_score(
     `card` holds the weights, the service level and the span of early tickets. To score with
     refitted weights, pass the result of `models.regressions.saved_scorecard`.
     """
-    return decimals_as_doubles(risk.scores(Tables.from_parquet(spark, data_dir), card))
+    return decimals_as_doubles(risk.scores(Tables.from_folder(spark, data_dir), card))
 
 
 def scorecard_calibration(
     spark: SparkSession, data_dir: str, *, card: Scorecard = STANDARD_CARD
 ) -> DataFrame:
     """Check the scorecard against actual cancellations, band by band."""
-    return risk.calibration(Tables.from_parquet(spark, data_dir), card)
+    return risk.calibration(Tables.from_folder(spark, data_dir), card)
 
 
 def scorecard_quality_by_cohort(
     spark: SparkSession, data_dir: str, *, card: Scorecard = STANDARD_CARD
 ) -> DataFrame:
     """Monitor how well the scorecard ranks and fits each quarter's signups."""
-    return risk.quality_by_cohort(Tables.from_parquet(spark, data_dir), card)
+    return risk.quality_by_cohort(Tables.from_folder(spark, data_dir), card)
 
 
 def retention_call_list(
     spark: SparkSession, data_dir: str, *, card: Scorecard = STANDARD_CARD, per_region: int = 100
 ) -> DataFrame:
     """List for each region the running customers with the most monthly revenue at risk."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return decimals_as_doubles(risk.call_list(tables, card, per_region))
 
 
@@ -51,5 +51,5 @@ def sla_what_if(
     max_delays: Sequence[int] = (2, 5, 7),
 ) -> DataFrame:
     """Estimate how many customers and fees faster installations would have kept."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return decimals_as_doubles(risk.sla_what_if(tables, card, max_delays))

@@ -14,19 +14,19 @@ def installation_sla(
     spark: SparkSession, data_dir: str, *, sla_days: int = rules.SLA_DAYS
 ) -> DataFrame:
     """Date each signup's installation and flag breaches of the service level."""
-    return installations.schedule(Tables.from_parquet(spark, data_dir).signups, sla_days).distinct()
+    return installations.schedule(Tables.from_folder(spark, data_dir).signups, sla_days).distinct()
 
 
 def install_success_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each installation's chance of working on the first visit."""
-    return installations.success_scores(Tables.from_parquet(spark, data_dir).installations)
+    return installations.success_scores(Tables.from_folder(spark, data_dir).installations)
 
 
 def ticket_propensity(
     spark: SparkSession, data_dir: str, *, base_rate: float = rules.EARLY_TICKET_RATE
 ) -> DataFrame:
     """Estimate from each installation how likely and how many early tickets are."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return installations.ticket_propensity(tables.installations, base_rate)
 
 
@@ -34,7 +34,7 @@ def install_sla_report(
     spark: SparkSession, data_dir: str, *, sla_days: int = rules.SLA_DAYS
 ) -> DataFrame:
     """Track installation delays, breaches and first-visit success by region and month."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return installations.sla_report(tables.installations, tables.customers, sla_days)
 
 
@@ -42,7 +42,7 @@ def early_ticket_counts(
     spark: SparkSession, data_dir: str, *, days: int = rules.TICKET_DAYS
 ) -> DataFrame:
     """Count each customer's tickets in the first days after signup."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     counted = with_early_tickets(tables.customers, tables.support_tickets, days)
     return counted.select("customer_id", "tickets_first_60d")
 
@@ -51,7 +51,7 @@ def ticket_resolution_report(
     spark: SparkSession, data_dir: str, *, repeat_days: int = 14
 ) -> DataFrame:
     """Track support volume, resolution times and repeat contacts by issue type and month."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     return support.resolution_report(tables.support_tickets, repeat_days)
 
 
@@ -59,6 +59,6 @@ def churn_after_ticket(
     spark: SparkSession, data_dir: str, *, window_end: date = rules.WINDOW_END, days: int = 30
 ) -> DataFrame:
     """Show which kinds of tickets are soon followed by a cancellation."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     tickets = tables.support_tickets
     return support.churn_after_ticket(tickets, tables.subscriptions, window_end, days)

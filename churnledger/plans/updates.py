@@ -20,7 +20,7 @@ def merge_subscription_changes(
 
     The feed may be merged in any number of parts and in any order, with the same result.
     """
-    tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
+    tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
     store.seed(subscriptions=amendments.as_book(tables.subscriptions))
     newer = amendments.newer_changes(tables.subscription_changes, store.read("subscriptions"))
     store.commit({"subscriptions": Upsert(newer.drop("replaces"), ["subscription_id"])})
@@ -34,7 +34,7 @@ def subscription_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store the amendment feed as validity periods, so past fees and statuses can be looked up."""
-    tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
+    tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
     store.commit({"history": amendments.history(tables.subscription_changes)})
     return decimals_as_doubles(store.read("history"))
 
@@ -43,7 +43,7 @@ def merge_payment_files(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert the branches' new and corrected payments into the stored payments table."""
-    tables, store = Tables.from_parquet(spark, data_dir), Store(spark, output_dir)
+    tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
     store.seed(payments=branch_files.as_payment_ledger(tables.payments))
     judged = materialize(branch_files.judge_payment_lines(tables.csv_lines))
     corrections = branch_files.payment_corrections(judged, store.read("payments"))
@@ -70,7 +70,7 @@ def refresh_monthly_kpis(
     run reads only what was booked after the last loaded month. A loaded month is final, so while
     bookings still arrive, set `through` to a day in the last closed month.
     """
-    pending, store = Tables.from_parquet(spark, data_dir).payments, Store(spark, output_dir)
+    pending, store = Tables.from_folder(spark, data_dir).payments, Store(spark, output_dir)
     loaded = store.progress.get("loaded_months", [])
     if loaded:
         last_loaded = date.fromisoformat(f"{loaded[-1]}-01")

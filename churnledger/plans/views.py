@@ -18,24 +18,33 @@ def customer_base(
     spark: SparkSession, data_dir: str, *, as_of: date = rules.WINDOW_END
 ) -> DataFrame:
     """One row per customer: profile, subscription, installation, recent tickets and flags."""
-    return decimals_as_doubles(views.customer_base(Tables.from_parquet(spark, data_dir), as_of))
+    return decimals_as_doubles(views.customer_base(Tables.from_folder(spark, data_dir), as_of))
 
 
 def payments_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with its customer's profile and the subscription's stored state."""
-    return decimals_as_doubles(views.payments_enriched(Tables.from_parquet(spark, data_dir)))
+    return decimals_as_doubles(views.payments_enriched(Tables.from_folder(spark, data_dir)))
 
 
 def churn_drivers(
     spark: SparkSession, data_dir: str, *, as_of: date = rules.WINDOW_END
 ) -> DataFrame:
     """Nine features and the churn label for each customer."""
-    return decimals_as_doubles(views.churn_drivers(Tables.from_parquet(spark, data_dir), as_of))
+    return decimals_as_doubles(views.churn_drivers(Tables.from_folder(spark, data_dir), as_of))
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid revenue, payments and cancellations per month."""
-    return decimals_as_doubles(views.monthly_kpis(Tables.from_parquet(spark, data_dir)))
+    return decimals_as_doubles(views.monthly_kpis(Tables.from_folder(spark, data_dir)))
+
+
+def run_sql(statement: str, spark: SparkSession, data_dir: str, as_of: date | None) -> DataFrame:
+    """Answer Spark SQL over the six core tables and the four views, by their names."""
+    tables = Tables.from_folder(spark, data_dir)
+    for name, rows in tables.core().items():
+        rows.createOrReplaceTempView(name)
+    views.register_views(tables, as_of)
+    return spark.sql(statement)
 
 
 def export_views(tables: Tables, folder: str, as_of: date | None = None) -> dict[str, DataFrame]:
@@ -54,7 +63,7 @@ def create_and_export_views(
 
     Returns each export's size and churn count, measured on the files. `as_of=None` means today.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     exports = export_views(tables, output_folder(spark, output_dir), as_of)
     return stack(
         rows.agg(

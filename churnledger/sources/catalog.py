@@ -3,30 +3,27 @@
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from churnledger.sources.store import Store
 from churnledger.sources.tables import Tables
-from churnledger.sources.workspace import concurrently
 
 
-def publish(
-    spark: SparkSession, tables: Mapping[str, DataFrame], database: str, folder: str
-) -> Tables:
-    """Replace catalog tables with the given rows, kept under `folder`, and return them.
+def publish(store: Store, tables: Mapping[str, DataFrame], database: str) -> Tables:
+    """Commit the tables to the store, make them the catalog tables of those names, return them.
 
-    Each table is replaced whole, whatever it held, so running again finishes a stopped run.
-    The tables are not bucketed by customer: one task would have to read a large account alone.
+    The catalog changes only when all rows are written, so analysts keep the old tables until
+    then, and running again finishes a stopped run. The tables are not bucketed by customer: one
+    task would have to read a large account alone.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"not a plain database name: {database!r}")
-    location = f"{folder}/{database}.db"
-    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{quoted}'")
-
-    def replace(name: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(
-            f"{database}.{name}", format="parquet", mode="overwrite", path=f"{location}/{name}"
-        )
-
-    concurrently(replace, tables)
+    store.commit(tables)
+
+    spark, location = store.spark, re.sub(r"['\\]", r"\\\g<0>", f"{store.root}/{database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    for name, rows in tables.items():
+        [path] = store.paths(name)
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.catalog.createTable(f"{database}.{name}", path, "parquet", rows.schema.toNullable())
     return Tables.from_catalog(spark, database)

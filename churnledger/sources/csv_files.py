@@ -4,13 +4,15 @@ Quotes are doubled, a backslash is plain text, null is an empty field, dates are
 booleans are True or False. A table is a folder of files, each with its own header.
 """
 
+import csv
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from churnledger.functions.csv_text import BYTE_ORDER_MARK
+from churnledger.sources.folders import Folder
 from churnledger.sources.workspace import concurrently
 
 DIALECT = {
@@ -42,11 +44,13 @@ def write_csv(rows: DataFrame, folder: str, name: str, byte_order_mark: bool = F
 
     The byte order mark tells spreadsheet programs that accented labels are UTF-8.
     """
+    path = f"{folder}/{name}.csv"
+    if Folder(rows.sparkSession, path).is_file():
+        raise FileExistsError(f"{path} is not an earlier export, and will not be replaced")
     booleans = [column for column, kind in rows.dtypes if kind == "boolean"]
     text = rows.withColumns({c: F.initcap(F.col(c).cast("string")) for c in booleans})
     if byte_order_mark:
         text = text.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
-    path = f"{folder}/{name}.csv"
     writer = text.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
     writer.option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path, mode="overwrite", lineSep="\n")
     return path
@@ -56,3 +60,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str =
     """Read trusted CSV. A header or a value that contradicts the schema fails the job."""
     reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, schema=schema, lineSep=line_end)
+
+
+def read_csv_as_headed(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Read CSV from another tool. Its header says which columns it has, and how lines end."""
+    first = spark.read.text(path, lineSep="\n").first()
+    header = first.value.removeprefix(BYTE_ORDER_MARK) if first else ",".join(declared.names)
+    columns = [
+        declared[name] if name in declared.names else StructField(name, StringType())
+        for name in next(csv.reader([header]))
+    ]
+    return read_csv(spark, path, StructType(columns), "\r\n" if header.endswith("\r") else "\n")

@@ -15,7 +15,7 @@ class Folder:
 
     def is_file(self) -> bool:
         """Whether the path turns out to name a single file."""
-        return self._files.getFileStatus(self._path).isFile()
+        return self._files.exists(self._path) and self._files.getFileStatus(self._path).isFile()
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnledger.sources.folders import Folder
-from churnledger.sources.workspace import concurrently, output_folder
+from churnledger.sources.workspace import concurrently, output_folder, save
 
 # After this many upserts the table is rewritten as one folder, which keeps reads cheap.
 MAX_PENDING_UPSERTS = 8
@@ -51,6 +51,7 @@ class Store:
         self._commits = Folder(spark, f"{self.root}/_commits")
         self.version = self._newest_version()
         self._state = {"tables": {}, "progress": {}}
+        self._staged: dict[DataFrame, str] = {}
         if self.version:
             self._state = json.loads(self._commits.read_text(_commit_file(self.version)))
 
@@ -68,11 +69,25 @@ class Store:
             return like.limit(0)
         table = self._state["tables"][name]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        paths = [f"{self.root}/{folder}" for folder in table["folders"]]
+        paths = self.paths(name)
         if table["key"] and len(paths) > 1:
             return _apply_upserts([reader.parquet(path) for path in paths], table["key"])
         return reader.parquet(*paths)
 
+    def paths(self, name: str) -> list[str]:
+        """The folders of a committed table, oldest first."""
+        return [f"{self.root}/{folder}" for folder in self._state["tables"][name]["folders"]]
+
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows ahead of their commit, so that other changes can build on them.
+
+        Committing the returned DataFrame does not write it again.
+        """
+        folder = self.new_part(name)
+        written = save(rows, f"{self.root}/{folder}")
+        self._staged[written] = folder
+        return written
+
     def commit(self, changes: Mapping[str, Change], **progress) -> None:
         """Change some tables and note `progress`, atomically. A bare DataFrame replaces."""
         state = {
@@ -102,8 +117,10 @@ class Store:
                     rows, kept = _apply_upserts([self.read(name), rows], key), []
             case rows:
                 key, kept = [], []
-        folder = self.new_part(name)
-        rows.write.parquet(f"{self.root}/{folder}")
+        folder = self._staged.pop(rows, None)
+        if folder is None:
+            folder = self.new_part(name)
+            rows.write.parquet(f"{self.root}/{folder}")
         return {"schema": rows.schema.jsonValue(), "key": list(key), "folders": [*kept, folder]}
 
     def _newest_version(self) -> int:

@@ -1,4 +1,4 @@
-"""The input tables of a job, from Parquet, CSV, the catalog or DataFrames."""
+"""The input tables of a job, from a data folder, the catalog or DataFrames."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from churnledger.sources.csv_files import read_csv
+from churnledger.sources.csv_files import read_csv_as_headed
+from churnledger.sources.folders import Folder
 from churnledger.sources.schemas import CORE, SCHEMAS, SchemaError, mismatches
 from churnledger.sources.workspace import concurrently
 
@@ -21,20 +22,21 @@ class Tables:
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> Tables:
-        """Tables stored as `folder/<name>.parquet`, each a file or a folder of files."""
-        return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
+    def from_folder(cls, spark: SparkSession, folder: str, declared: bool = True) -> Tables:
+        """Tables stored as `<name>.parquet` or else `<name>.csv`, each a file or a folder.
 
-    @classmethod
-    def from_csv(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        schemas: Mapping[str, StructType] = SCHEMAS,
-        line_end: str = "\n",
-    ) -> Tables:
-        """Tables stored as headed `folder/<name>.csv`, each a file or a folder of files."""
-        return cls(lambda name: read_csv(spark, f"{folder}/{name}.csv", schemas[name], line_end))
+        Parquet is read with its declared schema, which saves a look at the files but turns an
+        absent column into nulls. Without `declared` it is read with the files' own.
+        """
+        listing = Folder(spark, folder)
+
+        def read(name: str) -> DataFrame:
+            if not listing.has(f"{name}.parquet") and listing.has(f"{name}.csv"):
+                return read_csv_as_headed(spark, f"{folder}/{name}.csv", SCHEMAS[name])
+            reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
+            return reader.parquet(f"{folder}/{name}.parquet")
+
+        return cls(read)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
@@ -61,26 +63,18 @@ class Tables:
         return {name: self[name] for name in CORE}
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a table lies in a data folder."""
-    return f"{folder}/{name}.parquet"
-
-
-def require_columns(spark: SparkSession, folder: str, needed: Mapping[str, Sequence[str]]) -> None:
-    """Raise one SchemaError that names every needed table or column the folder lacks.
-
-    Reading with a declared schema turns an absent column into nulls, so jobs that publish
-    results look at the files' own schemas first.
-    """
+def checked_tables(spark: SparkSession, folder: str, needed: Mapping[str, Sequence[str]]) -> Tables:
+    """Open a data folder, or raise one SchemaError that names all the needed columns it lacks."""
+    tables = Tables.from_folder(spark, folder, declared=False)
 
     def problems(name: str, columns: Sequence[str]) -> list[str]:
         try:
-            stored = spark.read.parquet(table_path(folder, name))
+            return mismatches(tables[name], StructType([SCHEMAS[name][c] for c in columns]))
         except AnalysisException as error:
             return [f"cannot be read ({error.getCondition()})"]
-        return mismatches(stored, StructType([SCHEMAS[name][column] for column in columns]))
 
     found = concurrently(problems, needed)
     report = [f"{name}: {problem}" for name in found for problem in found[name]]
     if report:
         raise SchemaError("; ".join(report))
+    return tables

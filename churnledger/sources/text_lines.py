@@ -1,0 +1,35 @@
+"""Raw CSV files from the branches as the csv_lines feed."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from churnledger.operators.ordered import running_total, scan
+from churnledger.sources.workspace import materialize
+
+
+def read_branch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the `<table>.csv` files anywhere under a folder, in order of arrival.
+
+    Lines are numbered by a sliced scan, so even one huge file is read by many tasks. A line's id
+    stays the same for as long as files are only added to the folder.
+    """
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    lines = materialize(
+        text.select(
+            F.col("_metadata.file_modification_time").alias("arrived"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    count = running_total(F.lit(1))
+    arrival = ["arrived", "file_name", "block", "place"]
+    numbered = materialize(scan(lines, [], arrival, line_id=count))
+    return scan(numbered, ["file_name"], ["line_id"], line_no=count).select(
+        "line_id",
+        F.regexp_extract("file_name", r"([^/]*)\.csv$", 1).alias("table_name"),
+        "file_name",
+        F.col("line_no").cast("int"),
+        "line_text",
+    )

@@ -15,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_intermediates: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in spark.checkpoint.dir.
@@ -51,6 +53,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result outlives any executor, and gives the optimizer its true size.
     """
     path = new_folder(rows.sparkSession, "intermediate")
+    table = save(rows, path)
+    _intermediates.append(path)
+    return table
+
+
+def discard_intermediates(spark: SparkSession) -> None:
+    """Remove the tables that `materialize` made in this process, and nothing else.
+
+    Results that have not been saved may still depend on them, so call this last.
+    """
+    while _intermediates:
+        made = spark._jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
+        made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+
+
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as Parquet to an unused path, and return the written table."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnledger.sources.folders import Folder
 from churnledger.sources.schemas import SCHEMAS
-from churnledger.sources.tables import table_path
+from churnledger.sources.store import Store
 
 FILES_PER_BATCH = 4
 
@@ -17,19 +17,20 @@ def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.parquet(folder)
 
 
-def table_stream(
-    spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int
-) -> DataFrame:
+def table_stream(store: Store, data_dir: str, table: str, batches: int) -> DataFrame:
     """A stored table as a stream that works off its present files in about `batches` batches.
 
     A folder is streamed where it lies, and a later run picks up the files added to it. A table
-    that is a single file cannot be read in parts, so it is first split, once, into `work_dir`.
+    that is a single file cannot be streamed in parts, so it is first split, once, into the store.
     """
-    path, reader = table_path(data_dir, table), spark.read.schema(SCHEMAS[table])
+    spark, path = store.spark, f"{data_dir}/{table}.parquet"
+    reader, split = spark.read.schema(SCHEMAS[table]), f"{table}_files"
     if Folder(spark, path).is_file():
-        whole, path = reader.parquet(path), f"{work_dir}/_landing/{table}"
-        if not Folder(spark, path).has("_SUCCESS"):
+        if split not in store.progress:
+            whole, part = reader.parquet(path), store.new_part(split)
             file_rows = math.ceil(whole.count() / (batches * FILES_PER_BATCH))
-            whole.write.option("maxRecordsPerFile", file_rows).parquet(path, mode="overwrite")
+            whole.write.option("maxRecordsPerFile", file_rows).parquet(f"{store.root}/{part}")
+            store.commit({}, **{split: part})
+        path = f"{store.root}/{store.progress[split]}"
     files = len(reader.parquet(path).inputFiles())
     return file_stream(spark, path, table, max(math.ceil(files / batches), 1))

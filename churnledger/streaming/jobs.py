@@ -38,7 +38,7 @@ def stream_regional_kpis(
 ) -> DataFrame:
     """Keep monthly paid revenue and payment counts per region current."""
     store, feed = _open(spark, data_dir, output_dir, batches)
-    customers = Tables.from_parquet(spark, data_dir).customers
+    customers = Tables.from_folder(spark, data_dir).customers
     payments.regional_kpis(feed("payments"), customers).catch_up(store)
     return decimals_as_doubles(store.read("regional_kpis"))
 
@@ -93,7 +93,7 @@ def stream_churn_risk_alerts(
 ) -> DataFrame:
     """Rescore new customers as their early tickets arrive, and alert on high churn risk."""
     store, feed = _open(spark, data_dir, output_dir, batches)
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     tickets.risk_alerts(feed("support_tickets"), tables, card, threshold).catch_up(store)
     return decimals_as_doubles(store.read("alerts"))
 
@@ -103,7 +103,7 @@ def stream_subscription_book(
 ) -> DataFrame:
     """Keep subscription counts and recurring fees by region and status current."""
     store, feed = _open(spark, data_dir, output_dir, batches)
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = Tables.from_folder(spark, data_dir)
     subscriptions.open_book(store, tables.subscriptions, tables.customers)
     subscriptions.book(feed("subscription_changes"), tables.customers).catch_up(store)
     return decimals_as_doubles(store.read("totals"))
@@ -113,4 +113,4 @@ def _open(
     spark: SparkSession, data_dir: str, output_dir: str | None, batches: int
 ) -> tuple[Store, Callable[[str], DataFrame]]:
     store = Store(spark, output_dir)
-    return store, partial(table_stream, spark, data_dir, work_dir=store.root, batches=batches)
+    return store, partial(table_stream, store, data_dir, batches=batches)

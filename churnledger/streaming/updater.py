@@ -1,11 +1,11 @@
 """Applying a stream to stored tables exactly once."""
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from churnledger.sources.store import Change, Store, Upsert
@@ -24,7 +24,8 @@ class Batch:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, and keep them until the batch is committed."""
-        self.cleanup.callback(rows.persist().unpersist)
+        with _adaptive_caching(rows.sparkSession):
+            self.cleanup.callback(rows.persist().unpersist)
         rows.select().write.format("noop").mode("append").save()
         return rows
 
@@ -84,3 +85,15 @@ class Updater:
                 seen[SEEN_IDS] = Upsert(blocks, blocks.columns[:-1])
                 batch.rows = new_rows.select(*rows.columns)
             store.commit({**self.changes(batch), **seen}, batch=number)
+
+
+@contextmanager
+def _adaptive_caching(spark: SparkSession) -> Iterator[None]:
+    """Let cached rows merge small partitions, or a small batch would write a file for each."""
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -5,14 +5,16 @@ import csv
 from datetime import date, timedelta
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
-from churnledger.plans import exchange, views
-from churnledger.sources.schemas import CORE
+from churnledger.plans import exchange, report_pack, views
+from churnledger.sources.csv_files import read_csv
+from churnledger.sources.schemas import BRANCH_FILES, CORE
 from churnledger.sources.store import Store
 from churnledger.sources.tables import Tables
 from tests.datasets import SMALL_BOOK
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
 
 # Deliberately troublesome texts, made up for the test.
 TEXTS = ["a\rb", "a\r\nb", "\n", " x ", "\\", '"', '""', 'a\\"b', "a,b", "#x", "\x00", "😀", "null"]
@@ -42,8 +44,8 @@ LINES = {
 def test_every_value_survives_an_export_but_empty_text(spark, awkward_data, small_book, tmp_path):
     for folder in (small_book, awkward_data):
         exchange.export_tables_csv(spark, folder, output_dir=str(tmp_path / "new" / "folder"))
-    exported = Tables.from_csv(spark, str(tmp_path / "new" / "folder"))
-    for name, rows in Tables.from_parquet(spark, awkward_data).core().items():
+    exported = Tables.from_folder(spark, str(tmp_path / "new" / "folder"))
+    for name, rows in Tables.from_folder(spark, awkward_data).core().items():
         expected = [[None if value == "" else value for value in row] for row in rows.collect()]
         assert_same_rows(exported[name].collect(), expected)
 
@@ -52,7 +54,7 @@ def test_exports_are_what_spreadsheet_tools_expect(spark, tmp_path):
     tickets = [(n, None, date(2024, 3, 9), text, n > 0, 1.5) for n, text in enumerate(TEXTS)]
     folder, out = write_tables(tmp_path / "in", support_tickets=tickets), tmp_path / "out"
     exchange.export_tables_csv(spark, folder, output_dir=str(out))
-    assert rows_of(Tables.from_csv(spark, str(out)).support_tickets) == tickets
+    assert rows_of(Tables.from_folder(spark, str(out)).support_tickets) == tickets
 
     [file] = out.glob("support_tickets.csv/*.csv")
     assert file.read_bytes().startswith(codecs.BOM_UTF8 + b"ticket_id,")
@@ -66,17 +68,46 @@ def test_exports_are_what_spreadsheet_tools_expect(spark, tmp_path):
 def test_files_from_other_tools_are_read(spark, tmp_path, line_end):
     lines = [HEADER, "1,2,Cámara,2024-02-29,4.5", "2,,,,", ""]
     (tmp_path / "upsells.csv").write_bytes(line_end.join(lines).encode("utf-8-sig"))
-    upsells = Tables.from_csv(spark, str(tmp_path), line_end=line_end).upsells
+    upsells = Tables.from_folder(spark, str(tmp_path)).upsells
     assert rows_of(upsells) == [(1, 2, "Cámara", date(2024, 2, 29), 4.5), (2, *[None] * 4)]
 
 
-@pytest.mark.parametrize(
-    "text", [f"{HEADER}\n1,2,x,soon,1\n", "customer_id,upsell_id,a,b,c\n1,2,,,\n"]
-)
-def test_a_file_that_contradicts_its_schema_fails(spark, tmp_path, text):
-    (tmp_path / "upsells.csv").write_text(text)
+def test_a_value_that_contradicts_the_schema_fails(spark, tmp_path):
+    (tmp_path / "upsells.csv").write_text(f"{HEADER}\n1,2,x,soon,1\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        Tables.from_csv(spark, str(tmp_path)).upsells.collect()
+        Tables.from_folder(spark, str(tmp_path)).upsells.collect()
+
+
+def test_a_header_that_contradicts_the_schema_fails(spark, tmp_path):
+    (tmp_path / "upsells.csv").write_text("customer_id,upsell_id,a,b,c\n1,2,,,\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path / "upsells.csv"), CORE["upsells"]).collect()
+
+
+def test_reports_run_on_plain_csv_files_and_exports_spare_them(spark, small_book, tmp_path):
+    for name, schema in BRANCH_FILES.items():
+        table = pd.read_parquet(f"{small_book}/{name}.parquet", columns=schema.names)
+        table.to_csv(tmp_path / f"{name}.csv", index=False, encoding="utf-8-sig")
+    job = report_pack.run_report_pack
+    assert_matches_sql(job, job(spark, str(tmp_path)), small_book)
+    with pytest.raises(FileExistsError):
+        exchange.export_tables_csv(spark, small_book, output_dir=str(tmp_path))
+
+
+def test_raw_files_are_numbered_line_by_line_across_splits(spark, tmp_path, settings, tiny_shares):
+    settings("spark.sql.files.maxPartitionBytes", "500")
+    for branch, size in (("north", 400), ("south", 3)):
+        lines = [HEADER, "", *(f"{line_no},1,x,," for line_no in range(3, size + 1))]
+        (tmp_path / branch).mkdir()
+        (tmp_path / branch / "upsells.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+
+    outcomes = exchange.load_csv_exports(spark, str(tmp_path), files_dir=str(tmp_path))
+    assert rows_of(outcomes) == [
+        (2, "upsells", "blank", None),
+        *((line_no, "upsells", "loaded", line_no) for line_no in range(3, 401)),
+        (402, "upsells", "blank", None),
+        (403, "upsells", "loaded", 3),
+    ]
 
 
 def test_branch_lines_are_loaded_or_quarantined(spark, tmp_path):
@@ -103,7 +134,7 @@ def test_views_answer_sql_as_of_today_and_export_without_a_mark(spark, small_boo
     recent = "SELECT customer_id, tickets_60d FROM v_churn_drivers WHERE tickets_60d > 0"
     assert rows_of(spark.sql(recent)) == [(4, 2)]
 
-    exports = views.export_views(Tables.from_parquet(spark, folder), out)
+    exports = views.export_views(Tables.from_folder(spark, folder), out)
     assert rows_of(spark.sql(recent)) == [(1, 1)]
     for name, rows in exports.items():
         assert rows_of(rows) == rows_of(spark.table(name))

@@ -5,8 +5,10 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
-from churnledger.models import segments
+from churnledger import Tables
+from churnledger.models import churn, segments
 from churnledger.plans import learning
 from churnledger.sources.store import Store
 from tests.datasets import PRICE_RULES
@@ -111,6 +113,15 @@ def test_reason_codes_name_the_planted_causes(spark, planted, tmp_path):
     assert set(reasons) == {("installation_delay", "no_addon")}
 
 
+def test_scores_equal_those_of_the_saved_pipeline(spark, awkward_data, tmp_path):
+    scored = learning.churn_classifier(spark, awkward_data, output_dir=str(tmp_path))
+    model = PipelineModel.load(Store(spark, str(tmp_path)).progress["model"])
+    piped = model.transform(churn.examples(Tables.from_folder(spark, awkward_data)))
+    expected = {row.customer_id: row.probability[1] for row in piped.collect()}
+    found = dict(scored.select("customer_id", "churn_prob").collect())
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
 def test_uplift_recovers_the_planted_effect(spark, planted):
     scores = learning.upsell_uplift_scores(spark, planted).toPandas()
     late = scores.customer_id % 4 == 0

@@ -15,6 +15,7 @@ from churnledger.plans import (
     report_pack,
     updates,
 )
+from churnledger.sources.csv_files import read_csv
 from churnledger.sources.schemas import CORE, SchemaError
 from churnledger.sources.store import Store
 from churnledger.sources.tables import Tables
@@ -64,7 +65,7 @@ def test_onboarding_inserts_new_customers_and_releases_corrected_ones(spark, tmp
     folder = write_tables(tmp_path / "first", **SMALL_BOOK, signups=signups)
     orders.onboard_signups(spark, folder, output_dir=out)
     *existing, opened = rows_of(stored("subscriptions"))
-    assert existing == rows_of(Tables.from_parquet(spark, folder).subscriptions)
+    assert existing == rows_of(Tables.from_folder(spark, folder).subscriptions)
     assert opened == (8, 8, date(2024, 2, 1), 32, "active", None)
     refused = stored("quarantine").select("customer_id", "reason")
     assert rows_of(refused) == [(9, "unpriced"), (10, "undated")]
@@ -178,7 +179,7 @@ def test_a_stopped_report_pack_finishes_only_what_is_missing(spark, small_book,
         raise RuntimeError("stopped")
 
     def saved_files():
-        return set(Path(out).glob("edition-1/*/*.parquet"))
+        return {file.relative_to(out) for file in Path(out, "edition-1").rglob("*.parquet")}
 
     with monkeypatch.context() as patch:
         failing = report_pack.PACK["monthly_revenue"]._replace(compute=stop)
@@ -190,7 +191,7 @@ def test_a_stopped_report_pack_finishes_only_what_is_missing(spark, small_book,
 
     manifest = report_pack.run_report_pack(spark, small_book, output_dir=out)
     assert_matches_sql(report_pack.run_report_pack, manifest, small_book)
-    assert {file.parent.name for file in saved_files() ^ finished} == {"monthly_revenue"}
+    assert {file.parts[1] for file in saved_files() ^ finished} == {"monthly_revenue"}
 
 
 def test_a_finished_report_pack_is_followed_by_a_new_edition(spark, small_book, empty_data, out):
@@ -217,7 +218,7 @@ def test_publishing_replaces_whatever_the_catalog_held(spark, small_book, awkwar
     for folder in (awkward_data, small_book):
         profile = exchange.publish_tables(spark, folder, output_dir=out, database="published")
         assert_matches_sql(exchange.publish_tables, profile, folder)
-    for name, rows in Tables.from_parquet(spark, small_book).core().items():
+    for name, rows in Tables.from_folder(spark, small_book).core().items():
         assert rows_of(spark.sql(f"SELECT * FROM published.{name}")) == rows_of(rows)
 
 
@@ -232,10 +233,9 @@ def test_the_book_is_numbered_published_exported_and_repeatable(spark, awkward_d
         ids, customers, *_ = zip(*tables[name])
         assert list(ids) == list(range(1, len(ids) + 1)) and list(customers) == sorted(customers)
 
-    schemas = {name: spark.table(f"built.{name}").schema for name in tables}
-    exports = Tables.from_csv(spark, out, schemas)
     summary = spark.table("built.summary").first()
     for name, rows in tables.items():
-        assert exports[name].count() == summary[name] == len(rows)
+        export = read_csv(spark, f"{out}/{name}.csv", spark.table(f"built.{name}").schema)
+        assert len(export.collect()) == summary[name] == len(rows)
     buyers = {row[1] for row in tables["upsells"]}
     assert summary.upsell_adopters == len(buyers) / summary.customers

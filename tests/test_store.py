@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from churnledger.operators.series import literal_table
 from churnledger.sources.partitions import replace_partitions
 from churnledger.sources.store import MAX_PENDING_UPSERTS, Append, Store, Upsert
-from churnledger.sources.workspace import materialize, shared_folder
+from churnledger.sources.workspace import discard_intermediates, materialize, shared_folder
 from tests.support import rows_of
 
 
@@ -87,6 +88,23 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tabl
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_discarding_intermediates_spares_the_outputs_beside_them(spark, table):
+    store = Store(spark)
+    intermediate = materialize(table((1, "kept")))
+    store.commit({"a": intermediate})
+    discard_intermediates(spark)
+    assert not any(Path(urlparse(file).path).exists() for file in intermediate.inputFiles())
+    assert rows_of(store.read("a")) == [(1, "kept")]
+
+
+def test_staged_rows_are_unseen_until_committed_and_written_once(table, reopen):
+    store = reopen()
+    staged = store.stage("a", table((1, "new")))
+    assert "a" not in reopen()
+    store.commit({"a": staged})
+    assert reopen().read("a").inputFiles() == staged.inputFiles()
+
+
 def session_without_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={}, sparkContext=context)
