@@ -69,6 +69,7 @@ def maximize(
             continue
         if rank < len(terms):
             break
+        log.info("the fit of %s converged in %d iterations", ", ".join(terms), iteration)
         errors = np.sqrt(np.diag(np.linalg.inv(trial.information)))
         return Fit(terms, (best + step).tolist(), errors.tolist(), iteration)
     log.warning("the fit of %s found no unique finite maximum", ", ".join(terms))

@@ -92,7 +92,7 @@ def statements(payments: DataFrame) -> DataFrame:
         .agg(F.sum("paid_amount").alias("paid_amount"))
         .select(*day, _last_90_days(Window.partitionBy("customer_id")).alias("across_slices"))
     )
-    in_slice = _last_90_days(Window.partitionBy(*slices.partition_keys))
+    in_slice = _last_90_days(Window.partitionBy("customer_id", SLICE))
     return (
         slices.scan(
             lines, line_no=running_total(F.lit(1)), paid_to_date=running_total(F.col("paid_amount"))

@@ -18,10 +18,11 @@ from churnledger.functions.terms import (
     is_attempt,
     is_churned,
 )
+from churnledger.operators.accounts import PAYMENT
 from churnledger.operators.customers import paid_totals, with_addon_fees
 from churnledger.operators.ordered import Slices, running_total
 from churnledger.operators.series import stack, steps
-from churnledger.operators.skew import lookup
+from churnledger.operators.skew import lookup, within_keys
 from churnledger.sources.tables import Tables
 
 
@@ -62,23 +63,29 @@ def ledger(
 def reconciliation(
     tables: Tables, window_end: date = rules.WINDOW_END, cycle_days: int = rules.CYCLE_DAYS
 ) -> DataFrame:
-    """The customer-days on which the recorded payments differ from the charge due."""
-    due = schedule(tables, window_end, cycle_days).withColumnRenamed("amount", "expected_amount")
-    recorded = (
-        tables.payments.where(is_attempt())
-        .select("payment_id", "customer_id", "payment_date", "amount")
-        .distinct()
-    )
-    compared = (
-        stack([due, recorded])
-        .groupBy("customer_id", "payment_date")
-        .agg(
-            F.bool_or(~filled("payment_id")).alias("is_due"),
-            F.max("expected_amount").alias("expected_amount"),
-            F.count("payment_id").alias("attempts"),
-            F.sum("amount").alias("charged_amount"),
+    """The customer-days on which the recorded payments differ from the charge due.
+
+    Subscriptions are shuffled to their payments as single rows, and only then become charges.
+    """
+
+    def compare(rows: DataFrame) -> DataFrame:
+        cycles = F.explode_outer(F.sequence(F.lit(0), F.col("charges") - 1))
+        day = F.coalesce("payment_date", _due_date(F.col("cycle"), cycle_days))
+        return (
+            rows.distinct()
+            .withColumn("cycle", cycles)
+            .groupBy("customer_id", day.alias("payment_date"))
+            .agg(
+                F.bool_or(filled("cycle")).alias("is_due"),
+                F.max(F.when(filled("cycle"), F.col("amount"))).alias("expected_amount"),
+                F.count("payment_id").alias("attempts"),
+                F.sum(F.when(filled("payment_id"), F.col("amount"))).alias("charged_amount"),
+            )
         )
-    )
+
+    terms = billing_terms(tables, window_end, cycle_days).where(F.col("charges") > 0)
+    recorded = tables.payments.where(is_attempt()).select(*PAYMENT)
+    compared = within_keys(stack([terms, recorded]), ["customer_id"], compare, tables.payments)
     differs = F.coalesce(F.col("expected_amount") != F.col("charged_amount"), F.lit(True))
     issue = (
         F.when(F.col("attempts") == 0, "missing")

@@ -8,14 +8,14 @@ before and after. Keys that fit in a task are never cut, and cost one ordinary w
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from churnledger.functions.numbers import or_zero
+from churnledger.functions.numbers import flag, or_zero
 from churnledger.operators.skew import MAX_SHARES, sample_shares
 
 SLICE = "_slice"
@@ -23,13 +23,18 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Measure:
-    """A window calculation that can be done slice by slice."""
+    """A window calculation that can be done slice by slice.
+
+    It is taken `over_rows` of each slice. Each slice is also reduced to one value by `summarize`,
+    those values are carried `over_slices`, and `combine` corrects each row with what was carried.
+    """
 
     value: Column
     over_rows: Callable[[str, WindowSpec], Column]
     summarize: Callable[[str, Column], Column]
     over_slices: Callable[[str, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
+    ignores_copies: bool = False
 
 
 def running_total(value: Column) -> Measure:
@@ -75,7 +80,7 @@ def _nearest(value: Column, offset_function: str, outermost: Callable) -> Measur
     def edge(name: str, position: Column) -> Column:
         return outermost(name, F.when(F.col(name).isNotNull(), position))
 
-    return Measure(value, neighbour, edge, neighbour, F.coalesce)
+    return Measure(value, neighbour, edge, neighbour, F.coalesce, ignores_copies=True)
 
 
 class Slices:
@@ -95,8 +100,7 @@ class Slices:
         found = self._sample_cuts(positions)
         self._cuts = [row.cut for row in found]
         self._cut_keys = sorted({row.key_hash for row in found})
-        self.partition_keys = self.keys if self.keys and not found else [*self.keys, SLICE]
-        self._in_slice = Window.partitionBy(*self.partition_keys).orderBy(*order)
+        self._in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
 
     @property
     def is_cut(self) -> Column:
@@ -105,12 +109,15 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which counts the cuts before the row, by binary search."""
-        cuts = F.from_json(F.lit(f"[{','.join(self._cuts)}]"), self._cut_type)
-        rows, passed = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE)
+        rows, node = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE)
         for power in reversed(range(len(self._cuts).bit_length())):
-            is_beyond = F.get(cuts, passed + (2**power - 1)) < self._position
-            rows = rows.withColumn(SLICE, F.when(is_beyond, passed + 2**power).otherwise(passed))
-        return rows
+            level = ",".join(self._cuts[2**power - 1 :: 2 ** (power + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{level}]"), self._cut_type), node)
+            rows = rows.withColumn(SLICE, 2 * node + flag(cut < self._position))
+
+        # The optimizer does not look through a generator. Without one it inlines each step into
+        # the next, and the expression doubles in size with every level.
+        return rows.withColumn(SLICE, F.explode(F.array(node)))
 
     def assign_distinct(self, rows: DataFrame) -> DataFrame:
         """Like `assign`, keeping one of each group of identical rows.
@@ -123,26 +130,35 @@ class Slices:
         is_first = F.row_number().over(self._in_slice) == F.rank().over(self._in_slice)
         return self.assign(rows).withColumn("_first", is_first).where("_first").drop("_first")
 
-    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure to rows that have been assigned their slices."""
-        rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
-        local = rows.withColumns({n: m.over_rows(n, self._in_slice) for n, m in measures.items()})
+    def scan(self, rows: DataFrame, raw: DataFrame | None = None, **measures: Measure) -> DataFrame:
+        """Add one column per measure to rows that have been assigned their slices.
+
+        `raw` may hold the same rows before their copies were dropped. Where copies do not matter
+        the slices are summarized from it, which spares the cut keys a second shuffle.
+        """
+        values = {name: measure.value for name, measure in measures.items()}
+        within = {name: m.over_rows(name, self._in_slice) for name, m in measures.items()}
+        local = rows.withColumns(values).withColumns(within)
         if not self._cuts:
             return local
 
-        # Each cut adds one slice to one key, so this table has at most two rows per cut.
-        slice_id = F.struct(*self.keys, SLICE)
+        if raw and all(measure.ignores_copies for measure in measures.values()):
+            rows = self.assign(raw)
+        carries = F.broadcast(self._carries(rows.withColumns(values), measures))
+        joined = local.join(carries, F.struct(*self.keys, SLICE) == F.col("_slice_id"), "left")
+        combined = {n: m.combine(F.col(n), F.col("_carried")[n]) for n, m in measures.items()}
+        return joined.withColumns(combined).drop("_slice_id", "_carried")
+
+    def _carries(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        """One row per slice of a cut key: at most two per cut, so always fit to broadcast."""
         in_key = Window.partitionBy(*self.keys).orderBy(SLICE)
         carried = F.struct(*[m.over_slices(n, in_key).alias(n) for n, m in measures.items()])
-        carries = (
+        return (
             rows.where(self.is_cut)
             .groupBy(*self.keys, SLICE)
             .agg(*[m.summarize(name, self._position).alias(name) for name, m in measures.items()])
-            .select(slice_id.alias("_slice_id"), carried.alias("_carried"))
+            .select(F.struct(*self.keys, SLICE).alias("_slice_id"), carried.alias("_carried"))
         )
-        joined = local.join(F.broadcast(carries), slice_id == F.col("_slice_id"), "left")
-        combined = {n: m.combine(F.col(n), F.col("_carried")[n]) for n, m in measures.items()}
-        return joined.withColumns(combined).drop("_slice_id", "_carried")
 
     def _sample_cuts(self, positions: DataFrame) -> list:
         """The last sampled row of every full share of a key, in order."""
@@ -176,7 +192,7 @@ def scan(
     """
     slices = Slices(sampled or rows, keys, order)
     assigned = slices.assign_distinct(rows) if distinct else slices.assign(rows)
-    return slices.scan(assigned, **measures).drop(SLICE)
+    return slices.scan(assigned, rows, **measures).drop(SLICE)
 
 
 def number_rows(

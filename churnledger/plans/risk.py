@@ -6,18 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnledger.functions.numbers import decimals_as_doubles
 from churnledger.functions.scores import STANDARD_CARD, Scorecard
+from churnledger.models.regressions import saved_scorecard
 from churnledger.operators import risk
+from churnledger.sources.store import Store
 from churnledger.sources.tables import Tables
 
 
 def churn_risk_score(
-    spark: SparkSession, data_dir: str, *, card: Scorecard = STANDARD_CARD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    card: Scorecard = STANDARD_CARD,
+    weights_dir: str | None = None,
 ) -> DataFrame:
     """Score every customer's churn risk from installation delay, early tickets and add-ons.
 
     `card` holds the weights, the service level and the span of early tickets. To score with
-    refitted weights, pass the result of `models.regressions.saved_scorecard`.
+    refitted weights instead, name the output of `refit_churn_scorecard` as `weights_dir`.
     """
+    if weights_dir:
+        card = saved_scorecard(Store(spark, weights_dir).read("weights"), card)
     return decimals_as_doubles(risk.scores(Tables.from_folder(spark, data_dir), card))
 
 

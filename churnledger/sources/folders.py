@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._make_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._make_path(path)
+        self._path = self._make_path(str(path))
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def is_file(self) -> bool:

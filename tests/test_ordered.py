@@ -86,6 +86,18 @@ def test_a_hot_key_on_a_single_day_is_spread_evenly(spark):
     assert sizes.agg(F.max("count")).first()[0] < 90_000 / 50
 
 
+def test_thousands_of_slices_keep_the_plan_small(spark, settings):
+    rows = spark.range(100_000)
+    settings("spark.sql.shuffle.partitions", "5000")
+    slices = Slices(rows, [], ["id"])
+    settings("spark.sql.shuffle.partitions", "8")
+
+    numbered = slices.scan(slices.assign(rows), number=ordered.running_total(F.lit(1)))
+    found = numbered.agg(F.count_distinct(SLICE), F.count_if(F.col("number") != F.col("id") + 1))
+    used, misnumbered = found.first()
+    assert used > 15_000 and misnumbered == 0
+
+
 def test_without_hot_keys_a_scan_is_one_shuffle(spark):
     rows = spark.range(5000).selectExpr("id div 2 AS key", "id % 9 AS day", "id", "id AS value")
     plan = physical_plan(scanned(rows, distinct=True))

@@ -6,7 +6,7 @@ import pytest
 from churnledger.models import regressions
 from churnledger.plans import learning, risk
 from churnledger.sources.store import Store
-from tests.support import derive_tables, duck
+from tests.support import derive_tables, duck, rows_of
 
 CUSTOMERS = """
     SELECT *, least(greatest(installation_delay_days, 0), 30) AS delay,
@@ -87,6 +87,9 @@ def test_saved_weights_drive_the_scoring_jobs(spark, sample_data, tmp_path):
     bands = risk.scorecard_calibration(spark, sample_data, card=card).toPandas()
     assert bands.mean_score @ bands.customers == pytest.approx(bands.churned.sum(), abs=0.01)
 
+    scores = risk.churn_risk_score(spark, sample_data, weights_dir=str(tmp_path))
+    assert rows_of(scores) == rows_of(risk.churn_risk_score(spark, sample_data, card=card))
+
 
 @pytest.fixture
 def separable(small_book, tmp_path):
