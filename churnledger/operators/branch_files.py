@@ -9,51 +9,73 @@ from pyspark.sql.types import StructType
 from churnledger.functions.csv_text import fits, split_fields, without_byte_order_mark
 from churnledger.functions.numbers import MONEY
 from churnledger.functions.terms import filled
+from churnledger.operators.ordered import running_total, scan
 from churnledger.operators.skew import lookup
 from churnledger.sources.schemas import BRANCH_FILES, FEEDS, TEXT
+from churnledger.sources.workspace import materialize
 
 LINE = FEEDS["csv_lines"].names
 
 
+def number_lines(raw_lines: DataFrame) -> DataFrame:
+    """The lines of files named `<table>.csv`, from `read_raw_lines`, as the csv_lines feed.
+
+    They are numbered by sliced scans, so even one huge file is handled by many tasks.
+    """
+    count, arrival = running_total(F.lit(1)), ["arrived", "file_name", "block", "place"]
+    numbered = materialize(scan(materialize(raw_lines), [], arrival, line_id=count))
+    return scan(numbered, ["file_name"], ["line_id"], line_no=count).select(
+        "line_id",
+        F.regexp_extract("file_name", r"([^/]*)\.csv$", 1).alias("table_name"),
+        "file_name",
+        F.col("line_no").cast("int"),
+        "line_text",
+    )
+
+
 def judge_lines(lines: DataFrame, schemas: Mapping[str, StructType] = BRANCH_FILES) -> DataFrame:
     """Split every line below a header into fields, and add its outcome.
 
     The outcome is the first of 'bad_header', 'blank', 'bad_shape', 'bad_value' and 'no_id' that
     applies, or else 'loaded'. Lines are judged independently, so no file is held by one task.
     """
-    header = without_byte_order_mark(F.col("line_text"))
-    announced = [F.when(header == ",".join(s.names), table) for table, s in schemas.items()]
-    sound_files = (
-        lines.where(F.col("line_no") == 1)
-        .groupBy("file_name", F.coalesce(*announced).alias("table_name"))
-        .agg(F.lit(True).alias("has_header"))
-    )
     layouts = [
-        F.when(F.col("table_name") == table, F.lit([c.dataType.typeName() for c in schema]))
+        F.when(F.col("table_name") == table, F.lit([c.dataType.simpleString() for c in schema]))
         for table, schema in schemas.items()
     ]
-    typed = dict.fromkeys(c.dataType for s in schemas.values() for c in s if c.dataType != TEXT)
+    checked = dict.fromkeys(c.dataType for s in schemas.values() for c in s if c.dataType != TEXT)
 
-    def is_valid(text: Column, kind: Column) -> Column:
-        return F.coalesce(*[F.when(kind == known.typeName(), fits(text, known)) for known in typed])
+    def verdict(text: Column, kind: Column) -> Column:
+        tests = [F.when(kind == known.simpleString(), fits(text, known)) for known in checked]
+        return F.when(text.isNotNull(), F.coalesce(*tests))
 
-    verdicts = F.zip_with("fields", "kinds", lambda t, k: F.when(t.isNotNull(), is_valid(t, k)))
     outcome = (
         F.when(~filled("has_header"), "bad_header")
         .when(F.col("line_text") == "", "blank")
         .when(~F.array_size("fields").eqNullSafe(F.array_size("kinds")), "bad_shape")
-        .when(F.array_contains(verdicts, False), "bad_value")
+        .when(F.array_contains(F.zip_with("fields", "kinds", verdict), False), "bad_value")
         .when(F.get("fields", 0).isNull(), "no_id")
         .otherwise("loaded")
     )
     body = lines.where(F.col("line_no") > 1)
     return (
-        lookup(body, sound_files, on=["file_name", "table_name"], sampled=lines)
+        lookup(body, _headers(lines, schemas), on=["file_name", "table_name"], sampled=lines)
         .withColumns({"fields": split_fields(F.col("line_text")), "kinds": F.coalesce(*layouts)})
         .select(*LINE, "fields", outcome.alias("outcome"))
     )
 
 
+def _headers(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    """For each file, the table whose columns its first line lists."""
+    header = without_byte_order_mark(F.col("line_text"))
+    announced = [F.when(header == ",".join(s.names), table) for table, s in schemas.items()]
+    return (
+        lines.where(F.col("line_no") == 1)
+        .groupBy("file_name", F.coalesce(*announced).alias("table_name"))
+        .agg(F.lit(True).alias("has_header"))
+    )
+
+
 def records(judged: DataFrame, table: str) -> DataFrame:
     """The typed rows of one table's loaded lines, with the line_id that each came from."""
     values = [

@@ -42,9 +42,9 @@ def mrr_movement(
         )
     )
     net_change = F.col("new_mrr") + F.col("expansion_mrr") - F.col("churned_mrr")
-    closing = F.col("closing_mrr")
+    closing, one_row_per_month = F.col("closing_mrr"), Window.orderBy("month")
     return (
-        monthly.withColumn("closing_mrr", F.sum(net_change).over(Window.orderBy("month")))
+        monthly.withColumn("closing_mrr", F.sum(net_change).over(one_row_per_month))
         .where(F.col("month") >= first)
         .select(
             month_label(F.col("month")).alias("year_month"),

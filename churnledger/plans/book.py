@@ -41,7 +41,7 @@ def build_book_from_orders(
     each customer's fees, dates and billed total, read from the published tables.
     """
     feeds, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
-    built = concurrently(store.stage, _contracts(feeds, window_end))
+    built = concurrently(store.stage, _from_orders(feeds, window_end))
     built["charges"] = store.stage("charges", billing.ledger(Tables.of(**built), window_end))
     book = publish(store, {**built, "summary": _summary(Tables.of(**built))}, database)
     export_csv(built, store.root, byte_order_mark=True)
@@ -49,9 +49,10 @@ def build_book_from_orders(
     return decimals_as_doubles(_per_customer(book))
 
 
-def _contracts(feeds: Tables, window_end: date) -> dict[str, DataFrame]:
-    prices, signups = PriceList(feeds.price_rules), feeds.signups.distinct()
-    opened = orders.open_subscriptions(price_subscriptions(signups, prices))
+def _from_orders(feeds: Tables, window_end: date) -> dict[str, DataFrame]:
+    prices = PriceList(feeds.price_rules)
+    signups = materialize(price_subscriptions(feeds.signups.distinct(), prices))
+    opened = orders.open_subscriptions(signups)
     ended = cancellations.apply_requests(opened, signups, feeds.cancellation_requests, window_end)
     sold = (
         lookup(feeds.addon_orders, opened, on=["customer_id"])

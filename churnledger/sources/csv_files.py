@@ -71,3 +71,14 @@ def read_csv_as_headed(spark: SparkSession, path: str, declared: StructType) ->
         for name in next(csv.reader([header]))
     ]
     return read_csv(spark, path, StructType(columns), "\r\n" if header.endswith("\r") else "\n")
+
+
+def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the CSV files anywhere under a folder, after the columns that order them."""
+    return spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+        F.col("_metadata.file_modification_time").alias("arrived"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
+    )

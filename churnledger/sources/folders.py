@@ -13,6 +13,10 @@ class Folder:
         self._path = self._make_path(str(path))
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def full_path(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._files.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a single file."""
         return self._files.exists(self._path) and self._files.getFileStatus(self._path).isFile()

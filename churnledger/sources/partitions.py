@@ -21,6 +21,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str, days: Iterable[d
     tracked = rows.observe(written, F.collect_set(column).alias("days")) if held else rows
     writer = tracked.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=column)
-    for day in held and held.difference(written.get.get("days", ())):
+    emptied = held.difference(written.get.get("days", ())) if held else ()
+    for day in emptied:
         rows.drop(column).limit(0).write.parquet(f"{path}/{column}={day}", mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from churnledger.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
@@ -43,8 +45,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The folder that the caller chose for a job's output, or else a new one."""
-    return chosen or new_folder(spark, "output")
+    """The folder that the caller chose for a job's output, or else a new one.
+
+    The path is made absolute, because the catalog would look for a relative one elsewhere.
+    """
+    return Folder(spark, chosen or new_folder(spark, "output")).full_path()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

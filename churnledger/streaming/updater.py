@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -43,7 +44,9 @@ class Batch:
 class Updater:
     """A stream, and the changes that each of its batches makes to the stored tables.
 
-    With an `identity`, as in `repeats`, a row reaches `changes` only on its first delivery.
+    With an `identity`, as in `repeats`, a row reaches `changes` only on its first delivery. The
+    ids are committed together with the changes, so a batch that Spark delivers again after a stop
+    changes nothing. Without an identity, `changes` must itself ignore rows it has applied.
     """
 
     stream: DataFrame
@@ -51,26 +54,18 @@ class Updater:
     identity: Sequence[str] = ()
 
     def start(self, store: Store, **trigger) -> StreamingQuery:
-        """Start or resume the stream with a trigger such as processingTime="1 minute".
-
-        The batch number is committed together with the changes, so a batch that Spark delivers
-        again after a stop is recognised and skipped.
-        """
-
-        def apply_once(rows: DataFrame, number: int) -> None:
-            if number > store.progress.get("batch", -1):
-                self._apply(rows, store, number)
-
-        writer = self.stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+        """Start or resume the stream with a trigger such as processingTime="1 minute"."""
+        apply = partial(self._apply, store)
+        writer = self.stream.writeStream.foreachBatch(apply).trigger(**trigger)
         return writer.start(checkpointLocation=f"{store.root}/_checkpoint")
 
     def catch_up(self, store: Store) -> None:
         """Process everything that has arrived, then stop. The tables then exist, if empty."""
         self.start(store, availableNow=True).awaitTermination()
         if "batch" not in store.progress:
-            self._apply(store.spark.createDataFrame([], self.stream.schema), store, -1)
+            self._apply(store, store.spark.createDataFrame([], self.stream.schema), -1)
 
-    def _apply(self, rows: DataFrame, store: Store, number: int) -> None:
+    def _apply(self, store: Store, rows: DataFrame, number: int) -> None:
         with ExitStack() as cleanup:
             # The stream runs in a session of its own; a global view hands its rows to the store's.
             view = f"batch_{uuid.uuid4().hex}"

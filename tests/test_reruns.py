@@ -1,5 +1,6 @@
 """Jobs that store tables: what they write, and what a rerun or a restart does to it."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -25,7 +26,8 @@ from tests.support import assert_matches_sql, derive_tables, duck, rows_of, writ
 
 @pytest.fixture
 def out(tmp_path):
-    return str(tmp_path / "out")
+    """A relative path with a space in it, as someone might type on the command line."""
+    return os.path.relpath(tmp_path / "job output")
 
 
 @pytest.fixture
