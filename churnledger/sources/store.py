@@ -20,15 +20,16 @@ from pyspark.sql.types import StructType
 from churnledger.sources.folders import Folder
 from churnledger.sources.workspace import concurrently, output_folder, save
 
-# After this many upserts the table is rewritten as one folder, which keeps reads cheap.
-MAX_PENDING_UPSERTS = 8
+# A table that is read back as it grows is rewritten as one folder when it has this many.
+MAX_FOLDERS = 9
 
 
 @dataclass(frozen=True)
 class Append:
-    """Rows to add to a table."""
+    """Rows to add to a table. Set `compact` if every batch reads the table back."""
 
     rows: DataFrame
+    compact: bool = False
 
 
 @dataclass(frozen=True)
@@ -110,10 +111,12 @@ class Store:
     def _write(self, name: str, change: Change) -> dict:
         kept = self._state["tables"][name]["folders"] if name in self else []
         match change:
-            case Append(rows):
+            case Append(rows, compact):
                 key = []
+                if compact and len(kept) >= MAX_FOLDERS:
+                    rows, kept = self.read(name).unionByName(rows), []
             case Upsert(rows, key):
-                if len(kept) > MAX_PENDING_UPSERTS:
+                if len(kept) >= MAX_FOLDERS:
                     rows, kept = _apply_upserts([self.read(name), rows], key), []
             case rows:
                 key, kept = [], []

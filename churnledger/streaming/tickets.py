@@ -94,8 +94,8 @@ def billing_complaints(tickets: DataFrame, payments: DataFrame, max_days: int =
         )
         links = lookup(batch.with_stored(new_tickets, "tickets"), recent_failures, on=ticket_day)
         return {
-            "tickets": Append(new_tickets),
-            "failure_days": Append(new_failures),
+            "tickets": Append(new_tickets, compact=True),
+            "failure_days": Append(new_failures, compact=True),
             "links": Upsert(links.where(filled("failed_payments")), ["ticket_id"]),
         }
 
@@ -137,7 +137,10 @@ def risk_alerts(
             )
             .where(is_high)
         )
-        return {"early_tickets": Append(new_days), "alerts": Upsert(alerts, ["customer_id"])}
+        return {
+            "early_tickets": Append(new_days, compact=True),
+            "alerts": Upsert(alerts, ["customer_id"]),
+        }
 
     return Updater(_dated(tickets), changes, ["ticket_id"])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnledger.operators.series import literal_table
 from churnledger.sources.partitions import replace_partitions
-from churnledger.sources.store import MAX_PENDING_UPSERTS, Append, Store, Upsert
+from churnledger.sources.store import MAX_FOLDERS, Append, Store, Upsert
 from churnledger.sources.workspace import discard_intermediates, materialize, shared_folder
 from tests.support import rows_of
 
@@ -37,13 +37,15 @@ def test_replace_append_and_upsert(table, reopen):
     assert (store.version, store.progress) == (2, {"step": 1})
 
 
-def test_many_upserts_are_folded_into_few_folders(table, reopen):
-    expected = {}
-    for step in range(MAX_PENDING_UPSERTS + 4):
-        expected[step % 5] = f"step {step}"
-        reopen().commit({"a": Upsert(table((step % 5, f"step {step}")), ["key"])})
-        assert dict(reopen().read("a").collect()) == expected
-    assert len({Path(file).parent for file in reopen().read("a").inputFiles()}) == 3
+def test_many_changes_are_folded_into_few_folders(table, reopen):
+    sent = []
+    for step in range(MAX_FOLDERS + 3):
+        sent.append((step % 5, f"step {step}"))
+        new = table(sent[-1])
+        reopen().commit({"a": Upsert(new, ["key"]), "b": Append(new, compact=True)})
+        assert rows_of(reopen().read("a")) == sorted(dict(sent).items())
+    assert rows_of(reopen().read("b")) == sorted(sent)
+    assert len(reopen().paths("a")) == len(reopen().paths("b")) == 3
 
 
 def test_a_failed_commit_changes_no_table(table, reopen):
