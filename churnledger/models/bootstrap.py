@@ -11,7 +11,7 @@ from churnledger.sources.tables import Tables
 
 
 def churn_intervals(tables: Tables, resamples: int = 10_000, seed: int = 0) -> DataFrame:
-    """95% percentile-bootstrap intervals for the at most twelve groups of the driver matrix."""
+    """95% percentile intervals for the at most twelve groups of the churn driver matrix."""
     installed = subscribers(tables, FLAGS, installed=True)
     rows = [
         (*group, size, lost / size, *rate_interval(size, lost, resamples, seed))

@@ -10,7 +10,7 @@ from churnledger.functions.csv_text import fits, split_fields, without_byte_orde
 from churnledger.functions.numbers import MONEY
 from churnledger.functions.terms import filled
 from churnledger.operators.ordered import running_total, scan
-from churnledger.operators.skew import lookup
+from churnledger.operators.skew import lookup, spread_if_narrow
 from churnledger.sources.schemas import BRANCH_FILES, FEEDS, TEXT
 from churnledger.sources.workspace import materialize
 
@@ -60,6 +60,7 @@ def judge_lines(lines: DataFrame, schemas: Mapping[str, StructType] = BRANCH_FIL
     body = lines.where(F.col("line_no") > 1)
     return (
         lookup(body, _headers(lines, schemas), on=["file_name", "table_name"], sampled=lines)
+        .transform(spread_if_narrow, "line_id")
         .withColumns({"fields": split_fields(F.col("line_text")), "kinds": F.coalesce(*layouts)})
         .select(*LINE, "fields", outcome.alias("outcome"))
     )

@@ -107,6 +107,14 @@ def within_keys(
     return steps(rows.where(~is_hot).repartition(*keys)).unionByName(steps(rows.where(is_hot)))
 
 
+def spread_if_narrow(rows: DataFrame, row_id: str) -> DataFrame:
+    """Ahead of costly work per row, spread a table of too few files to keep all cores busy."""
+    spark = rows.sparkSession
+    if len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, row_id)
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table for broadcast if it is small; a larger one is joined by shuffle."""
     head = table.limit(max_rows + 1).toArrow()

@@ -74,7 +74,7 @@ def fit_churn_hazards(
 def bootstrap_churn_intervals(
     spark: SparkSession, data_dir: str, *, resamples: int = 10_000, seed: int = 0
 ) -> DataFrame:
-    """Put 95% resampling intervals around the churn rates of the driver matrix."""
+    """Put 95% resampling intervals around the rates of the churn driver matrix."""
     return bootstrap.churn_intervals(Tables.from_folder(spark, data_dir), resamples, seed)
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnledger.operators import skew
+from churnledger.sources.workspace import materialize
 from tests.support import physical_plan, rows_of
 
 ROWS = 30_000
@@ -75,3 +76,12 @@ def test_top_per_group_keeps_the_leaders_of_large_and_small_groups(facts):
         (None, 29_995, 2),
         (None, 29_998, 1),
     ]
+
+
+@pytest.mark.parametrize("files_per_core, is_shuffled", [(0, True), (1, False)])
+def test_only_a_table_of_few_files_is_spread(spark, facts, files_per_core, is_shuffled):
+    files = files_per_core * spark.sparkContext.defaultParallelism
+    table = materialize(facts.repartition(files)) if files else facts
+    spread = skew.spread_if_narrow(table, "id")
+    assert ("Exchange" in physical_plan(spread)) == is_shuffled
+    assert spread.count() == ROWS
