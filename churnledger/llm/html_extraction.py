@@ -35,7 +35,7 @@ _WORD, _LINKED_WORD, _INLINE_TAG = "word", "linked word", "inline"
 _PRIORS = {
     INSIDE: (0.99, 0.99, 0.99, 0.99),
     DENSE: (0.95, 0.8, 0.95, 0.9),
-    LOOSE: (0.4, 0.05, 0.4, 0.02),
+    LOOSE: (0.1, 0.02, 0.4, 0.02),
     OUTSIDE: (0.02, 0.01, 0.02, 0.01),
     FURNITURE: (0.001, 0.001, 0.01, 0.01),
 }

@@ -46,6 +46,7 @@ _FURNITURE_WORDS = frozenset(
 )
 # Prefixes of class names that describe the layout or topic, as in "has-sidebar".
 _MODIFIERS = ("has-", "no-", "with-", "category-", "tag-")
+_MENU_LINKS, _MENU_LINKED_SHARE = 3, 0.8
 # How firmly an element is said to hold the article, or to be furniture.
 _SURELY_FURNITURE, _MAYBE_FURNITURE, _UNMARKED, _MAIN, _ARTICLE = range(-2, 3)
 
@@ -73,13 +74,19 @@ class Token(NamedTuple):
 
 
 class _Element:
-    __slots__ = ("name", "parent", "mark", "block", "in_link", "words", "titled", "zone")
-
     def __init__(self, name: str, parent: _Element | None, mark: int):
         self.name, self.parent, self.mark = name, parent, mark
         self.block = self if name in PARAGRAPHS or name in CONTAINERS else parent.block
         self.in_link = name == "a" or (parent is not None and parent.in_link)
-        self.words, self.titled, self.zone = 0, name in ("h1", "main"), None
+        self.in_article = parent is not None and (parent.in_article or parent.name == "article")
+        self.words, self.linked_words, self.links = 0, 0, int(name == "a")
+        self.titled, self.zone = name in ("h1", "main"), None
+
+    @property
+    def is_menu(self) -> bool:
+        """Whether it is a container of several links and hardly anything else."""
+        is_all_links = self.linked_words >= _MENU_LINKED_SHARE * self.words
+        return self.name in CONTAINERS and self.links >= _MENU_LINKS and is_all_links
 
 
 class Page:
@@ -105,21 +112,20 @@ class Page:
     @property
     def marks_article(self) -> bool:
         """Whether the page says by its markup where its article is."""
-        return self._strongest_mark > _UNMARKED
+        return self._article is not None
 
     def tokens(self, trust_marks: bool = True) -> list[Token]:
         """The tokens in page order, without furniture that is set into the article."""
         if trust_marks and self.marks_article:
-            inner, outer = INSIDE, OUTSIDE
-            holders = {e for e in self._elements if e.mark == self._strongest_mark}
+            inner, outer, holder = INSIDE, OUTSIDE, self._article
         else:
-            inner, outer, holders = DENSE, LOOSE, self._densest()
+            inner, outer, holder = DENSE, LOOSE, self._densest()
         for element in self._elements:
             zone = element.parent.zone if element.parent else outer
             if element.mark < _UNMARKED:
                 element.zone = None if zone in (inner, None) else FURNITURE
             else:
-                element.zone = inner if element in holders else zone
+                element.zone = inner if element is holder else zone
         return [
             Token(element.zone, tag, element.in_link, block, text, words)
             for element, tag, block, text, words in self._items
@@ -130,6 +136,7 @@ class Page:
         text = _unescape(text)
         words = len(text.split())
         self._current.words += words
+        self._current.linked_words += words * self._current.in_link
         self._items.append((self._current, None, block, text, words))
 
     def _start(self, name: str, attributes: str) -> _Element:
@@ -155,17 +162,25 @@ class Page:
     def _find_furniture(self) -> None:
         root, *elements = self._elements
         for element in reversed(elements):
-            element.parent.words += element.words
-            element.parent.titled |= element.titled
+            parent = element.parent
+            # An article within an article is, by the HTML standard, a comment on it or the like.
+            if element.is_menu or (element.name == "article" and element.in_article):
+                element.mark = _SURELY_FURNITURE
+            else:
+                parent.words += element.words
+                parent.linked_words += element.linked_words
+                parent.links += element.links
+                parent.titled |= element.titled
         for element in elements:
             wraps_page = element.titled and 2 * element.words > root.words
             if element.parent.mark < _UNMARKED:
                 element.mark = _SURELY_FURNITURE
             elif element.mark == _MAYBE_FURNITURE and wraps_page:
                 element.mark = _UNMARKED
-        self._strongest_mark = max((e.mark for e in elements if e.words), default=_UNMARKED)
+        marked = (element for element in elements if element.mark > _UNMARKED and element.words)
+        self._article = max(marked, key=lambda e: (e.mark, e.titled, e.words), default=None)
 
-    def _densest(self) -> set[_Element]:
+    def _densest(self) -> _Element | None:
         """The element whose own paragraphs have the most words outside links, if there are any."""
         credit = Counter()
         for element, _, _, _, words in self._items:
@@ -177,7 +192,7 @@ class Page:
                     # Bare text may be the article itself or one of its paragraphs.
                     credit[block] += words
                     credit[block.parent or block] += 0.75 * words
-        return {element for element, _ in credit.most_common(1)}
+        return max(credit, key=credit.get, default=None)
 
 
 def _unescape(text: str) -> str:

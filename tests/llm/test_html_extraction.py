@@ -18,6 +18,8 @@ LAYOUTS = [
     '<form><div class="page has-sidebar"><div>{menu}</div><div class="story">{body}</div>'
     '<div class="sidebar"><p>{0}</p></div></div></form>',
     "<table><tr><td>{menu}<td><div>{body}</div></table><div><div>{2}</div></div>",
+    '<div class="a">{0}</div><div class="b">{body}{menu}</div><div><div><p>{0}</div></div>',
+    "<article>{body}<article><p>{1}</article></article><div><article><p>{1}<p>{1}</article></div>",
 ]
 
 
@@ -50,7 +52,7 @@ def test_weights_learnt_from_one_layout_extract_pages_of_unseen_ones(spark):
     assert weights.weight("inside", "word") > 0.99 > 0.01 > weights.weight("furniture", "word") > 0
     assert 0 > weights.weight("inside", "p") > -0.01 > -5 > weights.weight("furniture", "li")
 
-    sources, texts = zip(*(made_up_page(n, LAYOUTS[n % 4]) for n in range(100, 140)))
+    sources, texts = zip(*(made_up_page(n, LAYOUTS[n % 6]) for n in range(100, 160)))
     assert extracted(spark, sources, weights) == list(texts)
 
 
@@ -60,7 +62,8 @@ def test_labelled_pages_change_what_is_extracted(spark):
         return f"<article><p>{story}</p></article><address>{author}</address>", story, author
 
     labelled = [(html, f"{story}\n{author}") for html, story, author in map(page, range(1, 300))]
-    table = spark.createDataFrame([*labelled, (None, "x"), ("x", None)], "html string, main_text string")
+    labelled += [(None, "x"), ("x", None)]
+    table = spark.createDataFrame(labelled, "html string, main_text string")
     html, story, author = page(500)
     assert extracted(spark, [html]) == [story]
     assert extracted(spark, [html], html_extraction.fit(table)) == [f"{story}\n{author}"]
@@ -70,7 +73,7 @@ CASES = {
     "<article><p>a&amp;b &lt;p&gt;\n\t c&#233;&nbsp;<b>d</b><i>e</i> <a>f</a>": "a&b <p> cé de f",
     "<ARTICLE><P><b>one<br><p>two<ul><li>three<li>four</ul>": "one\ntwo\nthree\nfour",
     '<main><p title="a > b">x<script>"</p>y"</script><!-- <p>z --> <style>p{}</style>w': "x w",
-    "<article>1 < 2 <span hidden>no</span>yes<form><p>Sign up</form><p>end</i></div>": "1 < 2 yes\nend",
+    "<article>1 < 2 <i hidden>no</i>yes<form><p>Join</form><p>end</i></div>": "1 < 2 yes\nend",
     "<article><svg/><p>kept</p><script>never closed <p>lost": "kept",
     "no markup at all": "no markup at all",
     "<nav><p>only a menu</p></nav>": "",
