@@ -1,4 +1,4 @@
-"""Existence checks and small text files on any file system that Spark can reach."""
+"""Listings and small text files on any file system that Spark can reach."""
 
 import uuid
 
@@ -25,6 +25,23 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """The names of the files and folders that it holds, in order."""
+        entries = self._files.listStatus(self._path)
+        return sorted(entries[i].getPath().getName() for i in range(len(entries)))
+
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def modified(self) -> int:
+        """When it last changed, in milliseconds."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def remove(self) -> None:
+        """Remove a folder that this run made itself, with all that it holds."""
+        self._files.delete(self._path, True)
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

@@ -74,6 +74,14 @@ FEEDS = {
     ),
     "csv_lines": _schema(line_id=ID, table_name=TEXT, file_name=TEXT, line_no=INT, line_text=TEXT),
     "price_rules": _schema(label=TEXT, kind=TEXT, amount=MONEY),
+    "addon_offers": _schema(
+        offer_id=ID,
+        customer_id=ID,
+        offer_date=DATE,
+        upsell_type=TEXT,
+        is_treated=FLAG,
+        accepted_flag=FLAG,
+    ),
 }
 
 SCHEMAS = CORE | FEEDS

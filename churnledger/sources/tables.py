@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from churnledger.sources.csv_files import read_csv_as_headed
 from churnledger.sources.folders import Folder
-from churnledger.sources.schemas import CORE, SCHEMAS, SchemaError, mismatches
+from churnledger.sources.schemas import BRANCH_FILES, CORE, SCHEMAS, SchemaError, mismatches
 from churnledger.sources.workspace import concurrently
 
 
@@ -25,16 +25,19 @@ class Tables:
     def from_folder(cls, spark: SparkSession, folder: str, declared: bool = True) -> Tables:
         """Tables stored as `<name>.parquet` or else `<name>.csv`, each a file or a folder.
 
-        Parquet is read with its declared schema, which saves a look at the files but turns an
-        absent column into nulls. Without `declared` it is read with the files' own.
+        Opening a table that lacks a declared column raises SchemaError, except that payments
+        from a branch office need no booked_at. Without `declared`, files are read as they are.
         """
         listing = Folder(spark, folder)
 
         def read(name: str) -> DataFrame:
+            needed = BRANCH_FILES.get(name, SCHEMAS[name]).names if declared else []
             if not listing.has(f"{name}.parquet") and listing.has(f"{name}.csv"):
-                return read_csv_as_headed(spark, f"{folder}/{name}.csv", SCHEMAS[name])
-            reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
-            return reader.parquet(f"{folder}/{name}.parquet")
+                rows = read_csv_as_headed(spark, f"{folder}/{name}.csv", SCHEMAS[name])
+                _require(name, needed, rows.columns)
+                return rows
+            path = f"{folder}/{name}.parquet"
+            return read_parquet(spark, path, name, needed) if declared else spark.read.parquet(path)
 
         return cls(read)
 
@@ -63,6 +66,39 @@ class Tables:
         return {name: self[name] for name in CORE}
 
 
+def read_parquet(
+    spark: SparkSession, path: str, table: str, needed: Sequence[str] | None = None
+) -> DataFrame:
+    """A table's declared columns, or SchemaError if a `needed` one (by default any) is absent.
+
+    Spark would read an absent column as nulls. The first and the last file are checked, from
+    their footers, which needs no Spark job.
+    """
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    files, present = rows._jdf.inputFiles(), set(SCHEMAS[table].names)
+    for place in {0, len(files) - 1} if len(files) else ():
+        present &= _parquet_columns(spark, files[place])
+    _require(table, SCHEMAS[table].names if needed is None else needed, present)
+    absent = set(SCHEMAS[table].names) - present
+    return rows.drop(*absent) if absent else rows
+
+
+def _parquet_columns(spark: SparkSession, file: str) -> set[str]:
+    def java(name: str):
+        return getattr(spark._jvm, name)
+
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(file))
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    footer = java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(settings, path)
+    schema = footer.getFileMetaData().getSchema()
+    return {schema.getFieldName(i).lower() for i in range(schema.getFieldCount())}
+
+
+def _require(table: str, needed: Sequence[str], present: Collection[str]) -> None:
+    if missing := [column for column in needed if column not in present]:
+        raise SchemaError(f"{table}: {', '.join(missing)} missing")
+
+
 def checked_tables(spark: SparkSession, folder: str, needed: Mapping[str, Sequence[str]]) -> Tables:
     """Open a data folder, or raise one SchemaError that names all the needed columns it lacks."""
     tables = Tables.from_folder(spark, folder, declared=False)
@@ -78,3 +114,8 @@ def checked_tables(spark: SparkSession, folder: str, needed: Mapping[str, Sequen
     if report:
         raise SchemaError("; ".join(report))
     return tables
+
+
+def checked_core(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The six core tables, or one SchemaError that names all departures from their schemas."""
+    return checked_tables(spark, folder, {name: CORE[name].names for name in CORE}).core()

@@ -1,9 +1,11 @@
 """Where jobs put intermediate tables and default output, and how they overlap their writes."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -13,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from churnledger.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_ADAPTIVE_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _intermediates: list[str] = []
+_caching = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,25 +56,52 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return Folder(spark, chosen or new_folder(spark, "output")).full_path()
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for something that only this process needs."""
+    _intermediates.append(path := new_folder(spark, "intermediate"))
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them as a table in the shared folder.
 
     The result outlives any executor, and gives the optimizer its true size.
     """
-    path = new_folder(rows.sparkSession, "intermediate")
-    table = save(rows, path)
-    _intermediates.append(path)
-    return table
+    return save(rows, intermediate_folder(rows.sparkSession))
 
 
 def discard_intermediates(spark: SparkSession) -> None:
-    """Remove the tables that `materialize` made in this process, and nothing else.
+    """Remove the intermediate folders that this process made, and nothing else.
 
     Results that have not been saved may still depend on them, so call this last.
     """
     while _intermediates:
-        made = spark._jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
-        made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+        Folder(spark, _intermediates.pop()).remove()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows for a while once computed. Small partitions of them may be merged."""
+    if rows.is_cached:
+        yield rows
+        return
+    with _caching, setting(rows.sparkSession, _ADAPTIVE_CACHING, "true"):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:

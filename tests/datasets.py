@@ -136,7 +136,7 @@ class _Dice(random.Random):
 
 
 def awkward_tables(seed=0):
-    """All twelve tables, keeping nothing but their ids, the exactness of repeats, and one
+    """All thirteen tables, keeping nothing but their ids, the exactness of repeats, and one
     subscription and installation per customer."""
     dice = _Dice(seed)
     ids, maybe, pick, day = dice.customers, dice.maybe, dice.pick, dice.day
@@ -173,6 +173,10 @@ def awkward_tables(seed=0):
         owner = dice.choice([account] * 9 + [dice.account()])
         return number, account, owner, dice.moment(), dice.random() < 0.15, *dice.terms()
 
+    def offer(number):
+        arms = pick(True, False), pick(True, False)
+        return number, maybe(dice.account()), maybe(day()), dice.addon(), *arms
+
     copied_payment = (1, ids[0], date(2025, 10, 1), Decimal("30.00"), "paid", datetime(2025, 10, 2))
     payments = [copied_payment, *map(payment, dice.sample(range(2, 2**40), 1500))]
     applicants = ids[:5] + ids[90:] + [customer + 1 for customer in ids[:20]]
@@ -194,7 +198,8 @@ def awkward_tables(seed=0):
         "subscription_changes": dice.delivered([change(n) for n in range(500)]),
         "price_rules": PRICE_RULES,
     }
-    return tables | {"csv_lines": _branch_lines(dice, tables)}
+    tables["csv_lines"] = _branch_lines(dice, tables)
+    return tables | {"addon_offers": dice.delivered([offer(n) for n in range(500)])}
 
 
 def _branch_lines(dice, tables):

@@ -26,15 +26,20 @@ PARSERS = {
 }
 
 
+def parse_rows(lines, schema):
+    """Typed rows from lines of comma-separated text, in which an empty field is null."""
+    parsers = [PARSERS[field.dataType.typeName()] for field in schema]
+    return [
+        [parse(text) if text else None for parse, text in zip(parsers, fields, strict=True)]
+        for fields in csv.reader(line.strip() for line in lines.strip().splitlines())
+    ]
+
+
 def arrow_table(name, rows):
     """A table with its declared schema, from tuples or from lines of comma-separated text."""
     schema = SCHEMAS[name]
     if isinstance(rows, str):
-        parsers = [PARSERS[field.dataType.typeName()] for field in schema]
-        rows = [
-            [parse(text) if text else None for parse, text in zip(parsers, fields, strict=True)]
-            for fields in csv.reader(line.strip() for line in rows.strip().splitlines())
-        ]
+        rows = parse_rows(rows, schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
@@ -79,6 +84,11 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def assert_rows(frame, lines):
+    """The DataFrame has exactly the rows of these lines of comma-separated text."""
+    assert_same_rows(frame.collect(), parse_rows(lines, frame.schema))
+
+
 def assert_matches_sql(job, result, folder):
     """The job's result has the columns and rows of its SQL over the same folder."""
     expected = duck(folder).execute(equivalent_sql(job))
