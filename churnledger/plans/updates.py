@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from churnledger.functions.numbers import decimals_as_doubles
 from churnledger.operators import amendments, branch_files, restatements
+from churnledger.operators.series import stack
 from churnledger.sources.schemas import BRANCH_FILES, CORE
-from churnledger.sources.store import Append, Store, Upsert
+from churnledger.sources.store import Store, Upsert
 from churnledger.sources.tables import Tables
 from churnledger.sources.workspace import materialize
 
@@ -21,8 +22,9 @@ def merge_subscription_changes(
     The feed may be merged in any number of parts and in any order, with the same result.
     """
     tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
-    store.seed(subscriptions=amendments.as_book(tables.subscriptions))
-    newer = amendments.newer_changes(tables.subscription_changes, store.read("subscriptions"))
+    store.seed(subscriptions=Upsert(amendments.as_book(tables.subscriptions), ["subscription_id"]))
+    changes = tables.subscription_changes
+    newer = amendments.newer_changes(changes, store.read("subscriptions", near=changes))
     store.commit({"subscriptions": Upsert(newer.drop("replaces"), ["subscription_id"])})
 
     remaining = store.read("subscriptions").where(~F.col("is_delete"))
@@ -44,9 +46,10 @@ def merge_payment_files(
 ) -> DataFrame:
     """Upsert the branches' new and corrected payments into the stored payments table."""
     tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
-    store.seed(payments=branch_files.as_payment_ledger(tables.payments))
+    store.seed(payments=Upsert(branch_files.as_payment_ledger(tables.payments), ["payment_id"]))
     judged = materialize(branch_files.judge_payment_lines(tables.csv_lines))
-    corrections = branch_files.payment_corrections(judged, store.read("payments"))
+    held = store.read("payments", near=branch_files.records(judged, "payments"))
+    corrections = branch_files.payment_corrections(judged, held)
     store.commit(
         {
             "payments": Upsert(corrections, ["payment_id"]),
@@ -66,30 +69,33 @@ def refresh_monthly_kpis(
 ) -> DataFrame:
     """Load new months of bookings into the stored monthly figures, and return the change log.
 
-    Each calendar month of booked_at is one batch, and late payments restate earlier months. A
-    run reads only what was booked after the last loaded month. A loaded month is final, so while
-    bookings still arrive, set `through` to a day in the last closed month.
+    Each calendar month of booked_at is one batch, and late payments restate earlier months. The
+    last loaded month may have been open then, so a run reads from its start and replaces what it
+    added. With `through`, loading stops at the end of that day's month.
     """
     pending, store = Tables.from_folder(spark, data_dir).payments, Store(spark, output_dir)
     loaded = store.progress.get("loaded_months", [])
     if loaded:
-        last_loaded = date.fromisoformat(f"{loaded[-1]}-01")
-        pending = pending.where(F.col("booked_at") >= _month_after(last_loaded))
+        reopened = date.fromisoformat(f"{loaded[-1]}-01")
+        pending = pending.where(F.col("booked_at") >= _month_start(reopened))
     if through:
-        pending = pending.where(F.col("booked_at") < _month_after(through))
+        pending = pending.where(F.col("booked_at") < _month_start(through, months_later=1))
 
     batches = materialize(restatements.batch_totals(pending))
-    new_months = sorted(row.load_month for row in batches.select("load_month").distinct().collect())
-    if new_months or "change_log" not in store:
-        stored = store.read("monthly_kpis", like=restatements.latest_figures(batches))
+    months = sorted(row.load_month for row in batches.select("load_month").distinct().collect())
+    if months or "change_log" not in store:
+        settled = []
+        if loaded:
+            settled = [store.read("change_log").where(F.col("load_month") < months[0])]
+        stored = restatements.latest_figures(stack([batches.limit(0), *settled]))
         log = restatements.change_log(batches, stored)
         changes = {
             "monthly_kpis": Upsert(restatements.latest_figures(log), ["year_month"]),
-            "change_log": Append(log),
+            "change_log": stack([log, *settled]),
         }
-        store.commit(changes, loaded_months=loaded + new_months)
+        store.commit(changes, loaded_months=sorted({*loaded, *months}))
     return decimals_as_doubles(store.read("change_log"))
 
 
-def _month_after(day: date) -> Column:
-    return F.add_months(F.lit(day.replace(day=1)), 1).cast("timestamp_ntz")
+def _month_start(day: date, months_later: int = 0) -> Column:
+    return F.add_months(F.lit(day.replace(day=1)), months_later).cast("timestamp_ntz")

@@ -3,41 +3,51 @@
 Spark's overwrite mode empties a folder before it refills it, so a job that stops half-way
 loses the table. Here every write goes to a new folder, and a small numbered JSON file, written
 last, names the folders that make up each table. Readers follow the newest such file, so after
-a stop they see the tables exactly as they were. Nothing is ever deleted. One job writes to a
-store at a time.
+a stop they see the tables exactly as they were. One job writes to a store at a time.
+
+A table with a key is partitioned into buckets of key ranges. A change reads and rewrites only
+the buckets that it touches, and a reader has nothing to merge.
 """
 
 import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from churnledger.functions.dates import month_of
 from churnledger.sources.folders import Folder
-from churnledger.sources.workspace import concurrently, output_folder, save
+from churnledger.sources.workspace import cached, concurrently, output_folder, save
+
+# A new keyed table gets this many buckets; by default, one for each shuffle partition.
+BUCKETS_SETTING = "spark.churnledger.storeBuckets"
+# Runs of 2^12 neighbouring ids share a bucket, so a batch of recent ids touches few.
+RANGE_BITS = 12
 
-# A table that is read back as it grows is rewritten as one folder when it has this many.
-MAX_FOLDERS = 9
+_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
 class Append:
-    """Rows to add to a table. Set `compact` if every batch reads the table back."""
+    """Rows to add to a table. Give a `key` if the table is to be read back by that key."""
 
     rows: DataFrame
-    compact: bool = False
+    key: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Rows that replace all stored rows with the same key. Key values must not be null."""
+    """Rows that replace all stored rows with the same key. Key values must not be null.
+
+    If some keys are to be left without rows, `replaced` holds all the keys that change.
+    """
 
     rows: DataFrame
     key: Sequence[str]
+    replaced: DataFrame | None = None
 
 
 Change = DataFrame | Append | Upsert
@@ -51,10 +61,9 @@ class Store:
         self.root = output_folder(spark, root)
         self._commits = Folder(spark, f"{self.root}/_commits")
         self.version = self._newest_version()
-        self._state = {"tables": {}, "progress": {}}
+        self._state = self._state_of(self.version)
         self._staged: dict[DataFrame, str] = {}
-        if self.version:
-            self._state = json.loads(self._commits.read_text(_commit_file(self.version)))
+        self._written: set[str] = set()
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
@@ -64,16 +73,10 @@ class Store:
         """What the job noted about its own progress, as of the last commit."""
         return self._state["progress"]
 
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """The committed table. If there is none yet, an empty one with the columns of `like`."""
-        if name not in self and like is not None:
-            return like.limit(0)
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The committed table, or only those of its buckets that may hold the keys of `near`."""
         table = self._state["tables"][name]
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        paths = self.paths(name)
-        if table["key"] and len(paths) > 1:
-            return _apply_upserts([reader.parquet(path) for path in paths], table["key"])
-        return reader.parquet(*paths)
+        return self._open(table, table["folders"] if near is None else _touched(table, near))
 
     def paths(self, name: str) -> list[str]:
         """The folders of a committed table, oldest first."""
@@ -96,35 +99,85 @@ class Store:
             "progress": self._state["progress"] | progress,
         }
         self._commits.create_text(_commit_file(self.version + 1), json.dumps(state))
+        self._written |= _folders(state) - _folders(self._state)
         self._state, self.version = state, self.version + 1
 
-    def seed(self, **tables: DataFrame) -> None:
+    def seed(self, **tables: Change) -> None:
         """Give tables their first contents. Those that exist already are left alone."""
         missing = {name: rows for name, rows in tables.items() if name not in self}
         if missing:
             self.commit(missing)
 
+    def expire(self, keep: int = 2) -> None:
+        """Remove the folders that this very object wrote and the last `keep` commits do not name.
+
+        Folders of earlier runs are never removed; `superseded` lists them.
+        """
+        for folder in self._written - self._named_by(range(self.version, 0, -1)[: max(keep, 1)]):
+            Folder(self.spark, f"{self.root}/{folder}").remove()
+            self._written.remove(folder)
+
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The remaining folders that only commits before the last `keep` name, for clean-up."""
+        versions, keep = range(self.version, 0, -1), max(keep, 1)
+        unused = self._named_by(versions[keep:]) - self._named_by(versions[:keep])
+        root = Folder(self.spark, self.root)
+        return [f"{self.root}/{folder}" for folder in sorted(unused) if root.has(folder)]
+
     def new_part(self, name: str) -> str:
         """An unused folder, relative to the root, for something that the next commit will name."""
         return f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 
+    def _open(self, table: Mapping, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+
     def _write(self, name: str, change: Change) -> dict:
-        kept = self._state["tables"][name]["folders"] if name in self else []
-        match change:
-            case Append(rows, compact):
-                key = []
-                if compact and len(kept) >= MAX_FOLDERS:
-                    rows, kept = self.read(name).unionByName(rows), []
-            case Upsert(rows, key):
-                if len(kept) >= MAX_FOLDERS:
-                    rows, kept = _apply_upserts([self.read(name), rows], key), []
-            case rows:
-                key, kept = [], []
+        replaces = isinstance(change, DataFrame)
+        if not replaces and change.key:
+            return self._write_keyed(name, change)
+        rows = change if replaces else change.rows
+        kept = [] if replaces or name not in self else self._state["tables"][name]["folders"]
         folder = self._staged.pop(rows, None)
         if folder is None:
             folder = self.new_part(name)
             rows.write.parquet(f"{self.root}/{folder}")
-        return {"schema": rows.schema.jsonValue(), "key": list(key), "folders": [*kept, folder]}
+        return {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
+
+    def _write_keyed(self, name: str, change: Append | Upsert) -> dict:
+        if name not in self:
+            partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
+            table = {
+                "schema": change.rows.schema.jsonValue(),
+                "key": list(change.key),
+                "buckets": int(self.spark.conf.get(BUCKETS_SETTING, partitions)),
+            }
+            return table | {"folders": self._write_buckets(name, table, change.rows)}
+
+        table, key = self._state["tables"][name], list(change.key)
+        with cached(change.rows) as rows:
+            replaced = (change.replaced or rows) if isinstance(change, Upsert) else None
+            touched = _touched(table, replaced or rows)
+            stored = self._open(table, touched)
+            if replaced:
+                stored = stored.join(replaced.select(*key), key, "left_anti")
+            written = self._write_buckets(name, table, rows.unionByName(stored))
+        return table | {"folders": sorted({*table["folders"], *written}.difference(touched))}
+
+    def _write_buckets(self, name: str, table: Mapping, rows: DataFrame) -> list[str]:
+        part = self.new_part(name)
+        bucketed = rows.withColumn(_BUCKET, _bucket(table)).hint("rebalance", _BUCKET)
+        bucketed.write.parquet(f"{self.root}/{part}", partitionBy=_BUCKET)
+        names = Folder(self.spark, f"{self.root}/{part}").names()
+        return [f"{part}/{name}" for name in names if name.startswith(f"{_BUCKET}=")]
+
+    def _state_of(self, version: int) -> dict:
+        if not version:
+            return {"tables": {}, "progress": {}}
+        return json.loads(self._commits.read_text(_commit_file(version)))
+
+    def _named_by(self, versions: Sequence[int]) -> set[str]:
+        return {folder for version in versions for folder in _folders(self._state_of(version))}
 
     def _newest_version(self) -> int:
         """Commits are numbered without gaps, so the newest is found in a few probes."""
@@ -141,15 +194,19 @@ def _commit_file(version: int) -> str:
     return f"{version:06d}.json"
 
 
-def _apply_upserts(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Per key, the rows of the last layer that has it. The large first layer is only probed."""
-    base, *upserts = layers
-    stacked = reduce(
-        DataFrame.unionByName,
-        [rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(upserts)],
-    )
-    untouched = base.join(stacked.select(*key), list(key), "left_anti").select(*base.columns)
-    if len(upserts) > 1:
-        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_layer")))
-        stacked = stacked.withColumn("_layer", age).where(F.col("_layer") == 1)
-    return untouched.unionByName(stacked.drop("_layer"))
+def _folders(state: Mapping) -> set[str]:
+    return {folder for table in state["tables"].values() for folder in table["folders"]}
+
+
+def _bucket(table: Mapping) -> Column:
+    """A row's bucket, by the last column of the key: a range of ids, or else a calendar month."""
+    column = table["key"][-1]
+    is_id = isinstance(StructType.fromJson(table["schema"])[column].dataType, IntegralType)
+    span = F.shiftright(column, RANGE_BITS) if is_id else month_of(column)
+    return F.pmod(span, F.lit(table["buckets"]))
+
+
+def _touched(table: Mapping, rows: DataFrame) -> list[str]:
+    """The table's folders that may hold the keys of `rows`."""
+    buckets = set(rows.agg(F.collect_set(_bucket(table))).first()[0])
+    return [folder for folder in table["folders"] if int(folder.rpartition("=")[2]) in buckets]

@@ -7,30 +7,51 @@ from pyspark.sql import DataFrame, SparkSession
 from churnledger.sources.folders import Folder
 from churnledger.sources.schemas import SCHEMAS
 from churnledger.sources.store import Store
+from churnledger.sources.tables import read_parquet
 
 FILES_PER_BATCH = 4
+# A micro-batch, which is also the unit of a retry, reads at most this much or one file.
+BATCH_BYTES_SETTING = "spark.churnledger.maxBatchBytes"
+BATCH_BYTES = 32 << 30
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that land in a folder, with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def file_stream(spark: SparkSession, folder: str, table: str, **limit: int) -> DataFrame:
+    """The Parquet files that land in a folder, with the table's declared schema.
+
+    `limit` may be maxFilesPerTrigger or maxBytesPerTrigger; by default the session's bound holds.
+    """
+    limit = limit or {"maxBytesPerTrigger": _batch_bytes(spark)}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
 
 
 def table_stream(store: Store, data_dir: str, table: str, batches: int) -> DataFrame:
-    """A stored table as a stream that works off its present files in about `batches` batches.
+    """A stored table as a stream of about `batches` batches, or more if they would be too large.
 
-    A folder is streamed where it lies, and a later run picks up the files added to it. A table
-    that is a single file cannot be streamed in parts, so it is first split, once, into the store.
+    A folder is streamed where it lies, and a later run picks up the files added to it. A single
+    file cannot be streamed in parts, so it is split into the store, and again whenever it has
+    changed. Raises SchemaError if the table lacks a declared column.
     """
     spark, path = store.spark, f"{data_dir}/{table}.parquet"
-    reader, split = spark.read.schema(SCHEMAS[table]), f"{table}_files"
-    if Folder(spark, path).is_file():
-        if split not in store.progress:
-            whole, part = reader.parquet(path), store.new_part(split)
-            file_rows = math.ceil(whole.count() / (batches * FILES_PER_BATCH))
-            whole.write.option("maxRecordsPerFile", file_rows).parquet(f"{store.root}/{part}")
-            store.commit({}, **{split: part})
-        path = f"{store.root}/{store.progress[split]}"
-    files = len(reader.parquet(path).inputFiles())
-    return file_stream(spark, path, table, max(math.ceil(files / batches), 1))
+    present, source = read_parquet(spark, path, table), Folder(spark, path)
+    size, files = source.size(), len(present.inputFiles())
+    if source.is_file():
+        files = FILES_PER_BATCH * max(batches, math.ceil(size / _batch_bytes(spark)))
+        path = _split(store, table, present, files, version=[size, source.modified()])
+    if size > _batch_bytes(spark):
+        share = min(_batch_bytes(spark), math.ceil(size / batches))
+        return file_stream(spark, path, table, maxBytesPerTrigger=share)
+    return file_stream(spark, path, table, maxFilesPerTrigger=max(math.ceil(files / batches), 1))
+
+
+def _split(store: Store, table: str, rows: DataFrame, files: int, version: list[int]) -> str:
+    """Write a new version of the rows as several files, and return a pattern for all versions."""
+    name = f"{table}_files"
+    if store.progress.get(name) != version:
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files))
+        writer.parquet(f"{store.root}/{store.new_part(name)}")
+        store.commit({}, **{name: version})
+    return f"{store.root}/{name}/*"
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))

@@ -110,15 +110,18 @@ def dunning(payments: DataFrame) -> Updater:
         )
         failed = batch.rows.where(is_failed()).select("customer_id", "payment_date", "payment_id")
         still_open = batch.cache(
-            lookup(batch.with_stored(failed, "open_failures"), touched, on=["customer_id"])
-            .where(~filled("last_paid") | (position > F.col("last_paid")))
+            lookup(batch.with_nearby(failed, "open_failures"), touched, on=["customer_id"])
+            .where(filled("paid_total") & (~filled("last_paid") | (position > F.col("last_paid"))))
             .select(*failed.columns)
         )
         accounts = touched.join(still_open.groupBy("customer_id").count(), "customer_id", "left")
         accounts = accounts.select(
             *touched.columns, open_failures.alias("open_failures"), stage.alias("stage")
         )
-        return {"accounts": Upsert(accounts, ["customer_id"]), "open_failures": still_open}
+        return {
+            "accounts": Upsert(accounts, ["customer_id"]),
+            "open_failures": Upsert(still_open, ["customer_id"], replaced=touched),
+        }
 
     return Updater(payments.where(is_attempt()).select(*PAYMENT), changes, ["payment_id"])
 

@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from churnledger.functions.numbers import bit_block, bit_in_block, or_zero
 
 
+def with_blocks(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Add id_block, the key of the row of the seen table that has a bit for each row's id."""
+    return rows.withColumn("id_block", bit_block(F.col(identity[-1])))
+
+
 def unseen(rows: DataFrame, identity: Sequence[str], seen: DataFrame | None) -> DataFrame:
     """One of each row whose id is not in `seen`, with its block and that block's bits so far."""
     *kind, row_id = identity
-    blocked = rows.distinct().withColumn("id_block", bit_block(F.col(row_id)))
+    blocked = with_blocks(rows.distinct(), identity)
     if seen is None:
         return blocked.withColumn("id_bits", F.lit(0).cast("long"))
     return blocked.join(seen, [*kind, "id_block"], "left").where(

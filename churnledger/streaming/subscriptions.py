@@ -14,7 +14,7 @@ from churnledger.streaming.updater import Batch, Updater
 def open_book(store: Store, subscriptions: DataFrame, customers: DataFrame) -> None:
     """Start `subscriptions` and `totals` from the stored state, unless they exist already."""
     rows = _with_region(amendments.as_book(subscriptions), customers)
-    store.seed(subscriptions=rows)
+    store.seed(subscriptions=Upsert(rows, ["subscription_id"]))
     store.seed(totals=_totals(_contributions(store.read("subscriptions"), 1)))
 
 
@@ -27,7 +27,8 @@ def book(changes_feed: DataFrame, customers: DataFrame) -> Updater:
 
     def changes(batch: Batch) -> dict:
         located = _with_region(batch.rows, customers)
-        newer = batch.cache(amendments.newer_changes(located, batch.store.read("subscriptions")))
+        held = batch.store.read("subscriptions", near=batch.rows)
+        newer = batch.cache(amendments.newer_changes(located, held))
         moves = stack([_contributions(newer, 1), _contributions(newer.select("replaces.*"), -1)])
         return {
             "subscriptions": Upsert(newer.drop("replaces"), ["subscription_id"]),

@@ -81,7 +81,7 @@ def billing_complaints(tickets: DataFrame, payments: DataFrame, max_days: int =
         )
         touched = stack(days.select(*ticket_day) for days in (new_tickets, reach(new_failures)))
         recent_failures = (
-            batch.with_stored(new_failures, "failure_days")
+            batch.with_nearby(new_failures, "failure_days")
             .join(batch.rows.select("customer_id").distinct(), "customer_id", "left_semi")
             .transform(reach)
             .join(touched.distinct(), ticket_day, "left_semi")
@@ -92,10 +92,10 @@ def billing_complaints(tickets: DataFrame, payments: DataFrame, max_days: int =
                 F.max("day").alias("last_failed_date"),
             )
         )
-        links = lookup(batch.with_stored(new_tickets, "tickets"), recent_failures, on=ticket_day)
+        links = lookup(batch.with_nearby(new_tickets, "tickets"), recent_failures, on=ticket_day)
         return {
-            "tickets": Append(new_tickets, compact=True),
-            "failure_days": Append(new_failures, compact=True),
+            "tickets": Append(new_tickets, ["customer_id"]),
+            "failure_days": Append(new_failures, ["customer_id"]),
             "links": Upsert(links.where(filled("failed_payments")), ["ticket_id"]),
         }
 
@@ -138,7 +138,7 @@ def risk_alerts(
             .where(is_high)
         )
         return {
-            "early_tickets": Append(new_days, compact=True),
+            "early_tickets": Append(new_days, ["customer_id"]),
             "alerts": Upsert(alerts, ["customer_id"]),
         }
 

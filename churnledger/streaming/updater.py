@@ -1,15 +1,16 @@
 """Applying a stream to stored tables exactly once."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from churnledger.sources.store import Change, Store, Upsert
+from churnledger.sources.workspace import cached
 from churnledger.streaming import repeats
 
 SEEN_IDS = "seen_ids"
@@ -25,20 +26,25 @@ class Batch:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, and keep them until the batch is committed."""
-        with _adaptive_caching(rows.sparkSession):
-            self.cleanup.callback(rows.persist().unpersist)
+        self.cleanup.enter_context(cached(rows))
         rows.select().write.format("noop").mode("append").save()
         return rows
 
     def with_stored(self, rows: DataFrame, table: str, key: str | None = None) -> DataFrame:
-        """The rows and those of a stored table: all of them, or those that share a `key`."""
+        """The rows and those of a stored table: all of a small one, or those sharing a `key`."""
         if table not in self.store:
             return rows
-        stored = self.store.read(table).select(*rows.columns)
+        stored = self.store.read(table, near=rows if key else None).select(*rows.columns)
         if key:
             stored = stored.join(rows.select(key).distinct(), key, "left_semi")
         return rows.unionByName(stored)
 
+    def with_nearby(self, rows: DataFrame, table: str) -> DataFrame:
+        """The rows and those in the buckets of a stored table that this batch touches."""
+        if table not in self.store:
+            return rows
+        return rows.unionByName(self.store.read(table, near=self.rows))
+
 
 @dataclass(frozen=True)
 class Updater:
@@ -74,21 +80,11 @@ class Updater:
             batch, seen = Batch(store.spark.table(f"global_temp.{view}"), store, cleanup), {}
 
             if self.identity:
-                before = store.read(SEEN_IDS) if SEEN_IDS in store else None
+                near = repeats.with_blocks(batch.rows, self.identity)
+                before = store.read(SEEN_IDS, near) if SEEN_IDS in store else None
                 new_rows = batch.cache(repeats.unseen(batch.rows, self.identity, before))
                 blocks = repeats.updated_blocks(new_rows, self.identity)
                 seen[SEEN_IDS] = Upsert(blocks, blocks.columns[:-1])
                 batch.rows = new_rows.select(*rows.columns)
             store.commit({**self.changes(batch), **seen}, batch=number)
-
-
-@contextmanager
-def _adaptive_caching(spark: SparkSession) -> Iterator[None]:
-    """Let cached rows merge small partitions, or a small batch would write a file for each."""
-    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+        store.expire()

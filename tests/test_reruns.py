@@ -14,12 +14,14 @@ from churnledger.plans import (
     marketing,
     orders,
     report_pack,
+    reports,
     updates,
 )
 from churnledger.sources.csv_files import read_csv
 from churnledger.sources.schemas import CORE, SchemaError
-from churnledger.sources.store import Store
+from churnledger.sources.store import RANGE_BITS, Store
 from churnledger.sources.tables import Tables
+from churnledger.streaming import jobs as streams
 from tests.datasets import PRICE_RULES, SMALL_BOOK
 from tests.support import assert_matches_sql, derive_tables, duck, rows_of, write_tables
 
@@ -155,6 +157,48 @@ def test_monthly_figures_continue_after_the_last_loaded_batch(spark, awkward_dat
     assert rows_of(stored("monthly_kpis")) == recomputed.fetchall()
 
 
+def test_a_load_in_mid_month_loses_none_of_that_months_later_bookings(
+    spark, awkward_data, tmp_path, out, stored
+):
+    job = updates.refresh_monthly_kpis
+    for day in ("2024-01-15", "2025-10-02", "2025-10-15"):
+        so_far = f"FROM payments WHERE booked_at < '{day}'"
+        job(spark, derive_tables(awkward_data, tmp_path / day, payments=so_far), output_dir=out)
+    assert_matches_sql(job, job(spark, awkward_data, output_dir=out), awkward_data)
+
+    job(spark, awkward_data, output_dir=str(tmp_path / "at once"))
+    at_once = Store(spark, str(tmp_path / "at once")).read("monthly_kpis")
+    assert rows_of(stored("monthly_kpis")) == rows_of(at_once)
+
+
+def test_a_small_merge_rewrites_only_the_bucket_that_it_touches(spark, tmp_path, out):
+    subscriptions = "\n".join(f"{n << RANGE_BITS},{n},,30.00,," for n in range(4))
+    buckets = []
+    for name, change in (("none", ""), ("one", "1,0,0,2024-01-01T00:00,False,,40.00,,")):
+        tables = {"subscriptions": subscriptions, "subscription_changes": change}
+        folder = write_tables(tmp_path / name, **tables)
+        merged = updates.merge_subscription_changes(spark, folder, output_dir=out)
+        buckets.append(set(Store(spark, out).paths("subscriptions")))
+    assert (len(buckets[0] & buckets[1]), len(buckets[1])) == (3, 4)
+    assert [row[3] for row in rows_of(merged)] == [40, 30, 30, 30]
+
+
+@pytest.mark.parametrize(
+    "job, table, column",
+    [
+        (reports.kpi_snapshot, "subscriptions", "cancellation_date"),
+        (streams.stream_dunning_state, "payments", "payment_status"),
+        (streams.stream_failure_rate_windows, "payments", "booked_at"),
+    ],
+)
+def test_a_missing_column_is_refused_not_read_as_nulls(
+    spark, small_book, tmp_path, job, table, column
+):
+    lacking = {table: f"SELECT * EXCLUDE ({column}) FROM {table}"}
+    with pytest.raises(SchemaError, match=f"{table}: {column} missing"):
+        job(spark, derive_tables(small_book, tmp_path / "the input", **lacking))
+
+
 def test_snapshots_of_one_month_replace_only_that_month(spark, small_book, tmp_path, out):
     before = rows_of(churn.monthly_churn_snapshots(spark, small_book, output_dir=out))
     fewer = derive_tables(small_book, tmp_path / "in", subscriptions="FROM subscriptions LIMIT 1")

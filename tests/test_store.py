@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from churnledger.operators.series import literal_table
 from churnledger.sources.partitions import replace_partitions
-from churnledger.sources.store import MAX_FOLDERS, Append, Store, Upsert
+from churnledger.sources.store import RANGE_BITS, Append, Store, Upsert
 from churnledger.sources.workspace import discard_intermediates, materialize, shared_folder
 from tests.support import rows_of
 
+RANGE = 2**RANGE_BITS
+
 
 @pytest.fixture
 def table(spark):
@@ -26,8 +28,8 @@ def reopen(spark, tmp_path):
 
 
 def test_replace_append_and_upsert(table, reopen):
-    reopen().commit(dict.fromkeys("abc", table((1, "old"), (1, "older"), (2, "old"))), step=1)
-    new = table((1, None), (3, "new"))
+    old, new = table((1, "old"), (1, "older"), (2, "old")), table((1, None), (3, "new"))
+    reopen().commit({"a": old, "b": old, "c": Upsert(old, ["key"])}, step=1)
     reopen().commit({"a": new, "b": Append(new), "c": Upsert(new, ["key"])})
 
     store = reopen()
@@ -37,17 +39,36 @@ def test_replace_append_and_upsert(table, reopen):
     assert (store.version, store.progress) == (2, {"step": 1})
 
 
-def test_many_changes_are_folded_into_few_folders(table, reopen):
+def test_many_changes_leave_one_folder_for_each_bucket(table, reopen):
     sent = []
-    for step in range(MAX_FOLDERS + 3):
-        sent.append((step % 5, f"step {step}"))
+    for step in range(12):
+        sent.append(((step % 5 - 1) * RANGE // 2, f"step {step}"))
         new = table(sent[-1])
-        reopen().commit({"a": Upsert(new, ["key"]), "b": Append(new, compact=True)})
+        reopen().commit({"a": Upsert(new, ["key"]), "b": Append(new, ["key"])})
         assert rows_of(reopen().read("a")) == sorted(dict(sent).items())
     assert rows_of(reopen().read("b")) == sorted(sent)
     assert len(reopen().paths("a")) == len(reopen().paths("b")) == 3
 
 
+def test_an_upsert_can_leave_a_key_and_a_whole_table_without_rows(table, reopen):
+    reopen().commit({"a": Upsert(table((1, "old"), (2, "old")), ["key"])})
+    for key, left in ((1, [(2, "old")]), (2, [])):
+        reopen().commit({"a": Upsert(table(), ["key"], replaced=table((key, None)))})
+        assert rows_of(reopen().read("a")) == left
+
+
+def test_expiry_removes_only_superseded_folders_of_its_own_run(table, reopen):
+    reopen().commit({"a": table((0, "earlier run"))})
+    store, folders = reopen(), reopen().paths("a")
+    for step in (1, 2, 3):
+        store.commit({"a": table((step, "this run"))})
+        folders += store.paths("a")
+    store.expire()
+    assert [Path(urlparse(folder).path).exists() for folder in folders] == [True, False, True, True]
+    assert store.superseded() == folders[:1]
+    assert rows_of(reopen().read("a")) == [(3, "this run")]
+
+
 def test_a_failed_commit_changes_no_table(table, reopen):
     store = reopen()
     store.commit({"a": table((1, "old")), "b": table((1, "old"))}, step=1)
