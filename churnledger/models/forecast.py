@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnledger import rules
@@ -15,9 +15,9 @@ from churnledger.operators.series import fill_gaps, stack, steps
 from churnledger.sources.tables import Tables
 from churnledger.sources.workspace import materialize
 
-# The trend is taken over a year of billing cycles, so that seasons of signups cancel out. The
+# The trend is fitted to all history, and a cycle counts a fifth less than the one after it. The
 # level comes from the latest cycles, and the trend fades by a twentieth with each cycle ahead.
-TREND_CYCLES, LEVEL_CYCLES, DAMPING = 13, 2, 0.95
+MEMORY, LEVEL_CYCLES, DAMPING = 0.8, 2, 0.95
 
 
 def regional_revenue(tables: Tables, prices: PriceList, cutoff: date, months: int) -> DataFrame:
@@ -28,8 +28,9 @@ def regional_revenue(tables: Tables, prices: PriceList, cutoff: date, months: in
     """
     first, last = month_number(cutoff) + 1, month_number(cutoff) + months
     days_ago = F.datediff(F.lit(cutoff), "payment_date")
-    is_history = days_ago.between(0, TREND_CYCLES * rules.CYCLE_DAYS - 1)
+    is_history = days_ago >= 0
     is_outcome = month_of("payment_date").between(first, last)
+    grid = prices.listed("region", "region").select("region")
     revenue = materialize(
         paid_per_customer(
             tables.payments,
@@ -38,11 +39,10 @@ def regional_revenue(tables: Tables, prices: PriceList, cutoff: date, months: in
             cycle=F.when(is_history, -quotient(days_ago, rules.CYCLE_DAYS)),
             month=F.when(is_outcome, month_of("payment_date")),
         )
-        .where(F.array_contains(prices.labels("region"), F.col("region")))
         .groupBy("region", "cycle", "month")
         .agg(F.sum("revenue_paid").cast("double").alias("revenue"))
+        .join(grid, "region", "left_semi")
     )
-    grid = revenue.sparkSession.tvf.explode(prices.labels("region")).toDF("region")
     actuals = (
         stack([grid.withColumn("month", steps(F.lit(first), F.lit(last))), revenue])
         .where(filled("month"))
@@ -65,11 +65,16 @@ def regional_revenue(tables: Tables, prices: PriceList, cutoff: date, months: in
 
 def _level_and_trend(revenue: DataFrame) -> DataFrame:
     """Per region, the revenue of the latest cycle and its growth per cycle since trading began."""
-    cycle = F.col("cycle")
+    cycle, paid = F.col("cycle"), F.col("revenue")
     history = revenue.where(filled("cycle")).drop("month")
-    trend = or_zero(F.regr_slope("revenue", cycle))
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * MEMORY**-cycle) / F.sum(MEMORY**-cycle)
+
+    covariance = mean(cycle * paid) - mean(cycle) * mean(paid)
+    trend = or_zero(F.try_divide(covariance, mean(cycle**2) - mean(cycle) ** 2))
     recent_revenue, recent_cycle = (
-        F.avg(F.when(cycle > -LEVEL_CYCLES, value)) for value in (F.col("revenue"), cycle)
+        F.avg(F.when(cycle > -LEVEL_CYCLES, value)) for value in (paid, cycle)
     )
     return (
         fill_gaps(history, ["region"], "cycle", cycle, F.lit(0))

@@ -17,7 +17,7 @@ def attach_rates(tables: Tables, prices: PriceList) -> DataFrame:
     offered = (
         tables.customers.groupBy("acquisition_channel")
         .agg(F.count("*").alias("customers"))
-        .withColumn("upsell_type", F.explode(prices.labels("addon")))
+        .transform(prices.for_each, "addon", "upsell_type")
     )
     adopted = (
         _catalogued(tables.upsells, prices)
@@ -61,7 +61,7 @@ def pair_shares(baskets: DataFrame, prices: PriceList) -> DataFrame:
         baskets.groupBy("basket")
         .count()
         .withColumn("owned_type", F.explode(F.array_append("basket", F.lit(None).cast("string"))))
-        .withColumn("upsell_type", F.explode(prices.labels("addon")))
+        .transform(prices.for_each, "addon", "upsell_type")
         .groupBy("owned_type", "upsell_type")
         .agg((total(owners) / F.sum("count")).alias("share"))
     )
@@ -92,4 +92,4 @@ def recommendations(baskets: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def _catalogued(upsells: DataFrame, prices: PriceList) -> DataFrame:
-    return upsells.where(F.array_contains(prices.labels("addon"), F.col("upsell_type")))
+    return prices.only_listed(upsells, "addon", "upsell_type")

@@ -9,37 +9,38 @@ from churnledger import rules
 from churnledger.functions.dates import month_label, month_of
 from churnledger.functions.numbers import MONEY, clamp, ratio
 from churnledger.functions.terms import filled
-
-MAX_PRICE_RULES = 10_000
+from churnledger.operators.skew import lookup
 
 
 class PriceList:
-    """The price rules as literals, so pricing needs no join on a handful of very common labels.
+    """The price rules, of any number, by their kind: region, channel or addon.
 
-    The list is configuration kept by hand and does not grow with the data; its size is checked.
+    A short list is broadcast. A long one is joined without gathering a common label in one task.
     """
 
     def __init__(self, price_rules: DataFrame):
-        self._rules = price_rules.limit(MAX_PRICE_RULES + 1).collect()
-        if len(self._rules) > MAX_PRICE_RULES:
-            raise ValueError(f"a price list may have at most {MAX_PRICE_RULES} rules")
+        self._rules = price_rules
+
+    def listed(self, kind: str, label: str, amount: str = "list_price") -> DataFrame:
+        """The rules of one kind, with their two columns named as given."""
+        of_kind = self._rules.where(F.col("kind") == kind)
+        return of_kind.select(F.col("label").alias(label), F.col("amount").alias(amount))
 
-    def labels(self, kind: str) -> Column:
-        """The sorted array of all regions, channels or add-ons."""
-        labels = sorted(rule.label for rule in self._rules if rule.kind == kind)
-        return F.lit(labels).cast("array<string>")
+    def with_amount(
+        self, rows: DataFrame, kind: str, label: str, amount: str = "list_price"
+    ) -> DataFrame:
+        """Add the `amount` for the exact text in column `label`; null if it is not listed."""
+        priced = lookup(rows, self.listed(kind, label, amount), on=[label])
+        return priced.select(*rows.columns, amount)
 
-    def amount(self, kind: str, label: str) -> Column:
-        """The amount for the exact text in column `label`; null if it is not listed."""
-        listed = [F.lit(x) for r in self._rules if r.kind == kind for x in (r.label, r.amount)]
-        amounts = F.create_map(*listed).cast(f"map<string,{MONEY.simpleString()}>")
-        return F.try_element_at(amounts, label)
+    def only_listed(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+        """The rows whose text in column `label` is listed."""
+        return self.with_amount(rows, kind, label).where(filled("list_price")).drop("list_price")
 
-    def meant(self, kind: str, label: str) -> Column:
-        """The listed label that the text equals but for case, accents and outer spaces."""
-        written = F.collate(F.trim(label), "UNICODE_CI_AI")
-        alike = F.filter(self.labels(kind), lambda x: F.collate(x, "UNICODE_CI_AI") == written)
-        return F.get(alike, 0)
+    def for_each(self, groups: DataFrame, kind: str, label: str) -> DataFrame:
+        """Repeat each row of a report for every listed `label` of one kind."""
+        labels = self.listed(kind, label).agg(F.collect_list(label)).scalar()
+        return groups.withColumn(label, labels).withColumn(label, F.explode(label))
 
 
 def price_subscriptions(
@@ -52,26 +53,35 @@ def price_subscriptions(
 
     An unlisted region or channel leaves the fee null; no price is guessed.
     """
-    adjustment = prices.amount("region", "region") + prices.amount("channel", "acquisition_channel")
-    fee = clamp(F.col("base_fee") + adjustment, min_fee, max_fee)
-    return signups.withColumn("monthly_fee", fee.cast(MONEY))
+    quotes = prices.with_amount(signups, "region", "region", "for_region")
+    quotes = prices.with_amount(quotes, "channel", "acquisition_channel", "for_channel")
+    fee = clamp(F.col("base_fee") + F.col("for_region") + F.col("for_channel"), min_fee, max_fee)
+    return quotes.withColumn("monthly_fee", fee.cast(MONEY)).drop("for_region", "for_channel")
 
 
 def price_upsells(orders: DataFrame, prices: PriceList, strict: bool = False) -> DataFrame:
     """Add upsell_monthly_fee from the catalogue. An unknown add-on is null, or fails if strict."""
-    priced = orders.withColumn("upsell_monthly_fee", prices.amount("addon", "upsell_type"))
+    priced = prices.with_amount(orders, "addon", "upsell_type", "upsell_monthly_fee")
     if strict and (unknown := priced.where(F.col("upsell_monthly_fee").isNull()).first()):
         raise ValueError(f"add-on {unknown.upsell_type!r} is not in the catalogue")
     return priced
 
 
 def unlisted_labels(rows: DataFrame, column: str, kind: str, prices: PriceList) -> DataFrame:
-    """Each label in a column that has no price, its row count, and what was probably meant."""
+    """Each label in a column that has no price, its row count, and what was probably meant.
+
+    That is the first listed label that it equals but for case, accents and outer spaces.
+    """
+    listed = prices.listed(kind, "label")
+    meant = listed.groupBy(F.collate("label", "UNICODE_CI_AI").alias("loosely"))
     return (
-        rows.where(filled(column) & prices.amount(kind, column).isNull())
+        rows.where(filled(column))
         .groupBy(F.col(column).alias("label"))
         .agg(F.count_distinct(rows.columns[0]).alias("records"))
-        .withColumn("suggestion", prices.meant(kind, "label"))
+        .join(listed, "label", "left_anti")
+        .withColumn("loosely", F.collate(F.trim("label"), "UNICODE_CI_AI"))
+        .join(meant.agg(F.min("label").alias("suggestion")), "loosely", "left")
+        .drop("loosely")
     )
 
 
@@ -80,7 +90,7 @@ def addon_discounts(upsells: DataFrame, prices: PriceList) -> DataFrame:
     fee, list_price = F.col("upsell_monthly_fee"), F.col("list_price")
     shortfall = F.sum(F.greatest(list_price - fee, F.lit(0)))
     return (
-        upsells.withColumn("list_price", prices.amount("addon", "upsell_type"))
+        prices.with_amount(upsells, "addon", "upsell_type")
         .where(filled("list_price", "upsell_monthly_fee", "upsell_date"))
         .distinct()
         .groupBy(month_of("upsell_date").alias("year_month"), "upsell_type")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from churnledger.functions import dates, draws
 from churnledger.functions.numbers import clamp, percent
-from churnledger.operators import pricing
 from churnledger.operators.series import fill_gaps, literal_table
 from tests.support import rows_of
 
@@ -70,8 +69,3 @@ def test_gaps_are_filled_before_between_and_after(spark):
     filled = rows_of(fill_gaps(series, ["key"], "step", F.lit(1), F.lit(5)))
     assert [row[1] for row in filled] == [1, 2, 3, 4, 5] * 2
     assert [row[2] for row in filled] == [9, 0, 0, 0, 0, 0, 5, 0, 7, 0]
-
-
-def test_an_oversized_price_list_is_refused(spark):
-    with pytest.raises(ValueError, match="at most"):
-        pricing.PriceList(spark.range(pricing.MAX_PRICE_RULES + 1))
