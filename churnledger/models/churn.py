@@ -1,6 +1,6 @@
 """A learned churn model, the reasons behind its scores, and the effect of selling an add-on."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 from churnledger import rules
 from churnledger.functions.numbers import flag, or_zero
 from churnledger.functions.scores import SCORE_PLACES
-from churnledger.functions.terms import is_churned
+from churnledger.functions.terms import filled, is_churned
 from churnledger.models import classifier
+from churnledger.operators.ordered import number_rows
 from churnledger.operators.risk import risk_factors
+from churnledger.operators.skew import lookup
 from churnledger.operators.views import PROFILE
 from churnledger.sources.tables import Tables
+from churnledger.sources.workspace import materialize
 
 HOLDOUT_EVERY = 5
 LABELS = ("region", "age_group", "acquisition_channel")
-MIN_LABEL_SHARE = 0.01
+# Labels are hashed into this many buckets, so the model's size is bounded however dirty they are.
+LABEL_BUCKETS = 4096
+# A label's churn rate is pulled towards the overall one, as if by this many average customers.
+LABEL_PRIOR_CUSTOMERS = 50
 
 Factors = dict[str, list[str]]
 
@@ -45,13 +51,37 @@ def examples(tables: Tables) -> DataFrame:
     )
 
 
-def factors(rows: DataFrame, as_of: date) -> Factors:
+def within_horizon(rows: DataFrame, tables: Tables, as_of: date, days: int) -> DataFrame:
+    """The examples followed for `days` from their start, with is_churned for that span alone.
+
+    All were then observed equally long, so a model of them learns nothing from time observed.
+    """
+    ended = F.datediff("cancellation_date", "start_date") <= days
+    return (
+        rows.where(F.col("start_date") <= as_of - timedelta(days=days))
+        .join(tables.subscriptions.select("customer_id", "cancellation_date"), "customer_id")
+        .withColumn("is_churned", flag(ended))
+        .drop("cancellation_date")
+    )
+
+
+def without_late_addons(tables: Tables) -> Tables:
+    """The tables without the add-ons sold after a cancellation, which cannot have affected it."""
+    ends = tables.subscriptions.select("customer_id", "cancellation_date")
+    is_late = (F.col("upsell_date") > F.col("cancellation_date")).eqNullSafe(True)
+    in_time = lookup(tables.upsells, ends, on=["customer_id"]).where(~is_late)
+    return Tables(lambda name: in_time if name == "upsells" else tables[name])
+
+
+def tenure(as_of: date) -> Factors:
+    """Inputs for the time observed, which a model of ever having cancelled must allow for."""
+    months = f"greatest(datediff(DATE '{as_of}', start_date), 0) / 30"
+    return {"tenure": [f"ln(1 + {months})", "start_date IS NULL"]}
+
+
+def factors(rows: DataFrame) -> Factors:
     """The model's inputs as SQL, grouped by the business factor that they describe."""
     return {
-        "tenure": [
-            f"ln(1 + greatest(datediff(DATE '{as_of}', start_date), 0) / 30)",
-            "start_date IS NULL",
-        ],
         "price": [f"least(greatest(monthly_fee, 0), {rules.MAX_FEE}) / 10", "monthly_fee IS NULL"],
         "contract_length": ["contract_length_months >= 36"],
         "installation_delay": [
@@ -67,42 +97,51 @@ def factors(rows: DataFrame, as_of: date) -> Factors:
 
 
 def _label_factors(training: DataFrame) -> Factors:
-    """An indicator for each common label: 100 a column at most, however dirty the text is.
+    """For each label column, how far a label's smoothed churn rate lies from the overall one.
 
-    Labels are matched by their bytes, so no text from the data is ever spliced into SQL.
+    Every label counts, however rare, and an unseen one is average. Labels are matched by their
+    hash, so no text from the data is ever spliced into SQL.
     """
-    common = (
-        training.unpivot([], list(LABELS), "name", "label")
-        .groupBy("name", F.hex("label").alias("bytes"))
-        .count()
-        .where(F.col("count") >= MIN_LABEL_SHARE * training.count())
-        .dropna()
+    buckets = {name: f"pmod(hash({name}), {LABEL_BUCKETS})" for name in LABELS}
+    tallies = sorted(
+        training.withColumns({name: F.expr(bucket) for name, bucket in buckets.items()})
+        .unpivot("is_churned", list(LABELS), "name", "bucket")
+        .groupBy("name", "bucket")
+        .agg(F.count("*").alias("customers"), F.sum("is_churned").alias("churned"))
+        .collect()
     )
-    found: Factors = {}
-    for row in sorted(common.collect()):
-        found.setdefault(row.name, []).append(f"CAST({row.name} AS BINARY) = X'{row.bytes}'")
-    return found
+    overall = sum(row.churned for row in tallies) / max(sum(row.customers for row in tallies), 1)
+    entries: dict[str, list[str]] = {}
+    for name, bucket, customers, churned in tallies:
+        excess = (churned - overall * customers) / (customers + LABEL_PRIOR_CUSTOMERS)
+        entries.setdefault(name, []).append(f"{bucket}, {excess:.9f}D")
+    return {
+        name: [f"try_element_at(map({', '.join(pairs)}), {buckets[name]})"]
+        for name, pairs in entries.items()
+    }
 
 
-def train(rows: DataFrame, inputs: Factors) -> PipelineModel:
-    """Fit the model on the examples that are not held out."""
+def train(rows: DataFrame, inputs: Factors, path: str | None = None) -> PipelineModel:
+    """Fit the model on the examples that are not held out, and save it at `path`, if given."""
     features = {f"{name}__{i}": sql for name in inputs for i, sql in enumerate(inputs[name])}
     training = rows.where(~F.col("is_holdout"))
     labelled = training.withColumns({"label": F.col("is_churned"), "weight": F.lit(1.0)})
-    return classifier.train(labelled, features)
+    return classifier.train(labelled, features, path)
 
 
 def reason_codes(rows: DataFrame, model: PipelineModel, min_prob: float, reasons: int) -> DataFrame:
     """For running customers who score at least `min_prob`, the factors that raise it most.
 
     A factor's contribution is the log-odds it adds over what it adds for the average
-    subscriber. For this linear model those are exact Shapley values.
+    subscriber. For this linear model those are exact Shapley values. Tenure is never a reason,
+    because nobody can act on it.
     """
     prepared = classifier.prepare(model, classifier.predict(model, rows, "churn_prob"))
     log_odds = {}
     for feature, weight in classifier.weights(model).items():
         factor = feature.rpartition("__")[0]
         log_odds[factor] = log_odds.get(factor, 0) + weight * F.col(feature)
+    log_odds.pop("tenure", None)
     averages = prepared.agg(*[or_zero(F.avg(part)) for part in log_odds.values()]).first()
     contributions = [
         F.struct(
@@ -136,22 +175,34 @@ def addon_interactions() -> Factors:
     return {"addon_interaction": [f"has_upsell = 1 AND {condition}" for condition in conditions]}
 
 
-def addon_uplift(rows: DataFrame, model: PipelineModel) -> DataFrame:
+def addon_uplift(
+    rows: DataFrame, model: PipelineModel, min_uplift: float, max_share: float
+) -> DataFrame:
     """Each subscriber's churn probability without and with a paid add-on, all else equal.
 
     Add-ons were not assigned at random, so the difference is causal only as far as the model's
-    other inputs explain who buys. Targets are the running customers who would gain from one.
+    other inputs explain who buys. Running customers without an add-on get an uplift_rank. The
+    targets are those within the first `max_share` of them who would gain at least `min_uplift`.
     """
     scored = rows.withColumn("owns_addon", F.col("has_upsell"))
     for name, owns in (("churn_without_addon", 0), ("churn_with_addon", 1)):
         scored = classifier.predict(model, scored.withColumn("has_upsell", F.lit(owns)), name)
     uplift = F.round(F.col("churn_without_addon") - F.col("churn_with_addon"), SCORE_PLACES)
     can_buy = (F.col("is_churned") == 0) & (F.col("owns_addon") == 0)
-    return scored.select(
-        "customer_id",
-        F.col("owns_addon").alias("has_upsell"),
-        "churn_without_addon",
-        "churn_with_addon",
-        uplift.alias("uplift"),
-        (can_buy & (uplift > 0)).alias("is_target"),
+    scores = materialize(
+        scored.select(
+            "customer_id",
+            F.col("owns_addon").alias("has_upsell"),
+            "churn_without_addon",
+            "churn_with_addon",
+            uplift.alias("uplift"),
+            F.when(can_buy, -uplift).alias("priority"),
+        )
+    )
+    places, rank = max_share * scores.where(filled("priority")).count(), F.col("uplift_rank")
+    return (
+        number_rows(scores, ["priority", "customer_id"], "uplift_rank")
+        .withColumn("uplift_rank", F.when(filled("priority"), rank))
+        .withColumn("is_target", (rank <= places).eqNullSafe(True) & (uplift >= min_uplift))
+        .drop("priority")
     )

@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 
 from churnledger.functions.scores import SCORE_PLACES
 from churnledger.operators.series import literal_table, stack
+from churnledger.sources.workspace import intermediate_folder
 
 RIDGE = 0.001
 
 
-def train(examples: DataFrame, features: Mapping[str, str]) -> PipelineModel:
+def train(
+    examples: DataFrame, features: Mapping[str, str], path: str | None = None
+) -> PipelineModel:
     """Fit rows that have a 0/1 `label` and a `weight`. Features are SQL; a null one counts as 0.
 
     Half an observation of each outcome is added as a prior, which keeps the model finite when
     the examples show only one outcome, or none.
+
+    The model is saved at `path`, or as an intermediate, and the reloaded copy is returned. A
+    freshly fitted one holds on to the session, and cannot always be sent to the executors.
     """
     prepared = [f"coalesce(CAST({sql} AS DOUBLE), 0) AS {name}" for name, sql in features.items()]
     stages = [
@@ -28,7 +34,9 @@ def train(examples: DataFrame, features: Mapping[str, str]) -> PipelineModel:
         LogisticRegression(weightCol="weight", regParam=RIDGE, family="binomial", tol=1e-5),
     ]
     prior = literal_table(examples.sparkSession, [(0, 0.5), (1, 0.5)], "label int, weight double")
-    return Pipeline(stages=stages).fit(stack([examples, prior]))
+    path = path or intermediate_folder(examples.sparkSession)
+    Pipeline(stages=stages).fit(stack([examples, prior])).save(path)
+    return PipelineModel.load(path)
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

@@ -31,7 +31,7 @@ def attempts(payments: DataFrame) -> DataFrame:
     )
 
 
-def account_days(charges: DataFrame) -> DataFrame:
+def account_days(payments: DataFrame) -> DataFrame:
     """Per account and day: its attempts and failures, and its state as the day began.
 
     The history runs over days, not payments, so the calendar bounds it for any account.
@@ -55,10 +55,10 @@ def account_days(charges: DataFrame) -> DataFrame:
             .withColumns(state)
         )
 
-    return within_keys(charges, ["customer_id"], replay)
+    return within_keys(attempts(payments), ["customer_id"], replay, sampled=payments)
 
 
-def train(days: DataFrame, cutoff: date) -> PipelineModel:
+def train(days: DataFrame, cutoff: date, path: str | None = None) -> PipelineModel:
     """Fit on all charges before `cutoff`, as one weighted example per state and outcome."""
     examples = (
         days.where(F.col("payment_date") < cutoff)
@@ -66,12 +66,13 @@ def train(days: DataFrame, cutoff: date) -> PipelineModel:
         .agg(F.array(F.sum("paid"), F.sum("failed")).alias("outcomes"))
         .select(*STATE, F.posexplode("outcomes").alias("label", "weight"))
     )
-    return classifier.train(examples, FEATURES)
+    return classifier.train(examples, FEATURES, path)
 
 
-def score(charges: DataFrame, days: DataFrame, model: PipelineModel, cutoff: date) -> DataFrame:
+def score(payments: DataFrame, days: DataFrame, model: PipelineModel, cutoff: date) -> DataFrame:
     """Each charge from `cutoff` on, with its outcome and its predicted fail_prob."""
     is_scored, day = F.col("payment_date") >= cutoff, ["customer_id", "payment_date"]
     predicted = classifier.predict(model, days.where(is_scored), "fail_prob")
     chances = predicted.select(*day, "fail_prob")
-    return lookup(charges.where(is_scored), chances, on=day).distinct().drop("payment_date")
+    scored = lookup(attempts(payments).where(is_scored), chances, on=day, sampled=payments)
+    return scored.distinct().drop("payment_date")

@@ -100,8 +100,9 @@ def churn_classifier(
     """
     store = Store(spark, output_dir)
     examples = materialize(churn.examples(Tables.from_folder(spark, data_dir)))
-    path = _save_model(churn.train(examples, churn.factors(examples, as_of)), store)
-    scored = classifier.predict(PipelineModel.load(path), examples, "churn_prob")
+    path = _model_path(store)
+    model = churn.train(examples, churn.tenure(as_of) | churn.factors(examples), path)
+    scored = classifier.predict(model, examples, "churn_prob")
     holdout = scored.where("is_holdout")
     quality = score_quality(holdout, F.col("churn_prob"), F.col("is_churned") == 1)
     store.commit({"quality": quality}, model=path)
@@ -113,29 +114,43 @@ def churn_reason_codes(
     data_dir: str,
     *,
     as_of: date = rules.WINDOW_END,
+    horizon_days: int = 365,
     min_prob: float = 0.3,
     reasons: int = 3,
     model_path: str | None = None,
 ) -> DataFrame:
     """Give each running customer at risk the factors that most raise their learned score.
 
-    Explains the model that `churn_classifier` saved at `model_path`, or else a fresh one.
+    The score is the chance of cancelling within `horizon_days` of the start, unless `model_path`
+    names a model that `churn_classifier` saved.
     """
-    examples = materialize(churn.examples(Tables.from_folder(spark, data_dir)))
+    tables = Tables.from_folder(spark, data_dir)
+    examples = materialize(churn.examples(tables))
     if model_path:
         model = PipelineModel.load(model_path)
     else:
-        model = churn.train(examples, churn.factors(examples, as_of))
+        followed = materialize(churn.within_horizon(examples, tables, as_of, horizon_days))
+        model = churn.train(followed, churn.factors(followed))
     return churn.reason_codes(examples, model, min_prob, reasons)
 
 
 def upsell_uplift_scores(
-    spark: SparkSession, data_dir: str, *, as_of: date = rules.WINDOW_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = rules.WINDOW_END,
+    min_uplift: float = 0.05,
+    max_share: float = rules.ADDON_OFFER_RATE,
 ) -> DataFrame:
-    """Estimate for each subscriber how much selling an add-on would lower their churn."""
-    examples = materialize(churn.examples(Tables.from_folder(spark, data_dir)))
-    inputs = churn.factors(examples, as_of) | churn.addon_interactions()
-    return churn.addon_uplift(examples, churn.train(examples, inputs))
+    """Estimate for each subscriber how much selling an add-on would lower their churn.
+
+    Those who could be sold one are ranked by it. The first `max_share` of them are targets, if
+    their churn probability would fall by at least `min_uplift`.
+    """
+    tables = churn.without_late_addons(Tables.from_folder(spark, data_dir))
+    examples = materialize(churn.examples(tables))
+    inputs = churn.tenure(as_of) | churn.factors(examples) | churn.addon_interactions()
+    return churn.addon_uplift(examples, churn.train(examples, inputs), min_uplift, max_share)
 
 
 def payment_failure_model(
@@ -150,12 +165,12 @@ def payment_failure_model(
     The model is saved, and the store's `quality` table measures it on the scored period.
     """
     store = Store(spark, output_dir)
-    charges = payment_failure.attempts(Tables.from_folder(spark, data_dir).payments)
-    days = materialize(payment_failure.account_days(charges))
-    model = payment_failure.train(days, cutoff)
-    scored = materialize(payment_failure.score(charges, days, model, cutoff))
+    payments, path = Tables.from_folder(spark, data_dir).payments, _model_path(store)
+    days = materialize(payment_failure.account_days(payments))
+    model = payment_failure.train(days, cutoff, path)
+    scored = materialize(payment_failure.score(payments, days, model, cutoff))
     quality = score_quality(scored, F.col("fail_prob"), F.col("is_failed") == 1)
-    store.commit({"quality": quality}, model=_save_model(model, store))
+    store.commit({"quality": quality}, model=path)
     return scored.select("payment_id", "customer_id", "is_failed", "fail_prob")
 
 
@@ -205,8 +220,6 @@ def predicted_customer_value(
     return customer_value.predict(accounts, model, horizon_days)
 
 
-def _save_model(model: PipelineModel, store: Store) -> str:
-    """Write the model beside the store's tables. Noting the path in a commit makes it current."""
-    path = f"{store.root}/{store.new_part('model')}"
-    model.save(path)
-    return path
+def _model_path(store: Store) -> str:
+    """A place for a model beside the store's tables. Noting it in a commit makes it current."""
+    return f"{store.root}/{store.new_part('model')}"

@@ -3,10 +3,11 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.sources.folders import Folder
+from churnledger.sources.workspace import materialize
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, days: Iterable[date]) -> DataFrame:
@@ -15,13 +16,13 @@ def replace_partitions(rows: DataFrame, path: str, column: str, days: Iterable[d
     Dynamic overwrite only touches the partitions that get rows, so one that had rows before
     and now has none is emptied explicitly.
     """
-    spark, written = rows.sparkSession, Observation()
-    table = Folder(spark, path)
-    held = {day for day in days if table.has(f"{column}={day}")}
-    tracked = rows.observe(written, F.collect_set(column).alias("days")) if held else rows
-    writer = tracked.write.option("partitionOverwriteMode", "dynamic")
+    spark, table = rows.sparkSession, Folder(rows.sparkSession, path)
+    emptied = {day for day in days if table.has(f"{column}={day}")}
+    if emptied:
+        rows = materialize(rows)
+        emptied.difference_update(rows.agg(F.collect_set(column)).first()[0])
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=column)
-    emptied = held.difference(written.get.get("days", ())) if held else ()
     for day in emptied:
         rows.drop(column).limit(0).write.parquet(f"{path}/{column}={day}", mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -6,10 +6,13 @@ from decimal import Decimal
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from churnledger import Tables
 from churnledger.models import churn, segments
 from churnledger.plans import learning
+from churnledger.plans.churn import monthly_churn_snapshots
 from churnledger.sources.store import Store
 from tests.datasets import PRICE_RULES
 from tests.support import assert_same_rows, derive_tables, duck, rows_of, write_tables
@@ -123,13 +126,58 @@ def test_scores_equal_those_of_the_saved_pipeline(spark, awkward_data, tmp_path)
 
 
 def test_uplift_recovers_the_planted_effect(spark, planted):
-    scores = learning.upsell_uplift_scores(spark, planted).toPandas()
+    scores = learning.upsell_uplift_scores(spark, planted, max_share=0.1).toPandas()
     late = scores.customer_id % 4 == 0
     assert len(scores) == 6000
     assert list(scores.uplift[late]) == pytest.approx([0.5] * 1500, abs=0.06)
     assert list(scores.uplift[~late]) == pytest.approx([0.0] * 4500, abs=0.03)
     assert scores.is_target.any() and not scores.has_upsell[scores.is_target].any()
 
+    ranked = scores.dropna().sort_values("uplift_rank")
+    assert list(ranked.uplift_rank) == list(range(1, len(ranked) + 1))
+    assert ranked.uplift.is_monotonic_decreasing
+    assert list(ranked.is_target) == list(ranked.uplift_rank <= 0.1 * len(ranked))
+
+
+def test_late_addons_are_no_treatment_and_those_without_effect_no_targets(spark, planted, tmp_path):
+    sold_after_leaving = """FROM upsells UNION ALL
+        SELECT 10000 + customer_id, customer_id, 'Indoor Camera', cancellation_date + 1, 4.99
+        FROM subscriptions WHERE cancellation_date IS NOT NULL"""
+    folder = derive_tables(planted, tmp_path, upsells=sold_after_leaving)
+    scores = learning.upsell_uplift_scores(spark, folder, max_share=1.0).toPandas()
+    late = scores.customer_id % 4 == 0
+    assert list(scores.has_upsell == 1) == list(scores.customer_id % 3 == 0)
+    assert list(scores.is_target) == list(late & scores.uplift_rank.notna())
+
+
+def test_reasons_name_a_small_region_and_not_the_time_observed(spark, tmp_path):
+    """Made-up customers in 150 even regions, who all churn slowly but in one region."""
+    dice, ids = np.random.default_rng(1), range(15_000)
+    starts = [date(2022, 1, 1) + timedelta(int(day)) for day in dice.integers(1400, size=len(ids))]
+    lives = [timedelta(int(dice.exponential(300 if n % 150 == 7 else 3000))) for n in ids]
+    ends = [s + life if s + life < date(2026, 1, 1) else None for s, life in zip(starts, lives)]
+    folder = write_tables(
+        tmp_path,
+        customers=[(n, starts[n], f"region {n % 150}", None, None, 24) for n in ids],
+        subscriptions=[(n, n, starts[n], Decimal(30), None, ends[n]) for n in ids],
+    )
+    codes = learning.churn_reason_codes(spark, folder).select("customer_id", "reason")
+    assert rows_of(codes) == [(n, "region") for n in ids if n % 150 == 7 and not ends[n]]
+
+
+def test_models_score_in_a_session_that_has_observed_a_query(spark, small_book, tmp_path):
+    for _ in range(2):
+        monthly_churn_snapshots(spark, small_book, output_dir=str(tmp_path))
+    observation = Observation()
+    spark.range(3).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 3}
+
+    assert len(learning.churn_classifier(spark, small_book).collect()) == 6
+    assert learning.churn_reason_codes(spark, small_book, min_prob=0).collect()
+    assert len(learning.upsell_uplift_scores(spark, small_book).collect()) == 6
+    failures = learning.payment_failure_model(spark, small_book, cutoff=date(2024, 3, 1))
+    assert len(failures.collect()) == 3
+
 
 def test_payment_failure_model(spark, sample_data, tmp_path):
     out = str(tmp_path / "out")
