@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.functions.numbers import ratio, total
+from churnledger.functions.numbers import ratio
 from churnledger.operators.ordered import Slices, following, previous, running_total, scan
 from churnledger.operators.series import stack
 from churnledger.sources.schemas import FEEDS
@@ -68,29 +68,35 @@ def churn_after_fee_change(
 ) -> DataFrame:
     """How often a subscription ends within `follow_days` of a fee rise, a cut or no change.
 
-    Each change is compared with the one before it in the feed. Only changes to a running
-    subscription, early enough to be followed up, count; the stored table says when it ended.
+    A timeline starts with the stored row, and each change is compared with the row before it. A
+    change counts if the subscription was running, both fees are known, it gives no notice itself
+    and it is early enough to be followed up. The subscription ends on its stored cancellation
+    date or on the next one that the feed records, whichever is first. A delete is no cancellation.
     """
+    exists = ~F.col("is_delete")
+    fee, ends = F.when(exists, F.col("monthly_fee")), F.when(exists, F.col("cancellation_date"))
     slices = Slices(changes, ["subscription_id"], ["changed_at"])
-    effective = slices.assign(_last_changes(changes, "subscription_id", "changed_at"))
-    fee = F.when(~F.col("is_delete"), F.col("monthly_fee"))
+    effective = _last_changes(changes, "subscription_id", "changed_at")
+    timeline = slices.scan(
+        slices.assign(stack([as_book(subscriptions), effective])),
+        before=previous(F.struct(fee.alias("fee"), ends.alias("ends"))),
+        stored_end=previous(F.when(F.col("change_id").isNull(), ends)),
+        next_end=following(ends),
+    )
+
     step, day = fee - F.col("before.fee"), F.col("changed_at").cast("date")
+    had_ended = (F.least("stored_end", "before.ends") <= day) | (F.col("next_end") < day)
     direction = F.when(step > 0, "raised").when(step < 0, "cut").otherwise("unchanged")
-    days_left, count = F.datediff("cancellation_date", "day"), F.sum("changes")
-    followed = total(F.when(days_left <= follow_days, F.col("changes")))
+    followed = F.count_if(F.datediff(F.least("stored_end", "next_end"), day) <= follow_days)
     return (
-        slices.scan(effective, before=previous(F.struct(fee.alias("fee"))))
-        .where(step.isNotNull() & (day <= window_end - timedelta(days=follow_days)))
-        .groupBy("subscription_id", day.alias("day"), direction.alias("direction"))
-        .agg(F.count("*").alias("changes"), F.sum(step).alias("steps"))
-        .join(subscriptions, "subscription_id")
-        .where(days_left.isNull() | (days_left > 0))
-        .groupBy("direction")
+        timeline.where(step.isNotNull() & ends.isNull() & ~had_ended.eqNullSafe(True))
+        .where(day <= window_end - timedelta(days=follow_days))
+        .groupBy(direction.alias("direction"))
         .agg(
-            count.alias("changes"),
-            ratio(F.sum("steps"), count).alias("avg_fee_change"),
+            F.count("*").alias("changes"),
+            ratio(F.sum(step), F.count("*")).alias("avg_fee_change"),
             followed.alias("followed_by_churn"),
-            (followed / count).alias("churn_rate"),
+            (followed / F.count("*")).alias("churn_rate"),
         )
     )
 
