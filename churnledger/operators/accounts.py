@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnledger.functions.numbers import or_zero, total
 from churnledger.functions.terms import filled, is_attempt, is_paid
 from churnledger.operators.ordered import SLICE, Slices, following, previous, running_total, scan
-from churnledger.operators.skew import broadcast_if_small
+from churnledger.sources.workspace import materialize
 
 PAYMENT = ["payment_id", "customer_id", "payment_date", "amount"]
 ACCOUNT = ["customer_id"]
@@ -98,7 +98,7 @@ def statements(payments: DataFrame) -> DataFrame:
             lines, line_no=running_total(F.lit(1)), paid_to_date=running_total(F.col("paid_amount"))
         )
         .withColumn("in_slice", in_slice)
-        .join(broadcast_if_small(sliced_days), day, "left")
+        .join(materialize(sliced_days), day, "left")
         .select(
             "payment_id",
             "customer_id",

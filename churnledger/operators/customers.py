@@ -3,7 +3,7 @@ joined, which keeps counts right and leaves no hot key for the join."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnledger import rules
@@ -81,13 +81,20 @@ def early_ticket_days(daily_tickets: DataFrame, customers: DataFrame, days: int)
 def with_early_tickets(
     customers: DataFrame, tickets: DataFrame, days: int = rules.TICKET_DAYS
 ) -> DataFrame:
-    """Add tickets_first_60d: the tickets created from signup through `days` days later."""
-    counts = (
-        early_ticket_days(tickets_per_day(tickets), customers, days)
-        .groupBy("customer_id")
-        .agg(F.sum("tickets").alias("tickets_first_60d"))
-    )
-    return customers.join(counts, "customer_id", "left").fillna({"tickets_first_60d": 0})
+    """Add tickets_first_60d: the tickets created from signup through `days` days later.
+
+    Customers meet one join, to their list of daily counts, which the calendar bounds.
+    """
+
+    def add_if_early(count: Column, day: Column) -> Column:
+        is_early = F.datediff(day["created_date"], "signup_date").between(0, days)
+        return count + F.when(is_early, day["tickets"]).otherwise(0)
+
+    daily = F.collect_list(F.struct("created_date", "tickets")).alias("daily")
+    calendars = tickets_per_day(tickets).groupBy("customer_id").agg(daily)
+    early = or_zero(F.aggregate("daily", F.lit(0).cast("long"), add_if_early))
+    joined = customers.join(calendars, "customer_id", "left")
+    return joined.withColumn("tickets_first_60d", early).drop("daily")
 
 
 def paid_totals(payments: DataFrame) -> DataFrame:

@@ -19,8 +19,6 @@ SAMPLES_PER_SHARE = 32
 MIN_SHARE_ROWS_SETTING = "spark.churnledger.minShareRows"
 MIN_SHARE_ROWS = 20_000
 
-MAX_BROADCAST_ROWS = 100_000
-
 
 class Sample(NamedTuple):
     """Sampled rows, of which `per_share` stand for one share of the table."""
@@ -51,10 +49,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sample = sample_shares(rows.select(*keys))
     if sample is None:
         return None
-    key_hash = F.xxhash64(*keys)
-    counts = sample.rows.groupBy(key_hash).count()
-    hot = [row[0] for row in counts.where(F.col("count") >= sample.per_share).collect()]
-    return key_hash.isin(hot) if hot else None
+    # A single id is tested by value, which Parquet scans can use. Other keys go by their hash.
+    is_id = [kind for _, kind in sample.rows.dtypes] == ["bigint"]
+    key = F.col(keys[0]) if is_id else F.xxhash64(*keys)
+    counts = sample.rows.groupBy(key).count()
+    hot = {row[0] for row in counts.where(F.col("count") >= sample.per_share).collect()}
+    if not hot:
+        return None
+    listed = key.isin(sorted(hot - {None}))
+    return key.isNull() | listed if None in hot else key.isNotNull() & listed
 
 
 def lookup(
@@ -115,14 +118,6 @@ def spread_if_narrow(rows: DataFrame, row_id: str) -> DataFrame:
     return rows.repartition(spark.sparkContext.defaultParallelism, row_id)
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if it is small; a larger one is joined by shuffle."""
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return table
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, row_id: str
 ) -> DataFrame:

@@ -59,11 +59,11 @@ def test_within_keys_equals_the_plain_steps(facts, names):
     assert rows_of(skew.within_keys(repeated, ["key"], steps)) == rows_of(steps(facts))
 
 
-@pytest.mark.parametrize("max_rows, is_broadcast", [(4000, True), (3999, False)])
-def test_only_a_table_within_the_bound_is_broadcast(facts, names, max_rows, is_broadcast):
-    joined = facts.join(skew.broadcast_if_small(names, max_rows), "key")
-    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
-    assert rows_of(joined) == rows_of(facts.join(names, "key"))
+def test_hot_ids_are_filtered_in_the_scan_and_rare_nulls_are_kept(facts, names):
+    rare_nulls = materialize(facts.where("key IS NOT NULL OR id < 9"))
+    routed = skew.lookup(rare_nulls, materialize(names), on=["key"])
+    assert "PushedFilters: [IsNotNull(key), EqualTo(key,1)]" in physical_plan(routed)
+    assert rows_of(routed) == rows_of(rare_nulls.join(names, "key", "left"))
 
 
 def test_top_per_group_keeps_the_leaders_of_large_and_small_groups(facts):
