@@ -1,6 +1,7 @@
 """Jobs for campaigns and add-on sales."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from churnledger import rules
 from churnledger.functions.numbers import decimals_as_doubles
 from churnledger.functions.scores import early_ticket_chance
-from churnledger.operators import addons, campaigns, pricing
+from churnledger.operators import addons, campaigns, pricing, trials
 from churnledger.operators.pricing import PriceList
 from churnledger.sources.store import Store
 from churnledger.sources.tables import Tables
@@ -57,6 +58,14 @@ def addon_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(discounts)
 
 
+def offer_trial_results(
+    spark: SparkSession, data_dir: str, *, window_end: date = rules.WINDOW_END, days: int = 180
+) -> DataFrame:
+    """Measure how much offering each add-on lowered churn in the randomised trial."""
+    tables = Tables.from_folder(spark, data_dir)
+    return trials.offer_results(tables.addon_offers, tables.subscriptions, window_end, days)
+
+
 def next_best_addon(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
