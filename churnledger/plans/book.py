@@ -1,19 +1,22 @@
-"""The main job: from raw orders to a priced, billed and published customer book."""
+"""The main jobs: from raw orders to a priced, billed, published and reported customer book."""
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnledger import rules
-from churnledger.functions.numbers import decimals_as_doubles, flag, or_zero
-from churnledger.functions.terms import filled, is_churned
+from churnledger.functions.numbers import MONEY_TOTAL, decimals_as_doubles, flag
+from churnledger.functions.terms import billed_until, charges_through, filled, is_churned
 from churnledger.operators import billing, cancellations, installations, orders
 from churnledger.operators.customers import with_addon_fees
 from churnledger.operators.pricing import PriceList, price_subscriptions, price_upsells
-from churnledger.operators.series import side_by_side
+from churnledger.operators.series import side_by_side, stack
 from churnledger.operators.skew import left_join, lookup
+from churnledger.operators.stored_views import store_views
+from churnledger.plans.report_pack import PACK, figures
 from churnledger.sources.catalog import publish
 from churnledger.sources.csv_files import export_csv
 from churnledger.sources.schemas import CORE
@@ -40,13 +43,53 @@ def build_book_from_orders(
     exported as CSV. Every id follows from the input, so a rerun leaves the same book. Returns
     each customer's fees, dates and billed total, read from the published tables.
     """
-    feeds, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
-    built = concurrently(store.stage, _from_orders(feeds, window_end))
+    store = Store(spark, output_dir)
+    built = _build(Tables.from_folder(spark, data_dir), store, window_end)
     built["charges"] = store.stage("charges", billing.ledger(Tables.of(**built), window_end))
-    book = publish(store, {**built, "summary": _summary(Tables.of(**built))}, database)
-    export_csv(built, store.root, byte_order_mark=True)
+    with_summary = {**built, "summary": _summary(Tables.of(**built))}
+    outputs = {
+        "catalog": partial(publish, store, with_summary, database),
+        "files": partial(export_csv, built, store.root, byte_order_mark=True),
+    }
+    book = concurrently(lambda _, write: write(), outputs)["catalog"]
     log.info("built %s: %s", database, book["summary"].first().asDict())
-    return decimals_as_doubles(_per_customer(book))
+    return decimals_as_doubles(_per_customer(book, window_end))
+
+
+def build_and_report_book(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    database: str = "reported_book",
+    window_end: date = rules.WINDOW_END,
+) -> DataFrame:
+    """Build the book from orders, publish its tables and views, and run the standard reports.
+
+    The book is the six core tables, with each charge due as a payment. Nothing is invented:
+    there are no tickets, and what the orders do not tell is null. The tables are also exported
+    as CSV, so `output_dir` is a data folder for any other job. Each report is stored under its
+    name, and all their figures are returned.
+    """
+    store = Store(spark, output_dir)
+    built = _build(Tables.from_folder(spark, data_dir), store, window_end)
+    charges = billing.ledger(Tables.of(**built), window_end)
+    core = {
+        **built,
+        "support_tickets": spark.range(0).to(CORE["support_tickets"]),
+        "payments": charges.to(CORE["payments"]),
+    }
+    book = publish(store, core, database)
+    store_views(spark, database, window_end)
+    export_csv(book.core(), store.root, byte_order_mark=True)
+    store.commit({name: report.compute(book) for name, report in PACK.items()})
+    return stack(figures(name, store.read(name)) for name in PACK)
+
+
+def _build(feeds: Tables, store: Store, window_end: date) -> dict[str, DataFrame]:
+    """The four tables that come straight from orders, written with their declared columns."""
+    tables = _from_orders(feeds, window_end)
+    return concurrently(store.stage, {name: rows.to(CORE[name]) for name, rows in tables.items()})
 
 
 def _from_orders(feeds: Tables, window_end: date) -> dict[str, DataFrame]:
@@ -63,10 +106,10 @@ def _from_orders(feeds: Tables, window_end: date) -> dict[str, DataFrame]:
     )
     visits = installations.schedule(signups)
     return {
-        "customers": signups.select(*CORE["customers"].names),
-        "subscriptions": ended.drop("request_id"),
+        "customers": signups,
+        "subscriptions": ended,
         "installations": visits.select(F.col("customer_id").alias("installation_id"), "*"),
-        "upsells": orders.as_upsells(materialize(sold)).drop("order_id"),
+        "upsells": orders.as_upsells(materialize(sold)),
     }
 
 
@@ -83,17 +126,16 @@ def _summary(book: Tables) -> DataFrame:
     return figures.select(*BOOK_TABLES, "churn_rate", "avg_delay_days", adoption)
 
 
-def _per_customer(book: Tables) -> DataFrame:
-    billed = book["charges"].groupBy("customer_id").agg(
-        F.count("*").alias("charges"), F.sum("amount").alias("billed")
-    )
-    joined = left_join(book.subscriptions, book.installations, billed, on=["customer_id"])
+def _per_customer(book: Tables, window_end: date) -> DataFrame:
+    """A customer's charges are all equal, so their total needs no look at the ledger."""
+    charges = charges_through(billed_until(window_end), rules.CYCLE_DAYS).cast("long")
+    joined = left_join(book.subscriptions, book.installations, on=["customer_id"])
     return with_addon_fees(joined, book.upsells).select(
         "customer_id",
         "monthly_fee",
         "upsell_fee",
         "completed_date",
         "cancellation_date",
-        or_zero("charges").alias("charges"),
-        F.when(filled("monthly_fee"), or_zero("billed")).alias("billed"),
+        charges.alias("charges"),
+        (charges * (F.col("monthly_fee") + F.col("upsell_fee")).cast(MONEY_TOTAL)).alias("billed"),
     )

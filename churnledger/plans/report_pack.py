@@ -43,6 +43,17 @@ PACK = {
     ),
 }
 
+# The columns that name a row of a report. All others are figures.
+ROW_KEYS = (
+    "table_name",
+    "delay_group",
+    "has_ticket",
+    "has_upsell",
+    "delay_bucket",
+    "month",
+    "customer_id",
+)
+
 COLUMNS_READ = {
     "customers": ["customer_id"],
     "subscriptions": ["customer_id", "cancellation_date"],
@@ -53,6 +64,18 @@ COLUMNS_READ = {
 }
 
 
+def figures(name: str, report: DataFrame) -> DataFrame:
+    """A standard report as one row per figure: report_name, row_key, measure and value."""
+    keys = [column for column in report.columns if column in ROW_KEYS]
+    measures = [column for column in report.columns if column not in ROW_KEYS]
+    labelled = report.select(
+        F.lit(name).alias("report_name"),
+        (F.concat_ws("|", *keys) if keys else F.lit("all")).alias("row_key"),
+        *[F.col(measure).cast("double") for measure in measures],
+    )
+    return labelled.unpivot(["report_name", "row_key"], measures, "measure", "value")
+
+
 def run_report_pack(
     spark: SparkSession,
     data_dir: str,

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from churnledger import rules
 from churnledger.functions.numbers import decimals_as_doubles, total
-from churnledger.operators import views
+from churnledger.operators import audit, stored_views, views
 from churnledger.operators.series import stack
+from churnledger.sources.catalog import CORE_DATABASE, publish
 from churnledger.sources.csv_files import export_csv
-from churnledger.sources.tables import Tables
+from churnledger.sources.store import Store
+from churnledger.sources.tables import Tables, checked_core
 from churnledger.sources.workspace import output_folder
 
 
@@ -57,11 +59,11 @@ def create_and_export_views(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date | None = rules.WINDOW_END,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Define the four views for SQL and export each as CSV for dashboards.
 
-    Returns each export's size and churn count, measured on the files. `as_of=None` means today.
+    Returns each export's size and churn count, measured on the files. `as_of` defaults to today.
     """
     tables = Tables.from_folder(spark, data_dir)
     exports = export_views(tables, output_folder(spark, output_dir), as_of)
@@ -76,5 +78,47 @@ def create_and_export_views(
     )
 
 
+def export_closing_views(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Define and export the four views as of the last day that the books cover."""
+    return create_and_export_views(spark, data_dir, output_dir=output_dir, as_of=rules.WINDOW_END)
+
+
+def publish_database_views(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    database: str = CORE_DATABASE,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Publish the six core tables, and store the four views beside them for every session.
+
+    Without `as_of`, the views use the day on which they are queried. Returns their data
+    dictionary, as a new session of the same catalog finds it.
+    """
+    publish(Store(spark, output_dir), checked_core(spark, data_dir), database)
+    stored_views.store_views(spark, database, as_of)
+    analyst = spark.newSession()
+    dictionary = stack(
+        audit.data_dictionary(analyst.table(f"{database}.{name}"), name)
+        for name in stored_views.DEFINITIONS
+    )
+    return spark.createDataFrame(dictionary.toArrow())
+
+
+def publish_closing_views(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    database: str = CORE_DATABASE,
+) -> DataFrame:
+    """Publish the tables, with the views as of the last day that the books cover."""
+    options = {"output_dir": output_dir, "database": database, "as_of": rules.WINDOW_END}
+    return publish_database_views(spark, data_dir, **options)
+
+
 def _churn_column(view: DataFrame) -> str:
     return "is_churned" if "is_churned" in view.columns else "churned_customers"

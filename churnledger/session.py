@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A table that another session has published anew is seen without REFRESH TABLE.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # These three cut the fixed cost of building and compiling a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

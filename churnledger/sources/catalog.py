@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from churnledger.sources.store import Store
 from churnledger.sources.tables import Tables
 
+CORE_DATABASE = "subscription_core"
+
 
 def publish(store: Store, tables: Mapping[str, DataFrame], database: str) -> Tables:
     """Commit the tables to the store, make them the catalog tables of those names, return them.
