@@ -16,9 +16,9 @@ from churnledger.session import build_session
 from churnledger.sources.workspace import discard_intermediates
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("churnledger").setLevel(logging.INFO)
@@ -34,9 +34,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         discard_intermediates(spark)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser whose subcommands, flags and help all come from the jobs' own signatures."""
-    parser = argparse.ArgumentParser(prog="churnledger", description="Run a subscription job.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser whose subcommands, flags and help all come from the jobs' own signatures.
+
+    By default it offers the subscription jobs and `sql`. A job that stores tables must be told
+    where, or they could be neither found nor resumed.
+    """
+    parser = argparse.ArgumentParser(prog="churnledger", description="Run a job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def add_command(name: str, job: Job) -> argparse.ArgumentParser:
@@ -48,13 +52,16 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result", metavar="PATH", help="save the result to this new folder")
         return command
 
-    sql = add_command("sql", run_sql)
-    sql.add_argument("statement")
-    sql.add_argument("--as-of", help="default: today", **_flag_type(date))
-    for name, job in sorted(all_jobs().items()):
+    if jobs is None:
+        sql = add_command("sql", run_sql)
+        sql.add_argument("statement")
+        sql.add_argument("--as-of", help="default: today", **_flag_type(date))
+    for name, job in sorted((jobs or all_jobs()).items()):
         command = add_command(name, job)
         for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY:
+            if option.name == "output_dir":
+                command.add_argument("--output-dir", required=True, help="where to store tables")
+            elif option.kind is option.KEYWORD_ONLY:
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
                     default=option.default,
