@@ -1,8 +1,8 @@
 """Running array code in Spark tasks, on slices of bounded size."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 from functools import partial
 from pathlib import Path
 
@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnledger.llm.arrays import slices_by_weight
-from churnledger.sources.workspace import materialize
+from churnledger.sources.workspace import materialize, setting
 
 Batches = Iterable[pa.RecordBatch]
 
 # A task holds the working arrays of this much text at a time, or of one longer document.
 CHUNK_BYTES = 4 << 20
 SALTS = 128
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -74,15 +73,9 @@ def decoded(texts: pa.Array) -> list[str]:
     return [(text or b"").decode(errors="replace") for text in raw]
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager:
     """Have Spark free the shuffle files of the queries built and run here as soon as they end."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def settle(rows: DataFrame) -> DataFrame:

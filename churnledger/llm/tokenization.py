@@ -15,7 +15,7 @@ from churnledger.llm.words import Words
 # A worker forgets the words it has encoded when their ids come to this many.
 _REMEMBERED_IDS = 1 << 23
 _CHARS_AT_ONCE = 1 << 16
-_SPACING_PROBE = " It's  one,\ttwo\n\n3 \r\nfour\x0bfive\x0c(six) ́é "
+_SPACING_PROBE = " It's  one,\ttwo\n\n3 \r\nfour\x0bfive\x0c(six) \u0301é "
 
 
 class Encoder:
@@ -56,7 +56,8 @@ class Encoder:
             self._forget()
         slots = np.searchsorted(self._hashes, hashes)
         new = slots == np.searchsorted(self._hashes, hashes, "right")
-        ids, counts = self._encode([w.decode(errors="replace") for w in words.spelled(examples[new])])
+        spellings = [word.decode(errors="replace") for word in words.spelled(examples[new])]
+        ids, counts = self._encode(spellings)
         self._hashes = np.insert(self._hashes, slots[new], hashes[new])
         self._starts = np.insert(self._starts, slots[new], len(self._ids) + bounds_of(counts)[:-1])
         self._counts = np.insert(self._counts, slots[new], counts)

@@ -18,6 +18,8 @@ from churnledger.llm.tasks import settle, share_package
 
 # An array of scores for this many candidates and queries stays in the processor's cache.
 _TILE_CANDIDATES, _TILE_QUERIES = 512, 256
+# Beyond this many tasks, each works off several pairs of blocks, one at a time.
+_MOST_TASKS = 1 << 17
 _NO_SCORE = np.iinfo(np.int64).min
 
 Postings = dict[int, tuple[np.ndarray, np.ndarray]]
@@ -67,14 +69,15 @@ def top_k(
         home = F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
         copies = vectors.select("*", home.alias(own), every.alias(other))
-        return copies.repartition(2 * blocks[own] * blocks[other], *blocks).groupBy(*blocks)
+        tasks = min(2 * blocks[own] * blocks[other], _MOST_TASKS)
+        return copies.repartition(tasks, *blocks).groupBy(*blocks)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_block(asking, offered, k, exclude_self)
 
     share_package(spark)
-    pairs = dealt(queries, "query_block", "block").cogroup(dealt(candidates, "block", "query_block"))
-    best = pairs.applyInArrow(search, "query_id long, vec_id long, score long")
+    asking, offered = dealt(queries, *blocks), dealt(candidates, *reversed(blocks))
+    best = asking.cogroup(offered).applyInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

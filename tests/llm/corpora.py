@@ -38,8 +38,8 @@ ODD_ROWS = [
     (-7, ""),
     (900, " \t\n\x0b\x0c\r "),
     (901, "one"),
-    (902, "Two halves ÉTÉ"),
-    (903, "nul\x00byte \U0001f600 \x1c   end\r\n"),
+    (902, "Two\u00a0halves ÉTÉ"),
+    (903, "nul\x00byte \U0001f600 \x1c \u2028 end\r\n"),
     (904, "x" * 70_000 + " " + "x" * 69_999 + "y"),
     (905, prose("twice", 45, 9)),
     (905, prose("twice", 45, 9)),

@@ -13,7 +13,7 @@ from tests.support import rows_of
 LABELLED = "transcript string, openings array<struct<line: int, role: string>>"
 MARKERS = [
     {"system": "System: ", "user": "User: ", "assistant": "Assistant: ", None: "Speaker: "},
-    {"system": "## Rules\n", "user": "## Question\n", "assistant": "## Answer\n", None: "## Next\n"},
+    {"system": "## Rules\n", "user": "## Ask\n", "assistant": "## Answer\n", None: "## Next\n"},
     {"system": "<|system|>", "user": "<|user|>", "assistant": "<|assistant|>", None: "<|turn|>"},
 ]
 

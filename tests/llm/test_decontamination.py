@@ -104,7 +104,8 @@ def test_leaks_are_flagged_and_dropped_whatever_the_blocks(spark):
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, prose(1, 30))], BENCHMARK)
     docs = documents(spark, [(1, prose(1, 30))])
-    assert rows_of(decontamination.flag_contaminated(docs, benchmark.limit(0))) == [(1, False, [], 0)]
+    flags = decontamination.flag_contaminated(docs, benchmark.limit(0))
+    assert rows_of(flags) == [(1, False, [], 0)]
     assert decontamination.flag_contaminated(documents(spark, []), benchmark).collect() == []
 
 

@@ -34,9 +34,9 @@ def plain_balance(lengths, shape):
 
 
 def test_cost_and_not_length_chooses_the_sequence():
-    # 6 tokens in one piece cost 9, and 3 + 3 cost 7.5, so the 2 joins the two short pieces.
+    # 6 tokens in one piece cost 9, and 3 + 3 cost 7.5, so the 2 joins the short pieces.
     pieces = balance([3, 6, 2, 3], SequenceShape(capacity=8, hidden_size=1))
-    assert [(piece.document, piece.sequence) for piece in pieces] == [(1, 0), (0, 1), (3, 1), (2, 1)]
+    assert [(p.document, p.sequence) for p in pieces] == [(1, 0), (0, 1), (3, 1), (2, 1)]
 
 
 def test_the_heaps_choose_what_a_scan_of_all_sequences_would():

@@ -23,11 +23,14 @@ def brute_force(queries, candidates, k, exclude_self):
             for vec_id, terms in dict(candidates).items()
             if vec_id != query_id or not exclude_self
         )
-        results += [(query_id, n + 1, vec_id, -score) for n, (score, vec_id) in enumerate(scores[:k])]
+        best = enumerate(scores[:k], start=1)
+        results += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in best]
     return sorted(results)
 
 
-@pytest.mark.parametrize("largest, block_rows, exclude_self", [(2, 16384, True), (2**27, 200, False)])
+@pytest.mark.parametrize(
+    "largest, block_rows, exclude_self", [(2, 16384, True), (2**27, 200, False)]
+)
 def test_sparse_vectors_with_ties_copies_and_negative_scores(
     spark, largest, block_rows, exclude_self
 ):
@@ -46,7 +49,8 @@ def test_unusable_vectors_take_no_part_and_short_lists_are_whole(spark):
     rows = [(1, [0.5, -0.001]), (2, [-0.5]), (3, []), (4, [0.0, 1.0, 0.003]), (None, [1.0])]
     rows += [(5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [float("-inf")])]
     vectors = quantize(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
-    assert rows_of(vectors) == [(1, [0, 1], [128, -1]), (2, [0], [-128]), (3, [], []), (4, [1], [256])]
+    usable = [(1, [0, 1], [128, -1]), (2, [0], [-128]), (3, [], []), (4, [1], [256])]
+    assert rows_of(vectors) == usable
     found = top_k(vectors.where("vec_id = 1"), vectors, 5, exclude_self=True)
     assert rows_of(found) == [(1, 1, 3, 0), (1, 2, 4, -256), (1, 3, 2, -16384)]
 
