@@ -36,7 +36,7 @@ _TABLE_SIZES = {
     "length": 12,
     "ending": 4,
 }
-_SMOOTHING = 0.5
+_SMOOTHING, _POOLED_LINES = 0.5, 10
 
 _NAME = r"([^\W\d]\w{0,19}(?: \w{1,19})?)"
 # Speaker markers, after an optional time stamp: ### Name, **Name:**, <|name|>, [Name] and Name:
@@ -153,9 +153,14 @@ def viterbi(start: np.ndarray, transitions: np.ndarray, evidence: np.ndarray) ->
 
 
 def _log_shares(counts: np.ndarray) -> np.ndarray:
-    """Smoothed log probabilities per state. A value that was never seen favours no state."""
+    """Log probabilities per state. A value that was never seen favours no state.
+
+    Each state leans on all roles' opening or continuing lines, or a role with few examples would
+    explain any odd line best.
+    """
     seen, logs = counts.any(axis=1), np.zeros_like(counts)
-    smoothed = counts[seen] + _SMOOTHING
+    pooled = counts[seen].reshape(-1, len(ROLES), 2).sum(axis=1) + _SMOOTHING
+    smoothed = counts[seen] + _POOLED_LINES * np.tile(pooled / pooled.sum(axis=0), len(ROLES))
     logs[seen] = np.log(smoothed / smoothed.sum(axis=0))
     return logs
 
