@@ -3,10 +3,19 @@
 A task groups its integer records by shard and sends each group as one compressed block. Spark
 shuffles the blocks like any other rows, and each receiving task gets one shard. The number of
 shards follows the size of the input, so a shard always fits in a task's memory.
+
+With very many shards, blocks would shrink to a few records. They are then addressed to ranges of
+shards and dealt again on arrival, as in a radix sort, at the price of one more shuffle each time
+the input grows a thousandfold.
 """
 
+from __future__ import annotations
+
+import math
+import zlib
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +27,9 @@ from churnledger.llm.tasks import Batches, map_batches, text_bytes
 
 BLOCKS = "shard int, kind int, records long, block binary"
 SHARD_BYTES_SETTING = "spark.churnledger.llm.shardBytes"
+FAN_OUT_SETTING = "spark.churnledger.llm.fanOut"
 
-_SHARD_BYTES = 6 << 20
+_SHARD_BYTES, _FAN_OUT = 6 << 20, 1024
 # Smaller inputs are not cut finer than this share of a full shard merely to use more cores.
 _FINEST_CUT = 32
 _ARROW_BLOCKS = pa.schema(
@@ -29,46 +39,123 @@ _ARROW_BLOCKS = pa.schema(
 _COMPRESSION = {"min_match": 7, "window_log": 15, "hash_log": 10}
 
 
-def shard_count(texts: DataFrame) -> int:
-    """How many shards the per-word records of these texts need."""
-    settings, size = texts.sparkSession.conf, text_bytes(texts)
-    full = int(settings.get(SHARD_BYTES_SETTING, str(_SHARD_BYTES)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    return max(size // full + 1, min(partitions, size * _FINEST_CUT // full))
+def shard_of(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Which of `count` shards each unsigned hash belongs to."""
+    return (hashes - hashes // count * count).astype(np.int32)
+
+
+@dataclass(frozen=True)
+class Shards:
+    """How many shards there are, and into how many blocks a task may cut its records at once."""
+
+    count: int
+    fan_out: int = _FAN_OUT
+
+    @classmethod
+    def for_texts(cls, texts: DataFrame) -> Shards:
+        """As many shards as the per-word records of these texts need."""
+        settings, size = texts.sparkSession.conf, text_bytes(texts)
+        full = int(settings.get(SHARD_BYTES_SETTING, str(_SHARD_BYTES)))
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        count = max(size // full + 1, min(partitions, size * _FINEST_CUT // full))
+        return cls(count, int(settings.get(FAN_OUT_SETTING, str(_FAN_OUT))))
+
+    @property
+    def spans(self) -> list[int]:
+        """For each shuffle on a record's way, how many shards a block is addressed to."""
+        shuffles = max(math.ceil(math.log(self.count, self.fan_out)), 1)
+        ratio = math.ceil(self.count ** (1 / shuffles))
+        return [ratio**power for power in reversed(range(shuffles))]
+
+    def deal(
+        self, kind: int, hashes: np.ndarray, columns: Sequence[np.ndarray], ordered: int = 0
+    ) -> pa.RecordBatch:
+        """Blocks that take each record to the shard of its hash.
+
+        The first `ordered` columns should change little from record to record, and are sent as
+        differences.
+        """
+        return self._deal(kind, shard_of(hashes, self.count), columns, ordered, self.spans[0])
+
+    def gather(
+        self, blocks: DataFrame, step: Callable[..., Batches], schema: str = BLOCKS, **options
+    ) -> DataFrame:
+        """Shuffle the blocks to their shards, and apply `step(shard, **options)` to each."""
+
+        def shuffled(sent: DataFrame, receive: Callable, schema: str, **options) -> DataFrame:
+            def receive_all(batches: Batches) -> Batches:
+                if rows := [row for batch in batches for row in batch.to_pylist()]:
+                    yield from receive(Shard(rows), **options)
+
+            return map_batches(sent.repartitionById(self.count, "shard"), receive_all, schema)
+
+        for span, next_span in zip(self.spans, self.spans[1:]):
+            blocks = shuffled(blocks, self._relay, BLOCKS, span=span, next_span=next_span)
+        return shuffled(blocks, step, schema, **options)
+
+    def _deal(
+        self, kind: int, shards: np.ndarray, columns: Sequence[np.ndarray], ordered: int, span: int
+    ) -> pa.RecordBatch:
+        groups = shards // span
+        groups -= (lowest := groups.min(initial=self.count))
+        order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
+        starts, sizes = runs(groups[order])
+        columns = [*columns, shards % span] if span > 1 else columns
+        layout = bytes([span > 1, len(columns), ordered])
+        blocks = _packed((column[order] for column in columns), starts, sizes, layout)
+
+        # Any shard of its range may relay a block. Its checksum picks one, the same on a retry.
+        firsts = (groups[order[starts]] + lowest) * span
+        checksums = np.fromiter(map(zlib.crc32, blocks), np.int64)
+        addresses = (firsts + checksums % np.minimum(span, self.count - firsts)).astype(np.int32)
+        return pa.record_batch([addresses, [kind] * len(sizes), sizes, blocks], _ARROW_BLOCKS)
+
+    def _relay(self, shard: Shard, span: int, next_span: int) -> Batches:
+        alike = defaultdict(list)
+        for row in shard.rows:
+            alike[row["kind"], row["block"][:3]].append(row)
+        for (kind, (is_on_its_way, width, ordered)), rows in alike.items():
+            if not is_on_its_way:
+                yield pa.RecordBatch.from_pylist(rows, _ARROW_BLOCKS)
+                continue
+            records = _unpacked(rows, width)
+            *columns, places = records.take(np.argsort(records[0], kind="stable"), axis=1)
+            shards = shard.number // span * span + places
+            yield self._deal(kind, shards, columns, ordered, next_span)
 
 
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each unsigned hash, in the narrowest type, which sorts fastest."""
-    return (hashes - hashes // shards * shards).astype(np.min_scalar_type(shards))
+class Shard:
+    """The blocks that were sent to one shard."""
 
+    def __init__(self, rows: Sequence[dict]):
+        # Blocks arrive in any order; a fixed one makes a retried task write the same output.
+        self.rows = sorted(rows, key=lambda row: (row["kind"], row["block"]))
 
-def per_shard(
-    blocks: DataFrame, count: int, step: Callable[..., Batches], schema: str = BLOCKS, **options
-) -> DataFrame:
-    """Shuffle the blocks into `count` shards, and apply `step(shard, **options)` to each."""
+    @property
+    def number(self) -> int:
+        """Which shard this is."""
+        return self.rows[0]["shard"]
 
-    def receive(batches: Batches) -> Batches:
-        shard = Shard([row for batch in batches for row in batch.to_pylist()])
-        if shard.number is not None:
-            yield from step(shard, **options)
+    def forward(self, kind: int) -> pa.RecordBatch:
+        """The blocks of one kind, unopened, for the same shard of the next shuffle."""
+        return pa.RecordBatch.from_pylist(self._of(kind), _ARROW_BLOCKS)
 
-    return map_batches(blocks.repartitionById(count, "shard"), receive, schema)
+    def columns(self, kind: int, count: int) -> np.ndarray:
+        """The first `count` columns of the records of one kind, as the rows of a matrix."""
+        return _unpacked(self._of(kind), count)
 
+    def _of(self, kind: int) -> list[dict]:
+        return [row for row in self.rows if row["kind"] == kind]
 
-def deal(
-    kind: int, shards: np.ndarray, columns: Sequence[np.ndarray], ordered: int = 0
-) -> pa.RecordBatch:
-    """One block for each shard that gets records, which keep their order.
 
-    Each byte of each column is compressed on its own. The first `ordered` columns should change
-    little from record to record, and are sent as differences.
-    """
-    order = np.argsort(shards, kind="stable")
-    starts, sizes = runs(shards[order])
+def _packed(
+    columns: Iterable[np.ndarray], starts: np.ndarray, sizes: np.ndarray, layout: bytes
+) -> list[bytes]:
+    """A block for each run of records. Each used byte of each column is compressed on its own."""
     planes, places = [], []
     for number, column in enumerate(columns):
-        values = column[order].astype("<i8", copy=False)
-        if number < ordered:
+        values = column.astype("<i8", copy=False)
+        if number < layout[-1]:
             steps = np.diff(values, prepend=0)
             steps[starts] = values[starts]
             values = (steps << 1) ^ (steps >> 63)
@@ -76,7 +163,7 @@ def deal(
         planes.extend(values.view(np.uint8)[byte::8].copy() for byte in range(width))
         places.extend(range(8 * number, 8 * number + width))
 
-    header = bytes([ordered, len(places), *places])
+    header = layout + bytes([len(places), *places])
     parameters = zstandard.ZstdCompressionParameters.from_level(1, **_COMPRESSION)
     compressor = zstandard.ZstdCompressor(compression_params=parameters)
 
@@ -87,37 +174,21 @@ def deal(
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         return b"".join([*parts, stream.flush()])
 
-    blocks = list(map(block, starts.tolist(), sizes.tolist()))
-    addresses = shards[order[starts]].astype(np.int32)
-    return pa.record_batch([addresses, [kind] * len(blocks), sizes, blocks], schema=_ARROW_BLOCKS)
+    return list(map(block, starts.tolist(), sizes.tolist()))
 
 
-class Shard:
-    """The blocks that were sent to one shard."""
-
-    def __init__(self, rows: Sequence[dict]):
-        self.number = rows[0]["shard"] if rows else None
-        self._rows = defaultdict(list)
-        # Blocks arrive in any order; a fixed one makes a retried task write the same output.
-        for row in sorted(rows, key=lambda row: row["block"]):
-            self._rows[row["kind"]].append(row)
-
-    def forward(self, kind: int) -> pa.RecordBatch:
-        """The blocks of one kind, unopened, for the same shard of the next shuffle."""
-        return pa.RecordBatch.from_pylist(self._rows[kind], schema=_ARROW_BLOCKS)
-
-    def columns(self, kind: int, count: int) -> np.ndarray:
-        """The records of one kind, as a matrix with one row for each of their `count` columns."""
-        table = np.zeros((count, sum(row["records"] for row in self._rows[kind])), "<i8")
-        table_bytes = table.view(np.uint8).reshape(*table.shape, 8)
-        decompressor, start = zstandard.ZstdDecompressor(), 0
-        for row in self._rows[kind]:
-            block, stop = row["block"], start + row["records"]
-            ordered, places = block[0], block[2 : 2 + block[1]]
-            planes = np.frombuffer(decompressor.decompress(block[2 + len(places) :]), np.uint8)
-            for place, plane in zip(places, planes.reshape(len(places), stop - start)):
+def _unpacked(rows: Sequence[dict], count: int) -> np.ndarray:
+    table = np.zeros((count, sum(row["records"] for row in rows)), "<i8")
+    table_bytes = table.view(np.uint8).reshape(*table.shape, 8)
+    decompressor, start = zstandard.ZstdDecompressor(), 0
+    for row in rows:
+        block, stop = row["block"], start + row["records"]
+        ordered, places = block[2], block[4 : 4 + block[3]]
+        planes = np.frombuffer(decompressor.decompress(block[4 + len(places) :]), np.uint8)
+        for place, plane in zip(places, planes.reshape(len(places), stop - start)):
+            if place < 8 * count:
                 table_bytes[place // 8, start:stop, place % 8] = plane
-            for values in table[:ordered, start:stop]:
-                np.cumsum((values.view("<u8") >> 1).view("<i8") ^ -(values & 1), out=values)
-            start = stop
-        return table
+        for values in table[:ordered, start:stop]:
+            np.cumsum((values.view("<u8") >> 1).view("<i8") ^ -(values & 1), out=values)
+        start = stop
+    return table

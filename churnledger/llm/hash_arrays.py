@@ -1,12 +1,14 @@
 """Tables from 64-bit hashes to rows of counts, kept as sorted arrays that workers memory-map.
 
-A table is one Arrow file per shard. A directory over the hashes' leading bits points into the
-sorted array of their next bits, so a lookup touches few pages and the leading bits take no room.
-Most entries have one of a few common rows, which a single byte names.
+In each shard, a directory over the hashes' leading bits points into the sorted array of their
+next bits, so a lookup touches few pages and the leading bits take no room. Most entries have one
+of a few common rows, which a single byte names. Shards are written by separate tasks and then
+bound into volumes, so that a large table has few files and is searched in long vector steps.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +17,14 @@ from pyarrow import fs
 from churnledger.llm.arrays import GOLDEN, mixed, runs
 from churnledger.llm.blocks import shard_of
 
+SHARDS_PER_VOLUME = 256
+
 _BUCKET_BITS = 4
-# The byte of an entry whose row is not among the common ones.
+# The byte of an entry whose row is not among its shard's common ones.
 _UNCOMMON = 255
+# So many lookups advance together, which keeps the pages they touch in the processor's cache.
+_LOOKUPS_AT_ONCE = 8192
+_ARRAYS = ("shards", "directory", "hashes", "codes", "common_rows", "uncommon", "uncommon_rows")
 
 
 def local_path(uri: str) -> str | None:
@@ -34,13 +41,12 @@ def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
 
 
 def write_shard(
-    table: str, shard: int, hashes: np.ndarray, counts: np.ndarray, whole_hashes: bool = False
+    folder: str, shard: int, hashes: np.ndarray, counts: np.ndarray, whole_hashes: bool = False
 ) -> None:
-    """Store ascending `hashes`, each with one column of `counts`, in the folder `table`.
+    """Store ascending `hashes`, each with one column of `counts`, for `bind_volume`.
 
     Unless `whole_hashes` is set, 32 bits are kept beyond the directory's, and an absent hash is
-    mistaken for a present one about once in 300 million lookups, however large the table.
-    The file appears whole or not at all, so a task may be retried.
+    mistaken for a present one about once in 300 million lookups.
     """
     leading = max(len(hashes).bit_length() - _BUCKET_BITS, 1)
     buckets = (hashes >> 64 - leading).astype(np.int64)
@@ -51,79 +57,118 @@ def write_shard(
     code_of_kind = np.full(len(uses), _UNCOMMON, np.uint8)
     code_of_kind[common] = np.arange(len(common))
     codes = code_of_kind[kinds]
-    uncommon = np.flatnonzero(codes == _UNCOMMON)
-    rows = counts[:, np.concatenate([examples[common], uncommon])].T
+    narrow = np.min_scalar_type(counts.max())
     arrays = {
         "directory": np.searchsorted(buckets, np.arange(2**leading + 1)).astype(np.uint32),
-        "hashes": hashes if whole_hashes else _next_bits(hashes, leading),
+        "hashes": hashes if whole_hashes else (hashes >> 32 - leading).astype(np.uint32),
         "codes": codes,
-        "uncommon": uncommon.astype(np.uint32),
-        "rows": rows.astype(np.min_scalar_type(rows.max())).ravel(),
+        "common_rows": counts.T[examples[np.resize(common, _UNCOMMON + 1)]].astype(narrow).ravel(),
+        "uncommon_rows": counts.T[codes == _UNCOMMON].astype(narrow).ravel(),
     }
     lists = {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
     record = pa.record_batch(lists)
-
-    folder = local_path(table)
-    files, folder = (fs.LocalFileSystem(), folder) if folder else fs.FileSystem.from_uri(table)
-    files.create_dir(folder)
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    with files.open_output_stream(draft) as stream, pa.ipc.new_file(stream, record.schema) as file:
-        file.write(record)
-    files.move(draft, f"{folder}/{shard}.arrow")
+    with _created(folder, str(shard)) as stream, pa.ipc.new_stream(stream, record.schema) as writer:
+        writer.write(record)
+
+
+def bind_volume(shard_folder: str, table: str, volume: int, shards: Sequence[int]) -> None:
+    """Copy a volume's written `shards`, one at a time, into one flat file for each array."""
+    files, shard_folder = _resolved(shard_folder)
+    # Per shard: the directory's bits (0 for an empty shard), its start, and the first entry.
+    index = np.zeros((3, SHARDS_PER_VOLUME), np.int64)
+    buckets = entries = 0
+    with ExitStack() as stack:
+        streams = {n: stack.enter_context(_created(table, f"{volume}.{n}")) for n in _ARRAYS}
+        common_rows = {}
+        for shard in sorted(shards):
+            with files.open_input_stream(f"{shard_folder}/{shard}") as stream:
+                record = pa.ipc.open_stream(stream).read_next_batch()
+            arrays = {name: record[name].values.to_numpy() for name in record.schema.names}
+            place = shard % SHARDS_PER_VOLUME
+            index[:, place] = len(arrays["directory"]).bit_length() - 1, buckets, entries
+            common_rows[place] = arrays.pop("common_rows").astype(np.int64)
+            arrays["uncommon"] = entries + np.flatnonzero(arrays["codes"] == _UNCOMMON)
+            arrays["uncommon_rows"] = arrays["uncommon_rows"].astype(np.int64)
+            for name, array in arrays.items():
+                streams[name].write(array)
+            buckets, entries = buckets + len(arrays["directory"]), entries + len(arrays["codes"])
+        for earlier in range(place + 1):
+            streams["common_rows"].write(common_rows.get(earlier, 0 * common_rows[place]))
+        streams["shards"].write(index)
 
 
 class HashTable:
-    """A written table in a local or mounted folder. Shards are mapped when first needed."""
+    """A bound table in a local or mounted folder. Volumes are mapped when first needed."""
 
-    def __init__(self, folder: str, shards: int, filled: Iterable[int], width: int):
+    def __init__(self, folder: str, shards: int, volumes: Iterable[int], width: int):
         self._folder, self._shards, self._width = folder, shards, width
-        self._mapped: dict[int, _MappedShard | None] = dict.fromkeys(filled)
+        self._mapped: dict[int, _Volume | None] = dict.fromkeys(volumes)
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The row of counts of each hash; zeros for an absent one."""
-        shards = shard_of(hashes, self._shards)
-        order = np.argsort(shards, kind="stable")
+        volumes, shards = np.divmod(shard_of(hashes, self._shards), SHARDS_PER_VOLUME)
+        order = np.argsort(volumes, kind="stable")
         rows = np.zeros((len(hashes), self._width), np.int64)
-        for start, size in zip(*runs(shards[order])):
-            asked = order[start : start + size]
-            if (shard := int(shards[asked[0]])) in self._mapped:
-                if self._mapped[shard] is None:
-                    self._mapped[shard] = _MappedShard(f"{self._folder}/{shard}.arrow", self._width)
-                present, found = self._mapped[shard].find(hashes[asked])
+        for start, size in zip(*runs(volumes[order])):
+            if (volume := int(volumes[order[start]])) not in self._mapped:
+                continue
+            if self._mapped[volume] is None:
+                self._mapped[volume] = _Volume(f"{self._folder}/{volume}", self._width)
+            for asked in np.array_split(order[start : start + size], size // _LOOKUPS_AT_ONCE + 1):
+                present, found = self._mapped[volume].find(hashes[asked], shards[asked])
                 rows[asked[present]] = found
         return rows
 
 
-class _MappedShard:
-    def __init__(self, path: str, width: int):
-        with pa.memory_map(path) as file:
-            record = pa.ipc.open_file(file).get_batch(0)
-        self.directory, self.hashes, self.codes, self.uncommon, rows = (
-            column.values.to_numpy() for column in record.columns
-        )
-        self.rows = rows.reshape(-1, width)
-        self.leading = (len(self.directory) - 1).bit_length() - 1
+class _Volume:
+    def __init__(self, prefix: str, width: int):
+        def mapped(name: str, dtype) -> np.ndarray:
+            with pa.memory_map(f"{prefix}.{name}") as file:
+                return np.frombuffer(file.read_buffer(), dtype)
+
+        self.shards = mapped("shards", np.int64).reshape(3, -1)
+        self.directory, self.codes = mapped("directory", np.uint32), mapped("codes", np.uint8)
+        hashes = mapped("hashes", np.uint32)
+        self.hashes = hashes if len(hashes) == len(self.codes) else hashes.view(np.uint64)
+        self.uncommon = mapped("uncommon", np.int64)
+        self.common_rows = mapped("common_rows", np.int64).reshape(-1, width)
+        self.uncommon_rows = mapped("uncommon_rows", np.int64).reshape(-1, width)
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, hashes: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes are present, and their rows. All are searched for in step."""
-        bucket = (hashes >> 64 - self.leading).view(np.int64)
-        wanted = hashes if self.hashes.itemsize == 8 else _next_bits(hashes, self.leading)
-        at = self.directory.take(bucket).astype(np.int64)
-        left = self.directory.take(bucket + 1) - at
+        leading, first_bucket, first_entry = self.shards.take(shards, axis=1)
+        kept_bits = hashes >> (32 - leading).view(np.uint64)
+        wanted = hashes if self.hashes.itemsize == 8 else kept_bits.astype(np.uint32)
+        bucket = first_bucket + (kept_bits >> 32).view(np.int64)
+        at = first_entry + self.directory.take(bucket)
+        left = (first_entry + self.directory.take(bucket + 1) - at) * (leading > 0)
         occupied = left > 0
         for _ in range(int(left.max() - 1).bit_length()):
             half = left >> 1
             at += half * (self.hashes.take(at + half, mode="clip") <= wanted)
             left -= half
-        present = occupied & (self.hashes.take(at, mode="clip") == wanted)
+        present = np.flatnonzero(occupied & (self.hashes.take(at, mode="clip") == wanted))
 
         at = at[present]
-        row = self.codes.take(at).astype(np.int64)
-        rare = row == _UNCOMMON
-        places = np.searchsorted(self.uncommon, at[rare].astype(np.uint32))
-        row[rare] = len(self.rows) - len(self.uncommon) + places
-        return present, self.rows.take(row, axis=0)
+        codes = self.codes.take(at)
+        rows = self.common_rows.take(shards[present] * (_UNCOMMON + 1) + codes, axis=0)
+        rare = np.flatnonzero(codes == _UNCOMMON)
+        rare = rare[np.argsort(at[rare])]
+        rows[rare] = self.uncommon_rows.take(np.searchsorted(self.uncommon, at[rare]), axis=0)
+        return present, rows
 
 
-def _next_bits(hashes: np.ndarray, leading: int) -> np.ndarray:
-    return (hashes >> 32 - leading).astype(np.uint32)
+def _resolved(uri: str) -> tuple[fs.FileSystem, str]:
+    path = local_path(uri)
+    return (fs.LocalFileSystem(), path) if path else fs.FileSystem.from_uri(uri)
+
+
+@contextmanager
+def _created(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A new file that appears whole or not at all, so that its task may be retried."""
+    files, folder = _resolved(folder)
+    files.create_dir(folder)
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    with files.open_output_stream(draft) as stream:
+        yield stream
+    files.move(draft, f"{folder}/{name}")

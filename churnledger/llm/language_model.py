@@ -13,23 +13,30 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from churnledger.llm.arrays import bounds_of, runs, segment_sums
-from churnledger.llm.blocks import BLOCKS, Shard, deal, per_shard, shard_count, shard_of
-from churnledger.llm.hash_arrays import HashTable, hash_columns, local_path, write_shard
-from churnledger.llm.tasks import Batches, chunks, map_batches, shuffles_released, texts_of
+from churnledger.llm.blocks import BLOCKS, Shard, Shards
+from churnledger.llm.hash_arrays import (
+    SHARDS_PER_VOLUME,
+    HashTable,
+    bind_volume,
+    hash_columns,
+    local_path,
+    write_shard,
+)
+from churnledger.llm.tasks import Batches, chunks, map_batches, settle, texts_of
 from churnledger.llm.words import Words
 from churnledger.sources.folders import Folder
-from churnledger.sources.workspace import output_folder
+from churnledger.sources.workspace import new_folder, output_folder
 
 # The discounts for counts of 1, 2 and more, where a small corpus cannot estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -54,7 +61,7 @@ class LanguageModel:
     run: str
     order: int
     shards: int
-    filled_shards: Sequence[Sequence[int]] = ()
+    volumes: Sequence[Sequence[int]] = ()
     discounts: Sequence[Sequence[float]] = ()
     tokens: int = 0
     vocabulary: int = 0
@@ -89,15 +96,15 @@ class LanguageModel:
 
     def distribute(self, spark: SparkSession) -> None:
         """Copy the arrays to each executor, unless they lie in a mounted folder."""
-        for order, filled in enumerate(self.filled_shards):
-            if filled and local_path(self.path) is None:
+        for order, volumes in enumerate(self.volumes):
+            if volumes and local_path(self.path) is None:
                 spark.sparkContext.addFile(self.folder(order), recursive=True)
 
     def table(self, order: int) -> HashTable:
         """One order's arrays, for use in a task."""
         folder = self.folder(order)
         folder = local_path(folder) or SparkFiles.get(folder.rpartition("/")[2])
-        return HashTable(folder, self.shards, self.filled_shards[order], self.width(order))
+        return HashTable(folder, self.shards, self.volumes[order], self.width(order))
 
     def width(self, order: int) -> int:
         """How many numbers are stored with each n-gram of an order."""
@@ -115,18 +122,21 @@ def fit(docs: DataFrame, order: int = 3, path: str | None = None) -> LanguageMod
     path = output_folder(spark, path)
     if Folder(spark, path).has(_DESCRIPTION):
         raise FileExistsError(f"{path} holds a model already")
-    model = LanguageModel(path, uuid.uuid4().hex, order, shard_count(texts))
-
-    with shuffles_released(spark):
-        blocks = map_batches(texts, _count_words, BLOCKS, shards=model.shards)
-        words = _tallies(per_shard(blocks, model.shards, _store_words, model=model))
-        model = _described(model, words)
-        model.distribute(spark)
-
-        blocks = map_batches(texts, _count_ngrams, BLOCKS, model=model)
-        for length in range(order, 0, -1):
-            blocks = per_shard(blocks, model.shards, _store_ngrams, model=model, length=length)
-        model = _described(model, pd.concat([words, _tallies(blocks)]))
+    shards = Shards.for_texts(texts)
+    model = LanguageModel(path, uuid.uuid4().hex, order, shards.count)
+    drafts = Folder(spark, new_folder(spark, "shards"))
+    sharding = {"shards": shards, "drafts": drafts.full_path()}
+
+    blocks = map_batches(texts, _count_words, BLOCKS, shards=shards)
+    words = _bind(shards.gather(blocks, _store_words, **sharding), model, drafts)
+    model = _described(model, words)
+    model.distribute(spark)
+
+    blocks = map_batches(texts, _count_ngrams, BLOCKS, model=model, shards=shards)
+    for length in range(order, 0, -1):
+        level = {"length": length, "width": model.width(length)}
+        blocks = shards.gather(blocks, _store_ngrams, **level, **sharding)
+    model = _described(model, words | _bind(blocks, model, drafts))
     Folder(spark, path).create_text(_DESCRIPTION, json.dumps(asdict(model)))
     return model
 
@@ -142,29 +152,55 @@ def estimate_discounts(counts_of_counts: Sequence[int]) -> list[float]:
     return list(FALLBACK_DISCOUNTS)
 
 
-def _described(model: LanguageModel, tallies: pd.DataFrame) -> LanguageModel:
-    orders = [tallies[tallies["order"] == length] for length in range(model.order + 1)]
-    sums = [rows[list(_TALLY[2:])].sum().astype(int).tolist() for rows in orders]
-    (tokens, *word_kinds), (total, ones, twos, *more) = sums[:2]
+def _bind(tally_blocks: DataFrame, model: LanguageModel, drafts: Folder) -> dict[int, Row]:
+    """Have the shards written, bind them into volumes, and return each order's summed tally."""
+    schema = ", ".join(f"`{name}` long" for name in _TALLY)
+    tallies = settle(map_batches(settle(tally_blocks), _open_tallies, schema))
+    tallies = tallies.withColumn("volume", F.floor(F.col("shard") / SHARDS_PER_VOLUME))
+    volumes = tallies.groupBy("order", "volume").agg(F.collect_list("shard").alias("shards"))
+    tasks = (model.order + 1) * (model.shards // SHARDS_PER_VOLUME + 1)
+    task = (F.col("volume") * (model.order + 1) + F.col("order")).cast("int")
+    dealt = volumes.repartitionById(tasks, task)
+    bound = map_batches(dealt, _bind_volumes, "volume long", model=model, drafts=drafts.full_path())
+    bound.write.format("noop").mode("append").save()
+    drafts.remove()
+
+    sums = F.array(*[F.sum(name) for name in _TALLY[2:]]).alias("sums")
+    orders = tallies.groupBy("order").agg(sums, F.collect_set("volume").alias("volumes"))
+    return {row.order: row for row in orders.collect()}
+
+
+def _bind_volumes(batches: Batches, model: LanguageModel, drafts: str) -> Batches:
+    for batch in batches:
+        for order, volume, shards in zip(*batch.to_pydict().values()):
+            bind_volume(f"{drafts}/{order}", model.folder(order), volume, shards)
+        yield batch.select(["volume"])
+
+
+def _described(model: LanguageModel, tallies: Mapping[int, Row]) -> LanguageModel:
+    nothing = Row(sums=[0] * len(_TALLY[2:]), volumes=[])
+    orders = [tallies.get(length, nothing) for length in range(model.order + 1)]
+    (tokens, *word_kinds), (total, ones, twos, *more) = orders[_VOCABULARY].sums, orders[1].sums
     return replace(
         model,
-        filled_shards=[sorted(rows["shard"].tolist()) for rows in orders],
-        discounts=[estimate_discounts(counts[1:5]) for counts in sums],
+        volumes=[sorted(order.volumes) for order in orders],
+        discounts=[estimate_discounts(order.sums[1:5]) for order in orders],
         tokens=tokens,
         vocabulary=sum(word_kinds),
         empty_context=[total, ones, twos, sum(more)],
     )
 
 
-def _tally(order: int, shard: int, counts: np.ndarray) -> pa.RecordBatch:
+def _tally(order: int, shard: int, counts: np.ndarray, shards: Shards) -> pa.RecordBatch:
     """One record that sums up a stored shard."""
     figures = [order, shard, counts.sum(), *np.bincount(counts.clip(max=5), minlength=6)[1:]]
-    return deal(_TALLIES, np.array([shard]), np.array(figures)[:, None])
+    return shards.deal(_TALLIES, np.array([shard]), np.array(figures)[:, None])
 
 
-def _tallies(blocks: DataFrame) -> pd.DataFrame:
-    rows = Shard([row.asDict() for row in blocks.collect()])
-    return pd.DataFrame(rows.columns(_TALLIES, len(_TALLY)).T, columns=_TALLY)
+def _open_tallies(batches: Batches) -> Batches:
+    for batch in batches:
+        columns = Shard(batch.to_pylist()).columns(_TALLIES, len(_TALLY))
+        yield pa.record_batch(list(columns), list(_TALLY))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -193,35 +229,35 @@ def _groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, runs(hashes[order])[0]
 
 
-def _count_words(batches: Batches, shards: int) -> Batches:
+def _count_words(batches: Batches, shards: Shards) -> Batches:
     for chunk in chunks(batches):
         hashes, counts = np.unique(_tokens(chunk["text"])[0], return_counts=True)
-        yield deal(_COUNTS, shard_of(hashes, shards), [hashes, counts], ordered=1)
+        yield shards.deal(_COUNTS, hashes, [hashes, counts], ordered=1)
 
 
-def _store_words(shard: Shard, model: LanguageModel) -> Batches:
+def _store_words(shard: Shard, shards: Shards, drafts: str) -> Batches:
     """Number the words so that frequent ones get small ids, which compress well."""
     hashes, counts = shard.columns(_COUNTS, 2)
     order, starts = _groups(hashes := hashes.view(np.uint64))
     hashes, counts = hashes[order[starts]], np.add.reduceat(counts[order], starts)
     ids = np.empty_like(counts)
-    ids[np.argsort(-counts, kind="stable")] = np.arange(len(ids)) * model.shards + shard.number
+    ids[np.argsort(-counts, kind="stable")] = np.arange(len(ids)) * shards.count + shard.number
     rows = np.stack([ids + _FIRST_WORD_ID, counts])
-    write_shard(model.folder(_VOCABULARY), shard.number, hashes, rows, whole_hashes=True)
-    yield _tally(_VOCABULARY, shard.number, counts)
+    write_shard(f"{drafts}/{_VOCABULARY}", shard.number, hashes, rows, whole_hashes=True)
+    yield _tally(_VOCABULARY, shard.number, counts, shards)
 
 
-def _count_ngrams(batches: Batches, model: LanguageModel) -> Batches:
+def _count_ngrams(batches: Batches, model: LanguageModel, shards: Shards) -> Batches:
     vocabulary = model.table(_VOCABULARY)
     for chunk in chunks(batches):
         hashes, lengths = _tokens(chunk["text"])
         ids, places = _padded(_ids_and_counts(vocabulary, hashes)[0], lengths, model.order)
         ngrams = [ids[places - back] for back in reversed(range(model.order))]
-        yield _send(ngrams, [np.ones(len(places), bool)], model.shards)
+        yield _send(ngrams, [np.ones(len(places), bool)], shards)
 
 
 def _send(
-    ngrams: Sequence[np.ndarray], statistics: Sequence[np.ndarray], shards: int
+    ngrams: Sequence[np.ndarray], statistics: Sequence[np.ndarray], shards: Shards
 ) -> pa.RecordBatch:
     """Sum the statistics of equal n-grams and address the sums to the n-grams' shards."""
     hashes = hash_columns(ngrams)
@@ -230,7 +266,7 @@ def _send(
     examples = order[starts[by_first_word]]
     sums = [np.add.reduceat(s[order], starts, dtype=np.int64)[by_first_word] for s in statistics]
     columns = [*(ids[examples] for ids in ngrams), *sums]
-    return deal(_COUNTS, shard_of(hashes[examples], shards), columns, ordered=1)
+    return shards.deal(_COUNTS, hashes[examples], columns, ordered=1)
 
 
 def _received(shard: Shard, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -244,20 +280,20 @@ def _received(shard: Shard, length: int, width: int) -> tuple[np.ndarray, np.nda
     return hashes[order[starts]], records[:length].take(order[starts], axis=1), statistics
 
 
-def _store_ngrams(shard: Shard, model: LanguageModel, length: int) -> Batches:
+def _store_ngrams(shard: Shard, length: int, width: int, shards: Shards, drafts: str) -> Batches:
     yield shard.forward(_TALLIES)
-    hashes, ngrams, statistics = _received(shard, length, model.width(length))
+    hashes, ngrams, statistics = _received(shard, length, width)
     if not len(hashes):
         return
-    write_shard(model.folder(length), shard.number, hashes, statistics)
-    yield _tally(length, shard.number, statistics[0])
+    write_shard(f"{drafts}/{length}", shard.number, hashes, statistics)
+    yield _tally(length, shard.number, statistics[0], shards)
     if length > 1:
         # Runs of start marks are contexts only, and continue nothing.
         seen = np.flatnonzero(statistics[0])
         ngrams, counts = ngrams.take(seen, axis=1), statistics[0, seen]
-        yield _send(ngrams[1:], [counts > 0], model.shards)
+        yield _send(ngrams[1:], [counts > 0], shards)
         as_context = [np.zeros(len(counts), bool), counts, counts == 1, counts == 2, counts > 2]
-        yield _send(ngrams[:-1], as_context, model.shards)
+        yield _send(ngrams[:-1], as_context, shards)
 
 
 def _score(batches: Batches, model: LanguageModel, added: float) -> Batches:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from churnledger.llm.arrays import SPLITMIX, bounds_of, mixed, ranges, rolling_hashes, runs
-from churnledger.llm.blocks import BLOCKS, Shard, deal, per_shard, shard_count, shard_of
+from churnledger.llm.blocks import BLOCKS, Shard, Shards
 from churnledger.llm.tasks import Batches, chunks, map_batches, settle, texts_of
 from churnledger.llm.words import Words
 
@@ -35,12 +35,12 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least 1")
     texts = texts_of(docs)
-    shards, block = shard_count(texts), (window + 1) // 2
+    shards, block = Shards.for_texts(texts), (window + 1) // 2
 
     def spans(rows: DataFrame, send, compare, **options) -> DataFrame:
         sent = map_batches(rows, send, BLOCKS, shards=shards, **options)
-        marked = per_shard(sent, shards, compare, shards=shards, **options)
-        return per_shard(marked, shards, _spans_by_document, f"doc_id long, spans {_SPAN_LIST}")
+        marked = shards.gather(sent, compare, shards=shards, **options)
+        return shards.gather(marked, _spans_by_document, f"doc_id long, spans {_SPAN_LIST}")
 
     around_hits = settle(spans(texts, _send_probes, _probe_anchors, block=block))
     hit_texts = texts.join(around_hits, "doc_id")
@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     return map_batches(texts.join(repeats, "doc_id", "left"), _cut, schema)
 
 
-def _send_probes(batches: Batches, shards: int, block: int) -> Batches:
+def _send_probes(batches: Batches, shards: Shards, block: int) -> Batches:
     """Send one occurrence of each rolling window, flagged if any occurrence is an anchor."""
     for chunk in chunks(batches):
         words = Words(chunk["text"])
@@ -66,13 +66,13 @@ def _send_probes(batches: Batches, shards: int, block: int) -> Batches:
         # 31 bits within a shard suffice, because a false hit fails when it is extended.
         probes = hashes[sent] >> 33 << 1 | anchored[sent]
         columns = [doc_ids[sent], starts[sent], probes]
-        yield deal(_OCCURRENCES, shard_of(hashes[sent], shards), columns, ordered=2)
+        yield shards.deal(_OCCURRENCES, hashes[sent], columns, ordered=2)
 
         hits = order[np.repeat(copies > 1, copies)]
         yield _send_spans(doc_ids[hits], starts[hits] - block + 1, starts[hits] + 1, shards)
 
 
-def _probe_anchors(shard: Shard, shards: int, block: int) -> Batches:
+def _probe_anchors(shard: Shard, shards: Shards, block: int) -> Batches:
     """Mark the starts of the windows to compare, around each anchor and probe that meet."""
     yield shard.forward(_SPANS)
     doc_ids, starts, probes = shard.columns(_OCCURRENCES, 3)
@@ -85,7 +85,7 @@ def _probe_anchors(shard: Shard, shards: int, block: int) -> Batches:
         yield _send_spans(doc_ids[hits], starts[hits] - block + 1, starts[hits] + 1, shards)
 
 
-def _send_extensions(batches: Batches, shards: int, window: int) -> Batches:
+def _send_extensions(batches: Batches, shards: Shards, window: int) -> Batches:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
         rows, starts, stops = _clipped_spans(chunk["spans"], words.counts - window + 1)
@@ -98,11 +98,11 @@ def _send_extensions(batches: Batches, shards: int, window: int) -> Batches:
         # A second hash picks the shard, so the risk of a collision stays that of one shard.
         routes = mixed(rolling_hashes(word_hashes, window, SPLITMIX[0])[places[first]])
         columns = [doc_ids[first], starts[first], hashes[first]]
-        yield deal(_OCCURRENCES, shard_of(routes, shards), columns, ordered=2)
+        yield shards.deal(_OCCURRENCES, routes, columns, ordered=2)
         yield _send_spans(doc_ids[later], starts[later], starts[later] + window, shards)
 
 
-def _compare_extensions(shard: Shard, shards: int, window: int) -> Batches:
+def _compare_extensions(shard: Shard, shards: Shards, window: int) -> Batches:
     yield shard.forward(_SPANS)
     doc_ids, starts, hashes = shard.columns(_OCCURRENCES, 3)
     _, later = _first_and_later(hashes, doc_ids, starts)
@@ -131,10 +131,10 @@ def _merged(doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[
 
 
 def _send_spans(
-    doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray, shards: int
+    doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray, shards: Shards
 ) -> pa.RecordBatch:
     doc_ids, starts, stops = _merged(doc_ids, starts.clip(min=0), stops)
-    return deal(_SPANS, shard_of(mixed(doc_ids), shards), [doc_ids, starts, stops - starts], 2)
+    return shards.deal(_SPANS, mixed(doc_ids), [doc_ids, starts, stops - starts], ordered=2)
 
 
 def _spans_by_document(shard: Shard) -> Batches:

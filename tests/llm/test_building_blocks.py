@@ -1,18 +1,20 @@
 """Word splitting, block shuffles, hash arrays and connected components."""
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 
 from churnledger.llm.arrays import GOLDEN, mixed, rolling_hashes
-from churnledger.llm.blocks import Shard, deal, shard_of
+from churnledger.llm.blocks import BLOCKS, Shard, Shards, shard_of
 from churnledger.llm.components import LINKS, connected_components
-from churnledger.llm.hash_arrays import HashTable, write_shard
-from churnledger.llm.tasks import bounded_sample, chunks
+from churnledger.llm.hash_arrays import SHARDS_PER_VOLUME, HashTable, bind_volume, write_shard
+from churnledger.llm.tasks import bounded_sample, chunks, map_batches
 from churnledger.llm.words import Words
 from tests.llm.corpora import split_words
 from tests.support import rows_of
@@ -45,26 +47,49 @@ def test_rolling_hashes_equal_their_definition():
 @given(st.lists(st.tuples(st.integers(0, 2), LONGS, LONGS, st.just(0))), st.integers(0, 3))
 def test_blocks_round_trip_any_records(records, ordered):
     shards, *columns = np.array(records, np.int64).reshape(-1, 4).T
-    blocks = deal(0, shards, columns, ordered).to_pylist()
+    blocks = Shards(3).deal(0, shards, columns, ordered).to_pylist()
     opened = [(b["shard"], *row) for b in blocks for row in Shard([b]).columns(0, 3).T.tolist()]
     assert opened == sorted(records, key=lambda record: record[0])
 
 
+def test_relayed_records_reach_their_shards_in_few_blocks(spark):
+    shards = Shards(23, fan_out=3)
+
+    def send(batches):
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            yield shards.deal(0, mixed(ids), [ids, -ids], ordered=1)
+
+    def receive(shard):
+        ids, negated = shard.columns(0, 2)
+        yield pa.record_batch({"id": ids, "negated": negated, "shard": 0 * ids + shard.number})
+
+    sent = map_batches(spark.range(3000, numPartitions=4), send, BLOCKS)
+    homes = shard_of(mixed(np.arange(3000)), 23).tolist()
+    arrived = shards.gather(sent, receive, "id long, negated long, shard long")
+    assert shards.spans == [9, 3, 1] and sent.count() == 4 * 3
+    assert rows_of(arrived) == [(n, -n, home) for n, home in enumerate(homes)]
+
+
 def test_chunks_are_bounded_and_lose_no_row():
     texts = ["aaaa", None, "bbbb", "c" * 50, "", "dd"]
     parts = [part["text"].to_pylist() for part in chunks([pa.record_batch({"text": texts})], 8)]
     assert parts == [["aaaa", None, "bbbb"], ["c" * 50], ["", "dd"]]
 
 
-def test_hash_arrays_return_common_and_uncommon_rows_and_nothing_for_others(tmp_path):
+@pytest.mark.parametrize("shards, whole_hashes", [(4, False), (4, True), (600, False)])
+def test_hash_arrays_return_their_rows_and_nothing_for_others(tmp_path, shards, whole_hashes):
     hashes = np.sort(mixed(np.arange(20_000)))
     counts = np.stack([np.random.default_rng(1).zipf(1.3, len(hashes)), np.arange(20_000) % 2])
-    stored = shard_of(hashes, 3) < 2
-    for shard in (0, 1):
-        own = shard_of(hashes, 3) == shard
-        write_shard(f"file:{tmp_path}/a table", shard, hashes[own], counts[:, own])
-
-    table = HashTable(f"{tmp_path}/a table", 3, [0, 1], width=2)
+    homes, drafts, volumes = shard_of(hashes, shards), f"file:{tmp_path}/drafts", defaultdict(list)
+    stored = (homes % 3 != 0) & (homes // SHARDS_PER_VOLUME != 1)
+    for shard in np.unique(homes[stored]).tolist():
+        write_shard(drafts, shard, hashes[homes == shard], counts[:, homes == shard], whole_hashes)
+        volumes[shard // SHARDS_PER_VOLUME].append(shard)
+    for volume, written in volumes.items():
+        bind_volume(drafts, f"file:{tmp_path}/a table", volume, written)
+
+    table = HashTable(f"{tmp_path}/a table", shards, volumes, width=2)
     assert np.array_equal(table.lookup(hashes), (counts * stored).T)
     assert not table.lookup(mixed(np.arange(20_000, 60_000))).any()
 

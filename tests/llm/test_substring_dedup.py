@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from churnledger.llm.blocks import SHARD_BYTES_SETTING
+from churnledger.llm.blocks import FAN_OUT_SETTING, SHARD_BYTES_SETTING
 from churnledger.llm.substring_dedup import remove_repeats
 from tests.llm.corpora import ODD_ROWS, documents, prose, split_words
 from tests.support import rows_of
@@ -24,8 +24,9 @@ def brute_force(rows, window):
     return sorted((doc_id, *results[doc_id]) for doc_id, _ in rows if doc_id is not None)
 
 
-@pytest.mark.parametrize("window", [1, 7, 20])
-def test_every_length_and_alignment_of_a_repeat_is_found(spark, settings, window):
+@pytest.mark.parametrize("window, fan_out", [(1, "99"), (7, "3"), (20, "99")])
+def test_every_length_and_alignment_of_a_repeat_is_found(spark, settings, window, fan_out):
+    settings(FAN_OUT_SETTING, fan_out)
     settings(SHARD_BYTES_SETTING, "50000")
     draw, source = random.Random(window), prose("source", 900).split()
     rows = [(500, " ".join(source)), (501, "la " * 60), (502, "a b c " * 30), *ODD_ROWS]
