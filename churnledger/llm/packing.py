@@ -9,6 +9,7 @@ the cheapest sequence that has room. The result does not depend on how the input
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from itertools import groupby
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,9 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.llm.arrays import bounds_of
+from churnledger.llm.arrays import bounds_of, runs
 from churnledger.llm.tasks import Batches, chunks, map_batches, text_bytes, texts_of
-from churnledger.llm.tokenization import encoder_for
+from churnledger.llm.tokenization import Encoder, encoder_for
+from churnledger.operators.skew import shuffle_width
+
+_POOLS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -67,13 +71,14 @@ def pack_documents(
     texts = texts_of(docs)
     pools = text_bytes(texts) // pool_bytes + 1
     dealt = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools)).cast("int"))
-    ordered = dealt.repartitionById(pools, "pool").sortWithinPartitions("doc_id", "text")
+    tasks = max(pools // _POOLS_PER_TASK, min(pools, shuffle_width(docs.sparkSession)))
+    ordered = dealt.repartitionById(tasks, "pool").sortWithinPartitions("pool", "doc_id", "text")
     schema = (
         "doc_id long, start long, length long, doc_tokens long, "
         "sequence_id long, offset long, cost double, ids binary"
     )
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
-    return map_batches(ordered, _pack_pool, schema, tokenizer=tokenizer, end_id=end_id, shape=shape)
+    return map_batches(ordered, _pack, schema, tokenizer=tokenizer, end_id=end_id, shape=shape)
 
 
 def balance(lengths: Sequence[int], shape: SequenceShape) -> Iterator[Piece]:
@@ -110,25 +115,35 @@ def balance(lengths: Sequence[int], shape: SequenceShape) -> Iterator[Piece]:
             heappush(waiting, (shortfall + length, document, start + length))
 
 
-def _pack_pool(batches: Batches, tokenizer: str, end_id: int, shape: SequenceShape) -> Batches:
+def _pack(batches: Batches, tokenizer: str, end_id: int, shape: SequenceShape) -> Batches:
+    parts = (
+        batch.slice(start, size)
+        for batch in _first_of_each_id(batches)
+        for start, size in zip(*runs(batch["pool"].to_numpy()))
+    )
+    for pool, rows in groupby(parts, key=lambda part: part["pool"][0].as_py()):
+        yield _pack_pool(pool, rows, encoder_for(tokenizer), end_id, shape)
+
+
+def _pack_pool(
+    pool: int, rows: Batches, encoder: Encoder, end_id: int, shape: SequenceShape
+) -> pa.RecordBatch:
     parts = []
-    for chunk in chunks(_first_of_each_id(batches)):
-        ids, counts = encoder_for(tokenizer).encode(chunk["text"])
+    for chunk in chunks(rows):
+        ids, counts = encoder.encode(chunk["text"])
         ids = np.insert(ids, np.cumsum(counts), end_id)
-        parts.append((chunk["pool"].to_numpy(), chunk["doc_id"].to_numpy(), ids, counts + 1))
-    if not parts:
-        return
-    pools, doc_ids, ids, counts = map(np.concatenate, zip(*parts))
+        parts.append((chunk["doc_id"].to_numpy(), ids, counts + 1))
+    doc_ids, ids, counts = map(np.concatenate, zip(*parts))
 
     sequence, offset, document, start, length = np.array(sorted(balance(counts.tolist(), shape))).T
     sources = zip((bounds_of(counts)[document] + start).tolist(), length.tolist())
-    yield pa.record_batch(
+    return pa.record_batch(
         {
             "doc_id": doc_ids[document],
             "start": start,
             "length": length,
             "doc_tokens": counts[document],
-            "sequence_id": (int(pools[0]) << 32) + sequence,
+            "sequence_id": (pool << 32) + sequence,
             "offset": offset,
             "cost": shape.cost(length),
             "ids": [ids[first : first + size].tobytes() for first, size in sources],

@@ -68,7 +68,7 @@ def test_ids_are_the_tokenizers_own_also_after_forgetting_words(monkeypatch, nam
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
-def test_pieces_rebuild_every_document_and_fill_their_sequences(spark):
+def test_pieces_rebuild_every_document_and_fill_their_sequences(spark, settings):
     rows = [(n, prose(n, n * 7 % 150)) for n in range(200)] + ODD_ROWS[:7] + ODD_ROWS[8:]
     docs, shape = documents(spark, rows), SequenceShape(capacity=256)
     packed = pack_documents(docs, default_tokenizer(), 2, shape, pool_bytes=100_000)
@@ -92,6 +92,8 @@ def test_pieces_rebuild_every_document_and_fill_their_sequences(spark):
     pools = len({sequence >> 32 for sequence in filled})
     assert pools > 1 and max(filled.values()) == 256
     assert sum(256 - size for size in filled.values()) < 256 * pools
+
+    settings("spark.sql.shuffle.partitions", "1")
     again = pack_documents(docs.repartition(7), default_tokenizer(), 2, shape, pool_bytes=100_000)
     assert rows_of(again) == sorted(map(tuple, pieces))
 
