@@ -54,8 +54,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result as Parquet to the shared folder."""
+    """Apply the stages to `documents`, which pass between them as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, last = (stage for _, stage in STAGES)
+    for stage in filters:
         docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
