@@ -47,6 +47,7 @@ _FURNITURE_WORDS = frozenset(
 # Prefixes of class names that describe the layout or topic, as in "has-sidebar".
 _MODIFIERS = ("has-", "no-", "with-", "category-", "tag-")
 _MENU_LINKS, _MENU_LINKED_SHARE = 3, 0.8
+_HEADLINE_FACTOR = 3
 # How firmly an element is said to hold the article, or to be furniture.
 _SURELY_FURNITURE, _MAYBE_FURNITURE, _UNMARKED, _MAIN, _ARTICLE = range(-2, 3)
 
@@ -74,19 +75,20 @@ class Token(NamedTuple):
 
 
 class _Element:
-    def __init__(self, name: str, parent: _Element | None, mark: int):
+    def __init__(self, name: str, parent: _Element | None, mark: int, is_link: bool = False):
         self.name, self.parent, self.mark = name, parent, mark
         self.block = self if name in PARAGRAPHS or name in CONTAINERS else parent.block
-        self.in_link = name == "a" or (parent is not None and parent.in_link)
+        self.in_link = is_link or (parent is not None and parent.in_link)
         self.in_article = parent is not None and (parent.in_article or parent.name == "article")
-        self.words, self.linked_words, self.links = 0, 0, int(name == "a")
+        self.words, self.linked_words, self.links = 0, 0, int(is_link)
         self.titled, self.zone = name in ("h1", "main"), None
 
     @property
     def is_menu(self) -> bool:
-        """Whether it is a container of several links and hardly anything else."""
+        """Whether it is a container of several links, or a box of one, and hardly anything else."""
+        has_links = self.links >= (1 if self.name == "div" else _MENU_LINKS)
         is_all_links = self.linked_words >= _MENU_LINKED_SHARE * self.words
-        return self.name in CONTAINERS and self.links >= _MENU_LINKS and is_all_links
+        return self.name in CONTAINERS and has_links and is_all_links and not self.titled
 
 
 class Page:
@@ -142,7 +144,8 @@ class Page:
     def _start(self, name: str, attributes: str) -> _Element:
         while name in _ENDED_BY.get(self._current.block.name, ()):
             self._close(self._current.block.name)
-        element = _Element(name, self._current, _mark(name, attributes))
+        is_link = name == "a" and "href" in attributes.lower()
+        element = _Element(name, self._current, _mark(name, attributes), is_link)
         self._elements.append(element)
         if name not in _VOID and not (attributes == "/" or attributes.endswith((" /", '"/', "'/"))):
             self._current = element
@@ -181,7 +184,10 @@ class Page:
         self._article = max(marked, key=lambda e: (e.mark, e.titled, e.words), default=None)
 
     def _densest(self) -> _Element | None:
-        """The element whose own paragraphs have the most words outside links, if there are any."""
+        """The element whose own paragraphs have the most words outside links, if there are any.
+
+        The words beside the headline count more, since comments may be longer than the article.
+        """
         credit = Counter()
         for element, _, _, _, words in self._items:
             if words and not element.in_link and element.mark >= _UNMARKED:
@@ -192,6 +198,9 @@ class Page:
                     # Bare text may be the article itself or one of its paragraphs.
                     credit[block] += words
                     credit[block.parent or block] += 0.75 * words
+        for holder in {element.parent for element in self._elements if element.name == "h1"}:
+            if holder in credit:
+                credit[holder] *= _HEADLINE_FACTOR
         return max(credit, key=credit.get, default=None)
 
 

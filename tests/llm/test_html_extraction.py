@@ -20,6 +20,7 @@ LAYOUTS = [
     "<table><tr><td>{menu}<td><div>{body}</div></table><div><div>{2}</div></div>",
     '<div class="a">{0}</div><div class="b">{body}{menu}</div><div><div><p>{0}</div></div>',
     "<article>{body}<article><p>{1}</article></article><div><article><p>{1}<p>{1}</article></div>",
+    '<div><a name="top">{body}<div><a href="/">{2}</a></div></div><div><p>{1}<p>{1}</div>',
 ]
 
 
@@ -45,14 +46,16 @@ def test_the_scan_finds_the_best_of_all_regions():
         assert sum(scores[best_region(scores)]) == max(sums)
 
 
-def test_weights_learnt_from_one_layout_extract_pages_of_unseen_ones(spark):
-    training = [(n, None, made_up_page(n, LAYOUTS[0])[0]) for n in range(40)]
+# Long comments that nothing announces, as in the last layout, must be learnt from the sixth.
+@pytest.mark.parametrize("seen, layouts", [((0, 0), 6), ((0, 5), 7)])
+def test_weights_learnt_from_marked_pages_extract_unmarked_and_unseen_ones(spark, seen, layouts):
+    training = [(n, None, made_up_page(n, LAYOUTS[seen[n % 2]])[0]) for n in range(40)]
     labelled = html_extraction.label_by_markup(spark.createDataFrame(training, PAGES), 30)
     weights = html_extraction.fit(labelled)
     assert weights.weight("inside", "word") > 0.99 > 0.01 > weights.weight("furniture", "word") > 0
     assert 0 > weights.weight("inside", "p") > -0.01 > -5 > weights.weight("furniture", "li")
 
-    sources, texts = zip(*(made_up_page(n, LAYOUTS[n % 6]) for n in range(100, 160)))
+    sources, texts = zip(*(made_up_page(n, LAYOUTS[n % layouts]) for n in range(100, 170)))
     assert extracted(spark, sources, weights) == list(texts)
 
 
