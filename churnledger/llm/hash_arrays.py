@@ -74,6 +74,12 @@ def write_shard(
 def bind_volume(shard_folder: str, table: str, volume: int, shards: Sequence[int]) -> None:
     """Copy a volume's written `shards`, one at a time, into one flat file for each array."""
     files, shard_folder = _resolved(shard_folder)
+
+    def count_bytes(shard: int) -> int:
+        with files.open_input_stream(f"{shard_folder}/{shard}") as stream:
+            return pa.ipc.open_stream(stream).schema.field("common_rows").type.value_type.byte_width
+
+    counts = np.dtype(f"<u{max(map(count_bytes, shards))}")
     # Per shard: the directory's bits (0 for an empty shard), its start, and the first entry.
     index = np.zeros((3, SHARDS_PER_VOLUME), np.int64)
     buckets = entries = 0
@@ -86,15 +92,15 @@ def bind_volume(shard_folder: str, table: str, volume: int, shards: Sequence[int
             arrays = {name: record[name].values.to_numpy() for name in record.schema.names}
             place = shard % SHARDS_PER_VOLUME
             index[:, place] = len(arrays["directory"]).bit_length() - 1, buckets, entries
-            common_rows[place] = arrays.pop("common_rows").astype(np.int64)
+            common_rows[place] = arrays.pop("common_rows").astype(counts)
             arrays["uncommon"] = entries + np.flatnonzero(arrays["codes"] == _UNCOMMON)
-            arrays["uncommon_rows"] = arrays["uncommon_rows"].astype(np.int64)
+            arrays["uncommon_rows"] = arrays["uncommon_rows"].astype(counts)
             for name, array in arrays.items():
                 streams[name].write(array)
             buckets, entries = buckets + len(arrays["directory"]), entries + len(arrays["codes"])
         for earlier in range(place + 1):
             streams["common_rows"].write(common_rows.get(earlier, 0 * common_rows[place]))
-        streams["shards"].write(index)
+        streams["shards"].write(np.append(index, counts.itemsize))
 
 
 class HashTable:
@@ -126,13 +132,14 @@ class _Volume:
             with pa.memory_map(f"{prefix}.{name}") as file:
                 return np.frombuffer(file.read_buffer(), dtype)
 
-        self.shards = mapped("shards", np.int64).reshape(3, -1)
+        index = mapped("shards", np.int64)
+        self.shards, counts = index[:-1].reshape(3, -1), f"<u{index[-1]}"
         self.directory, self.codes = mapped("directory", np.uint32), mapped("codes", np.uint8)
         hashes = mapped("hashes", np.uint32)
         self.hashes = hashes if len(hashes) == len(self.codes) else hashes.view(np.uint64)
         self.uncommon = mapped("uncommon", np.int64)
-        self.common_rows = mapped("common_rows", np.int64).reshape(-1, width)
-        self.uncommon_rows = mapped("uncommon_rows", np.int64).reshape(-1, width)
+        self.common_rows = mapped("common_rows", counts).reshape(-1, width)
+        self.uncommon_rows = mapped("uncommon_rows", counts).reshape(-1, width)
 
     def find(self, hashes: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes are present, and their rows. All are searched for in step."""
