@@ -324,12 +324,17 @@ def _probabilities(
     freed = np.dot(model.empty_context[1:], model.discounts[1])
     for length, table in enumerate(tables, start=1):
         stop = len(ids) - length + 1
-        rows = table.lookup(hash_columns(ids[i : stop + i] for i in range(length))).T
-        ending_here = places - length + 1
-        counts = rows[0][ending_here]
+        ngrams, here = [ids[i : stop + i] for i in range(length)], places - length + 1
+        before = here - 1
+        if length == 1:
+            # Single words repeat so often that it pays to look each up only once.
+            kinds, ngrams[0] = pd.factorize(ids)
+            here, before = kinds[here], kinds[before]
+        rows = table.lookup(hash_columns(ngrams)).T
+        counts = rows[0][here]
         kept = counts - np.array([0, *model.discounts[length]]).take(counts, mode="clip")
         np.divide(kept + freed * probability, total, out=probability, where=total > 0)
         if length < model.order:
-            total = rows[1][ending_here - 1]
-            freed = sum(map(np.multiply, rows[2:], model.discounts[length + 1]))[ending_here - 1]
+            total = rows[1][before]
+            freed = sum(map(np.multiply, rows[2:], model.discounts[length + 1]))[before]
     return probability
