@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from urllib.parse import urlparse
+from urllib.request import url2pathname
 
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -84,6 +87,10 @@ def read_parquet(
 
 
 def _parquet_columns(spark: SparkSession, file: str) -> set[str]:
+    """A file's column names. PyArrow is quicker, but only Hadoop reaches every file system."""
+    if (address := urlparse(file)).scheme == "file":
+        return {name.lower() for name in pq.read_schema(url2pathname(address.path)).names}
+
     def java(name: str):
         return getattr(spark._jvm, name)
 

@@ -199,6 +199,16 @@ def test_a_missing_column_is_refused_not_read_as_nulls(
         job(spark, derive_tables(small_book, tmp_path / "the input", **lacking))
 
 
+def test_columns_are_checked_on_other_file_systems_too(spark, small_book, tmp_path, settings):
+    lacking = "SELECT * EXCLUDE (amount) FROM payments"
+    folder = derive_tables(small_book, tmp_path, payments=lacking)
+    settings("fs.viewfs.mounttable.remote.link./data", f"file://{folder}")
+    tables = Tables.from_folder(spark, "viewfs://remote/data")
+    assert tables.customers.count() == 7
+    with pytest.raises(SchemaError, match="payments: amount missing"):
+        tables["payments"]
+
+
 def test_snapshots_of_one_month_replace_only_that_month(spark, small_book, tmp_path, out):
     before = rows_of(churn.monthly_churn_snapshots(spark, small_book, output_dir=out))
     fewer = derive_tables(small_book, tmp_path / "in", subscriptions="FROM subscriptions LIMIT 1")
