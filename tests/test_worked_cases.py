@@ -22,18 +22,6 @@ from tests.datasets import PRICE_RULES
 from tests.support import assert_rows, write_tables
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    """Run a job on tables given as text. Payments may leave out the time of booking."""
-
-    def run_job(job, payments="", **tables):
-        lines = [line.strip() for line in payments.strip().splitlines()]
-        booked = [line + ",2026-01-01T00:00" * (line.count(",") == 4) for line in lines]
-        return job(spark, write_tables(tmp_path, payments="\n".join(booked), **tables))
-
-    return run_job
-
-
 def test_payments_show_the_present_state_and_orphans_stay(spark, small_book):
     enriched = views.payments_enriched(spark, small_book).where("payment_id IN (2, 3, 7)")
     expected = """
