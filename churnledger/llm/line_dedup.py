@@ -2,7 +2,8 @@
 
 A document is paired with the earliest holder of each of its rare lines, never with all holders,
 so a group of n copies gives n - 1 pairs. Each pair is aligned by patience diff on line hashes,
-and the later document loses the aligned blocks. The earliest copy of a line always stays.
+and the later document loses the aligned blocks. One more linear pass aligns the blocks that were
+moved or pasted twice, which a diff leaves out. The earliest copy of a line always stays.
 """
 
 from bisect import bisect_left
@@ -207,9 +208,28 @@ def _common_blocks(pair: dict, least_chars: int) -> Iterator[tuple[int, int]]:
     """The first and last line, in the later document, of each aligned block that is long enough."""
     earlier = [line for line in pair["earlier"] if line is not None]
     places = [at for at, line in enumerate(pair["hashes"]) if line is not None]
-    aligned = patience_diff(earlier, [pair["hashes"][at] for at in places])
+    later = [pair["hashes"][at] for at in places]
+    aligned = _with_moved_lines(earlier, later, patience_diff(earlier, later))
     steps = [((i - n, j - n), places[j]) for n, (i, j) in enumerate(aligned)]
     for _, block in groupby(steps, key=lambda step: step[0]):
         lines = [at for _, at in block]
         if sum(pair["sizes"][at] for at in lines) >= least_chars:
             yield pair["first_line"] + lines[0], pair["first_line"] + lines[-1]
+
+
+def _with_moved_lines(
+    earlier: list, later: list, aligned: Sequence[tuple[int, int]]
+) -> Iterator[tuple[int, int]]:
+    """The alignment and the common lines that it lacks, in the order of `later`.
+
+    Such a line continues the run before it if it can, or else starts one where it first occurs.
+    """
+    sources = {j: i for i, j in aligned}
+    first_places = {earlier[i]: i for i in reversed(range(len(earlier)))}
+    for j, line in enumerate(later):
+        if line not in first_places:
+            continue
+        if j not in sources:
+            onward = sources.get(j - 1, len(earlier)) + 1
+            sources[j] = onward if earlier[onward : onward + 1] == [line] else first_places[line]
+        yield sources[j], j

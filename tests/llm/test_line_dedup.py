@@ -60,6 +60,16 @@ def test_blocks_worked_by_hand(spark):
     assert removed(spark, rows) == {3: [2, 3, 4, 7, 8], 6: [1]}
 
 
+def test_blocks_that_were_moved_or_pasted_twice_go_too(spark):
+    rows = [
+        (1, lines("a", "b", "c", "d", "e") + "\nYes."),
+        (2, "Yes.\n" + lines("f", "d", "e", "g", "a", "b", "c")),
+        (3, lines("h", "b", "c", "i", "b", "c", "j")),
+        (4, lines("e", "d", "c", "b", "a")),
+    ]
+    assert removed(spark, rows) == {2: [3, 4, 6, 7, 8], 3: [2, 3, 5, 6], 4: [1, 2, 3, 4, 5]}
+
+
 def test_a_common_footer_pairs_nothing_but_many_copies_and_quotes_are_found(spark):
     footed = [(n, lines(n, n + 0.1, n + 0.2, "footer")) for n in range(20)]
     copies = [(n, lines("copy", "footer")) for n in range(100, 160)]
