@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnledger.llm import (
+    chat,
     decontamination,
     html_extraction,
     language_model,
@@ -102,6 +103,21 @@ def packed_pieces(
     )
 
 
+def training_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    capacity: int = 4096,
+    tokenizer_file: str | None = None,
+    end_id: int = END_ID,
+    pad_id: int = 0,
+) -> DataFrame:
+    """Pack all documents into padded rows of token ids, with the bounds of their pieces."""
+    docs, shape = read_table(spark, data_dir, "documents"), packing.SequenceShape(capacity)
+    tokenizer_file = tokenizer_file or default_tokenizer()
+    return packing.pack_sequences(docs, tokenizer_file, end_id, pad_id, shape)
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str, *, window: int = 20) -> DataFrame:
     """Count each document's words that repeat an earlier passage, and digest the rest."""
     cut = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"), window)
@@ -123,3 +139,12 @@ def document_quality(spark: SparkSession, data_dir: str, *, threshold: float = 0
     """Score every document with a classifier learnt from heuristics, and say which to keep."""
     docs = read_table(spark, data_dir, "documents")
     return quality.fit(docs).classify(docs, threshold)
+
+
+def formatted_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every raw transcript into turns with roles, and render them in ChatML.
+
+    The parser learns from the rows of `transcripts` whose `openings` are not null.
+    """
+    transcripts = read_table(spark, data_dir, "transcripts")
+    return chat.fit(transcripts).format(transcripts.drop("openings"))

@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.llm.arrays import bounds_of, runs
+from churnledger.llm.arrays import bounds_of, ranges, runs
 from churnledger.llm.tasks import Batches, chunks, map_batches, text_bytes, texts_of
 from churnledger.llm.tokenization import Encoder, encoder_for
 from churnledger.operators.skew import shuffle_width
 
+POOL_BYTES = 4 << 20
+
 _POOLS_PER_TASK = 32
 
 
@@ -57,7 +59,7 @@ def pack_documents(
     tokenizer_file: str,
     end_id: int,
     shape: SequenceShape = SequenceShape(),
-    pool_bytes: int = 4 << 20,
+    pool_bytes: int = POOL_BYTES,
 ) -> DataFrame:
     """Tokenize each text, append `end_id`, and place every id in exactly one piece.
 
@@ -68,17 +70,33 @@ def pack_documents(
     A pool has about `pool_bytes` of text and less than one sequence of padding. A null or empty
     text is the end id alone, and a repeated row is packed once.
     """
-    texts = texts_of(docs)
-    pools = text_bytes(texts) // pool_bytes + 1
-    dealt = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools)).cast("int"))
-    tasks = max(pools // _POOLS_PER_TASK, min(pools, shuffle_width(docs.sparkSession)))
-    ordered = dealt.repartitionById(tasks, "pool").sortWithinPartitions("pool", "doc_id", "text")
     schema = (
         "doc_id long, start long, length long, doc_tokens long, "
         "sequence_id long, offset long, cost double, ids binary"
     )
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
-    return map_batches(ordered, _pack, schema, tokenizer=tokenizer, end_id=end_id, shape=shape)
+    options = {"tokenizer": tokenizer, "end_id": end_id, "shape": shape}
+    return map_batches(_in_pools(docs, pool_bytes), _pack, schema, **options)
+
+
+def pack_sequences(
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    pad_id: int,
+    shape: SequenceShape = SequenceShape(),
+    pool_bytes: int = POOL_BYTES,
+) -> DataFrame:
+    """The packing of `pack_documents`, odd rows included, as the rows that a trainer reads.
+
+    Returns a row per sequence: `sequence_id`, `input_ids` filled up to the capacity with `pad_id`,
+    and its pieces' `doc_ids` and `piece_lengths`. The lengths say where attention stops and
+    positions restart, and their sum where the padding begins. It takes no further shuffle.
+    """
+    schema = "sequence_id long, input_ids array<int>, doc_ids array<long>, piece_lengths array<int>"
+    tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
+    options = {"tokenizer": tokenizer, "end_id": end_id, "pad_id": pad_id, "shape": shape}
+    return map_batches(_in_pools(docs, pool_bytes), _pack_and_pad, schema, **options)
 
 
 def balance(lengths: Sequence[int], shape: SequenceShape) -> Iterator[Piece]:
@@ -115,6 +133,34 @@ def balance(lengths: Sequence[int], shape: SequenceShape) -> Iterator[Piece]:
             heappush(waiting, (shortfall + length, document, start + length))
 
 
+def _in_pools(docs: DataFrame, pool_bytes: int) -> DataFrame:
+    texts = texts_of(docs)
+    pools = text_bytes(texts) // pool_bytes + 1
+    dealt = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools)).cast("int"))
+    tasks = max(pools // _POOLS_PER_TASK, min(pools, shuffle_width(docs.sparkSession)))
+    return dealt.repartitionById(tasks, "pool").sortWithinPartitions("pool", "doc_id", "text")
+
+
+def _pack_and_pad(
+    batches: Batches, tokenizer: str, end_id: int, pad_id: int, shape: SequenceShape
+) -> Batches:
+    for pieces in _pack(batches, tokenizer, end_id, shape):
+        firsts, counts = runs(pieces["sequence_id"].to_numpy())
+        rows, lengths = np.arange(len(firsts) + 1) * shape.capacity, pieces["length"].to_numpy()
+        places = ranges(np.repeat(rows[:-1], counts) + pieces["offset"].to_numpy(), lengths)
+        ids = np.full(rows[-1], pad_id, np.int32)
+        ids[places] = np.frombuffer(b"".join(pieces["ids"].to_pylist()), "<u4")
+        bounds = bounds_of(counts)
+        yield pa.record_batch(
+            {
+                "sequence_id": pieces["sequence_id"].take(firsts),
+                "input_ids": pa.ListArray.from_arrays(rows, ids),
+                "doc_ids": pa.ListArray.from_arrays(bounds, pieces["doc_id"]),
+                "piece_lengths": pa.ListArray.from_arrays(bounds, lengths.astype(np.int32)),
+            }
+        )
+
+
 def _pack(batches: Batches, tokenizer: str, end_id: int, shape: SequenceShape) -> Batches:
     parts = (
         batch.slice(start, size)

@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from churnledger.llm import chat
+from churnledger.llm import chat, jobs
 from tests.llm.corpora import prose
 from tests.support import rows_of
 
@@ -56,6 +56,16 @@ def test_held_out_transcripts_round_trip_although_roles_are_hidden(model):
     assert [model.turns(transcript) for transcript, _, _ in chats] == [c[2] for c in chats]
 
 
+def test_the_job_learns_from_the_labelled_rows_and_formats_all(spark, tmp_path):
+    chats = [made_up_chat(number) for number in range(340)]
+    rows = [(n, raw, openings if n < 300 else None) for n, (raw, openings, _) in enumerate(chats)]
+    table = spark.createDataFrame(rows, f"chat_id long, {LABELLED}")
+    table.write.parquet(f"{tmp_path}/transcripts.parquet")
+    formatted = jobs.formatted_transcripts(spark, str(tmp_path))
+    assert formatted.columns == ["chat_id", "turns", "text"]
+    assert [row.turns for row in formatted.sort("chat_id").collect()] == [c[2] for c in chats]
+
+
 @pytest.mark.parametrize(
     "transcript, turns",
     [

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from churnledger.llm import tokenization
 from churnledger.llm.jobs import default_tokenizer
-from churnledger.llm.packing import Piece, SequenceShape, balance, pack_documents
+from churnledger.llm.packing import Piece, SequenceShape, balance, pack_documents, pack_sequences
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import rows_of
 
@@ -98,5 +98,21 @@ def test_pieces_rebuild_every_document_and_fill_their_sequences(spark, settings)
     assert rows_of(again) == sorted(map(tuple, pieces))
 
 
+def test_a_sequence_is_its_pieces_in_order_and_then_padding(spark):
+    rows = [(n, prose(n, n * 7 % 150)) for n in range(60)] + ODD_ROWS[:7] + ODD_ROWS[8:]
+    docs, options = documents(spark, rows), {"shape": SequenceShape(256), "pool_bytes": 50_000}
+    pieces = defaultdict(list)
+    for piece in pack_documents(docs, default_tokenizer(), 2, **options).sort("offset").collect():
+        pieces[piece.sequence_id].append(piece)
+
+    sequences = pack_sequences(docs, default_tokenizer(), 2, -1, **options).collect()
+    assert sorted(sequence.sequence_id for sequence in sequences) == sorted(pieces)
+    for sequence_id, input_ids, doc_ids, lengths in sequences:
+        ids = np.frombuffer(b"".join(piece.ids for piece in pieces[sequence_id]), "<u4").tolist()
+        assert input_ids == ids + [-1] * (256 - len(ids))
+        assert list(zip(doc_ids, lengths)) == [(p.doc_id, p.length) for p in pieces[sequence_id]]
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), default_tokenizer(), 2).collect() == []
+    assert pack_sequences(documents(spark, []), default_tokenizer(), 2, 0).collect() == []
