@@ -5,27 +5,45 @@ m + 1 - q(k + 1) q-grams with the text, on at most k + 1 neighbouring diagonals
 and Myers, 2006). Shared q-grams are counted in overlapping bands of diagonals, the bands that
 reach that bound are kept, and a banded alignment decides. The filter loses no match.
 
-The corpus is never shuffled: it is scanned once for each bounded block of the benchmark.
+Tasks index the benchmark in blocks of bounded size, and store those in the shared folder. The
+corpus is then read once and never shuffled: each task holds its text against one block at a time.
 """
 
+import pickle
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
+from itertools import islice
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.llm.arrays import GOLDEN, ranges, rolling_hashes, runs, slices_by_weight
-from churnledger.llm.tasks import Batches, chunks, decoded, map_batches, settle, texts_of
+from churnledger.llm.shared_files import distribute, on_executor
+from churnledger.llm.tasks import (
+    Batches,
+    chunks,
+    decoded,
+    map_batches,
+    settle,
+    text_bytes,
+    texts_of,
+)
+from churnledger.sources.folders import Folder
+from churnledger.sources.workspace import new_folder
 
 _MATCHES = "doc_id long, item_id long, coverage double, edits long"
 _SPACE, _BORDER = ord(" "), 0
 _TEXT_AT_ONCE = 1 << 20
 _HITS_AT_ONCE = 1 << 18
+# A task searches so many slices of text in one block of the index before it loads the next.
+_SLICES_PER_LOAD = 8
+_STORED_ROW_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -55,22 +73,17 @@ class MatchRule:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = 1 << 22
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_bytes: int = 1 << 22
 ) -> DataFrame:
     """A row for each document and each item of `benchmark` (`item_id`, `text`) that it leaks.
 
     Returns `doc_id`, `item_id`, `coverage` (the share of the item's passages found) and `edits`
     (of the closest passage). Null and empty texts match nothing, repeated rows are reported
-    once, and an item without an id is reported with a null one. At most `block_chars` of the
-    benchmark, or one longer item, are indexed and broadcast at a time.
+    once, and an item without an id is reported with a null one. A task holds the index of
+    about `block_bytes` of the benchmark at a time, and the result does not depend on that size.
     """
-    spark, texts = docs.sparkSession, texts_of(docs)
-    leaks = spark.createDataFrame([], _MATCHES).limit(0)
-    for items in _blocks(benchmark, rule, block_chars):
-        index = spark.sparkContext.broadcast(PassageIndex(items, rule))
-        leaks = leaks.unionByName(settle(map_batches(texts, _search, _MATCHES, index=index)))
-        index.unpersist()
-    return leaks.distinct()
+    options = {"index_folder": _store_index(benchmark, rule, block_bytes), "rule": rule}
+    return settle(map_batches(texts_of(docs), _search, _MATCHES, **options)).distinct()
 
 
 def flag_contaminated(
@@ -103,6 +116,14 @@ def drop_contaminated(
     return identified.join(leaked, identified["doc_id"] == leaked["doc_id"], "left_anti")
 
 
+class SearchedTexts:
+    """Texts folded and cut into q-grams once, to be searched in any number of indexes."""
+
+    def __init__(self, texts: Sequence[str], rule: MatchRule):
+        self.chars, self.ends = _folded(texts, border=rule.band_step)
+        self.grams = _gram_hashes(self.chars, rule.q)
+
+
 class PassageIndex:
     """The passages of some benchmark items, and where each of their q-grams occurs."""
 
@@ -136,11 +157,11 @@ class PassageIndex:
         self.sieve = np.zeros(1 << 32 - self.sieve_shift, bool)
         self.sieve[self.grams >> self.sieve_shift] = True
 
-    def search(self, texts: Sequence[str]) -> np.ndarray:
+    def search(self, texts: SearchedTexts) -> np.ndarray:
         """Rows of text number, passage and least edit distance, in order, for every leak."""
-        chars, ends = _folded(texts, border=self.rule.band_step)
+        chars, ends = texts.chars, texts.ends
         found = np.empty((0, 3), np.int64)
-        for in_text, in_items in self._shared_grams(chars):
+        for in_text, in_items in self._shared_grams(texts.grams):
             passages, diagonals = self._bands_meeting_bound(in_text, in_items)
             if len(passages):
                 edits, stops = self._align(chars, passages, diagonals)
@@ -149,9 +170,8 @@ class PassageIndex:
                 found = np.unique(np.concatenate([found, matches]), axis=0)
         return found[runs(found[:, 0] * len(self.starts) + found[:, 1])[0]]
 
-    def _shared_grams(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _shared_grams(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of shared q-grams in text and items, in lots that overlap by a match."""
-        grams = _gram_hashes(chars, self.rule.q)
         at = np.flatnonzero(self.sieve.take(grams >> self.sieve_shift))
         slots = np.searchsorted(self.grams, grams[at]).clip(max=len(self.grams) - 1)
         shared = self.grams[slots] == grams[at]
@@ -202,33 +222,59 @@ class PassageIndex:
         return costs.min(axis=0), corner + sizes + costs.argmin(axis=0)
 
 
-def _blocks(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Iterator[list[Row]]:
+def _store_index(benchmark: DataFrame, rule: MatchRule, block_bytes: int) -> str:
+    """Write a file for each block of the benchmark, and return their folder."""
+    spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    block, size = [], 0
-    for item in items.where(F.length("text") >= rule.q).toLocalIterator():
-        if block and size + len(item.text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text)
-    if block:
-        yield block
-
-
-def _search(batches: Batches, index: Broadcast) -> Batches:
-    passages: PassageIndex = index.value
-    for chunk in chunks(batches, _TEXT_AT_ONCE):
-        rows, found, edits = passages.search(decoded(chunk["text"])).T
-        items = passages.items[found]
-        firsts, counts = runs(rows * len(passages.item_ids) + items)
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"].take(rows[firsts]),
-                "item_id": passages.item_ids.take(items[firsts]),
-                "coverage": counts / passages.passage_counts[items[firsts]],
-                "edits": np.minimum.reduceat(edits, firsts),
-            }
-        )
+    items = items.where(F.length("text") >= rule.q)
+    blocks = text_bytes(items) // block_bytes + 1
+    dealt = items.distinct().repartition(blocks, "item_id", "text")
+    folder = Folder(spark, new_folder(spark, "benchmark-index")).full_path()
+    stored = map_batches(dealt, _index_block, "part binary", rule=rule)
+    stored.write.option("maxRecordsPerFile", 0).parquet(folder, compression="none")
+    distribute(spark, folder)
+    return folder
+
+
+def _index_block(batches: Batches, rule: MatchRule) -> Batches:
+    items = []
+    for batch in batches:
+        items += zip(batch["item_id"].to_pylist(), decoded(batch["text"]))
+    stored = pickle.dumps(PassageIndex(items, rule)) if items else b""
+    for start in range(0, len(stored), _STORED_ROW_BYTES):
+        yield pa.record_batch({"part": [stored[start : start + _STORED_ROW_BYTES]]})
+
+
+def _load_block(file: Path) -> PassageIndex:
+    return pickle.loads(b"".join(pq.ParquetFile(file).read()["part"].to_pylist()))
+
+
+def _search(batches: Batches, index_folder: str, rule: MatchRule) -> Batches:
+    # Unlike a glob, a listing fails if the folder is out of reach, where all would look clean.
+    files = [file for file in Path(on_executor(index_folder)).iterdir() if file.match("part-*")]
+    blocks = sorted(file for file in files if pq.read_metadata(file).num_rows)
+    load, slices = lru_cache(maxsize=1)(_load_block), chunks(batches, _TEXT_AT_ONCE)
+    while held := [
+        (chunk["doc_id"], SearchedTexts(decoded(chunk["text"]), rule))
+        for chunk in islice(slices, _SLICES_PER_LOAD)
+    ]:
+        for passages in map(load, blocks):
+            for doc_ids, texts in held:
+                yield _leaks(doc_ids, texts, passages)
+
+
+def _leaks(doc_ids: pa.Array, texts: SearchedTexts, passages: PassageIndex) -> pa.RecordBatch:
+    rows, found, edits = passages.search(texts).T
+    items = passages.items[found]
+    firsts, counts = runs(rows * len(passages.item_ids) + items)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(rows[firsts]),
+            "item_id": passages.item_ids.take(items[firsts]),
+            "coverage": counts / passages.passage_counts[items[firsts]],
+            "edits": np.minimum.reduceat(edits, firsts),
+        }
+    )
 
 
 @cache

@@ -6,16 +6,15 @@ of a few common rows, which a single byte names. Shards are written by separate
 bound into volumes, so that a large table has few files and is searched in long vector steps.
 """
 
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from churnledger.llm.arrays import GOLDEN, mixed, runs
 from churnledger.llm.blocks import shard_of
+from churnledger.llm.shared_files import created, resolved
 
 SHARDS_PER_VOLUME = 256
 
@@ -27,11 +26,6 @@ _LOOKUPS_AT_ONCE = 8192
 _ARRAYS = ("shards", "directory", "hashes", "codes", "common_rows", "uncommon", "uncommon_rows")
 
 
-def local_path(uri: str) -> str | None:
-    """The path that a `file:` address names, or None for any other file system."""
-    return "/" + uri.removeprefix("file:").lstrip("/") if uri.startswith("file:") else None
-
-
 def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One hash for each position of some equally long integer columns."""
     hashes = np.uint64(GOLDEN)
@@ -67,13 +61,13 @@ def write_shard(
     }
     lists = {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
     record = pa.record_batch(lists)
-    with _created(folder, str(shard)) as stream, pa.ipc.new_stream(stream, record.schema) as writer:
+    with created(folder, str(shard)) as stream, pa.ipc.new_stream(stream, record.schema) as writer:
         writer.write(record)
 
 
 def bind_volume(shard_folder: str, table: str, volume: int, shards: Sequence[int]) -> None:
     """Copy a volume's written `shards`, one at a time, into one flat file for each array."""
-    files, shard_folder = _resolved(shard_folder)
+    files, shard_folder = resolved(shard_folder)
 
     def count_bytes(shard: int) -> int:
         with files.open_input_stream(f"{shard_folder}/{shard}") as stream:
@@ -84,7 +78,7 @@ def bind_volume(shard_folder: str, table: str, volume: int, shards: Sequence[int
     index = np.zeros((3, SHARDS_PER_VOLUME), np.int64)
     buckets = entries = 0
     with ExitStack() as stack:
-        streams = {n: stack.enter_context(_created(table, f"{volume}.{n}")) for n in _ARRAYS}
+        streams = {n: stack.enter_context(created(table, f"{volume}.{n}")) for n in _ARRAYS}
         common_rows = {}
         for shard in sorted(shards):
             with files.open_input_stream(f"{shard_folder}/{shard}") as stream:
@@ -163,19 +157,3 @@ class _Volume:
         rare = rare[np.argsort(at[rare])]
         rows[rare] = self.uncommon_rows.take(np.searchsorted(self.uncommon, at[rare]), axis=0)
         return present, rows
-
-
-def _resolved(uri: str) -> tuple[fs.FileSystem, str]:
-    path = local_path(uri)
-    return (fs.LocalFileSystem(), path) if path else fs.FileSystem.from_uri(uri)
-
-
-@contextmanager
-def _created(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """A new file that appears whole or not at all, so that its task may be retried."""
-    files, folder = _resolved(folder)
-    files.create_dir(folder)
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    with files.open_output_stream(draft) as stream:
-        yield stream
-    files.move(draft, f"{folder}/{name}")

@@ -19,7 +19,6 @@ from dataclasses import asdict, dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +29,9 @@ from churnledger.llm.hash_arrays import (
     HashTable,
     bind_volume,
     hash_columns,
-    local_path,
     write_shard,
 )
+from churnledger.llm.shared_files import distribute, on_executor
 from churnledger.llm.tasks import Batches, chunks, map_batches, settle, texts_of
 from churnledger.llm.words import Words
 from churnledger.sources.folders import Folder
@@ -97,13 +96,12 @@ class LanguageModel:
     def distribute(self, spark: SparkSession) -> None:
         """Copy the arrays to each executor, unless they lie in a mounted folder."""
         for order, volumes in enumerate(self.volumes):
-            if volumes and local_path(self.path) is None:
-                spark.sparkContext.addFile(self.folder(order), recursive=True)
+            if volumes:
+                distribute(spark, self.folder(order))
 
     def table(self, order: int) -> HashTable:
         """One order's arrays, for use in a task."""
-        folder = self.folder(order)
-        folder = local_path(folder) or SparkFiles.get(folder.rpartition("/")[2])
+        folder = on_executor(self.folder(order))
         return HashTable(folder, self.shards, self.volumes[order], self.width(order))
 
     def width(self, order: int) -> int:

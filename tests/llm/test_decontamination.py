@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from churnledger.llm import decontamination
-from churnledger.llm.decontamination import MatchRule, PassageIndex
+from churnledger.llm.decontamination import MatchRule, PassageIndex, SearchedTexts
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import rows_of
 
@@ -61,12 +61,14 @@ def test_the_filter_loses_no_match_and_the_alignment_adds_none(monkeypatch, rule
         if (edits := distance_within(passage, folded(text))) <= budgets[number]
     ]
     assert {edits for _, _, edits in expected} == set(range(rule.max_edits + 1))
-    assert PassageIndex(list(enumerate(items)), rule).search(texts).tolist() == expected
+    index = PassageIndex(list(enumerate(items)), rule)
+    assert index.search(SearchedTexts(texts, rule)).tolist() == expected
 
 
 def test_a_passage_split_between_two_documents_is_no_match():
     item = prose("split", 12)[:64].strip()
-    assert not len(PassageIndex([(1, item)], MatchRule()).search([item[:32], item[32:]]))
+    halves = SearchedTexts([item[:32], item[32:]], MatchRule())
+    assert not len(PassageIndex([(1, item)], MatchRule()).search(halves))
 
 
 def test_leaks_are_flagged_and_dropped_whatever_the_blocks(spark):
@@ -97,10 +99,30 @@ def test_leaks_are_flagged_and_dropped_whatever_the_blocks(spark):
 
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and [row[0] for row in rows_of(kept)] == clean
-    in_blocks = decontamination.find_leaks(docs, benchmark, block_chars=500)
+    in_blocks = decontamination.find_leaks(docs, benchmark, block_bytes=100)
     assert rows_of(in_blocks) == rows_of(decontamination.find_leaks(docs, benchmark))
 
 
+def test_the_corpus_is_read_once_however_many_blocks_the_benchmark_has(spark):
+    items = [(n, prose(f"item {n}", 30)) for n in range(60)]
+    # One task gets more slices of text than it holds at a time.
+    rows = [(n, "0 " * 300_000 + items[3 * n][1]) for n in range(20)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows, partitions=1)
+    benchmark = spark.createDataFrame(items, BENCHMARK)
+    leaks = decontamination.find_leaks(
+        docs.mapInArrow(counted, docs.schema), benchmark, block_bytes=1000
+    )
+    assert rows_of(leaks) == [(n, 3 * n, 1.0, 0) for n in range(20)]
+    assert reads.value == len(rows)
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, prose(1, 30))], BENCHMARK)
     docs = documents(spark, [(1, prose(1, 30))])
