@@ -69,9 +69,9 @@ def label_by_markup(pages: DataFrame, sample_size: int = 4000) -> DataFrame:
 def fit(labelled: DataFrame) -> TokenWeights:
     """Count the tokens of pages with `html` and `main_text`, which has one line for each block.
 
-    A page that marks its article is counted a second time as if it did not, which teaches the
-    weights for pages without such marks. Rows with a null are skipped, and with no pages the
-    weights are the prior ones.
+    Each page is counted a second time as if no tag or class named its article or its furniture,
+    which teaches the weights for pages without such marks. Rows with a null are skipped, and with
+    no pages the weights are the prior ones.
     """
     schema = "zone string, kind string, in_main_text long, seen long"
     counts = map_batches(labelled.select("html", "main_text").dropna(), _count_tokens, schema)
@@ -147,9 +147,9 @@ def _count_tokens(batches: Batches) -> Batches:
     in_main_text, seen = Counter(), Counter()
     for chunk in chunks(batches, column="html"):
         for source, main_text in zip(decoded(chunk["html"]), decoded(chunk["main_text"])):
-            page, lines = Page(source), set(main_text.split("\n"))
-            for trust_marks in {page.marks_article, False}:
-                tokens = page.tokens(trust_marks)
+            lines = set(main_text.split("\n"))
+            for trust_marks in (True, False):
+                tokens = Page(source, trust_marks).tokens()
                 region = _labelled_region(tokens, lines)
                 for place, token in enumerate(tokens):
                     feature, count = (token.zone, _kind(token)), 1 if token.tag else token.words

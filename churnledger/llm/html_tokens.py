@@ -5,11 +5,12 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 # Where a token lies. A page that marks its article has tokens inside and outside of it; on any
-# other, the element with the most running text is dense and the rest is loose.
+# other, the boxes with the most running text are dense and the rest is loose.
 INSIDE, OUTSIDE, DENSE, LOOSE, FURNITURE = "inside", "outside", "dense", "loose", "furniture"
 
 # HTML elements by their part in the text flow.
@@ -19,6 +20,8 @@ CONTAINERS = frozenset(
     "header hgroup hr html main menu nav ol section summary table tbody td tfoot th thead tr "
     "ul".split()
 )
+# Containers whose text counts as that of the element around them.
+_INSETS = frozenset("dl figure ol ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # An open element that may omit its end tag, and the start tags that end it.
 _ENDED_BY = {
@@ -48,6 +51,8 @@ _FURNITURE_WORDS = frozenset(
 _MODIFIERS = ("has-", "no-", "with-", "category-", "tag-")
 _MENU_LINKS, _MENU_LINKED_SHARE = 3, 0.8
 _HEADLINE_FACTOR = 3
+# The first text after the headline that has so many words opens the article; a byline has fewer.
+_LEAD_WORDS = 8
 # How firmly an element is said to hold the article, or to be furniture.
 _SURELY_FURNITURE, _MAYBE_FURNITURE, _UNMARKED, _MAIN, _ARTICLE = range(-2, 3)
 
@@ -75,9 +80,11 @@ class Token(NamedTuple):
 
 
 class _Element:
-    def __init__(self, name: str, parent: _Element | None, mark: int, is_link: bool = False):
-        self.name, self.parent, self.mark = name, parent, mark
+    def __init__(self, name: str, parent: _Element | None, mark: int, attributes: str = ""):
+        self.name, self.parent, self.mark, self.attributes = name, parent, mark, attributes
         self.block = self if name in PARAGRAPHS or name in CONTAINERS else parent.block
+        self.box = self if name in CONTAINERS and name not in _INSETS else parent.box
+        is_link = name == "a" and "href" in attributes.lower()
         self.in_link = is_link or (parent is not None and parent.in_link)
         self.in_article = parent is not None and (parent.in_article or parent.name == "article")
         self.words, self.linked_words, self.links = 0, 0, int(is_link)
@@ -90,11 +97,22 @@ class _Element:
         is_all_links = self.linked_words >= _MENU_LINKED_SHARE * self.words
         return self.name in CONTAINERS and has_links and is_all_links and not self.titled
 
+    def is_twin_of(self, other: _Element) -> bool:
+        """Whether both are sections, or boxes of one class, that lie side by side."""
+        if self.parent is not other.parent or self.name != other.name:
+            return False
+        own, others = (_values(element.attributes).get("class") for element in (self, other))
+        return own == others and (bool(own) or self.name == "section")
+
 
 class Page:
-    """A parsed page. Scripts, styles, comments and the title are skipped."""
+    """A parsed page. Scripts, styles, comments and the title are skipped.
+
+    Without `trust_marks`, no name or class of an element says what is article or furniture.
+    """
 
-    def __init__(self, source: str):
+    def __init__(self, source: str, trust_marks: bool = True):
+        self._trust_marks = trust_marks
         self._current = _Element("html", None, _UNMARKED)
         self._elements, self._open = [self._current], Counter()
         self._items, block = [], 0
@@ -111,23 +129,18 @@ class Page:
                 self._add_text(text, block)
         self._find_furniture()
 
-    @property
-    def marks_article(self) -> bool:
-        """Whether the page says by its markup where its article is."""
-        return self._article is not None
-
-    def tokens(self, trust_marks: bool = True) -> list[Token]:
+    def tokens(self) -> list[Token]:
         """The tokens in page order, without furniture that is set into the article."""
-        if trust_marks and self.marks_article:
-            inner, outer, holder = INSIDE, OUTSIDE, self._article
+        if self._article:
+            inner, outer, holders = INSIDE, OUTSIDE, {self._narrowed(self._article)}
         else:
-            inner, outer, holder = DENSE, LOOSE, self._densest()
+            inner, outer, holders = DENSE, LOOSE, self._densest()
         for element in self._elements:
             zone = element.parent.zone if element.parent else outer
             if element.mark < _UNMARKED:
                 element.zone = None if zone in (inner, None) else FURNITURE
             else:
-                element.zone = inner if element is holder else zone
+                element.zone = inner if element in holders else zone
         return [
             Token(element.zone, tag, element.in_link, block, text, words)
             for element, tag, block, text, words in self._items
@@ -144,8 +157,8 @@ class Page:
     def _start(self, name: str, attributes: str) -> _Element:
         while name in _ENDED_BY.get(self._current.block.name, ()):
             self._close(self._current.block.name)
-        is_link = name == "a" and "href" in attributes.lower()
-        element = _Element(name, self._current, _mark(name, attributes), is_link)
+        mark = _mark(name, attributes) if self._trust_marks else _UNMARKED
+        element = _Element(name, self._current, mark, attributes)
         self._elements.append(element)
         if name not in _VOID and not (attributes == "/" or attributes.endswith((" /", '"/', "'/"))):
             self._current = element
@@ -183,25 +196,75 @@ class Page:
         marked = (element for element in elements if element.mark > _UNMARKED and element.words)
         self._article = max(marked, key=lambda e: (e.mark, e.titled, e.words), default=None)
 
-    def _densest(self) -> _Element | None:
-        """The element whose own paragraphs have the most words outside links, if there are any.
+    def _narrowed(self, marked: _Element) -> _Element:
+        """The marked element or, since `<main>` holds comments too, the article's box within it.
+
+        That box has the headline, and no box beside it has paragraphs of its own.
+        """
+        for box in self._densest() if marked.mark == _MAIN else ():
+            if box.titled and marked in _ancestors(box):
+                filled = {e.box for e in self._elements if e.name == "p" and e.mark >= _UNMARKED}
+                if not any(box.parent in (other, other.parent) for other in filled - {box}):
+                    return box
+        return marked
+
+    def _densest(self) -> set[_Element]:
+        """The box whose own paragraphs have the most words outside links, and what continues it.
 
-        The words beside the headline count more, since comments may be longer than the article.
+        The words beside and after the headline count more, since comments may be longer than
+        the article.
         """
-        credit = Counter()
+        own, credit, lead, headed = Counter(), Counter(), None, set()
         for element, _, _, _, words in self._items:
-            if words and not element.in_link and element.mark >= _UNMARKED:
-                block = element.block
-                if block.name in PARAGRAPHS:
-                    credit[block.parent] += words
-                else:
-                    # Bare text may be the article itself or one of its paragraphs.
-                    credit[block] += words
-                    credit[block.parent or block] += 0.75 * words
-        for holder in {element.parent for element in self._elements if element.name == "h1"}:
-            if holder in credit:
-                credit[holder] *= _HEADLINE_FACTOR
-        return max(credit, key=credit.get, default=None)
+            if not words or element.mark < _UNMARKED:
+                continue
+            box = element.box
+            if element.block.name == "h1":
+                headed.add(box)
+            if element.in_link:
+                continue
+            own[box] += words
+            if element.block is box or (box.name == "section" and box.parent in headed):
+                # Bare text or a section may be the article itself or one of its parts.
+                credit[(box.parent or box).box] += 0.75 * words
+            if headed and not lead and element.block.name != "h1" and own[box] >= _LEAD_WORDS:
+                lead = box
+        credit.update(own)
+        if not credit:
+            return set()
+        if lead:
+            credit[lead] += sum(own[twin] for twin in _twins(lead, own))
+        for box in headed | {lead} - {None}:
+            credit[box] *= _HEADLINE_FACTOR
+        return _with_continuations(max(credit, key=credit.get), own, headed)
+
+
+def _ancestors(element: _Element) -> Iterator[_Element]:
+    while element := element.parent:
+        yield element
+
+
+def _twins(box: _Element, boxes: Iterable[_Element]) -> set[_Element]:
+    """The other parts of a text that is cut into boxes. One that has the headline is whole."""
+    return set() if box.titled else {other for other in boxes if other.is_twin_of(box)} - {box}
+
+
+def _with_continuations(
+    box: _Element, boxes: Iterable[_Element], headed: set[_Element]
+) -> set[_Element]:
+    """The box and its twins, or the box around them if that adds only paragraphs of its own."""
+    parts = _twins(box, boxes) | {box}
+    around = box.parent
+    if not around or around.name in ("html", "body") or not (len(parts) > 1 or around in headed):
+        return parts
+    settled = set(parts)
+    for other in set(boxes) - {around}:
+        while other and other not in settled:
+            if other is around:
+                return parts
+            settled.add(other)
+            other = other.parent
+    return {around}
 
 
 def _unescape(text: str) -> str:
@@ -212,13 +275,18 @@ def _unescape(text: str) -> str:
         return html.unescape(re.sub(r"&#\d{640,};?", "\ufffd", text))
 
 
+@lru_cache(maxsize=64)
+def _values(attributes: str) -> dict[str, str]:
+    return {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+
+
 @lru_cache(maxsize=4096)
 def _mark(name: str, attributes: str) -> int:
     if name in _FURNITURE_TAGS:
         return _SURELY_FURNITURE
     if name in ("html", "body"):
         return _UNMARKED
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    values = _values(attributes)
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         return _SURELY_FURNITURE
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()

@@ -46,19 +46,44 @@ def test_the_scan_finds_the_best_of_all_regions():
         assert sum(scores[best_region(scores)]) == max(sums)
 
 
-# Long comments that nothing announces, as in the last layout, must be learnt from the sixth.
-@pytest.mark.parametrize("seen, layouts", [((0, 0), 6), ((0, 5), 7)])
-def test_weights_learnt_from_marked_pages_extract_unmarked_and_unseen_ones(spark, seen, layouts):
+@pytest.mark.parametrize("seen", [(0, 0), (0, 5)])
+def test_weights_learnt_from_marked_pages_extract_unmarked_and_unseen_ones(spark, seen):
     training = [(n, None, made_up_page(n, LAYOUTS[seen[n % 2]])[0]) for n in range(40)]
     labelled = html_extraction.label_by_markup(spark.createDataFrame(training, PAGES), 30)
     weights = html_extraction.fit(labelled)
     assert weights.weight("inside", "word") > 0.99 > 0.01 > weights.weight("furniture", "word") > 0
     assert 0 > weights.weight("inside", "p") > -0.01 > -5 > weights.weight("furniture", "li")
 
-    sources, texts = zip(*(made_up_page(n, LAYOUTS[n % layouts]) for n in range(100, 170)))
+    sources, texts = zip(*(made_up_page(n, LAYOUTS[n % len(LAYOUTS)]) for n in range(100, 170)))
     assert extracted(spark, sources, weights) == list(texts)
 
 
+# A headline and three paragraphs, cut up in ways that no tag or class explains.
+DIVIDED_ARTICLES = [
+    "<div><h1>{}</h1><p>{}</p><section><p>{}</section><section><p>{}</section></div>{comments}",
+    "<div><h1>{}</h1><p>{}</p><ul><li>{}<li>{}</ul></div>{comments}",
+    '<div><h1>{}</h1><div class="k"><p>{}</div><div class="k"><p>{}<p>{}</div></div>{comments}',
+    '<div><h1>{}</h1><div class="k"><p>{}<p>{}<p>{}</div></div>{comments}',
+    "<main><div><h1>{}</h1><p>{}<p>{}<p>{}</div>{comments}</main>",
+    "<main><div><h1>{}</h1><p>{}<p>{}</div><div><p>{}</div></main>{comments}",
+]
+
+
+def test_a_divided_article_is_whole_and_longer_unmarked_comments_stay_out(spark):
+    training = [(n, None, made_up_page(n, LAYOUTS[0])[0]) for n in range(30)]
+    weights = html_extraction.fit(
+        html_extraction.label_by_markup(spark.createDataFrame(training, PAGES))
+    )
+    blocks = [prose(f"block {words}", words) for words in (4, 12, 70, 30)]
+    comments = "".join(f'<div class="r"><p>{prose(f"reader {n}", 140)}</div>' for n in range(5))
+    sources = [
+        f"<body><div><p>{prose(0, 20)}</div>{MENU}"
+        + layout.format(*blocks, comments=f"<div>{comments}</div>")
+        for layout in DIVIDED_ARTICLES
+    ]
+    assert extracted(spark, sources, weights) == ["\n".join(blocks)] * len(sources)
+
+
 def test_labelled_pages_change_what_is_extracted(spark):
     def page(number):
         story, author = prose(number, 50), prose(-number, 4)
