@@ -77,6 +77,15 @@ class Shards:
         """
         return self._deal(kind, shard_of(hashes, self.count), columns, ordered, self.spans[0])
 
+    def scatter(self, texts: DataFrame, step: Callable[..., Batches], **options) -> DataFrame:
+        """The blocks that `step(batches, shards, **options)` deals from each partition of texts.
+
+        When a task is run again, some shards keep its first blocks and others get the new ones.
+        The rows are sorted so that both are the same, even if they come out of a shuffle.
+        """
+        ordered = texts.sortWithinPartitions("doc_id", "text")
+        return map_batches(ordered, step, BLOCKS, shards=self, **options)
+
     def gather(
         self, blocks: DataFrame, step: Callable[..., Batches], schema: str = BLOCKS, **options
     ) -> DataFrame:

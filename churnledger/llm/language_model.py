@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from churnledger.llm.arrays import bounds_of, runs, segment_sums
-from churnledger.llm.blocks import BLOCKS, Shard, Shards
+from churnledger.llm.blocks import Shard, Shards
 from churnledger.llm.hash_arrays import (
     SHARDS_PER_VOLUME,
     HashTable,
@@ -116,7 +116,7 @@ def fit(docs: DataFrame, order: int = 3, path: str | None = None) -> LanguageMod
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    spark, texts = docs.sparkSession, texts_of(docs).select("text")
+    spark, texts = docs.sparkSession, texts_of(docs)
     path = output_folder(spark, path)
     if Folder(spark, path).has(_DESCRIPTION):
         raise FileExistsError(f"{path} holds a model already")
@@ -125,12 +125,12 @@ def fit(docs: DataFrame, order: int = 3, path: str | None = None) -> LanguageMod
     drafts = Folder(spark, new_folder(spark, "shards"))
     sharding = {"shards": shards, "drafts": drafts.full_path()}
 
-    blocks = map_batches(texts, _count_words, BLOCKS, shards=shards)
+    blocks = shards.scatter(texts, _count_words)
     words = _bind(shards.gather(blocks, _store_words, **sharding), model, drafts)
     model = _described(model, words)
     model.distribute(spark)
 
-    blocks = map_batches(texts, _count_ngrams, BLOCKS, model=model, shards=shards)
+    blocks = shards.scatter(texts, _count_ngrams, model=model)
     for length in range(order, 0, -1):
         level = {"length": length, "width": model.width(length)}
         blocks = shards.gather(blocks, _store_ngrams, **level, **sharding)
@@ -245,7 +245,7 @@ def _store_words(shard: Shard, shards: Shards, drafts: str) -> Batches:
     yield _tally(_VOCABULARY, shard.number, counts, shards)
 
 
-def _count_ngrams(batches: Batches, model: LanguageModel, shards: Shards) -> Batches:
+def _count_ngrams(batches: Batches, shards: Shards, model: LanguageModel) -> Batches:
     vocabulary = model.table(_VOCABULARY)
     for chunk in chunks(batches):
         hashes, lengths = _tokens(chunk["text"])

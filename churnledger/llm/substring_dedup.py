@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from churnledger.llm.arrays import SPLITMIX, bounds_of, mixed, ranges, rolling_hashes, runs
-from churnledger.llm.blocks import BLOCKS, Shard, Shards
+from churnledger.llm.blocks import Shard, Shards
 from churnledger.llm.tasks import Batches, chunks, map_batches, settle, texts_of
 from churnledger.llm.words import Words
 
@@ -38,7 +38,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     shards, block = Shards.for_texts(texts), (window + 1) // 2
 
     def spans(rows: DataFrame, send, compare, **options) -> DataFrame:
-        sent = map_batches(rows, send, BLOCKS, shards=shards, **options)
+        sent = shards.scatter(rows, send, **options)
         marked = shards.gather(sent, compare, shards=shards, **options)
         return shards.gather(marked, _spans_by_document, f"doc_id long, spans {_SPAN_LIST}")
 

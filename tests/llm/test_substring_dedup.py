@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from churnledger.llm.blocks import FAN_OUT_SETTING, SHARD_BYTES_SETTING
-from churnledger.llm.substring_dedup import remove_repeats
+from churnledger.llm.blocks import FAN_OUT_SETTING, SHARD_BYTES_SETTING, Shards
+from churnledger.llm.substring_dedup import _send_probes, remove_repeats
 from tests.llm.corpora import ODD_ROWS, documents, prose, split_words
 from tests.support import rows_of
 
@@ -56,3 +56,13 @@ def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_blocks(spark):
+    rows = [(n, prose(n % 7, 40)) for n in range(30)]
+
+    def sent(rows):
+        texts = documents(spark, rows, partitions=1)
+        return Shards(9, fan_out=3).scatter(texts, _send_probes, block=10).collect()
+
+    assert sent(rows) == sent(rows[::-1])
