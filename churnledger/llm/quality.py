@@ -39,7 +39,7 @@ _CLASS_OF_BYTE = np.array(
     [next((c for c, own in _BYTE_CLASSES.items() if byte in own), _SYMBOL) for byte in range(256)],
     np.uint8,
 )
-_SHORT_WORD_BYTES = 3
+_SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 36
 # Added to a text's word count, so that one odd word cannot decide a very short text.
 _DAMPING_WORDS = 8
 _TRAINING_STEPS = 80
@@ -60,6 +60,8 @@ LABELLERS = (
     Labeller("shouted", against=(0.3, 1.0)),
     Labeller("stuttered", against=(0.3, 1.0)),
     Labeller("overpunctuated", against=(0.3, 1.0)),
+    Labeller("numeric", against=(0.5, 1.0)),
+    Labeller("overlong", against=(0.3, 1.0)),
     Labeller("plain", against=(0.0, 0.65), in_favour=(0.85, 1.0), min_words=3),
     Labeller("function_word", against=(0.0, 0.05), in_favour=(0.12, 0.8), min_words=25),
     Labeller("sentence_end", against=(0.0, 0.01), in_favour=(0.03, 0.3), min_words=60),
@@ -159,20 +161,24 @@ class WordTraits(Words):
         self._outline = [_CLASS_OF_BYTE.take(self.data.take(at)) for at in places]
         self._sizes, self._hashes = self.ends - self.starts, self.hashes()
         self._stuttered = self._hashes == self._previous(self._hashes)
+        # Addresses and encoded data, but not the sentences of a script without spaces.
+        is_ascii = (self.data.take(self.starts) | self.data.take(self.ends - 1)) < 128
+        self._overlong = is_ascii & (self._sizes > _LONG_WORD_BYTES)
 
     def votes(self) -> np.ndarray:
         """A row of every labeller's vote for each text."""
         first, second, penultimate, last = self._outline
-        overpunctuated = (penultimate >= _STOP) & (last >= _STOP)
-        symbolic = (first == _SYMBOL) | (last == _SYMBOL)
-        shouted = (first == _UPPER) & (second == _UPPER)
-        plain = ~(symbolic | shouted | overpunctuated | self._stuttered)
-        short = (self._sizes <= _SHORT_WORD_BYTES) & (last == _LOWER)
-        traits = {
-            "symbolic": symbolic,
-            "shouted": shouted,
+        flaws = {
+            "symbolic": (first == _SYMBOL) | (last == _SYMBOL),
+            "shouted": (first == _UPPER) & (second == _UPPER),
             "stuttered": self._stuttered,
-            "overpunctuated": overpunctuated,
+            "overpunctuated": (penultimate >= _STOP) & (last >= _STOP),
+            "numeric": (first == _DIGIT) & (last == _DIGIT),
+            "overlong": self._overlong,
+        }
+        plain = ~np.logical_or.reduce(list(flaws.values()))
+        short = (self._sizes <= _SHORT_WORD_BYTES) & (last == _LOWER)
+        traits = flaws | {
             "plain": plain,
             "function_word": plain & short,
             "sentence_end": plain & (last == _STOP),
@@ -188,7 +194,7 @@ class WordTraits(Words):
 
     def features(self, dimensions: int) -> list[np.ndarray]:
         """Per word: its shape, that after the last word's ending, and its spelling or size."""
-        shape = self._stuttered.astype(np.uint32)
+        shape = (self._stuttered + 2 * self._overlong).astype(np.uint32)
         for classes in self._outline:
             shape = shape << 3 | classes
         in_context = shape << 3 | self._previous(self._outline[-1])

@@ -50,6 +50,18 @@ def test_junk_and_empty_texts_go_and_prose_stays_with_all_its_columns(spark):
     assert [row[0] for row in rows_of(kept)] == [row[0] for row in judged if row[2]]
 
 
+def test_number_dumps_and_address_lists_go_but_a_few_in_prose_stay(spark):
+    # Junk and addresses made up for the test.
+    makers = [
+        lambda n, count: " ".join(str(n * k * k + k) for k in range(3 * count)),
+        lambda n, count: " ".join(f"https://example.org/articles/{n}/{k:08}" for k in range(count)),
+    ]
+    junk = [(-n, makers[n % 2](n, 20)) for n in range(1, 46)]
+    sound = [(n, f"{prose(n + 0.5, 60 + n)} {makers[n % 2](n, n % 3)}") for n in range(200)]
+    docs = documents(spark, junk + sound)
+    assert [row[0] for row in rows_of(quality.fit(docs).drop_rejected(docs))] == list(range(200))
+
+
 def test_a_corpus_without_junk_loses_nothing(spark):
     docs = documents(spark, [(n, prose(n, 1 + n)) for n in range(150)])
     assert quality.fit(docs).drop_rejected(docs).count() == 150
