@@ -228,7 +228,8 @@ def _store_index(benchmark: DataFrame, rule: MatchRule, block_bytes: int) -> str
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     items = items.where(F.length("text") >= rule.q)
     blocks = text_bytes(items) // block_bytes + 1
-    dealt = items.distinct().repartition(blocks, "item_id", "text")
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).cast("int")
+    dealt = items.distinct().repartitionById(blocks, block)
     folder = Folder(spark, new_folder(spark, "benchmark-index")).full_path()
     stored = map_batches(dealt, _index_block, "part binary", rule=rule)
     stored.write.option("maxRecordsPerFile", 0).parquet(folder, compression="none")
