@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from churnledger.functions.numbers import flag, or_zero
-from churnledger.operators.skew import MAX_SHARES, sample_shares
+from churnledger.operators.skew import MAX_SHARES, is_among, sample_shares
 
 SLICE = "_slice"
 
@@ -96,16 +96,19 @@ class Slices:
         self._position = F.struct(*keys, *order)
         self._key_hash = F.xxhash64(F.lit(0), *keys)
         positions = sampled.select(*keys, *order)
+        # Testing a leading id by value, too, lets a scan for the cut keys skip row groups.
+        self._id = F.col(keys[0]) if keys and positions.dtypes[0][1] == "bigint" else F.lit(0)
         self._cut_type = ArrayType(positions.schema)
         found = self._sample_cuts(positions)
         self._cuts = [row.cut for row in found]
         self._cut_keys = sorted({row.key_hash for row in found})
+        self._cut_ids = {row.id for row in found}
         self._in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
 
     @property
     def is_cut(self) -> Column:
         """Whether a row's key is spread over several slices."""
-        return self._key_hash.isin(self._cut_keys)
+        return is_among(self._id, self._cut_ids) & self._key_hash.isin(self._cut_keys)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which counts the cuts before the row, by binary search."""
@@ -171,7 +174,8 @@ class Slices:
             .where(F.col("_place") % sample.per_share == 0)
             .orderBy(*self.keys, *self.order)
             .limit(2 * MAX_SHARES)
-            .select(F.to_json(self._position).alias("cut"), self._key_hash.alias("key_hash"))
+            .select(F.to_json(self._position), self._key_hash, self._id)
+            .toDF("cut", "key_hash", "id")
             .collect()
         )
 

@@ -54,10 +54,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     key = F.col(keys[0]) if is_id else F.xxhash64(*keys)
     counts = sample.rows.groupBy(key).count()
     hot = {row[0] for row in counts.where(F.col("count") >= sample.per_share).collect()}
-    if not hot:
-        return None
-    listed = key.isin(sorted(hot - {None}))
-    return key.isNull() | listed if None in hot else key.isNotNull() & listed
+    return is_among(key, hot) if hot else None
+
+
+def is_among(key: Column, values: set) -> Column:
+    """Whether the key is one of the values, which may hold None. Parquet scans can use the test."""
+    listed = key.isin(sorted(values - {None}))
+    return key.isNull() | listed if None in values else key.isNotNull() & listed
 
 
 def lookup(

@@ -104,6 +104,13 @@ def test_without_hot_keys_a_scan_is_one_shuffle(spark):
     assert plan.count("Exchange") == 1 and "SinglePartition" not in plan
 
 
+def test_the_scan_for_the_carries_asks_parquet_for_the_cut_keys_only(spark, settings, tmp_path):
+    settings("spark.sql.maxMetadataStringLength", "1000")
+    columns = ["if(id % 3 = 0, 7, id + 9) AS key", "id % 9 AS day", "id", "id AS value"]
+    spark.range(30_000).selectExpr(*columns).write.parquet(path := str(tmp_path / "rows"))
+    assert physical_plan(scanned(spark.read.parquet(path))).count("EqualTo(key,7)") == 1
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_row_numbers_have_no_gaps_and_put_nulls_last(spark, partitions):
     rows = skewed_rows()
