@@ -3,11 +3,11 @@ joined, which keeps counts right and leaves no hot key for the join."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnledger import rules
-from churnledger.functions.numbers import flag, or_zero
+from churnledger.functions.numbers import flag, or_zero, total
 from churnledger.functions.terms import filled, is_paid
 from churnledger.sources.tables import Tables
 
@@ -73,7 +73,7 @@ def early_ticket_days(daily_tickets: DataFrame, customers: DataFrame, days: int)
     """Keep the daily ticket counts from signup through `days` days later."""
     return (
         daily_tickets.join(customers.select("customer_id", "signup_date"), "customer_id")
-        .where(F.datediff("created_date", "signup_date").between(0, days))
+        .where(_is_early(days))
         .drop("signup_date")
     )
 
@@ -81,13 +81,18 @@ def early_ticket_days(daily_tickets: DataFrame, customers: DataFrame, days: int)
 def with_early_tickets(
     customers: DataFrame, tickets: DataFrame, days: int = rules.TICKET_DAYS
 ) -> DataFrame:
-    """Add tickets_first_60d: the tickets created from signup through `days` days later."""
-    counts = (
-        early_ticket_days(tickets_per_day(tickets), customers, days)
-        .groupBy("customer_id")
-        .agg(F.sum("tickets").alias("tickets_first_60d"))
-    )
-    return customers.join(counts, "customer_id", "left").fillna({"tickets_first_60d": 0})
+    """Add tickets_first_60d: the tickets created from signup through `days` days later.
+
+    `customers` has one row per customer. It is read once, and regrouped where the join left it.
+    """
+    details = [F.any_value(name).alias(name) for name in customers.columns if name != "customer_id"]
+    early = total(F.when(_is_early(days), F.col("tickets"))).alias("tickets_first_60d")
+    with_days = customers.join(tickets_per_day(tickets), "customer_id", "left")
+    return with_days.groupBy("customer_id").agg(*details, early)
+
+
+def _is_early(days: int) -> Column:
+    return F.datediff("created_date", "signup_date").between(0, days)
 
 
 def paid_totals(payments: DataFrame) -> DataFrame:
