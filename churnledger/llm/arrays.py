@@ -17,6 +17,25 @@ def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(ordered))
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """The stable `argsort` of integers that are not negative.
+
+    Sorting values is several times faster, so each key's leading bits are sorted with its
+    position in the bits below them. Any further bits are settled on the nearly sorted keys.
+    """
+    position_bits = len(keys).bit_length()
+    surplus = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    packed = keys.astype(np.uint64, copy=False) >> surplus
+    packed <<= position_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << position_bits) - 1
+    order = packed.view(np.int64)
+    if surplus and ((nearly := keys.take(order))[1:] < nearly[:-1]).any():
+        return order.take(np.argsort(nearly, kind="stable"))
+    return order
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of `arange(start, start + length)` for every pair."""
     lengths = lengths.astype(np.int64, copy=False)

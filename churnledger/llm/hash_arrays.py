@@ -10,9 +10,10 @@ from collections.abc import Iterable, Sequence
 from contextlib import ExitStack
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from churnledger.llm.arrays import GOLDEN, mixed, runs
+from churnledger.llm.arrays import GOLDEN, mixed, runs, sorting_order
 from churnledger.llm.blocks import shard_of
 from churnledger.llm.shared_files import created, resolved
 
@@ -21,16 +22,20 @@ SHARDS_PER_VOLUME = 256
 _BUCKET_BITS = 4
 # The byte of an entry whose row is not among its shard's common ones.
 _UNCOMMON = 255
-# So many lookups advance together, which keeps the pages they touch in the processor's cache.
-_LOOKUPS_AT_ONCE = 8192
+# So many lookups or hashes advance together, which keeps what they touch in the processor's cache.
+_LOOKUPS_AT_ONCE, _HASHES_AT_ONCE = 8192, 16384
+# Within a shard, lookups are put in order by so many leading bits.
+_ORDERED_BITS = 24
 _ARRAYS = ("shards", "directory", "hashes", "codes", "common_rows", "uncommon", "uncommon_rows")
 
 
-def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
+def hash_columns(columns: Sequence[np.ndarray]) -> np.ndarray:
     """One hash for each position of some equally long integer columns."""
-    hashes = np.uint64(GOLDEN)
-    for column in columns:
-        hashes = mixed(hashes + column.astype(np.uint64))
+    hashes = np.full(len(columns[0]), GOLDEN, np.uint64)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        part = slice(start, start + _HASHES_AT_ONCE)
+        for column in columns:
+            hashes[part] = mixed(hashes[part] + column[part].astype(np.uint64))
     return hashes
 
 
@@ -44,9 +49,10 @@ def write_shard(
     """
     leading = max(len(hashes).bit_length() - _BUCKET_BITS, 1)
     buckets = (hashes >> 64 - leading).astype(np.int64)
-    _, examples, kinds, uses = np.unique(
-        hash_columns(counts), return_index=True, return_inverse=True, return_counts=True
-    )
+    kinds, _ = pd.factorize(hash_columns(counts))
+    uses = np.bincount(kinds)
+    examples = np.empty_like(uses)
+    examples[kinds] = np.arange(len(kinds))
     common = np.argsort(-uses, kind="stable")[:_UNCOMMON]
     code_of_kind = np.full(len(uses), _UNCOMMON, np.uint8)
     code_of_kind[common] = np.arange(len(common))
@@ -105,18 +111,30 @@ class HashTable:
         self._mapped: dict[int, _Volume | None] = dict.fromkeys(volumes)
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of counts of each hash; zeros for an absent one."""
+        """The row of counts of each hash; zeros for an absent one.
+
+        The hashes are sought in the order in which they are stored, so that neighbours share
+        pages and equal ones are sought once.
+        """
+        shards = shard_of(hashes, self._shards).astype(np.uint64)
+        order = sorting_order(shards << _ORDERED_BITS | hashes >> 64 - _ORDERED_BITS)
+        firsts, copies = runs(ordered := hashes.take(order))
+        kinds = np.empty_like(order)
+        kinds[order] = np.repeat(np.arange(len(firsts)), copies)
+        return self._rows_in_order(ordered.take(firsts)).take(kinds, axis=0)
+
+    def _rows_in_order(self, hashes: np.ndarray) -> np.ndarray:
         volumes, shards = np.divmod(shard_of(hashes, self._shards), SHARDS_PER_VOLUME)
-        order = np.argsort(volumes, kind="stable")
         rows = np.zeros((len(hashes), self._width), np.int64)
-        for start, size in zip(*runs(volumes[order])):
-            if (volume := int(volumes[order[start]])) not in self._mapped:
+        for start, size in zip(*runs(volumes)):
+            if (volume := int(volumes[start])) not in self._mapped:
                 continue
             if self._mapped[volume] is None:
                 self._mapped[volume] = _Volume(f"{self._folder}/{volume}", self._width)
-            for asked in np.array_split(order[start : start + size], size // _LOOKUPS_AT_ONCE + 1):
+            for first in range(start, start + size, _LOOKUPS_AT_ONCE):
+                asked = slice(first, min(first + _LOOKUPS_AT_ONCE, start + size))
                 present, found = self._mapped[volume].find(hashes[asked], shards[asked])
-                rows[asked[present]] = found
+                rows[first + present] = found
         return rows
 
 

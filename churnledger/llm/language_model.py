@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from churnledger.llm.arrays import bounds_of, runs, segment_sums
+from churnledger.llm.arrays import bounds_of, runs, segment_sums, sorting_order
 from churnledger.llm.blocks import Shard, Shards
 from churnledger.llm.hash_arrays import (
     SHARDS_PER_VOLUME,
@@ -223,8 +223,8 @@ def _padded(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarra
 
 def _groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts the hashes, and where each distinct one starts in it."""
-    order = np.argsort(hashes)
-    return order, runs(hashes[order])[0]
+    order = sorting_order(hashes)
+    return order, runs(hashes.take(order))[0]
 
 
 def _count_words(batches: Batches, shards: Shards) -> Batches:
@@ -260,11 +260,12 @@ def _send(
     """Sum the statistics of equal n-grams and address the sums to the n-grams' shards."""
     hashes = hash_columns(ngrams)
     order, starts = _groups(hashes)
-    by_first_word = np.argsort(ngrams[0][order[starts]])
-    examples = order[starts[by_first_word]]
-    sums = [np.add.reduceat(s[order], starts, dtype=np.int64)[by_first_word] for s in statistics]
-    columns = [*(ids[examples] for ids in ngrams), *sums]
-    return shards.deal(_COUNTS, hashes[examples], columns, ordered=1)
+    examples = order.take(starts)
+    by_first_word = sorting_order(ngrams[0].take(examples))
+    examples = examples.take(by_first_word)
+    sums = (np.add.reduceat(parts.take(order), starts, dtype=np.int64) for parts in statistics)
+    columns = [*(ids.take(examples) for ids in ngrams), *(s.take(by_first_word) for s in sums)]
+    return shards.deal(_COUNTS, hashes.take(examples), columns, ordered=1)
 
 
 def _received(shard: Shard, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -274,7 +275,7 @@ def _received(shard: Shard, length: int, width: int) -> tuple[np.ndarray, np.nda
     order, starts = _groups(hashes)
     statistics = np.empty((width, len(starts)), np.int64)
     for parts, sums in zip(records[length:], statistics):
-        np.add.reduceat(parts[order], starts, out=sums)
+        np.add.reduceat(parts.take(order), starts, out=sums)
     return hashes[order[starts]], records[:length].take(order[starts], axis=1), statistics
 
 

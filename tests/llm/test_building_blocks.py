@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 
-from churnledger.llm.arrays import GOLDEN, mixed, rolling_hashes
+from churnledger.llm.arrays import GOLDEN, mixed, rolling_hashes, sorting_order
 from churnledger.llm.blocks import BLOCKS, Shard, Shards, shard_of
 from churnledger.llm.components import LINKS, connected_components
 from churnledger.llm.hash_arrays import SHARDS_PER_VOLUME, HashTable, bind_volume, write_shard
@@ -35,6 +35,13 @@ def test_words_are_those_of_a_plain_split_and_hash_alike_only_if_equal(texts):
     assert len(set(zip(spelled, hashes))) == len(set(spelled)) == len(set(hashes))
 
 
+@repeatable
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 5)))
+def test_the_sorting_order_is_that_of_a_stable_sort(keys):
+    expected = sorted(range(len(keys)), key=keys.__getitem__)
+    assert sorting_order(np.array(keys, np.uint64)).tolist() == expected
+
+
 def test_rolling_hashes_equal_their_definition():
     values = mixed(np.arange(40))
     for width in (1, 2, 7, 10, 20, 40, 41):
