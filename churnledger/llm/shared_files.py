@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,7 +23,11 @@ def distribute(spark: SparkSession, folder: str) -> None:
 
 def on_executor(folder: str) -> str:
     """The path at which a task finds a distributed folder."""
-    return _mounted_path(folder) or SparkFiles.get(folder.rpartition("/")[2])
+    if mounted := _mounted_path(folder):
+        return mounted
+    fetched = Path(SparkFiles.get(folder.rpartition("/")[2]))
+    # An isolated session is given a subfolder of the one that holds the application's files.
+    return str(fetched if fetched.exists() else fetched.parents[1] / fetched.name)
 
 
 def arrow_address(uri: str) -> str:

@@ -27,6 +27,8 @@ def through_hadoop_only(folder):
         "spark.checkpoint.dir": f"{REMOTE}/scratch",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "2",
+        # Spark's default, under which each session fetches files into a folder of its own.
+        "spark.sql.artifact.isolation.enabled": "true",
     }
     with build_session("local[2]", settings) as spark:
         return scores_and_leaks(spark, f"{REMOTE}/model")
