@@ -27,16 +27,15 @@ class OverlapRule:
     """Which documents are aligned, and which of their common blocks are deleted.
 
     A line is rare if at most `rare_documents` have it, and one shared rare line pairs two
-    documents. More frequent lines pair them only if they add up to `passage_chars` or to half of
-    the later one: that finds large groups of copies, but not a mere common footer. A block goes
-    if it has `block_chars` or is the whole document, since shorter ones coincide by chance.
+    documents. More frequent lines pair them once they add up to `block_chars` or to half of the
+    later one. A block goes if it has `block_chars` or is the whole document, since shorter ones
+    coincide by chance.
 
     A long document is aligned in sections of `section_lines`, each with its two neighbours, so
     that a document with very many partners is not sent whole to each of them.
     """
 
     rare_documents: int = 16
-    passage_chars: int = 200
     block_chars: int = 50
     section_lines: int = 256
 
@@ -180,7 +179,7 @@ def _overlapping_pairs(sections: DataFrame, rule: OverlapRule) -> DataFrame:
         .where(F.col("holders") > 1)
         .withColumn("salt", F.explode("salts"))
     )
-    enough = F.least(F.lit(rule.passage_chars), F.max("doc_chars") / 2)
+    enough = F.least(F.lit(rule.block_chars), F.max("doc_chars") / 2)
     overlap = (F.min("holders") <= rule.rare_documents) | (F.sum("size") >= enough)
     return (
         lines.join(shared, ["hash", "salt"])

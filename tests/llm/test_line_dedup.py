@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from churnledger.llm.line_dedup import (
     OverlapRule,
     drop_shared_blocks,
@@ -70,16 +72,24 @@ def test_blocks_that_were_moved_or_pasted_twice_go_too(spark):
     assert removed(spark, rows) == {2: [3, 4, 6, 7, 8], 3: [2, 3, 5, 6], 4: [1, 2, 3, 4, 5]}
 
 
-def test_a_common_footer_pairs_nothing_but_many_copies_and_quotes_are_found(spark):
+def test_common_footers_many_copies_and_quotes_are_found(spark):
     footed = [(n, lines(n, n + 0.1, n + 0.2, "footer")) for n in range(20)]
     copies = [(n, lines("copy", "footer")) for n in range(100, 160)]
     quoting = [(n, f"{prose(n, 200)}\n{prose('quote', 50)}") for n in range(200, 230)]
     assert removed(spark, footed + copies + quoting) == {
+        **dict.fromkeys(range(1, 20), [4]),
+        100: [2],
         **dict.fromkeys(range(101, 160), [1, 2]),
         **dict.fromkeys(range(201, 230), [2]),
     }
 
 
+@pytest.mark.parametrize("holders", [10, 17, 1000])
+def test_a_block_goes_however_many_documents_hold_it(spark, holders):
+    rows = [(n, f"{'x' * 50}\n{prose(n, 60)}\n{'y' * 49}") for n in range(holders)]
+    assert removed(spark, rows) == dict.fromkeys(range(1, holders), [1])
+
+
 def test_sections_find_what_comparing_every_pair_of_whole_documents_finds(spark):
     draw, rows, seen, expected = random.Random(6), [], set(), {}
     for doc_id in range(40):
