@@ -1,9 +1,10 @@
 """Deleting blocks of lines that a document has in common with an earlier one.
 
-A document is paired with the earliest holder of each of its rare lines, never with all holders,
-so a group of n copies gives n - 1 pairs. Each pair is aligned by patience diff on line hashes,
-and the later document loses the aligned blocks. One more linear pass aligns the blocks that were
-moved or pasted twice, which a diff leaves out. The earliest copy of a line always stays.
+A document is paired with the earliest holder of each of its rare lines and of each shortest run
+of lines that is long enough to delete, never with all holders, so a group of n copies gives n - 1
+pairs. Each pair is aligned by patience diff on line hashes, and the later document loses the
+aligned blocks. One more pass finds the blocks that were moved or pasted twice, which a diff
+leaves out. The earliest copy of a line always stays.
 """
 
 from bisect import bisect_left
@@ -12,14 +13,18 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnledger.llm.arrays import bounds_of, mixed, ranges
 from churnledger.llm.tasks import Batches, map_batches, salt, settle, texts_of
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _PAIRS_AT_ONCE = 512
+_SECTIONS_AT_ONCE = 1024
+_RUNS = "doc_id long, section int, hash long, is_block boolean"
 
 
 @dataclass(frozen=True)
@@ -27,9 +32,8 @@ class OverlapRule:
     """Which documents are aligned, and which of their common blocks are deleted.
 
     A line is rare if at most `rare_documents` have it, and one shared rare line pairs two
-    documents. More frequent lines pair them once they add up to `block_chars` or to half of the
-    later one. A block goes if it has `block_chars` or is the whole document, since shorter ones
-    coincide by chance.
+    documents. A block goes if it has `block_chars` or is the whole document, since shorter ones
+    coincide by chance. Such a block also pairs documents, however many hold it or its lines.
 
     A long document is aligned in sections of `section_lines`, each with its two neighbours, so
     that a document with very many partners is not sent whole to each of them.
@@ -39,6 +43,11 @@ class OverlapRule:
     block_chars: int = 50
     section_lines: int = 256
 
+    @property
+    def section_length(self) -> int:
+        """Lines that are not blank in a section: enough for a block to end in the next one."""
+        return max(self.section_lines, self.block_chars)
+
 
 def remove_shared_blocks(docs: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """For each row of `docs`: `doc_id`, `n_lines`, `n_removed`, `removed_lines` and `text`.
@@ -126,48 +135,46 @@ def _with_kept_text(docs: DataFrame, rule: OverlapRule) -> DataFrame:
 
 def _removals(texts: DataFrame, rule: OverlapRule) -> DataFrame:
     """The `removed_lines` of each document that loses any."""
-    sections = settle(_sections(texts, rule.section_lines))
+    sections = settle(_sections(texts, rule.section_length))
     pairs = settle(_overlapping_pairs(sections, rule)).withColumn("salt", salt("doc_id"))
     source = ["source_id", "source_section"]
     sources = sections.select("doc_id", "section", "hashes").toDF(*source, "earlier")
     sources = pairs.select(*source, "salt").distinct().join(sources, source)
     sides = pairs.join(sources, [*source, "salt"]).join(sections, ["doc_id", "section"])
-    sides = sides.select("doc_id", "doc_chars", "first_line", "earlier", "hashes", "sizes")
+    sides = sides.select("doc_id", "doc_chars", "earlier", "hashes", "sizes", "numbers")
     blocks = map_batches(sides, _align, "doc_id long, first int, last int", rule=rule)
     lines = blocks.select("doc_id", F.explode(F.sequence("first", "last")).alias("line"))
     return lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
 
 
 def _sections(texts: DataFrame, length: int) -> DataFrame:
-    """The hashes (null if blank) and sizes of the lines of each section and its neighbours."""
+    """Hashes, sizes and numbers of the lines of each section and its neighbours, without blanks."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    numbers = F.transform("lines", lambda line, at: F.when(line != "", at + 1))
+    filled = F.array_remove("lines", "")
     lines = texts.select("doc_id", trimmed.alias("lines")).select(
         "doc_id",
-        F.transform("lines", lambda line: F.when(line != "", F.xxhash64(line))).alias("hashes"),
-        F.transform("lines", lambda line: F.length(line)).alias("sizes"),
+        F.transform(filled, lambda line: F.xxhash64(line)).alias("hashes"),
+        F.transform(filled, lambda line: F.length(line)).alias("sizes"),
+        F.array_compact(numbers).alias("numbers"),
     )
     chars = F.aggregate("sizes", F.lit(0), lambda total, size: total + size)
     lines = lines.withColumn("doc_chars", chars).dropDuplicates(["doc_id"])
-    numbers = F.sequence(F.lit(0), ((F.size("sizes") - 1) / length).cast("int"))
+    last = (F.greatest(F.size("sizes") - 1, F.lit(0)) / length).cast("int")
     first = F.greatest(F.col("section") - 1, F.lit(0)) * length + 1
-    return lines.withColumn("section", F.explode(numbers)).withColumns(
-        {
-            "first_line": first,
-            "hashes": F.slice("hashes", first, 3 * length),
-            "sizes": F.slice("sizes", first, 3 * length),
-        }
+    return lines.withColumn("section", F.explode(F.sequence(F.lit(0), last))).withColumns(
+        {name: F.slice(name, first, 3 * length) for name in ("hashes", "sizes", "numbers")}
     )
 
 
 def _overlapping_pairs(sections: DataFrame, rule: OverlapRule) -> DataFrame:
-    own_start = F.col("section") * rule.section_lines + 2 - F.col("first_line")
-    own = F.slice(F.arrays_zip("hashes", "sizes"), own_start, rule.section_lines)
-    lines = (
-        sections.select("doc_id", "section", "doc_chars", F.inline(own).alias("hash", "size"))
-        .where(F.col("hash").isNotNull())
-        .withColumn("salt", salt("doc_id"))
-    )
-    holders = lines.groupBy("hash", "doc_id", "salt").agg(F.min("section").alias("section"))
+    # The shapes of short documents are bounded by the square of `block_chars`, not by the corpus.
+    short = sections.where(F.col("doc_chars") < rule.block_chars)
+    shapes = short.select(F.size("sizes") * rule.block_chars + F.col("doc_chars")).distinct()
+    options = {"rule": rule, "short_shapes": [row[0] for row in shapes.collect()]}
+    runs = map_batches(sections.drop("numbers"), _key_runs, _RUNS, **options)
+    runs = runs.withColumn("salt", salt("doc_id"))
+    holders = runs.groupBy("hash", "doc_id", "salt").agg(F.min("section").alias("section"))
     shared = (
         holders.groupBy("hash")
         .agg(
@@ -179,18 +186,52 @@ def _overlapping_pairs(sections: DataFrame, rule: OverlapRule) -> DataFrame:
         .where(F.col("holders") > 1)
         .withColumn("salt", F.explode("salts"))
     )
-    enough = F.least(F.lit(rule.block_chars), F.max("doc_chars") / 2)
-    overlap = (F.min("holders") <= rule.rare_documents) | (F.sum("size") >= enough)
+    # Settling frees the shuffles of the count before the join shuffles the runs again.
     return (
-        lines.join(shared, ["hash", "salt"])
+        runs.join(settle(shared.drop("salts")), ["hash", "salt"])
         .where(F.col("doc_id") > F.col("source_id"))
-        .groupBy("doc_id", "section", "source_id", "source_section")
-        .agg(overlap.alias("overlap"))
-        .where("overlap")
-        .drop("overlap")
+        .where((F.col("holders") <= rule.rare_documents) | F.col("is_block"))
+        .select("doc_id", "section", "source_id", "source_section")
+        .distinct()
     )
 
 
+def _key_runs(batches: Batches, rule: OverlapRule, short_shapes: Sequence[int]) -> Batches:
+    for batch in batches:
+        for start in range(0, len(batch), _SECTIONS_AT_ONCE):
+            yield from _runs_of(batch.slice(start, _SECTIONS_AT_ONCE), rule, short_shapes)
+
+
+def _runs_of(sections: pa.RecordBatch, rule: OverlapRule, short_shapes: Sequence[int]) -> Batches:
+    """Hashes of each section's own lines, and of those runs from them that cover every block.
+
+    These are the shortest runs of `block_chars` from and to each line; any two long neighbours,
+    for the blank lines between them; and runs with the lines and characters of a short document.
+    """
+    hashes, sizes = (sections[name].flatten().to_numpy() for name in ("hashes", "sizes"))
+    counts = sections["sizes"].value_lengths().to_numpy()
+    rows, ends = np.repeat(np.arange(len(sections)), counts), np.repeat(np.cumsum(counts), counts)
+    places = ranges(np.where(sections["section"].to_numpy(), -rule.section_length, 0), counts)
+    firsts = np.flatnonzero((places >= 0) & (places < rule.section_length))
+    doc_chars, before, least = sections["doc_chars"].to_numpy(), bounds_of(sizes), rule.block_chars
+    keys, width = hashes[firsts], 1
+    while len(firsts):
+        lasts = firsts + width - 1
+        chars = before[lasts + 1] - before[firsts]
+        needs_first, needs_last = chars - sizes[firsts] < least, chars - sizes[lasts] < least
+        may_be_whole = np.isin(width * least + chars, short_shapes)
+        keyed = np.where(chars < least, may_be_whole, needs_first | needs_last | (width == 2))
+        keyed |= width == 1
+        is_block = chars >= doc_chars[rows[firsts]].clip(max=least)
+        holders = sections.select(["doc_id", "section"]).take(rows[firsts[keyed]])
+        holders = holders.append_column("hash", pa.array(keys[keyed]))
+        yield holders.append_column("is_block", pa.array(is_block[keyed]))
+
+        grows = needs_first & (lasts + 1 < ends[firsts])
+        keys = mixed(keys[grows]).view(np.int64) + hashes[lasts[grows] + 1]
+        firsts, width = firsts[grows], width + 1
+
+
 def _align(batches: Batches, rule: OverlapRule) -> Batches:
     schema = pa.schema({"doc_id": pa.int64(), "first": pa.int32(), "last": pa.int32()})
     for batch in batches:
@@ -205,30 +246,28 @@ def _align(batches: Batches, rule: OverlapRule) -> Batches:
 
 def _common_blocks(pair: dict, least_chars: int) -> Iterator[tuple[int, int]]:
     """The first and last line, in the later document, of each aligned block that is long enough."""
-    earlier = [line for line in pair["earlier"] if line is not None]
-    places = [at for at, line in enumerate(pair["hashes"]) if line is not None]
-    later = [pair["hashes"][at] for at in places]
-    aligned = _with_moved_lines(earlier, later, patience_diff(earlier, later))
-    steps = [((i - n, j - n), places[j]) for n, (i, j) in enumerate(aligned)]
-    for _, block in groupby(steps, key=lambda step: step[0]):
-        lines = [at for _, at in block]
-        if sum(pair["sizes"][at] for at in lines) >= least_chars:
-            yield pair["first_line"] + lines[0], pair["first_line"] + lines[-1]
-
-
-def _with_moved_lines(
-    earlier: list, later: list, aligned: Sequence[tuple[int, int]]
-) -> Iterator[tuple[int, int]]:
-    """The alignment and the common lines that it lacks, in the order of `later`.
-
-    Such a line continues the run before it if it can, or else starts one where it first occurs.
+    earlier, later = pair["earlier"], pair["hashes"]
+    steps = [((i - n, j - n), j) for n, (i, j) in enumerate(patience_diff(earlier, later))]
+    blocks = ([j for _, j in block] for _, block in groupby(steps, key=lambda step: step[0]))
+    for start, stop in _longest_runs(earlier, later, {block[0]: block[-1] + 1 for block in blocks}):
+        if sum(pair["sizes"][start:stop]) >= least_chars:
+            yield pair["numbers"][start], pair["numbers"][stop - 1]
+
+
+def _longest_runs(earlier: list, later: list, aligned: dict[int, int]) -> Iterator[tuple[int, int]]:
+    """The start and stop of every run of `later` that `earlier` holds and no longer one contains.
+
+    `aligned` has the stop for the start of each run that is known already. The others are found
+    by substring search, with one letter for each distinct line.
     """
-    sources = {j: i for i, j in aligned}
-    first_places = {earlier[i]: i for i in reversed(range(len(earlier)))}
-    for j, line in enumerate(later):
-        if line not in first_places:
+    letters = {line: chr(n) for n, line in enumerate(set(earlier), start=1)}
+    held = "".join(map(letters.get, earlier))
+    sought, stop = "".join(letters.get(line, "\0") for line in later), 0
+    for start, line in enumerate(later):
+        if line not in letters:
             continue
-        if j not in sources:
-            onward = sources.get(j - 1, len(earlier)) + 1
-            sources[j] = onward if earlier[onward : onward + 1] == [line] else first_places[line]
-        yield sources[j], j
+        reached, stop = stop, max(stop, aligned.get(start, start + 1))
+        while stop < len(later) and sought[start : stop + 1] in held:
+            stop += 1
+        if stop > reached:
+            yield start, stop

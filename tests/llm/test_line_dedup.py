@@ -90,6 +90,41 @@ def test_a_block_goes_however_many_documents_hold_it(spark, holders):
     assert removed(spark, rows) == dict.fromkeys(range(1, holders), [1])
 
 
+@pytest.mark.parametrize("width", [5, 20, 100])
+def test_copies_go_although_each_line_first_occurs_in_another_document(spark, width):
+    block = [letter * width for letter in "abcd"]
+    scattered = [(n, f"{prose(n, 60)}\n{line}") for n, line in enumerate(block)]
+    copies = [(n, "\n\n".join(block)) for n in range(11, 1011)]
+    first = (10, "\n".join([*block, prose(10, 60)]))
+    assert removed(spark, [*scattered, first, *copies]) == {
+        **({10: [1, 2, 3, 4]} if width == 100 else {}),
+        **dict.fromkeys(range(11, 1011), [1, 2, 3, 4, 5, 6, 7]),
+    }
+
+
+def test_a_block_goes_however_many_blank_lines_it_spans(spark):
+    rows = [(1, "a" * 30 + "\n" * 1000 + "b" * 30), (2, f"{'a' * 30}\n{'b' * 30}\n{lines('c')}")]
+    assert removed(spark, rows) == {2: [1, 2]}
+
+
+@pytest.mark.parametrize("section_lines", [4, 256])
+def test_frequent_lines_lose_what_looking_up_every_run_finds(spark, section_lines):
+    draw, rows, seen, expected = random.Random(7), [], set(), {}
+    stock = ["x" * size for size in (0, 0, 1, 2, 7, 12, 19, 24, 25, 26, 49, 50, 80)]
+    for doc_id in range(150):
+        given = draw.choices(stock, k=draw.choice([1, 2, 3, 4, 10, 30, 200]))
+        rows.append((doc_id, "\n".join(given)))
+        numbers = [n for n, line in enumerate(given, start=1) if line]
+        sizes = tuple(len(line) for line in given if line)
+        runs = {(a, b): sizes[a:b] for a, b in combinations(range(len(sizes) + 1), 2)}
+        least = min(50, sum(sizes))
+        blocks = [span for span, run in runs.items() if run in seen and sum(run) >= least]
+        if gone := {n for a, b in blocks for n in range(numbers[a], numbers[b - 1] + 1)}:
+            expected[doc_id] = sorted(gone)
+        seen.update(runs.values())
+    assert removed(spark, rows, section_lines=section_lines) == expected
+
+
 def test_sections_find_what_comparing_every_pair_of_whole_documents_finds(spark):
     draw, rows, seen, expected = random.Random(6), [], set(), {}
     for doc_id in range(40):
