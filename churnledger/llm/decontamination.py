@@ -2,8 +2,8 @@
 
 By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least
 m + 1 - q(k + 1) q-grams with the text, on at most k + 1 neighbouring diagonals (Rasmussen, Stoye
-and Myers, 2006). Shared q-grams are counted in overlapping bands of diagonals, the bands that
-reach that bound are kept, and a banded alignment decides. The filter loses no match.
+and Myers, 2006). Shared q-grams are counted in a window that slides along overlapping bands of
+diagonals, and where they reach that bound a banded alignment decides. The filter loses no match.
 
 Tasks index the benchmark in blocks of bounded size, and store those in the shared folder. The
 corpus is then read once and never shuffled: each task holds its text against one block at a time.
@@ -41,6 +41,7 @@ _MATCHES = "doc_id long, item_id long, coverage double, edits long"
 _SPACE, _BORDER = ord(" "), 0
 _TEXT_AT_ONCE = 1 << 20
 _HITS_AT_ONCE = 1 << 18
+_ALIGNED_AT_ONCE = 1 << 12
 # A task searches so many slices of text in one block of the index before it loads the next.
 _SLICES_PER_LOAD = 8
 _STORED_ROW_BYTES = 1 << 18
@@ -54,11 +55,11 @@ class MatchRule:
     item is cut into passages of `passage_chars` that start every `stride` characters, and a
     passage leaks if a document has it with at most `max_edits` characters inserted, deleted or
     replaced. A shorter item is one passage with a smaller budget in proportion. An item shorter
-    than one q-gram is no evidence and matches nothing.
+    than one q-gram is no evidence and matches nothing. Only a `stride` of 1 finds every excerpt.
     """
 
     passage_chars: int = 64
-    stride: int = 16
+    stride: int = 1
     max_edits: int = 4
     q: int = 11
 
@@ -137,14 +138,16 @@ class PassageIndex:
 
         slack = (sizes - rule.passage_chars).clip(min=0)
         self.passage_counts = np.where(sizes < rule.q, 0, 1 - -slack // rule.stride)
-        self.items = np.repeat(np.arange(len(items)), self.passage_counts)
+        self.items = np.repeat(np.arange(len(items), dtype=np.int32), self.passage_counts)
         offsets = rule.stride * ranges(np.zeros_like(sizes), self.passage_counts)
-        self.starts = starts[self.items] + np.minimum(offsets, slack[self.items])
-        self.sizes = sizes[self.items].clip(max=rule.passage_chars)
-        self.stops = self.starts + self.sizes
+        self.starts = (starts[self.items] + np.minimum(offsets, slack[self.items])).astype(np.int32)
+        # The passages of an item share one size, budget and bound, so those are kept by item.
+        self.sizes = sizes.clip(max=rule.passage_chars).astype(np.int32)
+        self.stops = self.starts + self.sizes[self.items]
         in_proportion = self.sizes * rule.max_edits // rule.passage_chars
         self.budgets = np.minimum(in_proportion, self.sizes // rule.q - 1)
         self.bounds = self.sizes + 1 - rule.q * (self.budgets + 1)
+        self.least_bound = self.bounds[sizes >= rule.q].min(initial=rule.passage_chars)
 
         places = ranges(starts, (sizes - rule.q + 1).clip(min=0))
         grams = _gram_hashes(self.chars, rule.q)[places]
@@ -159,16 +162,29 @@ class PassageIndex:
 
     def search(self, texts: SearchedTexts) -> np.ndarray:
         """Rows of text number, passage and least edit distance, in order, for every leak."""
-        chars, ends = texts.chars, texts.ends
-        found = np.empty((0, 3), np.int64)
+        return np.concatenate(list(self.search_in_parts(texts)))
+
+    def search_in_parts(self, texts: SearchedTexts) -> Iterator[np.ndarray]:
+        """The rows of `search`, for a few whole texts at a time."""
+        bordered = np.pad(texts.chars, 1, constant_values=_BORDER)
+        ends, found = texts.ends + self.rule.band_step, [np.empty((0, 3), np.int64)]
         for in_text, in_items in self._shared_grams(texts.grams):
-            passages, diagonals = self._bands_meeting_bound(in_text, in_items)
-            if len(passages):
-                edits, stops = self._align(chars, passages, diagonals)
-                matches = np.stack([np.searchsorted(ends + self.rule.band_step, stops), passages])
-                matches = np.vstack([matches, edits]).T[edits <= self.budgets[passages]]
-                found = np.unique(np.concatenate([found, matches]), axis=0)
-        return found[runs(found[:, 0] * len(self.starts) + found[:, 1])[0]]
+            candidates = np.stack(self._bands_meeting_bound(in_text, in_items))
+            for start in range(0, candidates.shape[1], _ALIGNED_AT_ONCE):
+                passages, diagonals = candidates[:, start : start + _ALIGNED_AT_ONCE]
+                edits, stops = self._align(bordered, passages, diagonals)
+                matches = np.stack([np.searchsorted(ends, stops), passages, edits], axis=1)
+                found.append(matches[edits <= self.budgets[self.items[passages]]])
+            matches = np.concatenate(found)
+            keys = matches[:, 0] * len(self.starts) + matches[:, 1]
+            order = np.lexsort([matches[:, 2], keys])
+            matches = matches[order[runs(keys[order])[0]]]
+            # No later match stops more than a band's width before this lot's first hit.
+            open_text = np.searchsorted(ends, in_text[0] - 2 * self.rule.band_step)
+            finished = np.searchsorted(matches[:, 0], open_text)
+            yield matches[:finished]
+            found = [matches[finished:]]
+        yield found[0]
 
     def _shared_grams(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of shared q-grams in text and items, in lots that overlap by a match."""
@@ -193,25 +209,30 @@ class PassageIndex:
         # Counting over all passages at once first sheds the scattered chance hits.
         counts = np.append(np.bincount(strips), 0)
         fullest_band = counts[strips] + np.maximum(counts[strips - 1], counts[strips + 1])
-        crowded = fullest_band >= self.bounds.min()
-        strips, in_items = strips[crowded], in_items[crowded]
+        crowded = fullest_band >= self.least_bound
+        strips, in_items = strips[crowded], in_items[crowded].astype(np.int32)
 
+        # A hit counts for a range of passages, so a band's count changes only at the ends of those.
         first = np.searchsorted(self.stops, in_items + self.rule.q)
-        holders = (np.searchsorted(self.starts, in_items, "right") - first).clip(min=0)
-        keys = ranges(first, holders) * len(counts) + np.repeat(strips, holders)
-        keys, shared = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
-        passages, bands = np.divmod(keys, len(counts))
-        enough = shared >= self.bounds[passages]
-        return passages[enough], bands[enough] * step - origin
+        stop = np.searchsorted(self.starts, in_items, "right").clip(min=first)
+        span = len(self.starts) + 1
+        offsets = np.stack([strips, strips - 1]) * span
+        enters, leaves = np.sort(offsets + first, axis=None), np.sort(offsets + stop, axis=None)
+        edges = np.union1d(enters, leaves)
+        shared = np.searchsorted(enters, edges, "right") - np.searchsorted(leaves, edges, "right")
+        filled = np.flatnonzero(shared)
+        bands, passages = np.divmod(edges[filled], span)
+        enough = shared[filled] >= self.bounds[self.items[passages]]
+        lengths = np.diff(edges)[filled[enough]]
+        return ranges(passages[enough], lengths), np.repeat(bands[enough] * step - origin, lengths)
 
     def _align(
-        self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self, bordered: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The least edit distance of each passage within its band, and where that match stops."""
-        starts, sizes = self.starts[passages], self.sizes[passages]
+        starts, sizes = self.starts[passages], self.sizes[self.items[passages]]
         lanes = np.arange(2 * self.rule.band_step, dtype=np.int32)[:, None]
         corner = starts + diagonals
-        bordered = np.pad(chars, 1, constant_values=_BORDER)
         costs = np.zeros((len(lanes), len(passages)), np.int32)
         for row in range(sizes.max()):
             opposite = bordered.take(corner + (row + 1) + lanes, mode="clip")
@@ -261,11 +282,12 @@ def _search(batches: Batches, index_folder: str, rule: MatchRule) -> Batches:
     ]:
         for passages in map(load, blocks):
             for doc_ids, texts in held:
-                yield _leaks(doc_ids, texts, passages)
+                for matches in passages.search_in_parts(texts):
+                    yield _leaks(doc_ids, matches, passages)
 
 
-def _leaks(doc_ids: pa.Array, texts: SearchedTexts, passages: PassageIndex) -> pa.RecordBatch:
-    rows, found, edits = passages.search(texts).T
+def _leaks(doc_ids: pa.Array, matches: np.ndarray, passages: PassageIndex) -> pa.RecordBatch:
+    rows, found, edits = matches.T
     items = passages.items[found]
     firsts, counts = runs(rows * len(passages.item_ids) + items)
     return pa.record_batch(

@@ -65,6 +65,18 @@ def test_the_filter_loses_no_match_and_the_alignment_adds_none(monkeypatch, rule
     assert index.search(SearchedTexts(texts, rule)).tolist() == expected
 
 
+@pytest.mark.parametrize("edits", [0, 4])
+def test_an_excerpt_is_found_wherever_it_starts_in_the_item(edits):
+    item = "".join(random.Random(8).choices("abcdefghijklmnop", k=200))
+    excerpts = [list(item[start : start + 64]) for start in range(137)]
+    # Made up for the test: random letters, some of them corrupted on purpose.
+    for excerpt in excerpts:
+        excerpt[10 : 11 * edits : 11] = "z" * edits
+    texts = SearchedTexts(["".join(excerpt) for excerpt in excerpts], MatchRule())
+    found = PassageIndex([(1, item)], MatchRule()).search(texts)
+    assert set(found[:, 0]) == set(range(137))
+
+
 def test_a_passage_split_between_two_documents_is_no_match():
     item = prose("split", 12)[:64].strip()
     halves = SearchedTexts([item[:32], item[32:]], MatchRule())
