@@ -1,6 +1,6 @@
 """NumPy idioms that several operators share: runs, ranges and hashing."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -49,6 +49,12 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts end to end, and the bounds of each text among them."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    return points, bounds_of(np.fromiter(map(len, texts), np.int64, len(texts)))
+
+
 def segment_sums(values: np.ndarray, bounds: np.ndarray, dtype=np.int64) -> np.ndarray:
     """The sum of each of the segments that cover `values`; 0 for an empty one."""
     sums = np.zeros(len(bounds) - 1, dtype)

@@ -15,14 +15,19 @@ from churnledger.llm import (
     packing,
     quality,
     simhash,
+    spelling,
     substring_dedup,
+    token_alignment,
+    token_counting,
     top_k,
 )
 
-# The tokenizer that packing uses by default, in the folder TOKENIZER_DIR, and the id that it
-# puts after each document.
+# The tokenizer that packing and counting use by default, in the folder TOKENIZER_DIR, and the id
+# that packing puts after each document.
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 2
+# The two tokenizers that are aligned by default, in the same folder.
+A_TOKENIZER_NAME, B_TOKENIZER_NAME = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,9 +35,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def default_tokenizer() -> str:
-    """The path of the default tokenizer."""
-    return str(Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_NAME)
+def default_tokenizer(name: str = TOKENIZER_NAME) -> str:
+    """The path of a tokenizer in the default folder."""
+    return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 
 
 def language_model_scores(
@@ -148,3 +153,38 @@ def formatted_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     transcripts = read_table(spark, data_dir, "transcripts")
     return chat.fit(transcripts).format(transcripts.drop("openings"))
+
+
+def spelling_variants(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_length: int = 6,
+    min_count: int = 5,
+    dominance: float = 5,
+) -> DataFrame:
+    """Give each word the far more frequent word one edit away, if any, and its group's root."""
+    words = spelling.words_of(read_table(spark, data_dir, "documents"))
+    return spelling.group_variants(spelling.count_words(words, min_length, min_count), dominance)
+
+
+def tokenizer_alignments(
+    spark: SparkSession, data_dir: str, *, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """Align two tokenizers on every document, score its links, and digest its groups."""
+    scored = token_alignment.score_alignments(
+        read_table(spark, data_dir, "documents"),
+        a_file or default_tokenizer(A_TOKENIZER_NAME),
+        b_file or default_tokenizer(B_TOKENIZER_NAME),
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return scored.withColumn("groups_sha256", digest).drop("groups")
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None, limit: int = 2048
+) -> DataFrame:
+    """Count every document's bytes and tokens, and flag those with more tokens than `limit`."""
+    docs = read_table(spark, data_dir, "documents")
+    counts = token_counting.count_tokens(docs, tokenizer_file or default_tokenizer())
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)

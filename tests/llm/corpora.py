@@ -8,7 +8,8 @@ DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row lines salt pool spans section hashes fingerprint component_id n_removed removed_lines "
-    "keep quality_score draw items best count node"
+    "keep quality_score draw items best count node word n path block groups links n_best count_sum "
+    "n_bytes n_tokens"
 ).split()
 
 
@@ -21,6 +22,18 @@ def prose(seed, words, line_words=None):
     return "\n".join(" ".join(made[n : n + step]) for n in range(0, words, step))
 
 
+def jumble(seed, pieces):
+    """A repeatable text of whatever tokenizers treat specially, in any order."""
+    stock = [
+        *" \n\t\r\x0b\x0c\x00\x1c\x7f\x85\u00a0\u1680\u180e\u2003\u2028\u200b\u3000\ufeff",
+        *[" "] * 12,
+        *"the The THE it 's 'S 'll n't aaaa aaaaa 7 2024 ½ ² ... ;) -- = ' \" ’ € ©".split(),
+        *"é e\u0301 \u0301 İ ΟΔΟΣ ß ﬁ Å мир 漢字 한글 \u1112\u1161 😀 👩\u200d💻 \U000e0041".split(),
+        *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| |> <s> </s> <unk> <0x41> </w>".split(),
+    ]
+    return "".join(random.Random(seed).choices(stock, k=pieces))
+
+
 def documents(spark, rows, partitions=3):
     """A table of (doc_id, text) rows, with extra columns whose names clash."""
     table = spark.createDataFrame(list(rows), DOCUMENTS).coalesce(partitions)
