@@ -96,9 +96,9 @@ def test_groups_as_lists_of_ids(spark):
 
 
 def test_all_pairs_that_tie_for_a_b_id_are_best(spark):
-    _, links = plain_alignment("漢")
+    _, links = plain_alignment("😀")
     assert len({b_id for _, b_id in links}) < len(set(links)) == len(links)
-    counts = token_alignment.link_counts(documents(spark, [(1, "漢"), (1, "漢")]), *FILES)
+    counts = token_alignment.link_counts(documents(spark, [(1, "😀"), (1, "😀")]), *FILES)
     assert rows_of(counts) == sorted((*link, 2, True) for link in links)
 
 
