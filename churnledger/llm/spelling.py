@@ -43,7 +43,7 @@ def words_of(docs: DataFrame, letters: str = LETTERS) -> DataFrame:
 
 
 def count_words(words: DataFrame, min_length: int = 6, min_count: int = 5) -> DataFrame:
-    """Each `word` of at least `min_length` code points and `min_count` rows, with that count `n`."""
+    """Each `word` of at least `min_length` code points and `min_count` rows, with its count `n`."""
     counts = words.groupBy("word").agg(F.count("*").alias("n"))
     return counts.where((F.length("word") >= max(min_length, 1)) & (F.col("n") >= min_count))
 

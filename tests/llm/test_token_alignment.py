@@ -1,9 +1,9 @@
 """Pointer jumping and corpus-wide link counts, against plain loops over whole texts."""
 
-import hashlib
 import random
 from collections import Counter
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -110,5 +110,5 @@ def test_an_empty_table_and_one_without_any_token(spark, rows):
 
 def test_the_job_on_the_sample(spark, sample_data):
     expected = plain_scores(duck(sample_data).sql("SELECT doc_id, text FROM documents").fetchall())
-    digested = [(*row, text and hashlib.sha256(text.encode()).hexdigest()) for *row, text in expected]
+    digested = [(*row, text and sha256(text.encode()).hexdigest()) for *row, text in expected]
     assert rows_of(jobs.tokenizer_alignments(spark, sample_data)) == digested
