@@ -1,4 +1,4 @@
-"""Calendar months as integers.
+"""Calendar months and moments as integers.
 
 Rows are grouped by month number (year x 12 + month - 1), which is cheap to hash and to step
 through. The text label is made once per result row.
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from churnledger.functions.numbers import quotient
 
+SECOND, HOUR, DAY = 10**6, 3600 * 10**6, 86_400 * 10**6
+
 
 def month_of(day: Column | str) -> Column:
     """The month number of a date or timestamp column."""
@@ -46,3 +48,18 @@ def month_label(month: Column) -> Column:
 def quarter_label(day: Column | str) -> Column:
     """The quarter of a date, like 2024-Q1."""
     return F.date_format(day, "yyyy-'Q'Q")
+
+
+def micros_of(moment: Column) -> Column:
+    """The microseconds from 1970 to a date or a timestamp, whatever the session's time zone."""
+    seconds = (moment.cast("timestamp_ntz") - _epoch()).cast("decimal(18, 6)")
+    return (seconds * SECOND).cast("long")
+
+
+def moment_at(micros: Column) -> Column:
+    """The timestamp without a zone that lies so many microseconds after 1970."""
+    return _epoch() + micros * F.expr("INTERVAL 1 MICROSECOND")
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

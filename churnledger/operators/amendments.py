@@ -37,10 +37,11 @@ def newer_changes(changes: DataFrame, book: DataFrame) -> DataFrame:
     )
 
 
-def history(changes: DataFrame) -> DataFrame:
+def history(changes: DataFrame, *details: str) -> DataFrame:
     """The periods in which each subscription's fee, status and cancellation date held.
 
-    A change that alters none of the three extends the period, and a delete closes it.
+    A change that alters none of the three extends the period, and a delete closes it. `details`
+    names further columns to take from the change that opened the period.
     """
     tracked = ["monthly_fee", "status", "cancellation_date"]
     state = F.struct("is_delete", *tracked)
@@ -57,6 +58,7 @@ def history(changes: DataFrame) -> DataFrame:
     return periods.where(~F.col("is_delete")).select(
         "subscription_id",
         F.col("version").cast("int"),
+        *details,
         F.col("changed_at").alias("valid_from"),
         "valid_to",
         *tracked,

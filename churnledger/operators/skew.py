@@ -46,17 +46,23 @@ def sample_shares(rows: DataFrame) -> Sample | None:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that picks out the hot keys, about MAX_SHARES at most; None without any."""
-    sample = sample_shares(rows.select(*keys))
-    if sample is None:
-        return None
     # A single id is tested by value, which Parquet scans can use. Other keys go by their hash.
-    is_id = [kind for _, kind in sample.rows.dtypes] == ["bigint"]
+    keyed = rows.select(*keys)
+    is_id = [kind for _, kind in keyed.dtypes] == ["bigint"]
     key = F.col(keys[0]) if is_id else F.xxhash64(*keys)
-    counts = sample.rows.groupBy(key).count()
-    hot = {row[0] for row in counts.where(F.col("count") >= sample.per_share).collect()}
+    hot = hot_values(keyed, key)
     return is_among(key, hot) if hot else None
 
 
+def hot_values(rows: DataFrame, key: Column) -> set:
+    """The values of a key that fill a share of the rows, about MAX_SHARES at most."""
+    sample = sample_shares(rows)
+    if sample is None:
+        return set()
+    counts = sample.rows.groupBy(key).count()
+    return {row[0] for row in counts.where(F.col("count") >= sample.per_share).collect()}
+
+
 def is_among(key: Column, values: set) -> Column:
     """Whether the key is one of the values, which may hold None. Parquet scans can use the test."""
     listed = key.isin(sorted(values - {None}))
@@ -74,7 +80,13 @@ def lookup(
     """
     if all(map(_fits_broadcast, tables)):
         return left_join(rows, *tables, on=on)
-    is_hot = find_hot_keys(sampled or rows, on)
+    return lookup_apart(rows, *tables, on=on, is_hot=find_hot_keys(sampled or rows, on))
+
+
+def lookup_apart(
+    rows: DataFrame, *tables: DataFrame, on: Sequence[str], is_hot: Column | None
+) -> DataFrame:
+    """Like `lookup`, for a bounded set of hot keys that is known already, as a stream's must be."""
     if is_hot is None:
         return left_join(rows, *tables, on=on)
     matches = [F.broadcast(table.where(is_hot)) for table in tables]
@@ -96,6 +108,18 @@ def left_join(rows: DataFrame, *tables: DataFrame, on: Sequence[str]) -> DataFra
     return rows
 
 
+def one_lane(is_hot: Column | None, lanes: int, *row_id: str) -> Column:
+    """For a many-to-many join: an extra key that deals the rows of hot keys among the lanes."""
+    lane = F.pmod(F.hash(*row_id), F.lit(lanes))
+    return F.lit(0) if is_hot is None else F.when(is_hot, lane).otherwise(0)
+
+
+def every_lane(is_hot: Column | None, lanes: int) -> Column:
+    """For the other side of that join: repeats the rows of hot keys in every lane."""
+    last = F.lit(0) if is_hot is None else F.when(is_hot, lanes - 1).otherwise(0)
+    return F.explode(F.sequence(F.lit(0), last))
+
+
 def within_keys(
     rows: DataFrame,
     keys: Sequence[str],

@@ -2,16 +2,21 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnledger import rules
-from churnledger.functions.dates import month_label, month_of
-from churnledger.functions.numbers import flag
+from churnledger.functions.dates import DAY, HOUR, SECOND, micros_of, month_label, month_of
+from churnledger.functions.numbers import clamp, flag, ratio
 from churnledger.functions.terms import filled
+from churnledger.operators.intervals import overlap_join, overlap_totals
 from churnledger.operators.percentiles import percentile, rank_values
 from churnledger.operators.series import stack
 from churnledger.operators.skew import lookup
+from churnledger.sources.workspace import materialize
+
+# A resolution time beyond this outlasts any calendar, and is cut here before it can overflow.
+LONGEST_HOURS = 10**8
 
 
 def resolution_report(tickets: DataFrame, repeat_days: int = 14) -> DataFrame:
@@ -82,3 +87,63 @@ def churn_after_ticket(
         )
         .withColumn("loss_rate", F.col("lost_customers") / F.col("customers"))
     )
+
+
+def open_spans(tickets: DataFrame, window_end: date = rules.WINDOW_END) -> DataFrame:
+    """When each ticket was open, as `start` and `stop` in microseconds, through `window_end`.
+
+    A ticket opens at the start of its day. One that is not marked resolved never closes, and a
+    resolved one without a positive resolution time is never open.
+    """
+    start = micros_of(F.col("created_date"))
+    hours = clamp(F.coalesce("resolution_time_hours", F.lit(0)), 0, LONGEST_HOURS)
+    seconds = F.round(hours.cast("decimal(27, 18)") * (HOUR // SECOND)).cast("long")
+    stop = F.least(F.when(F.col("resolved_flag"), start + seconds * SECOND), _end_of(window_end))
+    return tickets.where(filled("customer_id", "created_date")).select(
+        "ticket_id", "customer_id", start.alias("start"), stop.alias("stop")
+    )
+
+
+def open_by_period(
+    periods: DataFrame, tickets: DataFrame, window_end: date = rules.WINDOW_END
+) -> DataFrame:
+    """Add to periods from valid_from to valid_to how their customer's tickets stood in them.
+
+    open_tickets were open at some time in the period, carried_in of them since before it, and
+    open_hours adds up how long. A ticket counts in every period that it overlaps.
+    """
+    start, stop = (micros_of(F.col(name)) for name in ("valid_from", "valid_to"))
+    spans = periods.withColumns({"start": start, "stop": F.least(stop, _end_of(window_end))})
+    totals = overlap_totals(spans, open_spans(tickets, window_end), ["customer_id"], "ticket_id")
+    return totals.select(
+        *periods.columns,
+        F.col("overlaps").alias("open_tickets"),
+        "carried_in",
+        ratio(F.col("shared"), F.lit(HOUR)).alias("open_hours"),
+    )
+
+
+def open_by_charge(
+    charges: DataFrame,
+    tickets: DataFrame,
+    window_end: date = rules.WINDOW_END,
+    cycle_days: int = rules.CYCLE_DAYS,
+) -> DataFrame:
+    """Each ticket with each charge in whose days of service it was open, and for how long.
+
+    `credit` is the part of the charge that paid for those hours.
+    """
+    start, shared = micros_of(F.col("payment_date")), F.col("stop") - F.col("start")
+    cycles = charges.withColumns({"start": start, "stop": start + cycle_days * DAY})
+    spans = materialize(open_spans(tickets, window_end).distinct())
+    return overlap_join(spans, materialize(cycles), ["customer_id"]).select(
+        "ticket_id",
+        "customer_id",
+        F.col("payment_date").alias("charge_date"),
+        (shared / HOUR).alias("open_hours"),
+        ratio(F.col("amount") * shared, F.lit(cycle_days * DAY)).alias("credit"),
+    )
+
+
+def _end_of(day: date) -> Column:
+    return micros_of(F.lit(day)) + DAY

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from churnledger import rules
-from churnledger.operators import installations, support
+from churnledger.operators import amendments, billing, installations, support
 from churnledger.operators.customers import with_early_tickets
 from churnledger.sources.tables import Tables
+from churnledger.sources.workspace import materialize
 
 
 def installation_sla(
@@ -62,3 +63,26 @@ def churn_after_ticket(
     tables = Tables.from_folder(spark, data_dir)
     tickets = tables.support_tickets
     return support.churn_after_ticket(tickets, tables.subscriptions, window_end, days)
+
+
+def tickets_open_by_terms(
+    spark: SparkSession, data_dir: str, *, window_end: date = rules.WINDOW_END
+) -> DataFrame:
+    """Show how many tickets were open, and for how long, in each period of a contract's terms."""
+    tables = Tables.from_folder(spark, data_dir)
+    history = amendments.history(tables.subscription_changes, "customer_id")
+    periods = history.select("subscription_id", "version", "customer_id", "valid_from", "valid_to")
+    return support.open_by_period(materialize(periods), tables.support_tickets, window_end)
+
+
+def service_credits(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_end: date = rules.WINDOW_END,
+    cycle_days: int = rules.CYCLE_DAYS,
+) -> DataFrame:
+    """Price the refund of each charge for the time in which a ticket of its customer was open."""
+    tables = Tables.from_folder(spark, data_dir)
+    charges = billing.schedule(tables, window_end, cycle_days)
+    return support.open_by_charge(charges, tables.support_tickets, window_end, cycle_days)
