@@ -5,13 +5,15 @@ loses the table. Here every write goes to a new folder, and a small numbered JSO
 last, names the folders that make up each table. Readers follow the newest such file, so after
 a stop they see the tables exactly as they were. One job writes to a store at a time.
 
-A table with a key is partitioned into buckets of key ranges. A change reads and rewrites only
-the buckets that it touches, and a reader has nothing to merge.
+A table with a key is partitioned into buckets of key ranges. A small change is added to a bucket
+as a layer, which readers lay over the older rows. A bucket is rewritten only when its layers have
+grown to a share of it, so what a stream writes stays in proportion to what it changes.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +28,11 @@ from churnledger.sources.workspace import cached, concurrently, output_folder, s
 BUCKETS_SETTING = "spark.churnledger.storeBuckets"
 # Runs of 2^12 neighbouring ids share a bucket, so a batch of recent ids touches few.
 RANGE_BITS = 12
+# A bucket is rewritten when its layers would come to this share of its other rows, or this many.
+LAYER_SHARE, MAX_LAYERS = 0.2, 32
 
-_BUCKET = "key_bucket"
+# A layer's rows carry the number of their commit, and a key left without rows gets one to say so.
+_BUCKET, _LAYER, _IS_GONE = "key_bucket", "_layer", "_is_gone"
 
 
 @dataclass(frozen=True)
@@ -78,6 +83,10 @@ class Store:
         table = self._state["tables"][name]
         return self._open(table, table["folders"] if near is None else _touched(table, near))
 
+    def schema(self, name: str) -> StructType:
+        """The columns of a committed table."""
+        return StructType.fromJson(self._state["tables"][name]["schema"])
+
     def paths(self, name: str) -> list[str]:
         """The folders of a committed table, oldest first."""
         return [f"{self.root}/{folder}" for folder in self._state["tables"][name]["folders"]]
@@ -129,8 +138,21 @@ class Store:
         return f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     def _open(self, table: Mapping, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+        def read(schema: StructType, chosen: Iterable[str]) -> DataFrame:
+            return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in chosen))
+
+        schema = StructType.fromJson(table["schema"])
+        layers = set(folders).intersection(table["layers"] if table.get("upserted") else ())
+        rows = read(schema, (folder for folder in folders if folder not in layers))
+        if not layers:
+            return rows
+        key, marks = table["key"], StructType().add(_LAYER, "integer").add(_IS_GONE, "boolean")
+        changes = read(StructType([*schema, *marks]), sorted(layers))
+        # The rows that an upsert wrote say whether they are gone. Appended ones replace nothing.
+        cuts = changes.dropna(subset=_IS_GONE).groupBy(*key).agg(F.max(_LAYER).alias("_cut"))
+        is_current = ~(F.col(_IS_GONE) | (F.col(_LAYER) < F.col("_cut"))).eqNullSafe(True)
+        parts = rows.join(cuts, key, "left_anti"), changes.join(cuts, key, "left").where(is_current)
+        return parts[0].select(*rows.columns).union(parts[1].select(*rows.columns))
 
     def _write(self, name: str, change: Change) -> dict:
         replaces = isinstance(change, DataFrame)
@@ -152,24 +174,38 @@ class Store:
                 "key": list(change.key),
                 "buckets": int(self.spark.conf.get(BUCKETS_SETTING, partitions)),
             }
-            return table | {"folders": self._write_buckets(name, table, change.rows)}
-
-        table, key = self._state["tables"][name], list(change.key)
-        with cached(change.rows) as rows:
-            replaced = (change.replaced or rows) if isinstance(change, Upsert) else None
-            touched = _touched(table, replaced or rows)
-            stored = self._open(table, touched)
-            if replaced:
-                stored = stored.join(replaced.select(*key), key, "left_anti")
-            written = self._write_buckets(name, table, rows.unionByName(stored))
-        return table | {"folders": sorted({*table["folders"], *written}.difference(touched))}
-
-    def _write_buckets(self, name: str, table: Mapping, rows: DataFrame) -> list[str]:
-        part = self.new_part(name)
+            sizes = self._write_buckets(name, table, change.rows)
+            return table | {"folders": sorted(sizes), "sizes": sizes, "layers": []}
+
+        table = {"sizes": {}, "layers": []} | self._state["tables"][name]
+        columns, is_upsert = change.rows.columns, isinstance(change, Upsert)
+        with cached(_as_layer(change, self.version + 1)) as layer:
+            added = dict(layer.groupBy(_bucket(table)).count().collect())
+            full = _due_for_rewriting(table, added)
+            old = [folder for folder in table["folders"] if _bucket_of(folder) in full]
+            stored, is_full = self._open(table, old), _bucket(table).isin(sorted(full))
+            if is_upsert:
+                stored = stored.join(layer.where(is_full), table["key"], "left_anti")
+            merged = layer.where(is_full & ~F.col(_IS_GONE).eqNullSafe(True)).select(*columns)
+            rows = layer.where(~is_full).unionByName(merged.unionByName(stored), True)
+            written = self._write_buckets(name, table, rows) if added else {}
+
+        folders = sorted({*table["folders"], *written}.difference(old))
+        layers, sizes = {*table["layers"], *written}, table["sizes"] | written
+        return table | {
+            "folders": folders,
+            "sizes": {folder: sizes.get(folder, 0) for folder in folders},
+            "layers": sorted(folder for folder in layers if _bucket_of(folder) not in full),
+            "upserted": is_upsert or table.get("upserted", False),
+        }
+
+    def _write_buckets(self, name: str, table: Mapping, rows: DataFrame) -> dict[str, int]:
+        """Write one folder for each bucket of the rows, and return how many each has."""
+        path = f"{self.root}/{(part := self.new_part(name))}"
         bucketed = rows.withColumn(_BUCKET, _bucket(table)).hint("rebalance", _BUCKET)
-        bucketed.write.parquet(f"{self.root}/{part}", partitionBy=_BUCKET)
-        names = Folder(self.spark, f"{self.root}/{part}").names()
-        return [f"{part}/{name}" for name in names if name.startswith(f"{_BUCKET}=")]
+        bucketed.write.parquet(path, partitionBy=_BUCKET)
+        sizes = self.spark.read.schema(bucketed.schema).parquet(path).groupBy(_BUCKET).count()
+        return {f"{part}/{_BUCKET}={bucket}": size for bucket, size in sizes.collect()}
 
     def _state_of(self, version: int) -> dict:
         if not version:
@@ -209,4 +245,26 @@ def _bucket(table: Mapping) -> Column:
 def _touched(table: Mapping, rows: DataFrame) -> list[str]:
     """The table's folders that may hold the keys of `rows`."""
     buckets = set(rows.agg(F.collect_set(_bucket(table))).first()[0])
-    return [folder for folder in table["folders"] if int(folder.rpartition("=")[2]) in buckets]
+    return [folder for folder in table["folders"] if _bucket_of(folder) in buckets]
+
+
+def _bucket_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _as_layer(change: Append | Upsert, version: int) -> DataFrame:
+    is_upsert, key = isinstance(change, Upsert), list(change.key)
+    rows = change.rows.withColumn(_IS_GONE, F.when(F.lit(is_upsert), False))
+    if is_upsert and change.replaced:
+        gone = change.replaced.select(*key).distinct().join(change.rows, key, "left_anti")
+        rows = rows.unionByName(gone.withColumn(_IS_GONE, F.lit(True)), allowMissingColumns=True)
+    return rows.withColumn(_LAYER, F.lit(version))
+
+
+def _due_for_rewriting(table: Mapping, added: Mapping[int, int]) -> set[int]:
+    """Of the buckets that are to get so many more rows, those that a new layer would overload."""
+    base, layered, depth, layers = Counter(), Counter(added), Counter(), set(table["layers"])
+    for folder, size in table["sizes"].items():
+        (layered if folder in layers else base)[_bucket_of(folder)] += size
+        depth[_bucket_of(folder)] += 1
+    return {b for b in added if layered[b] >= LAYER_SHARE * base[b] or depth[b] >= MAX_LAYERS}

@@ -50,6 +50,26 @@ def test_many_changes_leave_one_folder_for_each_bucket(table, reopen):
     assert len(reopen().paths("a")) == len(reopen().paths("b")) == 3
 
 
+def test_scattered_changes_are_written_alone_until_a_bucket_is_due(spark, table, reopen):
+    expected = {key: ["first"] for key in range(0, 4 * RANGE, RANGE // 64)}
+    reopen().commit({"a": Upsert(table(*((key, "first") for key in expected)), ["key"])})
+    written = []
+    for step in range(8):
+        keys = [bucket * RANGE + place * 64 for bucket in range(4) for place in (0, step + 1)]
+        rows, before = [(key, f"step {step}") for key in keys[step % 2 :]], reopen().paths("a")
+        if step % 3 == 2:
+            reopen().commit({"a": Append(table(*rows), ["key"])})
+        else:
+            expected |= {key: [] for key in keys}
+            replaced = table(*((key, None) for key in keys))
+            reopen().commit({"a": Upsert(table(*rows), ["key"], replaced)})
+        for key, text in rows:
+            expected[key].append(text)
+        assert rows_of(reopen().read("a")) == [(k, text) for k in expected for text in expected[k]]
+        written.append(spark.read.parquet(*set(reopen().paths("a")) - set(before)).count())
+    assert written[:6] == [8, 8, 8, 8, 8, 7] and written[6] > 250 and written[7] == 8
+
+
 def test_an_upsert_can_leave_a_key_and_a_whole_table_without_rows(table, reopen):
     reopen().commit({"a": Upsert(table((1, "old"), (2, "old")), ["key"])})
     for key, left in ((1, [(2, "old")]), (2, [])):
