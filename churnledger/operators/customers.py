@@ -33,18 +33,22 @@ def mark_presence(customers: DataFrame, facts: DataFrame, name: str) -> DataFram
     return customers.join(present, "customer_id", "left").withColumn(name, or_zero(name))
 
 
-def with_addon_fees(customers: DataFrame, upsells: DataFrame) -> DataFrame:
-    """Add upsell_fee, the sum of all add-on fees whatever their dates, and has_upsell.
-
-    Here has_upsell means paying for add-ons, so a free one alone does not count.
-    """
-    fees = (
+def addon_fees(upsells: DataFrame) -> DataFrame:
+    """The upsell_fee of each customer with add-ons: the sum of all fees, whatever their dates."""
+    return (
         upsells.select("upsell_id", "customer_id", "upsell_monthly_fee")
         .distinct()
         .groupBy("customer_id")
         .agg(F.sum("upsell_monthly_fee").alias("upsell_fee"))
     )
-    return customers.join(fees, "customer_id", "left").withColumns(
+
+
+def with_addon_fees(customers: DataFrame, upsells: DataFrame) -> DataFrame:
+    """Add upsell_fee, the sum of all add-on fees whatever their dates, and has_upsell.
+
+    Here has_upsell means paying for add-ons, so a free one alone does not count.
+    """
+    return customers.join(addon_fees(upsells), "customer_id", "left").withColumns(
         {"upsell_fee": or_zero("upsell_fee"), "has_upsell": flag(F.col("upsell_fee") > 0)}
     )
 

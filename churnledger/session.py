@@ -1,6 +1,8 @@
 """A Spark session with the settings the jobs are tuned for."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # A table that another session has published anew is seen without REFRESH TABLE.
-    "spark.sql.filesourceTableRelationCacheSize": "0",
     # These three cut the fixed cost of building and compiling a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -27,3 +27,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let workers import this package from where this process found it, if they can see it."""
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Rows can arrive months late and are never dropped, so no stream has a watermark. The figures,
-and the ids seen so far, live in a `Store`, which takes each micro-batch exactly once.
+Those in `jobs` take rows in any order and however late, so they have no watermark, and keep their
+figures and the ids seen so far in a `Store`. Those in `timed_jobs` follow a clock, and keep what is
+still undecided in Spark's state store. A `Store` takes each micro-batch of either exactly once.
 """

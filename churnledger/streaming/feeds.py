@@ -20,7 +20,7 @@ def file_stream(spark: SparkSession, folder: str, table: str, **limit: int) -> D
 
     `limit` may be maxFilesPerTrigger or maxBytesPerTrigger; by default the session's bound holds.
     """
-    limit = limit or {"maxBytesPerTrigger": _batch_bytes(spark)}
+    limit = limit or {"maxBytesPerTrigger": batch_bytes(spark)}
     return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
 
 
@@ -35,10 +35,10 @@ def table_stream(store: Store, data_dir: str, table: str, batches: int) -> DataF
     present, source = read_parquet(spark, path, table), Folder(spark, path)
     size, files = source.size(), len(present.inputFiles())
     if source.is_file():
-        files = FILES_PER_BATCH * max(batches, math.ceil(size / _batch_bytes(spark)))
+        files = FILES_PER_BATCH * max(batches, math.ceil(size / batch_bytes(spark)))
         path = _split(store, table, present, files, version=[size, source.modified()])
-    if size > _batch_bytes(spark):
-        share = min(_batch_bytes(spark), math.ceil(size / batches))
+    if size > batch_bytes(spark):
+        share = min(batch_bytes(spark), math.ceil(size / batches))
         return file_stream(spark, path, table, maxBytesPerTrigger=share)
     return file_stream(spark, path, table, maxFilesPerTrigger=max(math.ceil(files / batches), 1))
 
@@ -53,5 +53,6 @@ def _split(store: Store, table: str, rows: DataFrame, files: int, version: list[
     return f"{store.root}/{name}/*"
 
 
-def _batch_bytes(spark: SparkSession) -> int:
+def batch_bytes(spark: SparkSession) -> int:
+    """The most that one micro-batch of this session should read."""
     return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))

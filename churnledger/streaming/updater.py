@@ -30,13 +30,13 @@ class Batch:
         rows.select().write.format("noop").mode("append").save()
         return rows
 
-    def with_stored(self, rows: DataFrame, table: str, key: str | None = None) -> DataFrame:
+    def with_stored(self, rows: DataFrame, table: str, *key: str) -> DataFrame:
         """The rows and those of a stored table: all of a small one, or those sharing a `key`."""
         if table not in self.store:
             return rows
         stored = self.store.read(table, near=rows if key else None).select(*rows.columns)
         if key:
-            stored = stored.join(rows.select(key).distinct(), key, "left_semi")
+            stored = stored.join(rows.select(*key).distinct(), list(key), "left_semi")
         return rows.unionByName(stored)
 
     def with_nearby(self, rows: DataFrame, table: str) -> DataFrame:
@@ -52,12 +52,14 @@ class Updater:
 
     With an `identity`, as in `repeats`, a row reaches `changes` only on its first delivery. The
     ids are committed together with the changes, so a batch that Spark delivers again after a stop
-    changes nothing. Without an identity, `changes` must itself ignore rows it has applied.
+    changes nothing. The output of a `stateful` stream is recognised by its batch's number instead,
+    so its checkpoint must stay with the store. Otherwise `changes` must itself ignore repeats.
     """
 
     stream: DataFrame
     changes: Callable[[Batch], Mapping[str, Change]]
     identity: Sequence[str] = ()
+    stateful: bool = False
 
     def start(self, store: Store, **trigger) -> StreamingQuery:
         """Start or resume the stream with a trigger such as processingTime="1 minute"."""
@@ -79,6 +81,13 @@ class Updater:
             cleanup.callback(store.spark.catalog.dropGlobalTempView, view)
             batch, seen = Batch(store.spark.table(f"global_temp.{view}"), store, cleanup), {}
 
+            if self.stateful:
+                if number < (applied := store.progress.get("batch", -2)):
+                    raise RuntimeError(f"the checkpoint of {store.root} is older than its tables")
+                # Spark saves a batch's state only as its rows are computed, wanted or not.
+                batch.cache(batch.rows)
+                if number == applied:
+                    return
             if self.identity:
                 near = repeats.with_blocks(batch.rows, self.identity)
                 before = store.read(SEEN_IDS, near) if SEEN_IDS in store else None
