@@ -11,9 +11,11 @@ from churnledger.functions.scores import SCORE_PLACES, STANDARD_CARD, Scorecard
 from churnledger.functions.terms import filled, is_churned
 from churnledger.operators.churn import churn_counts
 from churnledger.operators.customers import with_addon_fees, with_early_tickets
+from churnledger.operators.frontier import unbeaten
 from churnledger.operators.quality import score_quality
-from churnledger.operators.skew import top_per_group
+from churnledger.operators.skew import lookup, top_per_group
 from churnledger.sources.tables import Tables
+from churnledger.sources.workspace import materialize
 
 
 def risk_factors(tables: Tables, card: Scorecard = STANDARD_CARD) -> DataFrame:
@@ -80,12 +82,8 @@ def quality_by_cohort(tables: Tables, card: Scorecard = STANDARD_CARD) -> DataFr
 
 def call_list(tables: Tables, card: Scorecard = STANDARD_CARD, per_region: int = 100) -> DataFrame:
     """For each region, the running customers with the most monthly revenue at risk."""
-    running = (
-        scored_subscribers(tables, card)
-        .where(filled("monthly_fee") & ~is_churned())
-        .withColumn("total_monthly_fee", F.col("monthly_fee") + F.col("upsell_fee"))
-        .withColumn("revenue_at_risk", F.col("churn_prob") * F.col("total_monthly_fee"))
-    )
+    at_risk = F.col("churn_prob") * F.col("total_monthly_fee")
+    running = _running(tables, card).withColumn("revenue_at_risk", at_risk)
     order = [F.desc("revenue_at_risk"), F.asc("customer_id")]
     return top_per_group(running, ["region"], order, per_region, "customer_id").select(
         "customer_id",
@@ -97,6 +95,28 @@ def call_list(tables: Tables, card: Scorecard = STANDARD_CARD, per_region: int =
     )
 
 
+def frontier(tables: Tables, card: Scorecard = STANDARD_CARD) -> DataFrame:
+    """The running customers whom none of their region beats on both risk and monthly revenue.
+
+    is_overall marks those whom no customer of any region beats.
+    """
+    point = ["churn_prob", "total_monthly_fee"]
+    running = materialize(_running(tables, card).select("customer_id", "region", *point))
+    regional = materialize(unbeaten(running, ["region"], *point))
+    # Whoever is beaten at all is beaten by somebody on a regional frontier.
+    overall = unbeaten(regional.select(*point).distinct(), [], *point)
+    marked = lookup(regional, overall.withColumn("is_overall", F.lit(True)), on=point)
+    return marked.select(*regional.columns, filled("is_overall").alias("is_overall"))
+
+
+def _running(tables: Tables, card: Scorecard) -> DataFrame:
+    return (
+        scored_subscribers(tables, card)
+        .where(filled("monthly_fee") & ~is_churned())
+        .withColumn("total_monthly_fee", F.col("monthly_fee") + F.col("upsell_fee"))
+    )
+
+
 def sla_what_if(
     tables: Tables, card: Scorecard = STANDARD_CARD, max_delays: Sequence[int] = (2, 5, 7)
 ) -> DataFrame:

@@ -51,6 +51,13 @@ def retention_call_list(
     return decimals_as_doubles(risk.call_list(tables, card, per_region))
 
 
+def risk_revenue_frontier(
+    spark: SparkSession, data_dir: str, *, card: Scorecard = STANDARD_CARD
+) -> DataFrame:
+    """Find the running customers unbeaten on both churn risk and revenue, by region and overall."""
+    return decimals_as_doubles(risk.frontier(Tables.from_folder(spark, data_dir), card))
+
+
 def sla_what_if(
     spark: SparkSession,
     data_dir: str,
