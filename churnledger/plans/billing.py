@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnledger import rules
 from churnledger.functions.numbers import decimals_as_doubles
-from churnledger.operators import accounts, amendments, billing, customers
+from churnledger.operators import accounts, amendments, billing, customers, heavy_hitters
 from churnledger.operators.ordered import number_rows
 from churnledger.sources.store import Store
 from churnledger.sources.tables import Tables
@@ -112,3 +112,21 @@ def payments_as_of_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     payments, changes = tables.payments, tables.subscription_changes
     with_terms = amendments.payments_with_terms(payments, changes, tables.subscriptions)
     return decimals_as_doubles(with_terms)
+
+
+def approx_top_failing_accounts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    positions: int = 20,
+    capacity: int = heavy_hitters.CAPACITY,
+) -> DataFrame:
+    """Name the accounts that fail most often in every range of months, from stored summaries alone.
+
+    A month's summary holds at most `capacity` accounts. An estimate is never too high, and at
+    most the range's failures_total / `capacity` too low.
+    """
+    payments, store = Tables.from_folder(spark, data_dir).payments, Store(spark, output_dir)
+    store.commit({"failure_summaries": heavy_hitters.monthly_failures(payments, capacity)})
+    return heavy_hitters.top_of_all_ranges(store.read("failure_summaries"), positions)
