@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from churnledger import rules
+from churnledger.sources.catalog import define_view
 
 CUSTOMER_BASE = """
     SELECT customer_id, signup_date, region, age_group, acquisition_channel,
@@ -80,8 +81,5 @@ def store_views(spark: SparkSession, database: str, as_of: date | None = None) -
     """
     today = f"DATE '{as_of.isoformat()}'" if as_of else "current_date()"
     for name, definition in DEFINITIONS.items():
-        view = f"{database}.{name}"
-        if spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType != "VIEW":
-            spark.sql(f"DROP TABLE {view}")
         query = definition.format(database=database, today=today, ticket_days=rules.TICKET_DAYS)
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        define_view(spark, f"{database}.{name}", query)

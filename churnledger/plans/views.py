@@ -9,7 +9,7 @@ from churnledger import rules
 from churnledger.functions.numbers import decimals_as_doubles, total
 from churnledger.operators import audit, stored_views, views
 from churnledger.operators.series import stack
-from churnledger.sources.catalog import CORE_DATABASE, publish
+from churnledger.sources.catalog import CORE_DATABASE, is_published, publish
 from churnledger.sources.csv_files import export_csv
 from churnledger.sources.store import Store
 from churnledger.sources.tables import Tables, checked_core
@@ -41,8 +41,12 @@ def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sql(statement: str, spark: SparkSession, data_dir: str, as_of: date | None) -> DataFrame:
-    """Answer Spark SQL over the six core tables and the four views, by their names."""
-    tables = Tables.from_folder(spark, data_dir)
+    """Answer Spark SQL over the six core tables and the four views, by their names.
+
+    `data_dir` is a data folder, or the output folder of a job that has published the tables.
+    """
+    store = Store(spark, data_dir)
+    tables = Tables(store.read) if is_published(store) else Tables.from_folder(spark, data_dir)
     for name, rows in tables.core().items():
         rows.createOrReplaceTempView(name)
     views.register_views(tables, as_of)

@@ -1,10 +1,19 @@
-"""Publishing tables by name, for analysts who work in SQL."""
+"""Publishing tables by name, for analysts who work in SQL.
 
+A session remembers the files of a table that it has queried, so replacing the table would leave
+it with the old rows. It remembers neither views nor partitions. So each edition of a table is
+added as a partition in `<database>_editions`, where the one-row view `current` names the editions
+in force, and the published name is a view of that partition. Altering `current` switches all
+tables at once, in every session.
+"""
+
+import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from churnledger.sources.schemas import CORE
 from churnledger.sources.store import Store
 from churnledger.sources.tables import Tables
 
@@ -12,20 +21,75 @@ CORE_DATABASE = "subscription_core"
 
 
 def publish(store: Store, tables: Mapping[str, DataFrame], database: str) -> Tables:
-    """Commit the tables to the store, make them the catalog tables of those names, return them.
+    """Commit the tables to the store, show them in the database under their names, return them.
 
     The catalog changes only when all rows are written, so analysts keep the old tables until
     then, and running again finishes a stopped run. The tables are not bucketed by customer: one
     task would have to read a large account alone.
     """
+    require_plain_name(database)
+    store.commit(tables, published=sorted({*store.progress.get("published", []), *tables}))
+    return register(store, tables, database)
+
+
+def is_published(store: Store) -> bool:
+    """Whether a publication of all six core tables has been completed in the store."""
+    return set(CORE) <= set(store.progress.get("published", []))
+
+
+def register(store: Store, names: Iterable[str], database: str) -> Tables:
+    """Show committed tables in a database, which is created if need be. No rows are copied."""
+    require_plain_name(database)
+    spark, editions = store.spark, f"{database}_editions"
+    for name in (database, editions):
+        location = _text(f"{store.root}/{name}.db")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
+
+    current, in_force, views = f"{editions}.current", {}, {}
+    if spark.catalog.tableExists(current):
+        in_force = spark.table(current).first().asDict()
+    for name in names:
+        [path], columns = store.paths(name), store.schema(name).toNullable().toDDL()
+        layout, edition = f"{name}_{_digest(columns)}", _digest(path)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {editions}.{layout} ({columns}) USING parquet "
+            f"PARTITIONED BY (_edition STRING) LOCATION {_text(f'{store.root}/{editions}.db')}"
+        )
+        spark.sql(
+            f"ALTER TABLE {editions}.{layout} "
+            f"ADD IF NOT EXISTS PARTITION (_edition = '{edition}') LOCATION {_text(path)}"
+        )
+        in_force[layout] = edition
+        views[name] = (
+            f"SELECT * EXCEPT (_edition) FROM {editions}.{layout} "
+            f"WHERE _edition = (SELECT {layout} FROM {current})"
+        )
+
+    chosen = ", ".join(f"'{edition}' AS {layout}" for layout, edition in in_force.items())
+    define_view(spark, current, f"SELECT {chosen}")
+    for name, query in views.items():
+        define_view(spark, f"{database}.{name}", query)
+    return Tables.from_catalog(spark, database)
+
+
+def define_view(spark: SparkSession, view: str, query: str) -> None:
+    """Define a view in place of whatever had its name. An existing view changes in one step."""
+    exists = spark.catalog.tableExists(view)
+    if exists and spark.catalog.getTable(view).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {view}")
+        exists = False
+    spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {view} AS {query}")
+
+
+def require_plain_name(database: str) -> None:
+    """Raise ValueError unless the name can be written in SQL as it is."""
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"not a plain database name: {database!r}")
-    store.commit(tables)
-
-    spark, location = store.spark, re.sub(r"['\\]", r"\\\g<0>", f"{store.root}/{database}.db")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    for name, rows in tables.items():
-        [path] = store.paths(name)
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.catalog.createTable(f"{database}.{name}", path, "parquet", rows.schema.toNullable())
-    return Tables.from_catalog(spark, database)
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
+def _text(value: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", value) + "'"

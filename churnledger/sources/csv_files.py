@@ -5,15 +5,16 @@ booleans are True or False. A table is a folder of files, each with its own head
 """
 
 import csv
+import io
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from churnledger.functions.csv_text import BYTE_ORDER_MARK
 from churnledger.sources.folders import Folder
-from churnledger.sources.workspace import concurrently
+from churnledger.sources.workspace import concurrently, intermediate_folder
 
 DIALECT = {
     "header": True,
@@ -47,13 +48,34 @@ def write_csv(rows: DataFrame, folder: str, name: str, byte_order_mark: bool = F
     path = f"{folder}/{name}.csv"
     if Folder(rows.sparkSession, path).is_file():
         raise FileExistsError(f"{path} is not an earlier export, and will not be replaced")
+    if byte_order_mark:
+        rows = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
+    _writer(rows).csv(path, mode="overwrite")
+    return path
+
+
+def write_single_csv(rows: DataFrame, folder: str, name: str, byte_order_mark: bool = False) -> str:
+    """Write `folder/<name>.csv` as one file, in place of an older one, and return that path.
+
+    Tasks compute and format the rows side by side; only joining their bytes is sequential.
+    """
+    spark, path = rows.sparkSession, f"{folder}/{name}.csv"
+    if Folder(spark, folder).has(f"{name}.csv") and not Folder(spark, path).is_file():
+        raise IsADirectoryError(f"{path} is a folder, and will not be replaced")
+    _writer(rows).csv(scratch := intermediate_folder(spark), header=False)
+    parts = [f"{scratch}/{n}" for n in Folder(spark, scratch).names() if n.endswith(".csv")]
+    csv.writer(header := io.StringIO(), lineterminator="\n").writerow(rows.columns)
+    heading = BYTE_ORDER_MARK * byte_order_mark + header.getvalue()
+    Folder(spark, folder).join_files(f"{name}.csv", heading, parts)
+    Folder(spark, scratch).remove()
+    return path
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
     booleans = [column for column, kind in rows.dtypes if kind == "boolean"]
     text = rows.withColumns({c: F.initcap(F.col(c).cast("string")) for c in booleans})
-    if byte_order_mark:
-        text = text.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
     writer = text.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path, mode="overwrite", lineSep="\n")
-    return path
+    return writer.options(timestampNTZFormat=TIMESTAMP_FORMAT, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:

@@ -1,6 +1,8 @@
 """Listings and small text files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -9,9 +11,11 @@ class Folder:
     """A folder, reached through the session's Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._make_path = self._hadoop.Path
         self._path = self._make_path(str(path))
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path.getFileSystem(self._settings)
 
     def full_path(self) -> str:
         """The absolute path, with its file system's scheme."""
@@ -61,5 +65,21 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(self._child(name).toString())
 
+    def join_files(self, name: str, heading: str, parts: Iterable[str]) -> None:
+        """Write some text and then other files' bytes as one file, which appears only when whole.
+
+        It takes the place of an older file of that name.
+        """
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(heading.encode())
+            for part in parts:
+                with closing(self._files.open(self._make_path(part))) as source:
+                    source.transferTo(stream)
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
+        context.rename(draft, self._child(name), options)
+
     def _child(self, name: str):
         return self._make_path(self._path, name)

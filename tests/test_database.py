@@ -1,13 +1,20 @@
-"""Stored views, and the whole path from orders to reports."""
+"""Published tables, stored views and rules, and the whole path from orders to reports."""
 
+import csv
+import multiprocessing
+from concurrent.futures import ProcessPoolExecutor
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from churnledger import Tables
+from churnledger import Tables, build_session
+from churnledger.functions.scores import Scorecard
 from churnledger.operators.stored_views import DEFINITIONS
 from churnledger.operators.views import register_views
-from churnledger.plans import book, exchange, report_pack, reports, service, views
+from churnledger.plans import book, database, exchange, report_pack, reports, risk, service, views
+from churnledger.sources import catalog
 from churnledger.sources.schemas import CORE, mismatches
 from churnledger.sources.store import Store
 from tests.datasets import PRICE_RULES, SMALL_BOOK
@@ -79,3 +86,93 @@ def test_a_built_book_answers_sql_and_feeds_the_other_jobs(spark, tmp_path):
     assert_rows(reports.kpi_snapshot(spark, out), "2,50,2,0,50,110.97")
     assert report_pack.run_report_pack(spark, out).count() == len(report_pack.PACK)
     assert service.ticket_propensity(spark, out).where("ticket_prob IS NULL").count() == 2
+
+
+def test_a_session_with_default_settings_sees_each_edition_whole_and_only_that(spark, monkeypatch):
+    analyst, store = spark.newSession(), Store(spark)
+    assert int(analyst.conf.get("spark.sql.filesourceTableRelationCacheSize")) > 0
+
+    def publish(size, **columns):
+        rows = spark.range(size).withColumns(columns)
+        catalog.publish(store, {"a": rows, "b": rows}, "switched")
+
+    def seen():
+        return [analyst.sql(f"SELECT count(*) FROM switched.{name}").first()[0] for name in "ab"]
+
+    def stop_after_the_first(*arguments, define=catalog.define_view):
+        define(*arguments)
+        raise RuntimeError("stopped")
+
+    publish(3)
+    assert seen() == [3, 3]
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(catalog, "define_view", stop_after_the_first)
+        publish(5)
+    assert seen() == [5, 5]
+    assert sorted(analyst.table("switched.a").inputFiles()) == sorted(store.read("a").inputFiles())
+    publish(1, extra=F.lit("new"))
+    assert rows_of(analyst.table("switched.b")) == [(0, "new")]
+
+
+def count_in_a_new_process(folder, warehouse):
+    with build_session("local[1]", {"spark.sql.warehouse.dir": warehouse}) as later:
+        database.reopen(later, folder, "later")
+        return later.sql("SELECT count(*) FROM later.v_customer_base").first()[0]
+
+
+def test_a_new_process_reopens_the_last_completed_publication(
+    spark, small_book, empty_data, tmp_path
+):
+    out = str(tmp_path / "out")
+    with pytest.raises(FileNotFoundError, match="no completed publication"):
+        database.reopen(spark, out, "never")
+    for folder in (empty_data, small_book):
+        exchange.publish_tables(spark, folder, output_dir=out)
+    Store(spark, out).stage("customers", Tables.from_folder(spark, empty_data).customers)
+    files = set(tmp_path.rglob("*.parquet"))
+
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as pool:
+        assert pool.submit(count_in_a_new_process, out, str(tmp_path / "warehouse")).result() == 7
+    assert views.run_sql("SELECT count(*) FROM payments", spark, out, None).first()[0] == 7
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
+def test_tables_and_views_are_saved_as_single_files(spark, awkward_data, tmp_path):
+    (tmp_path / "v_monthly_kpis.csv").write_text("older")
+    database.reopen_published_database(spark, awkward_data, output_dir=str(tmp_path))
+    assert (tmp_path / "v_monthly_kpis.csv").read_bytes().startswith(b"year_month,revenue_paid,")
+
+    tables = database.reopen(spark, str(tmp_path), "reopened_book")
+    database.save_as_csv(spark, "reopened_book", "support_tickets", str(tmp_path))
+    with open(tmp_path / "support_tickets.csv", encoding="utf-8", newline="") as file:
+        assert file.read(1) == chr(0xFEFF)
+        header, *rows = csv.reader(file)
+    tickets = tables.support_tickets.collect()
+    expected = [(str(row.ticket_id), row.issue_type or "") for row in tickets]
+    assert header == CORE["support_tickets"].names
+    assert sorted((row[0], row[3]) for row in rows) == sorted(expected)
+
+
+def test_stored_rules_equal_the_operators_and_follow_new_prices(spark, awkward_data, tmp_path):
+    database.publish_sql_rules(spark, awkward_data, database="rules")
+    analyst, tables = spark.newSession(), Tables.from_folder(spark, awkward_data)
+    expected = (
+        risk.churn_risk_score(spark, awkward_data)
+        .join(service.ticket_propensity(spark, awkward_data), "customer_id")
+        .join(tables.installations, ["customer_id", "installation_id"])
+    )
+    analyst.createDataFrame(expected.toArrow()).createTempView("scored")
+    called = analyst.sql("""SELECT churn_prob, ticket_prob,
+        rules.churn_prob(installation_delay_days, tickets_first_60d, has_upsell = 1),
+        rules.ticket_prob(installation_delay_days, first_time_success_flag)
+        FROM scored""").collect()
+    assert [row[:2] for row in called] == [row[2:] for row in called] != []
+    analyst.sql("USE rules")
+    charges = "charge_dates(DATE '2025-03-01', DATE '2025-04-30', DATE '2025-12-31')"
+    assert_rows(analyst.sql(f"SELECT * FROM {charges}"), "2025-03-01\n2025-03-31\n2025-04-30")
+
+    quote = "SELECT rules.monthly_fee(30, 'Madrid', 'Web'), rules.churn_prob(0, 0, true)"
+    assert tuple(analyst.sql(quote).first()) == (Decimal("32.00"), 0.109097)
+    dearer = write_tables(tmp_path, price_rules="Madrid,region,5.00\nWeb,channel,1.00")
+    database.publish_sql_rules(spark, dearer, database="rules", card=Scorecard(intercept=0))
+    assert tuple(analyst.sql(quote).first()) == (Decimal("36.00"), 0.5)
