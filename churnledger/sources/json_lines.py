@@ -1,0 +1,19 @@
+"""Folders of UTF-8 text files with one JSON document on each line."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from churnledger.sources.folders import Folder
+
+
+def write_lines(lines: DataFrame, folder: str, name: str) -> str:
+    """Write `folder/<name>.jsonl` in place of an earlier export, and return that path."""
+    path = f"{folder}/{name}.jsonl"
+    if Folder(lines.sparkSession, path).is_file():
+        raise FileExistsError(f"{path} is not an earlier export, and will not be replaced")
+    lines.write.mode("overwrite").text(path, lineSep="\n")
+    return path
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `value` of every line of a file, or of the files anywhere under a folder."""
+    return spark.read.text(path, recursiveFileLookup=True)
