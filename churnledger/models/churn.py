@@ -1,5 +1,6 @@
 """A learned churn model, the reasons behind its scores, and the effect of selling an add-on."""
 
+from collections import defaultdict
 from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
@@ -92,11 +93,11 @@ def factors(rows: DataFrame) -> Factors:
         "failed_first_visit": ["NOT first_time_success_flag"],
         "early_tickets": ["least(tickets_first_60d, 6)"],
         "no_addon": ["1 - has_upsell"],
-        **_label_factors(rows.where(~F.col("is_holdout"))),
+        **label_factors(rows.where(~F.col("is_holdout"))),
     }
 
 
-def _label_factors(training: DataFrame) -> Factors:
+def label_factors(training: DataFrame) -> Factors:
     """For each label column, how far a label's smoothed churn rate lies from the overall one.
 
     Every label counts, however rare, and an unseen one is average. Labels are matched by their
@@ -111,13 +112,13 @@ def _label_factors(training: DataFrame) -> Factors:
         .collect()
     )
     overall = sum(row.churned for row in tallies) / max(sum(row.customers for row in tallies), 1)
-    entries: dict[str, list[str]] = {}
+    entries: dict[str, list[str]] = defaultdict(lambda: ["0"] * LABEL_BUCKETS)
     for name, bucket, customers, churned in tallies:
         excess = (churned - overall * customers) / (customers + LABEL_PRIOR_CUSTOMERS)
-        entries.setdefault(name, []).append(f"{bucket}, {excess:.9f}D")
+        entries[name][bucket] = f"{excess:.9f}"
     return {
-        name: [f"try_element_at(map({', '.join(pairs)}), {buckets[name]})"]
-        for name, pairs in entries.items()
+        name: [f"get(from_json('[{','.join(rates)}]', 'array<double>'), {buckets[name]})"]
+        for name, rates in entries.items()
     }
 
 

@@ -20,16 +20,32 @@ def first_offers(offers: DataFrame) -> DataFrame:
     return firsts.select("customer_id", "offer.*")
 
 
+def covered_offers(
+    offers: DataFrame, subscriptions: DataFrame, window_end: date, follow_days: int
+) -> DataFrame:
+    """The first offers to running subscriptions whose follow-up ended within the window.
+
+    `churned` tells whether the subscription ended in those `follow_days`.
+    """
+    days_left = F.datediff("cancellation_date", "offer_date")
+    last_offer = window_end - timedelta(days=follow_days)
+    return (
+        first_offers(offers)
+        .join(subscriptions, "customer_id")
+        .where(filled("is_treated") & F.col("offer_date").between(F.col("start_date"), last_offer))
+        .where(days_left.isNull() | (days_left > 0))
+        .withColumn("churned", (days_left <= follow_days).eqNullSafe(True))
+    )
+
+
 def offer_results(
     offers: DataFrame, subscriptions: DataFrame, window_end: date, follow_days: int
 ) -> DataFrame:
     """Churn within `follow_days` in both arms, for each add-on and for all of them together.
 
-    An offer counts if the subscription was running and the follow-up ended within the window.
     Customers stay in the arm they were drawn into, because accepting is not random.
     """
-    days_left, is_treated = F.datediff("cancellation_date", "offer_date"), F.col("is_treated")
-    churned = days_left <= follow_days
+    is_treated, churned = F.col("is_treated"), F.col("churned")
     counted = {
         "treated": is_treated,
         "controls": ~is_treated,
@@ -37,12 +53,8 @@ def offer_results(
         "treated_lost": is_treated & churned,
         "controls_lost": ~is_treated & churned,
     }
-    last_offer = window_end - timedelta(days=follow_days)
     per_addon = (
-        first_offers(offers)
-        .join(subscriptions, "customer_id")
-        .where(filled("is_treated") & F.col("offer_date").between(F.col("start_date"), last_offer))
-        .where(days_left.isNull() | (days_left > 0))
+        covered_offers(offers, subscriptions, window_end, follow_days)
         .groupBy("upsell_type")
         .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
         .withColumn("is_total", F.explode(F.lit([False, True])))

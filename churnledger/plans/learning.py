@@ -17,6 +17,7 @@ from churnledger.models import (
     payment_failure,
     regressions,
     segments,
+    uplift,
 )
 from churnledger.operators.pricing import PriceList
 from churnledger.operators.quality import score_quality
@@ -135,6 +136,26 @@ def churn_reason_codes(
 
 
 def upsell_uplift_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    window_end: date = rules.WINDOW_END,
+    follow_days: int = 180,
+) -> DataFrame:
+    """Estimate from the randomised trial how much an offer would lower each subscriber's churn.
+
+    The model is saved, and the store's `thirds` table tests it on the held-out customers.
+    """
+    tables, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
+    rows, path = materialize(uplift.subscribers(tables)), _model_path(store)
+    trial = materialize(uplift.outcomes(tables, window_end, follow_days))
+    scores = materialize(uplift.predict(uplift.train(rows, trial, path), rows))
+    store.commit({"thirds": uplift.holdout_thirds(scores, trial)}, model=path)
+    return scores
+
+
+def addon_sales_targets(
     spark: SparkSession,
     data_dir: str,
     *,
@@ -142,7 +163,7 @@ def upsell_uplift_scores(
     min_uplift: float = 0.05,
     max_share: float = rules.ADDON_OFFER_RATE,
 ) -> DataFrame:
-    """Estimate for each subscriber how much selling an add-on would lower their churn.
+    """Estimate from past sales how much a paid add-on would lower each subscriber's churn.
 
     Those who could be sold one are ranked by it. The first `max_share` of them are targets, if
     their churn probability would fall by at least `min_uplift`.

@@ -20,7 +20,7 @@ from tests.support import assert_same_rows, derive_tables, duck, rows_of, write_
 PREDICTIONS = {
     learning.churn_classifier: ("churn_prob", 1),
     learning.churn_reason_codes: ("contribution", np.inf),
-    learning.upsell_uplift_scores: ("churn_with_addon", 1),
+    learning.addon_sales_targets: ("churn_with_addon", 1),
     learning.payment_failure_model: ("fail_prob", 1),
     learning.customer_segments: ("segment", 4),
     learning.revenue_forecast: ("forecast_revenue", np.inf),
@@ -126,7 +126,7 @@ def test_scores_equal_those_of_the_saved_pipeline(spark, awkward_data, tmp_path)
 
 
 def test_uplift_recovers_the_planted_effect(spark, planted):
-    scores = learning.upsell_uplift_scores(spark, planted, max_share=0.1).toPandas()
+    scores = learning.addon_sales_targets(spark, planted, max_share=0.1).toPandas()
     late = scores.customer_id % 4 == 0
     assert len(scores) == 6000
     assert list(scores.uplift[late]) == pytest.approx([0.5] * 1500, abs=0.06)
@@ -144,7 +144,7 @@ def test_late_addons_are_no_treatment_and_those_without_effect_no_targets(spark,
         SELECT 10000 + customer_id, customer_id, 'Indoor Camera', cancellation_date + 1, 4.99
         FROM subscriptions WHERE cancellation_date IS NOT NULL"""
     folder = derive_tables(planted, tmp_path, upsells=sold_after_leaving)
-    scores = learning.upsell_uplift_scores(spark, folder, max_share=1.0).toPandas()
+    scores = learning.addon_sales_targets(spark, folder, max_share=1.0).toPandas()
     late = scores.customer_id % 4 == 0
     assert list(scores.has_upsell == 1) == list(scores.customer_id % 3 == 0)
     assert list(scores.is_target) == list(late & scores.uplift_rank.notna())
@@ -174,7 +174,7 @@ def test_models_score_in_a_session_that_has_observed_a_query(spark, small_book,
 
     assert len(learning.churn_classifier(spark, small_book).collect()) == 6
     assert learning.churn_reason_codes(spark, small_book, min_prob=0).collect()
-    assert len(learning.upsell_uplift_scores(spark, small_book).collect()) == 6
+    assert len(learning.addon_sales_targets(spark, small_book).collect()) == 6
     failures = learning.payment_failure_model(spark, small_book, cutoff=date(2024, 3, 1))
     assert len(failures.collect()) == 3
 
@@ -292,3 +292,37 @@ def test_predicted_customer_value(spark, sample_data, tmp_path):
     )
     blind = learning.predicted_customer_value(spark, known).toPandas()
     assert_same_predictions(values, blind, ["customer_id"], "predicted_value")
+
+
+def test_trial_uplift_ranks_the_holdout_by_its_observed_effect(spark, large_data, tmp_path):
+    scores = learning.upsell_uplift_scores(spark, large_data, output_dir=str(tmp_path))
+    subscribers = "SELECT count(*) FROM customers JOIN subscriptions USING (customer_id)"
+    [(expected,)] = duck(large_data).sql(subscribers).fetchall()
+    assert scores.where("abs(uplift) <= 1").count() == expected
+    thirds = Store(spark, str(tmp_path)).read("thirds").toPandas().sort_values("third")
+    assert thirds.customers.sum() >= 5000
+    assert thirds.observed_effect.iloc[2] - thirds.observed_effect.iloc[0] >= 0.10
+    assert thirds.predicted_effect.mean() == pytest.approx(thirds.observed_effect.mean(), abs=0.03)
+
+
+def test_trial_uplift_learns_nothing_from_the_holdout_or_later_facts(spark, awkward_data, tmp_path):
+    tampered = derive_tables(
+        awkward_data,
+        tmp_path,
+        addon_offers="""SELECT * REPLACE (true AS accepted_flag,
+            is_treated = (customer_id % 5 <> 0) AS is_treated) FROM addon_offers""",
+        subscriptions="""SELECT * REPLACE ('cancelled' AS status,
+            if(customer_id % 5 = 0, DATE '2025-07-01', cancellation_date) AS cancellation_date)
+            FROM subscriptions""",
+        upsells="""SELECT u.* FROM upsells u JOIN customers USING (customer_id)
+            WHERE upsell_date - signup_date BETWEEN 0 AND 60""",
+    )
+    job = learning.upsell_uplift_scores
+    first, second = (job(spark, folder).toPandas() for folder in (awkward_data, tampered))
+    assert first.uplift.between(-1, 1).all() and first.uplift.nunique() > 1
+    assert_same_predictions(first, second, ["customer_id"], "uplift")
+
+
+def test_trial_uplift_without_a_trial(spark, small_book):
+    scores = learning.upsell_uplift_scores(spark, small_book)
+    assert [row.uplift for row in scores.collect()] == [0] * 6
