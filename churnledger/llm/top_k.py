@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnledger.llm.arrays import runs
-from churnledger.llm.tasks import settle, share_package
+from churnledger.llm.tasks import settle
+from churnledger.session import share_package
 
 # An array of scores for this many candidates and queries stays in the processor's cache.
 _TILE_CANDIDATES, _TILE_QUERIES = 512, 256
@@ -56,6 +57,7 @@ def top_k(
     candidate has a score, zero if it shares no term, and ties go to the smaller `vec_id`. With
     `exclude_self`, a query skips the candidate with its own id. Repeated rows count once, rows
     with a null take no part, and an empty side gives no rows. Scores wrap around beyond 64 bits.
+    Other columns are ignored, whatever their names.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -59,3 +59,9 @@ def test_an_empty_side_or_only_the_query_itself_gives_no_rows(spark):
     one, none = table(spark, [(1, {0: 1})]), table(spark, [])
     for queries, candidates in ((one, none), (none, one), (one, one)):
         assert top_k(queries, candidates, 3, exclude_self=True).collect() == []
+
+
+def test_scores_wrap_around_beyond_64_bits(spark):
+    vectors = table(spark, [(1, {0: 2**32}), (2, {0: 2**32 + 1})])
+    found = top_k(vectors.where("vec_id = 1"), vectors, 2)
+    assert rows_of(found) == [(1, 1, 2, 2**32), (1, 2, 1, 0)]
