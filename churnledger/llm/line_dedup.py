@@ -3,15 +3,15 @@
 A document is paired with the earliest holder of each of its rare lines and of each shortest run
 of lines that is long enough to delete, never with all holders, so a group of n copies gives n - 1
 pairs. Each pair is aligned by patience diff on line hashes, and the later document loses the
-aligned blocks. One more pass finds the blocks that were moved or pasted twice, which a diff
-leaves out. The earliest copy of a line always stays.
+aligned blocks. One diff keeps to one order, so it is run again on the runs that are still
+unaligned, which finds the blocks that were moved or pasted twice. The earliest copy of a line
+always stays.
 """
 
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -245,29 +245,51 @@ def _align(batches: Batches, rule: OverlapRule) -> Batches:
 
 
 def _common_blocks(pair: dict, least_chars: int) -> Iterator[tuple[int, int]]:
-    """The first and last line, in the later document, of each aligned block that is long enough."""
-    earlier, later = pair["earlier"], pair["hashes"]
-    steps = [((i - n, j - n), j) for n, (i, j) in enumerate(patience_diff(earlier, later))]
-    blocks = ([j for _, j in block] for _, block in groupby(steps, key=lambda step: step[0]))
-    for start, stop in _longest_runs(earlier, later, {block[0]: block[-1] + 1 for block in blocks}):
-        if sum(pair["sizes"][start:stop]) >= least_chars:
-            yield pair["numbers"][start], pair["numbers"][stop - 1]
-
-
-def _longest_runs(earlier: list, later: list, aligned: dict[int, int]) -> Iterator[tuple[int, int]]:
-    """The start and stop of every run of `later` that `earlier` holds and no longer one contains.
+    """The first and last line, in the later document, of each aligned block that is long enough.
 
-    `aligned` has the stop for the start of each run that is known already. The others are found
-    by substring search, with one letter for each distinct line.
+    The first diff aligns lines. Each further one aligns the distinct runs that no block covers yet.
     """
-    letters = {line: chr(n) for n, line in enumerate(set(earlier), start=1)}
-    held = "".join(map(letters.get, earlier))
-    sought, stop = "".join(letters.get(line, "\0") for line in later), 0
-    for start, line in enumerate(later):
-        if line not in letters:
-            continue
-        reached, stop = stop, max(stop, aligned.get(start, start + 1))
-        while stop < len(later) and sought[start : stop + 1] in held:
-            stop += 1
-        if stop > reached:
-            yield start, stop
+    earlier, later = pair["earlier"], pair["hashes"]
+    held = set(earlier)
+    sizes = {line: size for line, size in zip(later, pair["sizes"]) if line in held}
+    covered_until, offered = [0] * len(later), None
+    sought = list(_shortest_runs(later, sizes, least_chars))
+    anchors = [(i, j, j + 1) for i, j in patience_diff(earlier, later)] if sought else []
+    while sought:
+        for i, start, stop in anchors:
+            if covered_until[start] < stop:
+                start, stop = _extended(earlier, later, i - start, start, stop)
+                covered_until[start:stop] = (max(stop, end) for end in covered_until[start:stop])
+                if sum(pair["sizes"][start:stop]) >= least_chars:
+                    yield pair["numbers"][start], pair["numbers"][stop - 1]
+
+        sought, places = [run for run in sought if covered_until[run[0]] < run[1]], {}
+        for start, stop in sought:
+            places.setdefault(tuple(later[start:stop]), []).append((start, stop))
+        if places and offered is None:
+            runs = _shortest_runs(earlier, sizes, least_chars)
+            offered = {tuple(earlier[start:stop]): start for start, stop in runs}
+        theirs, ours = [run for run in offered or () if run in places], list(places)
+        aligned = (ours[number] for _, number in patience_diff(theirs, ours))
+        if not (anchors := [(offered[run], *place) for run in aligned for place in places[run]]):
+            return
+
+
+def _shortest_runs(lines: list, sizes: dict, least_chars: int) -> Iterator[tuple[int, int]]:
+    """The start and stop of the runs of lines in `sizes` that `_runs_of` would key as blocks."""
+    for start, first in enumerate(lines):
+        chars, stop = 0, start
+        while stop < len(lines) and lines[stop] in sizes and chars - sizes[first] < least_chars:
+            needs_last, chars, stop = chars < least_chars, chars + sizes[lines[stop]], stop + 1
+            needs_first = chars - sizes[first] < least_chars
+            if chars >= least_chars and (needs_first or needs_last or stop == start + 2):
+                yield start, stop
+
+
+def _extended(earlier: list, later: list, shift: int, start: int, stop: int) -> tuple[int, int]:
+    """The whole common block around some lines of `later` that lie `shift` on in `earlier`."""
+    while min(start, start + shift) > 0 and later[start - 1] == earlier[start + shift - 1]:
+        start -= 1
+    while stop < min(len(later), len(earlier) - shift) and later[stop] == earlier[stop + shift]:
+        stop += 1
+    return start, stop

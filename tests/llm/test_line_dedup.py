@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from churnledger.llm import line_dedup
 from churnledger.llm.line_dedup import (
     OverlapRule,
     drop_shared_blocks,
@@ -49,6 +50,23 @@ def test_distinct_lines_align_as_their_longest_common_subsequence():
         assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(aligned, aligned[1:]))
 
 
+def test_repeated_diffs_find_every_common_block_and_nothing_is_found_without_them(monkeypatch):
+    def joints(blocks):
+        """The lines of the blocks, at even numbers, and the gaps between them at odd ones."""
+        return {point for first, last in blocks for point in range(2 * first, 2 * last + 1)}
+
+    draw = random.Random(9)
+    for _ in range(500):
+        earlier, later = (draw.choices([1, 2, 4, 5, 12], k=draw.randrange(1, 16)) for _ in "ab")
+        held = {tuple(earlier[a:b]) for a, b in combinations(range(len(earlier) + 1), 2)}
+        spans = combinations(range(len(later) + 1), 2)
+        common = [(a, b - 1) for a, b in spans if tuple(later[a:b]) in held and sum(later[a:b]) > 9]
+        pair = {"earlier": earlier, "hashes": later, "sizes": later, "numbers": range(len(later))}
+        assert joints(line_dedup._common_blocks(pair, 10)) == joints(common)
+    monkeypatch.setattr(line_dedup, "patience_diff", lambda *sides: [])
+    assert not list(line_dedup._common_blocks(pair | {"earlier": later}, 1))
+
+
 def test_blocks_worked_by_hand(spark):
     rows = [
         (1, f"{lines('a', 'b')}\nYes.\n{lines('c')}\nNo."),
