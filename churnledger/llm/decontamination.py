@@ -9,7 +9,7 @@ Tasks index the benchmark in blocks of bounded size, and store those in the shar
 corpus is then read once and never shuffled: each task holds its text against one block at a time.
 """
 
-import pickle
+import io
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,11 +19,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.llm.arrays import GOLDEN, ranges, rolling_hashes, runs, slices_by_weight
+from churnledger.llm.arrays import GOLDEN, bounds_of, ranges, rolling_hashes, runs, slices_by_weight
 from churnledger.llm.shared_files import distribute, on_executor
 from churnledger.llm.tasks import (
     Batches,
@@ -54,14 +56,16 @@ class MatchRule:
     Case is ignored, and any run of characters other than letters and digits is one space. Each
     item is cut into passages of `passage_chars` that start every `stride` characters, and a
     passage leaks if a document has it with at most `max_edits` characters inserted, deleted or
-    replaced. A shorter item is one passage with a smaller budget in proportion. An item shorter
-    than one q-gram is no evidence and matches nothing. Only a `stride` of 1 finds every excerpt.
+    replaced. A shorter item is one passage with a smaller budget in proportion. One shorter
+    than a q-gram must occur exactly and, if it has fewer than `min_chars`, must be the whole
+    document, since it would occur anywhere by chance. Only a `stride` of 1 finds every excerpt.
     """
 
     passage_chars: int = 64
     stride: int = 1
     max_edits: int = 4
     q: int = 11
+    min_chars: int = 8
 
     def __post_init__(self):
         if min(self.stride, self.q) < 1 or not 0 <= self.max_edits < self.passage_chars // self.q:
@@ -122,6 +126,7 @@ class SearchedTexts:
 
     def __init__(self, texts: Sequence[str], rule: MatchRule):
         self.chars, self.ends = _folded(texts, border=rule.band_step)
+        self.starts, self.sizes = _trimmed(self.chars, self.ends, rule.band_step)
         self.grams = _gram_hashes(self.chars, rule.q)
 
 
@@ -130,14 +135,13 @@ class PassageIndex:
 
     def __init__(self, items: Sequence[tuple[int | None, str]], rule: MatchRule):
         self.rule = rule
-        self.item_ids = pa.array([item_id for item_id, _ in items], pa.int64())
+        self.ids = np.array([item_id or 0 for item_id, _ in items], np.int64)
+        self.nameless = np.array([item_id is None for item_id, _ in items])
         self.chars, ends = _folded([text for _, text in items], border=1)
-        starts = np.concatenate([[0], ends[:-1] + 1])
-        starts += self.chars[starts] == _SPACE
-        sizes = (ends - (self.chars[ends - 1] == _SPACE) - starts).clip(min=0)
+        starts, sizes = _trimmed(self.chars, ends, border=1)
 
         slack = (sizes - rule.passage_chars).clip(min=0)
-        self.passage_counts = np.where(sizes < rule.q, 0, 1 - -slack // rule.stride)
+        self.passage_counts = np.where(sizes == 0, 0, 1 - -slack // rule.stride)
         self.items = np.repeat(np.arange(len(items), dtype=np.int32), self.passage_counts)
         offsets = rule.stride * ranges(np.zeros_like(sizes), self.passage_counts)
         self.starts = (starts[self.items] + np.minimum(offsets, slack[self.items])).astype(np.int32)
@@ -145,7 +149,7 @@ class PassageIndex:
         self.sizes = sizes.clip(max=rule.passage_chars).astype(np.int32)
         self.stops = self.starts + self.sizes[self.items]
         in_proportion = self.sizes * rule.max_edits // rule.passage_chars
-        self.budgets = np.minimum(in_proportion, self.sizes // rule.q - 1)
+        self.budgets = np.minimum(in_proportion, self.sizes // rule.q - 1).clip(min=0)
         self.bounds = self.sizes + 1 - rule.q * (self.budgets + 1)
         self.least_bound = self.bounds[sizes >= rule.q].min(initial=rule.passage_chars)
 
@@ -160,9 +164,22 @@ class PassageIndex:
         self.sieve = np.zeros(1 << 32 - self.sieve_shift, bool)
         self.sieve[self.grams >> self.sieve_shift] = True
 
+    def to_bytes(self) -> bytes:
+        """The index as plain arrays, which can be loaded without running any code."""
+        arrays = {name: value for name, value in vars(self).items() if name != "rule"}
+        np.savez(stored := io.BytesIO(), **arrays)
+        return stored.getvalue()
+
+    @classmethod
+    def from_bytes(cls, stored: bytes, rule: MatchRule) -> "PassageIndex":
+        """The index that `to_bytes` saved, which was made under this rule."""
+        index, arrays = cls.__new__(cls), np.load(io.BytesIO(stored), allow_pickle=False).items()
+        vars(index).update({name: a if a.ndim else a.item() for name, a in arrays}, rule=rule)
+        return index
+
     def search(self, texts: SearchedTexts) -> np.ndarray:
         """Rows of text number, passage and least edit distance, in order, for every leak."""
-        return np.concatenate(list(self.search_in_parts(texts)))
+        return np.unique(np.concatenate(list(self.search_in_parts(texts))), axis=0)
 
     def search_in_parts(self, texts: SearchedTexts) -> Iterator[np.ndarray]:
         """The rows of `search`, for a few whole texts at a time."""
@@ -185,6 +202,25 @@ class PassageIndex:
             yield matches[:finished]
             found = [matches[finished:]]
         yield found[0]
+        for size in np.unique(self.sizes[(self.sizes > 0) & (self.sizes < self.rule.q)]):
+            yield from self._exact_matches(texts, int(size))
+
+    def _exact_matches(self, texts: SearchedTexts, size: int) -> Iterator[np.ndarray]:
+        """The rows of `search` for the items of one size below q, each of which is its own gram."""
+        passages = bounds_of(self.passage_counts)[:-1][self.sizes == size]
+        spellings = sliding_window_view(self.chars, size)[self.starts[passages]]
+        own = _gram_hashes(spellings.ravel(), size)[::size]
+        order, grams = np.argsort(own), _gram_hashes(texts.chars, size)
+        if size < self.rule.min_chars:
+            places = texts.starts[texts.sizes == size]
+        else:
+            places = np.flatnonzero(pc.is_in(grams, pa.array(own)))
+        firsts, stops = (np.searchsorted(own[order], grams[places], s) for s in ("left", "right"))
+        if len(places):
+            at, items = np.repeat(places, stops - firsts), order[ranges(firsts, stops - firsts)]
+            same = (sliding_window_view(texts.chars, size)[at] == spellings[items]).all(axis=1)
+            rows = np.searchsorted(texts.ends, at[same])
+            yield np.unique(np.stack([rows, passages[items[same]], 0 * rows], axis=1), axis=0)
 
     def _shared_grams(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of shared q-grams in text and items, in lots that overlap by a match."""
@@ -247,7 +283,7 @@ def _store_index(benchmark: DataFrame, rule: MatchRule, block_bytes: int) -> str
     """Write a file for each block of the benchmark, and return their folder."""
     spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    items = items.where(F.length("text") >= rule.q)
+    items = items.where(F.col("text") != "")
     blocks = text_bytes(items) // block_bytes + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).cast("int")
     dealt = items.distinct().repartitionById(blocks, block)
@@ -262,13 +298,13 @@ def _index_block(batches: Batches, rule: MatchRule) -> Batches:
     items = []
     for batch in batches:
         items += zip(batch["item_id"].to_pylist(), decoded(batch["text"]))
-    stored = pickle.dumps(PassageIndex(items, rule)) if items else b""
+    stored = PassageIndex(items, rule).to_bytes() if items else b""
     for start in range(0, len(stored), _STORED_ROW_BYTES):
         yield pa.record_batch({"part": [stored[start : start + _STORED_ROW_BYTES]]})
 
 
-def _load_block(file: Path) -> PassageIndex:
-    return pickle.loads(b"".join(pq.ParquetFile(file).read()["part"].to_pylist()))
+def _load_block(file: Path, rule: MatchRule) -> PassageIndex:
+    return PassageIndex.from_bytes(b"".join(pq.ParquetFile(file).read()["part"].to_pylist()), rule)
 
 
 def _search(batches: Batches, index_folder: str, rule: MatchRule) -> Batches:
@@ -280,7 +316,7 @@ def _search(batches: Batches, index_folder: str, rule: MatchRule) -> Batches:
         (chunk["doc_id"], SearchedTexts(decoded(chunk["text"]), rule))
         for chunk in islice(slices, _SLICES_PER_LOAD)
     ]:
-        for passages in map(load, blocks):
+        for passages in (load(block, rule) for block in blocks):
             for doc_ids, texts in held:
                 for matches in passages.search_in_parts(texts):
                     yield _leaks(doc_ids, matches, passages)
@@ -289,11 +325,11 @@ def _search(batches: Batches, index_folder: str, rule: MatchRule) -> Batches:
 def _leaks(doc_ids: pa.Array, matches: np.ndarray, passages: PassageIndex) -> pa.RecordBatch:
     rows, found, edits = matches.T
     items = passages.items[found]
-    firsts, counts = runs(rows * len(passages.item_ids) + items)
+    firsts, counts = runs(rows * len(passages.ids) + items)
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(rows[firsts]),
-            "item_id": passages.item_ids.take(items[firsts]),
+            "item_id": pa.array(passages.ids[items[firsts]], mask=passages.nameless[items[firsts]]),
             "coverage": counts / passages.passage_counts[items[firsts]],
             "edits": np.minimum.reduceat(edits, firsts),
         }
@@ -320,5 +356,12 @@ def _folded(texts: Sequence[str], border: int) -> tuple[np.ndarray, np.ndarray]:
     return chars, np.flatnonzero(chars == _BORDER)[::border]
 
 
+def _trimmed(chars: np.ndarray, ends: np.ndarray, border: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each folded text, without a space at either end."""
+    starts = np.concatenate([[0], ends[:-1] + border])
+    starts += chars[starts] == _SPACE
+    return starts, (ends - (chars[ends - 1] == _SPACE) - starts).clip(min=0)
+
+
 def _gram_hashes(chars: np.ndarray, q: int) -> np.ndarray:
     return rolling_hashes(chars, q) * (GOLDEN >> 32)

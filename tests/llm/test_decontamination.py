@@ -77,6 +77,18 @@ def test_an_excerpt_is_found_wherever_it_starts_in_the_item(edits):
     assert set(found[:, 0]) == set(range(137))
 
 
+def test_items_shorter_than_a_gram_are_matched_exactly():
+    items = list(enumerate(["17*23=391?", "天空为什么是蓝色？", "Yes", "17 23 391", "?"]))
+    texts = ["So 17*23=391? Yes.", "17*23=392?", "他问天空为什么是蓝色呢", " yes! ", "", "?"]
+
+    def leaks(rule):
+        index = PassageIndex.from_bytes(PassageIndex(items, rule).to_bytes(), rule)
+        return [(row, index.items[n]) for row, n, _ in index.search(SearchedTexts(texts, rule))]
+
+    assert leaks(MatchRule()) == [(0, 0), (0, 3), (2, 1), (3, 2)]
+    assert leaks(MatchRule(min_chars=1)) == [(0, 0), (0, 2), (0, 3), (2, 1), (3, 2)]
+
+
 def test_a_passage_split_between_two_documents_is_no_match():
     item = prose("split", 12)[:64].strip()
     halves = SearchedTexts([item[:32], item[32:]], MatchRule())
@@ -105,8 +117,9 @@ def test_leaks_are_flagged_and_dropped_whatever_the_blocks(spark):
         (2, [1], True),
         (3, [2], False),
         (5, [], True),
+        (901, [5], True),
     ]
-    clean = sorted(doc_id for doc_id, _ in rows if doc_id not in (None, 1, 2, 3, 5))
+    clean = sorted(doc_id for doc_id, _ in rows if doc_id not in (None, 1, 2, 3, 5, 901))
     assert [row for row in flags if not row[1]] == [(doc_id, False, [], 0.0) for doc_id in clean]
 
     kept = decontamination.drop_contaminated(docs, benchmark)
