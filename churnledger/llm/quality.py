@@ -14,16 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.llm.arrays import GOLDEN, segment_sums
-from churnledger.llm.tasks import (
-    Batches,
-    bounded_sample,
-    chunks,
-    map_batches,
-    share_package,
-    texts_of,
-)
+from churnledger.llm.arrays import GOLDEN, rolling_hashes, runs, segment_sums, sorting_order
+from churnledger.llm.tasks import Batches, bounded_sample, chunks, map_batches, texts_of
 from churnledger.llm.words import Words
+from churnledger.session import share_package
 
 _NONE, _LOWER, _UPPER, _DIGIT, _STOP, _PUNCTUATION, _SYMBOL = range(7)
 # The bytes of each class. Those beyond ASCII are taken for letters, and the rest are symbols.
@@ -39,7 +33,11 @@ _CLASS_OF_BYTE = np.array(
     [next((c for c, own in _BYTE_CLASSES.items() if byte in own), _SYMBOL) for byte in range(256)],
     np.uint8,
 )
+_IS_CONSONANT = np.isin(np.arange(256), list(b"bcdfghjklmnpqrstvwxzBCDFGHJKLMNPQRSTVWXZ"))
 _SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 36
+_ADDRESS_STARTS = np.frombuffer(b"httpwww.ftp:", "<u4")
+# A text is in a loop where it has had the same so many words in a row so many times before.
+_LOOP_WORDS, _LOOP_TIMES = 4, 20
 # Added to a text's word count, so that one odd word cannot decide a very short text.
 _DAMPING_WORDS = 8
 _TRAINING_STEPS = 80
@@ -62,6 +60,9 @@ LABELLERS = (
     Labeller("overpunctuated", against=(0.3, 1.0)),
     Labeller("numeric", against=(0.5, 1.0)),
     Labeller("overlong", against=(0.3, 1.0)),
+    Labeller("address", against=(0.3, 1.0)),
+    Labeller("vowelless", against=(0.4, 1.0)),
+    Labeller("looping", against=(0.5, 1.0)),
     Labeller("plain", against=(0.0, 0.65), in_favour=(0.85, 1.0), min_words=3),
     Labeller("function_word", against=(0.0, 0.05), in_favour=(0.12, 0.8), min_words=25),
     Labeller("sentence_end", against=(0.0, 0.01), in_favour=(0.03, 0.3), min_words=60),
@@ -108,7 +109,7 @@ class QualityModel:
     def classify(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """`doc_id`, `quality_score` from 0 to 1, and `keep`, for each row of `docs`.
 
-        A null text, or one without words, scores 0.
+        A score equal to the threshold is kept. A null text, or one without words, scores 0.
         """
         texts = texts_of(docs)
         scores = texts.select("doc_id", self._score(texts).alias("quality_score"))
@@ -134,7 +135,7 @@ class QualityModel:
         return score(docs["text"])
 
 
-def fit(docs: DataFrame, dimensions: int = 4096, sample_size: int = 10_000) -> QualityModel:
+def fit(docs: DataFrame, dimensions: int = 16_384, sample_size: int = 10_000) -> QualityModel:
     """Fit the label model on all documents, and the scorer on at most `sample_size` of them.
 
     A model fitted on no documents scores every text that has words 0.5.
@@ -160,25 +161,30 @@ class WordTraits(Words):
         places = (self.starts, self.starts + 1, self.ends - 2, self.ends - 1)
         self._outline = [_CLASS_OF_BYTE.take(self.data.take(at)) for at in places]
         self._sizes, self._hashes = self.ends - self.starts, self.hashes()
-        self._stuttered = self._hashes == self._previous(self._hashes)
-        # Addresses and encoded data, but not the sentences of a script without spaces.
-        is_ascii = (self.data.take(self.starts) | self.data.take(self.ends - 1)) < 128
-        self._overlong = is_ascii & (self._sizes > _LONG_WORD_BYTES)
-
-    def votes(self) -> np.ndarray:
-        """A row of every labeller's vote for each text."""
         first, second, penultimate, last = self._outline
-        flaws = {
+        # Encoded data is overlong, but not the sentences of a script without spaces.
+        is_ascii = (self.data.take(self.starts) | self.data.take(self.ends - 1)) < 128
+        openings = np.ndarray(len(self.data) - 3, "<u4", self.buffer, strides=(1,))[self.starts]
+        consonants = np.add.reduceat(_IS_CONSONANT.take(self.data), self.starts, dtype=np.int32)
+        self._flaws = {
             "symbolic": (first == _SYMBOL) | (last == _SYMBOL),
             "shouted": (first == _UPPER) & (second == _UPPER),
-            "stuttered": self._stuttered,
+            "stuttered": self._hashes == self._previous(self._hashes),
             "overpunctuated": (penultimate >= _STOP) & (last >= _STOP),
             "numeric": (first == _DIGIT) & (last == _DIGIT),
-            "overlong": self._overlong,
+            "overlong": is_ascii & (self._sizes > _LONG_WORD_BYTES),
+            "address": np.isin(openings, _ADDRESS_STARTS),
+            "vowelless": (consonants > _SHORT_WORD_BYTES)
+            & (consonants + (last >= _STOP) == self._sizes),
+            "looping": self._times_said_before() >= _LOOP_TIMES,
         }
-        plain = ~np.logical_or.reduce(list(flaws.values()))
+        self._flawed = np.logical_or.reduce(list(self._flaws.values()))
+
+    def votes(self) -> np.ndarray:
+        """A row of every labeller's vote for each text."""
+        plain, last = ~self._flawed, self._outline[-1]
         short = (self._sizes <= _SHORT_WORD_BYTES) & (last == _LOWER)
-        traits = flaws | {
+        traits = self._flaws | {
             "plain": plain,
             "function_word": plain & short,
             "sentence_end": plain & (last == _STOP),
@@ -193,16 +199,26 @@ class WordTraits(Words):
         return votes
 
     def features(self, dimensions: int) -> list[np.ndarray]:
-        """Per word: its shape, that after the last word's ending, and its spelling or size."""
-        shape = (self._stuttered + 2 * self._overlong).astype(np.uint32)
+        """Per word: its shape, that after the last word's ending, and its spelling.
+
+        All flawed words have the same spelling, so the junk that a corpus has teaches the scorer
+        to reject the kinds that it lacks.
+        """
+        shape = self._flawed.astype(np.uint32)
         for classes in self._outline:
             shape = shape << 3 | classes
         in_context = shape << 3 | self._previous(self._outline[-1])
-        short = self._sizes <= _SHORT_WORD_BYTES
-        spelling = np.where(short, self._hashes.astype(np.uint32), self._sizes.astype(np.uint32))
-        kinds = enumerate((shape, in_context, spelling))
+        kinds = enumerate((shape, in_context, self._hashes.astype(np.uint32) * ~self._flawed))
         return [((f << 2 | kind) * (GOLDEN >> 32) >> 12) % dimensions for kind, f in kinds]
 
+    def _times_said_before(self) -> np.ndarray:
+        """How often each word's text has had the phrase that ends with it."""
+        in_text = self._hashes + np.arange(len(self.counts), dtype=np.uint64).repeat(self.counts)
+        phrases = rolling_hashes(np.pad(in_text, (_LOOP_WORDS - 1, 0)), _LOOP_WORDS) >> 24
+        order, times = sorting_order(phrases), np.empty(len(phrases), np.int64)
+        times[order] = np.arange(len(phrases)) - np.repeat(*runs(phrases[order]))
+        return times
+
     def _previous(self, values: np.ndarray) -> np.ndarray:
         """Each word's predecessor's value; zero for the first word of a text."""
         shifted = np.roll(values, 1)

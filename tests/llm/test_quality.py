@@ -1,6 +1,10 @@
 """The label model recovers planted accuracies, and the scorer agrees with labels it never saw."""
 
+import math
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +33,43 @@ def test_held_out_documents_are_judged_as_their_labels_say(spark, large_data):
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
     assert kept[1] > 0.998 and kept[0] < 0.03
 
+    # Kinds of junk that the corpus does not have, made up for the test.
+    draw = random.Random(1)
+    unseen = [
+        " ".join("".join(draw.choices("bcdfgklmnprstz", k=draw.randint(2, 9))) for _ in range(200)),
+        "Buy the best cheap watches online at a low price today. " * 200,
+        "\n".join(f"https://example.org/{n}" for n in range(80)),
+    ]
+    assert model.drop_rejected(documents(spark, enumerate(unseen))).collect() == []
+
+
+def test_plain_loops_give_the_same_label_model_and_scores(spark):
+    # Deliberately corrupted text, made up for the test.
+    rows = [(n, prose(n, 5 + n).replace(" ", "### ", n * (n % 4 == 0) // 2)) for n in range(120)]
+    model, count = quality.fit(documents(spark, rows)), len(quality.LABELLERS)
+    alone = [quality.WordTraits(pa.array([text])) for _, text in rows]
+    votes = [words.votes()[0].tolist() for words in alone]
+
+    def likelihood(row, truth):
+        return math.prod(a if vote == truth else 1 - a for vote, a in zip(row, accuracies) if vote)
+
+    prior, accuracies = 0.5, [0.8] * count
+    for _ in range(200):
+        odds = [prior * likelihood(row, 1) / ((1 - prior) * likelihood(row, -1)) for row in votes]
+        good = [ratio / (1 + ratio) for ratio in odds]
+        prior = (sum(good) + 1) / (len(rows) + 2)
+        for n in range(count):
+            right = [p if row[n] > 0 else 1 - p for row, p in zip(votes, good) if row[n]]
+            accuracies[n] = min(max((sum(right) + 4) / (len(right) + 5), 0.51), 0.999)
+    assert [model.labels.prior, *model.labels.accuracies] == pytest.approx([prior, *accuracies])
+
+    scores = []
+    for words in alone:
+        total = sum(model.weights[f] for kind in words.features(len(model.weights)) for f in kind)
+        scores.append(1 / (1 + (1 - prior) / prior * math.exp(-total / (words.counts[0] + 8))))
+    judged = rows_of(model.classify(documents(spark, rows)))
+    assert [score for _, score, _ in judged] == pytest.approx(scores)
+
 
 def test_junk_and_empty_texts_go_and_prose_stays_with_all_its_columns(spark):
     # Deliberately corrupted text, made up for the test.
