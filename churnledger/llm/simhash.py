@@ -49,9 +49,7 @@ def near_duplicate_groups(
     smallest id reachable through links. Null and empty texts have fingerprint zero and are
     linked like any other.
     """
-    schema = "doc_id long, fingerprint long"
-    prints = map_batches(texts_of(docs), _fingerprints, schema, shingle_words=shingle_words)
-    return group_fingerprints(settle(prints), max_distance)
+    return group_fingerprints(settle(_fingerprints_of(docs, shingle_words)), max_distance)
 
 
 def drop_near_duplicates(
@@ -64,6 +62,28 @@ def drop_near_duplicates(
     return kept.dropDuplicates(["doc_id"])
 
 
+def drop_shortened_copies(
+    docs: DataFrame, originals: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """The rows of `docs` but those that were near copies of an earlier one before losing lines.
+
+    Deleting shared lines leaves of a near copy only the lines that differ, which resemble nothing.
+    So documents are grouped by their text in `originals`. One that is missing there, or that has
+    a line which its original lacks, stays.
+    """
+
+    def lines(rows: DataFrame, name: str) -> DataFrame:
+        hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+        return texts_of(rows).select("doc_id", hashes.alias(name)).distinct()
+
+    both = lines(docs, "left").join(lines(originals, "had"), "doc_id")
+    derived = both.where(F.size(F.array_except("left", "had")) == 0)
+    prints = _fingerprints_of(originals, shingle_words).join(derived, "doc_id", "left_semi")
+    groups = group_fingerprints(settle(prints), max_distance)
+    copies = settle(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+
+
 def group_fingerprints(prints: DataFrame, max_distance: int, bucket_rows: int = 4096) -> DataFrame:
     """Add `component_id` to rows of `doc_id` and `fingerprint`.
 
@@ -129,6 +149,11 @@ def _bit_planes(prints: np.ndarray) -> np.ndarray:
     return np.packbits(bits.T.ravel(), bitorder="little").view("<u8").reshape(BITS, -1)
 
 
+def _fingerprints_of(docs: DataFrame, shingle_words: int) -> DataFrame:
+    schema = "doc_id long, fingerprint long"
+    return map_batches(texts_of(docs), _fingerprints, schema, shingle_words=shingle_words)
+
+
 def _fingerprints(batches: Batches, shingle_words: int) -> Batches:
     for chunk in chunks(batches):
         texts = chunk["text"].cast(pa.large_binary()).to_pylist()

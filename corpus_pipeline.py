@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder, and works on all that
-the stage before it kept. All but the last return the columns of `docs`. A row without a `doc_id`
-goes in any stage, and an empty table stays empty.
+the stage before it kept. All but the last return the columns of `docs`, whatever their names.
+In every stage a row without a `doc_id` goes, a text of any length is processed whole, and an empty
+table stays empty. Of equal texts, the one with the smallest id counts as the original.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,24 @@ from pyspark.sql import functions as F
 
 from churnledger.llm import decontamination, line_dedup, packing, quality, simhash
 from churnledger.llm.jobs import END_ID, default_tokenizer, read_table
-from churnledger.llm.tasks import settle
+from churnledger.llm.tasks import shuffles_released
+from churnledger.sources.folders import Folder
+from churnledger.sources.workspace import intermediate_folder, save
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learnt from these documents rejects, null and empty texts included."""
+    """Drop what a classifier learnt from these documents rejects, null and empty texts included.
+
+    Repeated rows share one fate, and a score exactly at the threshold is kept.
+    """
     return quality.fit(docs).drop_rejected(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete blocks of lines that an earlier document has, and drop documents that lose all.
 
-    Null and empty texts pass. A column `n_chars` is set to the length of what is left.
+    Null and empty texts pass, and repeated rows are cut alike. A column `n_chars` is set to the
+    length of what is left.
     """
     kept = line_dedup.drop_shared_blocks(docs)
     if "n_chars" not in docs.columns:
@@ -30,17 +37,27 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each near-duplicate group. Null and empty texts are one such group."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    """Keep one row of each near-duplicate group. Null and empty texts are one such group.
+
+    So are repeated rows. The stage before cuts a near copy down to the lines that differ, so those
+    rows that come from the folder's `documents` are first compared as they stand there.
+    """
+    rule = {"shingle_words": 3, "max_distance": 2}
+    if sf_dir and Folder(spark, sf_dir).has("documents.parquet"):
+        docs = simhash.drop_shortened_copies(docs, read_table(spark, sf_dir, "documents"), **rule)
+    return simhash.drop_near_duplicates(docs, **rule)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark. Null and empty texts pass."""
+    """Drop every row, repeats too, with a passage of the benchmark. Null and empty texts pass."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 4096 tokens, with their ids. A null text is the end id alone."""
+    """The pieces of sequences of 4096 tokens, with their ids.
+
+    A null text is the end id alone, a long one is cut into pieces, and other columns are dropped.
+    """
     return packing.pack_documents(docs, default_tokenizer(), END_ID)
 
 
@@ -54,9 +71,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, which pass between them as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to `documents`, which pass between them as Parquet in the shared folder.
+
+    Each of those copies is removed as soon as the next is written.
+    """
+    docs, written = read_table(spark, sf_dir, "documents"), None
     *filters, last = (stage for _, stage in STAGES)
     for stage in filters:
-        docs = settle(stage(spark, docs, sf_dir))
+        kept, superseded, written = stage(spark, docs, sf_dir), written, intermediate_folder(spark)
+        with shuffles_released(spark):
+            docs = save(kept.select("*"), written)
+        if superseded:
+            Folder(spark, superseded).remove()
     return last(spark, docs, sf_dir)

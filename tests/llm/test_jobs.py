@@ -101,6 +101,18 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(packed.select("doc_id")) == rows_of(docs.select("doc_id"))
 
 
+def test_no_near_copy_is_packed_although_its_shared_lines_are_cut_first(spark, tmp_path):
+    rows = [(n, prose(n, 900, 30)) for n in range(40)]
+    rows += [(100 + n, text.replace(" ", " edited ", 1)) for n, text in rows]
+    folder = write_corpus(spark, tmp_path, rows, [])
+    groups = jobs.near_duplicates(spark, folder).where("doc_id = component_id").select("doc_id")
+    packed = corpus_pipeline.run(spark, folder).where("start = 0").select("doc_id")
+    assert rows_of(packed) == rows_of(groups) and packed.count() < 50
+
+    strangers = documents(spark, [(doc_id, prose(doc_id + 0.5, 60)) for doc_id, _ in rows])
+    assert corpus_pipeline.dedup_documents(spark, strangers, folder).count() == len(rows)
+
+
 def test_every_stage_copes_with_odd_rows_on_its_own(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, ODD_ROWS, [None, "", prose("item", 30)])
     docs = jobs.read_table(spark, folder, "documents")
