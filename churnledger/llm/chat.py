@@ -3,13 +3,14 @@
 Each line is in a hidden state: whose turn it belongs to, and whether it opens that turn. The
 model sees the line's speaker marker, if any, and a few plain features. Viterbi decoding finds
 the likeliest states, so roles are recovered even where a marker is anonymous or unfamiliar, and
-a line that merely looks like a marker can stay part of its turn.
+a line that merely looks like a marker can stay part of its turn. A marker that names a role can
+open only a turn of that role.
 """
 
 import re
 import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,17 +19,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.llm.tasks import Batches, chunks, decoded, map_batches, share_package
-
-ROLES = ("user", "assistant", "system")
+from churnledger.llm.tasks import Batches, chunks, decoded, map_batches
+from churnledger.session import share_package
+
+ROLES = ("user", "assistant", "system", "tool")
+# Other names that chat datasets give the roles.
+ALIASES = {
+    "human": "user",
+    "ai": "assistant",
+    "gpt": "assistant",
+    "developer": "system",
+    "function": "tool",
+}
+TURNS = "array<struct<role: string, content: string>>"
+COUNTS = "table string, value long, state long, lines long"
 
 # State 2r opens a turn of role r, and state 2r + 1 continues it.
-_STATES = 2 * len(ROLES)
+STATES = 2 * len(ROLES)
 # How many values each table has per state. The first is the state before, or none; the others
 # are observed: the marker's name and style, which speaker it is in order of appearance, what
 # precedes the line, and the line's length and last character.
 _TABLE_SIZES = {
-    "previous": _STATES + 1,
+    "previous": STATES + 1,
     "name": 1 << 14,
     "style": 3,
     "speaker": 5,
@@ -36,7 +48,9 @@ _TABLE_SIZES = {
     "length": 12,
     "ending": 4,
 }
-_SMOOTHING, _POOLED_LINES = 0.5, 10
+_SMOOTHING, _POOLED_LINES, _USUAL_MOVES = 0.5, 10, 5
+# The value of an observation that says nothing, such as the name of a turn that has none.
+_UNOBSERVED = -1
 
 _NAME = r"([^\W\d]\w{0,19}(?: \w{1,19})?)"
 # Speaker markers, after an optional time stamp: ### Name, **Name:**, <|name|>, [Name] and Name:
@@ -48,7 +62,7 @@ _MARKER_STYLES = (
     rf"{_NAME} ?:(?!//)",
 )
 _MARKER = re.compile(rf" {{0,3}}(?:\[\d[\d:/ .-]{{3,24}}\] ?)?(?:{'|'.join(_MARKER_STYLES)}) ?")
-_TURNS = pa.list_(pa.struct({"role": pa.string(), "content": pa.string()}))
+TURNS_TYPE = pa.list_(pa.struct({"role": pa.string(), "content": pa.string()}))
 
 
 class _Line(NamedTuple):
@@ -59,6 +73,24 @@ class _Line(NamedTuple):
     marker_end: int = 0
 
 
+class Reading(NamedTuple):
+    """A text's lines, those of them that are observed, and the evidence of each for each state."""
+
+    texts: list[str]
+    lines: list[_Line]
+    evidence: np.ndarray
+    is_raw: bool
+
+    def turns(self, states: Iterator[int]) -> list[tuple[str, str]]:
+        """The role and content of each turn, taking one state for each observed line."""
+        openings = [(line, state) for line, state in zip(self.lines, states) if state % 2 == 0]
+        stops, turns = [*(line.number for line, _ in openings[1:]), len(self.texts)], []
+        for (line, state), stop in zip(openings, stops):
+            content = "\n".join(self.texts[line.number : stop])[line.marker_end :]
+            turns.append((ROLES[state // 2], content.strip("\n") if self.is_raw else content))
+        return turns
+
+
 @dataclass(frozen=True)
 class TranscriptModel:
     """Log probabilities of each state after each other or at the start, and of each observation."""
@@ -75,58 +107,106 @@ class TranscriptModel:
         """
         share_package(transcripts.sparkSession)
 
-        @F.arrow_udf("array<struct<role: string, content: string>>")
+        @F.arrow_udf(TURNS)
         def parse(texts: pa.Array) -> pa.Array:
-            parts = chunks([pa.record_batch({"text": texts})])
-            parsed = [pa.array(map(self.turns, decoded(part["text"])), _TURNS) for part in parts]
-            return pa.concat_arrays([pa.array([], _TURNS), *parsed])
+            parts = (decoded(part["text"]) for part in chunks([pa.record_batch({"text": texts})]))
+            parsed = [pa.array(map(self.turns, part), TURNS_TYPE) for part in parts]
+            return pa.concat_arrays([pa.array([], TURNS_TYPE), *parsed])
 
         parsed = transcripts.withColumn("turns", parse("transcript")).drop("transcript")
         return parsed.withColumn("text", render(F.col("turns")))
 
     def turns(self, transcript: str) -> list[tuple[str, str]]:
         """The role and content of each turn, without its marker and outer blank lines."""
-        texts = _split(transcript)
-        lines = self._without_strays(_read(texts))
-        if not lines:
+        reading = self._read_transcript(transcript)
+        if not reading.lines:
             return []
-        evidence = sum(table[values] for table, values in zip(self.emissions, _observe(lines)))
-        states = viterbi(self.transitions[-1], self.transitions[:-1], evidence)
-        openings = [(line, state) for line, state in zip(lines, states) if state % 2 == 0]
-        stops = [*(line.number for line, _ in openings[1:]), len(texts)]
-        return [
-            (ROLES[state // 2], "\n".join(texts[line.number : stop])[line.marker_end :].strip("\n"))
-            for (line, state), stop in zip(openings, stops)
-        ]
+        states = viterbi(self.transitions[-1], self.transitions[:-1], reading.evidence)
+        return reading.turns(iter(states))
+
+    def read_turn(self, role: str | None, text: str) -> Reading:
+        """A text that is one turn, unless it has no role and starts with a familiar marker."""
+        if role is None and any(self._is_familiar(line.name) for line in _read(_split(text))[:1]):
+            return self._read_transcript(text)
+        lines, observed = _observe_turn(texts := text.split("\n"), ALIASES.get(role, role))
+        return Reading(texts, lines, self._evidence(lines, observed), is_raw=False)
+
+    def _read_transcript(self, transcript: str) -> Reading:
+        lines = self._without_strays(_read(texts := _split(transcript)))
+        evidence = self._evidence(lines, _observe(lines)) if lines else np.empty((0, STATES))
+        return Reading(texts, lines, evidence, is_raw=True)
+
+    def _evidence(self, lines: Sequence[_Line], observed: np.ndarray) -> np.ndarray:
+        """Log probabilities of the lines in each state. Only the first and marked ones can open."""
+        evidence = sum(table[values] for table, values in zip(self.emissions, observed))
+        evidence[0, 1::2] = -np.inf
+        evidence[[n for n, line in enumerate(lines) if n and not line.name], 0::2] = -np.inf
+        for scores, line in zip(evidence, lines):
+            if line.name in ROLES:
+                scores[[2 * n for n, role in enumerate(ROLES) if role != line.name]] = -np.inf
+        return evidence
+
+    def _is_familiar(self, name: str | None) -> bool:
+        return bool(name) and (name in ROLES or self.known_names[_name_code(name)])
 
     def _without_strays(self, lines: list[_Line]) -> list[_Line]:
-        """Among familiar speakers, a strange name that never returns ("Note:") is plain text."""
-        uses = Counter(line.name for line in lines if line.name)
-        strange = {name for name in uses if not self.known_names[_name_code(name)]}
-        strays = {name for name in strange if uses[name] == 1 and len(strange) < len(uses)}
-        return [_Line(line.number, line.text) if line.name in strays else line for line in lines]
+        """Between two familiar speakers, a strange name ("Note:", "port:") is plain text.
+
+        With only one, the strange name that most often comes just before it may be its partner.
+        """
+        names = [line.name for line in lines if line.name]
+        speakers = set(filter(self._is_familiar, set(names))) or set(names)
+        if len(speakers) == 1:
+            handing_over = Counter(a for a, b in zip(names, names[1:]) if b in speakers and a != b)
+            speakers |= {name for name, _ in handing_over.most_common(1) if names.count(name) > 1}
+        return [line if line.name in speakers else _Line(line.number, line.text) for line in lines]
 
 
 def fit(labelled: DataFrame) -> TranscriptModel:
     """Count states and observations over all rows of `transcript` and `openings`.
 
     `openings` lists the `line` (from 0) and `role` of each turn. A row with a null or an unknown
-    role teaches nothing, and a model that has learnt nothing takes every state as equally likely.
+    role teaches nothing, and without any lesson user and assistant take turns.
     """
-    schema = "table string, value long, state long, lines long"
-    counts = map_batches(labelled.select("transcript", "openings").dropna(), _count, schema)
-    tables = {name: np.zeros((size, _STATES)) for name, size in _TABLE_SIZES.items()}
+    usable = labelled.select("transcript", "openings").dropna()
+    return from_counts(map_batches(usable, _count, COUNTS))
+
+
+def from_counts(counts: DataFrame) -> TranscriptModel:
+    """The model for rows of COUNTS, whose number of distinct keys the tables' sizes bound."""
+    tables = {name: np.zeros((size, STATES)) for name, size in _TABLE_SIZES.items()}
     for name, value, state, lines in counts.groupBy(counts.columns[:3]).sum("lines").collect():
         tables[name][value, state] = lines
 
     before, after = np.indices(tables["previous"].shape)
     possible = (after % 2 == 0) | (before // 2 == after // 2)
-    moves = (tables.pop("previous") + _SMOOTHING) * possible
+    answers = np.isin(before // 2, [ROLES.index("user"), ROLES.index("tool")])
+    usual = after == 2 * np.where(answers, ROLES.index("assistant"), ROLES.index("user"))
+    moves = (tables.pop("previous") + _SMOOTHING + _USUAL_MOVES * usual) * possible
     with np.errstate(divide="ignore"):
         transitions = np.log(moves / moves.sum(axis=1, keepdims=True))
-    return TranscriptModel(
-        transitions, [_log_shares(table) for table in tables.values()], tables["name"].any(axis=1)
-    )
+    opens_turns = tables["name"][:, 0::2].sum(axis=1) > tables["name"][:, 1::2].sum(axis=1)
+    return TranscriptModel(transitions, list(map(_log_shares, tables.values())), opens_turns)
+
+
+def lessons_of_turn(role: str | None, text: str, before: str | None) -> Iterator[tuple]:
+    """What a turn of known role adds to the counts, after the role `before` or at the start."""
+    role, before = (ALIASES.get(name, name) for name in (role, before))
+    if role in ROLES:
+        lines, observed = _observe_turn(text.split("\n"), role)
+        states = [2 * ROLES.index(role) + bool(number) for number in range(len(lines))]
+        yield from _lessons([_UNOBSERVED, *states], observed)
+        if before is None:
+            yield "previous", STATES, states[0]
+        elif before in ROLES:
+            yield from (("previous", 2 * ROLES.index(before) + n, states[0]) for n in (0, 1))
+
+
+def counts_as_batches(counts: Counter) -> Batches:
+    """Counted lessons as rows of COUNTS."""
+    if counts:
+        columns = [*map(list, zip(*counts)), list(counts.values())]
+        yield pa.record_batch(columns, ["table", "value", "state", "lines"])
 
 
 def render(turns: Column) -> Column:
@@ -153,7 +233,7 @@ def viterbi(start: np.ndarray, transitions: np.ndarray, evidence: np.ndarray) ->
 
 
 def _log_shares(counts: np.ndarray) -> np.ndarray:
-    """Log probabilities per state. A value that was never seen favours no state.
+    """Log probabilities per state. A value that was never seen, or is unobserved, favours none.
 
     Each state leans on all roles' opening or continuing lines, or a role with few examples would
     explain any odd line best.
@@ -162,7 +242,7 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
     pooled = counts[seen].reshape(-1, len(ROLES), 2).sum(axis=1) + _SMOOTHING
     smoothed = counts[seen] + _POOLED_LINES * np.tile(pooled / pooled.sum(axis=0), len(ROLES))
     logs[seen] = np.log(smoothed / smoothed.sum(axis=0))
-    return logs
+    return np.pad(logs, ((0, 1), (0, 0)))
 
 
 def _split(transcript: str) -> list[str]:
@@ -198,14 +278,33 @@ def _observe(lines: Sequence[_Line]) -> np.ndarray:
             line.style and 1 + (line.style != usual_style),
             min(speakers.get(line.name, 0), _TABLE_SIZES["speaker"] - 1),
             0 if before is None else 1 + (line.number > before + 1),
-            min((len(line.text) - line.marker_end).bit_length(), _TABLE_SIZES["length"] - 1),
-            ".?:".find(line.text[-1]) + 1,
+            *_outline(line),
         )
         for line, before in zip(lines, numbers_before)
     ]
     return np.array(observations).T
 
 
+def _observe_turn(texts: Sequence[str], role: str | None) -> tuple[list[_Line], np.ndarray]:
+    """The first and the filled lines of a turn that is delimited already, and their values."""
+    filled = (_Line(number, text) for number, text in enumerate(texts) if number and text.strip())
+    lines = [_Line(0, texts[0], role), *filled]
+    names = [_name_code(role) if role else _UNOBSERVED, *[0] * (len(lines) - 1)]
+    observations = [(name, *[_UNOBSERVED] * 3, *_outline(line)) for name, line in zip(names, lines)]
+    return lines, np.array(observations).T
+
+
+def _outline(line: _Line) -> tuple[int, int]:
+    length = min((len(line.text) - line.marker_end).bit_length(), _TABLE_SIZES["length"] - 1)
+    return length, ".?:".find(line.text[-1:] or " ") + 1
+
+
+def _lessons(states: Sequence[int], observed: np.ndarray) -> Iterator[tuple[str, int, int]]:
+    """A table, value and state for all that is observed. `states` starts with the one before."""
+    for table, values in zip(_TABLE_SIZES, [states, *observed.tolist()]):
+        yield from ((table, v, state) for v, state in zip(values, states[1:]) if v != _UNOBSERVED)
+
+
 def _count(batches: Batches) -> Batches:
     counts = Counter()
     for chunk in chunks(batches, column="transcript"):
@@ -214,12 +313,9 @@ def _count(batches: Batches) -> Batches:
             lines = _read(_split(transcript))
             if not lines or lines[0].number not in roles or not set(roles.values()) <= set(ROLES):
                 continue
-            states = [_STATES]
+            states = [STATES]
             for line in lines:
                 role = roles.get(line.number)
                 states.append(2 * ROLES.index(role) if role else states[-1] | 1)
-            for table, values in zip(_TABLE_SIZES, [states, *_observe(lines).tolist()]):
-                counts.update((table, value, state) for value, state in zip(values, states[1:]))
-    if counts:
-        columns = [*map(list, zip(*counts)), list(counts.values())]
-        yield pa.record_batch(columns, ["table", "value", "state", "lines"])
+            counts.update(_lessons(states, _observe(lines)))
+    yield from counts_as_batches(counts)

@@ -1,95 +1,91 @@
 """Extracting a page's main text as its maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-Each kind of token has a probability p of lying in the main text, counted on labelled pages. A
-word scores p, which is positive, and a tag scores log p, which is negative. One linear scan
-finds the contiguous region with the highest sum.
+From labelled pages, a logistic model learns the probability p that a token lies in the region of
+the main text, given its cues (`html_cues`). A word scores p squared, which is positive, and a tag
+log p, which is negative. One linear scan finds the contiguous region with the highest sum. A
+second model learns which whole blocks within such a region are set into it, like adverts.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import cache
+from collections.abc import Iterable, Sequence
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.llm.html_tokens import (
-    CONTAINERS,
-    DENSE,
-    FURNITURE,
-    INSIDE,
-    LOOSE,
-    OUTSIDE,
-    PARAGRAPHS,
-    Page,
-    Token,
-)
-from churnledger.llm.tasks import Batches, bounded_sample, chunks, decoded, map_batches
-
-_WORD, _LINKED_WORD, _INLINE_TAG = "word", "linked word", "inline"
-# The probabilities before any page is seen, by zone: of a word, a word in a link, a paragraph or
-# inline tag, and a container tag. Each weighs as much as `_PRIOR_TOKENS` labelled tokens.
-_PRIORS = {
-    INSIDE: (0.99, 0.99, 0.99, 0.99),
-    DENSE: (0.95, 0.8, 0.95, 0.9),
-    LOOSE: (0.1, 0.02, 0.4, 0.02),
-    OUTSIDE: (0.02, 0.01, 0.02, 0.01),
-    FURNITURE: (0.001, 0.001, 0.01, 0.01),
-}
-_PRIOR_TOKENS = 20
-
-
-@dataclass(frozen=True)
-class TokenWeights:
-    """For each zone and kind of token, how many labelled ones lay in the main text, of how many."""
-
-    counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+from churnledger.llm.html_cues import BIT, CUES, cues_of
+from churnledger.llm.html_tokens import Page, Token
+from churnledger.llm.tasks import Batches, chunks, decoded, map_batches
 
-    def weight(self, zone: str, kind: str) -> float:
-        """The score of one word or tag."""
-        column = {_WORD: 0, _LINKED_WORD: 1}.get(kind, 2 + (kind.lstrip("/") in CONTAINERS))
-        in_main_text, seen = self.counts.get((zone, kind), (0, 0))
-        share = (in_main_text + _PRIORS[zone][column] * _PRIOR_TOKENS) / (seen + _PRIOR_TOKENS)
-        return share if kind in (_WORD, _LINKED_WORD) else math.log(share)
+_OUTSIDE, _IN_REGION, _INSET, _TEXT = range(4)
+_TRAINING_STEPS, _STEP_SIZE, _PENALTY = 400, 0.05, 20
 
 
-def label_by_markup(pages: DataFrame, sample_size: int = 4000) -> DataFrame:
-    """Labelled pages at no cost: those of a bounded sample that mark their own article.
-
-    Of at most `sample_size` pages, returns the `html` and `main_text` of each that has an
-    `<article>` or `<main>` element.
-    """
-    sample = bounded_sample(pages.select("page_id", "html"), "page_id", sample_size)
-    return map_batches(sample, _label, "html string, main_text string")
+class TokenWeights:
+    """For every pair of cues, a weight in the model of the `region` and in that of its `text`."""
+
+    def __init__(self, region: np.ndarray | None = None, text: np.ndarray | None = None):
+        untrained = np.zeros((len(CUES), len(CUES)))
+        self.region, self.text = (untrained if w is None else w for w in (region, text))
+        self._known: dict[int, tuple[float, bool]] = {}
+
+    @classmethod
+    def from_counts(cls, counts: Sequence[tuple[int, int, int]]) -> "TokenWeights":
+        """Fit both models to rows of cues, label and number of tokens."""
+        cues, labels, tokens = np.array(sorted(counts), np.int64).reshape(-1, 3).T
+        in_words = labels >= _INSET
+        return cls(
+            _train(cues, labels > _OUTSIDE, tokens),
+            _train(cues[in_words] & ~BIT["linked"], labels[in_words] == _TEXT, tokens[in_words]),
+        )
+
+    def judge(self, cues: int) -> tuple[float, bool]:
+        """The score of one word or tag, and whether its block is text if it is in the region."""
+        if cues not in self._known:
+            own, of_block = _as_matrix(np.array([cues, cues & ~BIT["linked"]]))
+            log_chance = -np.logaddexp(0, -own @ self.region @ own)
+            score = log_chance if cues & BIT["tag"] else math.exp(2 * log_chance)
+            self._known[cues] = float(score), bool(of_block @ self.text @ of_block >= 0)
+        return self._known[cues]
 
 
 def fit(labelled: DataFrame) -> TokenWeights:
-    """Count the tokens of pages with `html` and `main_text`, which has one line for each block.
+    """Learn from all pages with `html` and `main_text`, which has one line for each block.
 
-    Each page is counted a second time as if no tag or class named its article or its furniture,
-    which teaches the weights for pages without such marks. Rows with a null are skipped, and with
-    no pages the weights are the prior ones.
+    Tasks count the tokens by their cues, and only those counts are gathered. Rows with a null are
+    skipped, and with no pages the weights are untrained.
     """
-    schema = "zone string, kind string, in_main_text long, seen long"
-    counts = map_batches(labelled.select("html", "main_text").dropna(), _count_tokens, schema)
-    totals = counts.groupBy("zone", "kind").sum("in_main_text", "seen").collect()
-    return TokenWeights({row[:2]: row[2:] for row in totals})
+    rows, schema = labelled.select("html", "main_text").dropna(), "cues long, label long, n long"
+    counts = map_batches(rows, _count_tokens, schema).groupBy("cues", "label").sum("n")
+    return TokenWeights.from_counts(list(zip(*counts.toArrow().to_pydict().values())))
 
 
 def extract(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """The `page_id`, `url` and main `text` of each row of `pages`. Other columns are ignored.
 
     References are decoded, white space within a block becomes one space, and blocks are joined
-    by line feeds. A null or empty page, or one that is all furniture, has the empty text. Ids
-    and urls are passed through, null or repeated as they may be.
+    by line feeds. A page of any length is read whole. One that is null, empty or all furniture has
+    the empty text. Ids and urls are passed through, null or repeated as they may be.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     return map_batches(rows, _extract, "page_id long, url string, text string", weights=weights)
 
 
+def main_text(source: str, weights: TokenWeights) -> str:
+    """The whole blocks of one page's best region, but for those set into it."""
+    tokens = (page := Page(source)).tokens
+    judged = list(map(weights.judge, cues_of(page)))
+    scores = (score * (1 if t.tag else t.words) for t, (score, _) in zip(tokens, judged))
+    if not (region := tokens[best_region(scores)]):
+        return ""
+    lines = range(region[0].line, region[-1].line + 1)
+    text = (token for token, (_, is_text) in zip(tokens, judged) if is_text or not token.words)
+    return "\n".join(_lines(token for token in text if token.line in lines).values())
+
+
 def best_region(scores: Iterable[float]) -> slice:
     """The contiguous region with the highest positive sum; the first of them if they tie."""
     best, best_sum, start, running = slice(0, 0), 0.0, 0, 0.0
@@ -102,75 +98,63 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
-def _kind(token: Token) -> str:
-    if token.tag is None:
-        return _LINKED_WORD if token.in_link else _WORD
-    name = token.tag.lstrip("/")
-    return token.tag if name in PARAGRAPHS or name in CONTAINERS or name == "a" else _INLINE_TAG
+def labelled_tokens(source: str, text: str) -> Iterable[tuple[int, int]]:
+    """The cues and label of each tag and each run of words in a page with a known main text."""
+    tokens, wanted = (page := Page(source)).tokens, set(text.split("\n"))
+    kept = {number for number, line in _lines(tokens).items() if line in wanted}
+    # A line may also occur elsewhere on the page, so the region is where most of them are.
+    fits = (t.words if t.line in kept else -t.words / 1000 for t in tokens)
+    start, stop, _ = (best_region(fits) if kept else slice(None)).indices(len(tokens))
+    # The tags between the region and the next words belong to it if they lie as some of it does.
+    first = max((n for n in range(start) if tokens[n].words), default=-1)
+    last = min((n for n in range(stop, len(tokens)) if tokens[n].words), default=len(tokens))
+    cues = cues_of(page)
+    any_kind = BIT["tag"] | BIT["box_tag"] | BIT["early"]
+    inner = {cues[n] | any_kind for n in range(start, stop)}
+    for number, token in enumerate(tokens):
+        if token.words and start <= number < stop:
+            yield cues[number], _TEXT if token.line in kept else _INSET
+        elif token.words or token.tag:
+            adjoins = first < number < last and cues[number] | any_kind in inner
+            yield cues[number], _IN_REGION if adjoins else _OUTSIDE
 
 
 def _lines(tokens: Iterable[Token]) -> dict[int, str]:
-    """The tidy text of each block that has any."""
-    blocks = groupby((token for token in tokens if token.text), key=lambda token: token.block)
-    lines = ((block, " ".join("".join(t.text for t in run).split())) for block, run in blocks)
-    return {block: line for block, line in lines if line}
+    """The tidy text of each line that has any."""
+    runs = groupby((token for token in tokens if token.text), key=lambda token: token.line)
+    lines = ((number, " ".join("".join(t.text for t in run).split())) for number, run in runs)
+    return {number: line for number, line in lines if line}
 
 
-def _extract(batches: Batches, weights: TokenWeights) -> Batches:
-    weight = cache(weights.weight)
-
-    def main_text(source: str) -> str:
-        tokens = Page(source).tokens()
-        scores = (weight(t.zone, _kind(t)) * (1 if t.tag else t.words) for t in tokens)
-        if not (region := tokens[best_region(scores)]):
-            return ""
-        blocks = range(region[0].block, region[-1].block + 1)
-        kept = (token for token in tokens if token.block in blocks and token.zone != FURNITURE)
-        return "\n".join(_lines(kept).values())
+def _as_matrix(cues: np.ndarray) -> np.ndarray:
+    return (cues[:, None] >> np.arange(len(CUES)) & 1).astype(np.float32)
 
-    for chunk in chunks(batches, column="html"):
-        texts = pa.array(map(main_text, decoded(chunk["html"])), pa.string())
-        yield pa.record_batch({"page_id": chunk["page_id"], "url": chunk["url"], "text": texts})
 
+def _train(cues: np.ndarray, labels: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Logistic regression on all pairs of cues, by Adam."""
+    distinct, kinds = np.unique(cues, return_inverse=True)
+    seen, hits = (np.bincount(kinds, n).astype(np.float32) for n in (tokens, tokens * labels))
+    rows = _as_matrix(distinct)
+    weights, mean, square = np.zeros((3, len(CUES), len(CUES)), np.float32)
+    for step in range(_TRAINING_STEPS):
+        chances = (1 + np.tanh((rows @ weights * rows).sum(axis=1) / 2)) / 2
+        gradient = (rows.T * (seen * chances - hits)) @ rows + _PENALTY * weights
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        weights -= _STEP_SIZE * (1 - step / _TRAINING_STEPS) * mean / (np.sqrt(square) + 1e-6)
+    return weights
 
-def _label(batches: Batches) -> Batches:
-    def marked_text(source: str) -> str | None:
-        lines = _lines(token for token in Page(source).tokens() if token.zone == INSIDE)
-        return "\n".join(lines.values()) or None
 
+def _extract(batches: Batches, weights: TokenWeights) -> Batches:
     for chunk in chunks(batches, column="html"):
-        texts = pa.array(map(marked_text, decoded(chunk["html"])), pa.string())
-        yield pa.record_batch({"html": chunk["html"], "main_text": texts}).drop_null()
+        texts = pa.array((main_text(page, weights) for page in decoded(chunk["html"])), pa.string())
+        yield pa.record_batch({"page_id": chunk["page_id"], "url": chunk["url"], "text": texts})
 
 
 def _count_tokens(batches: Batches) -> Batches:
-    in_main_text, seen = Counter(), Counter()
+    counts = Counter()
     for chunk in chunks(batches, column="html"):
-        for source, main_text in zip(decoded(chunk["html"]), decoded(chunk["main_text"])):
-            lines = set(main_text.split("\n"))
-            for trust_marks in (True, False):
-                tokens = Page(source, trust_marks).tokens()
-                region = _labelled_region(tokens, lines)
-                for place, token in enumerate(tokens):
-                    feature, count = (token.zone, _kind(token)), 1 if token.tag else token.words
-                    seen[feature] += count
-                    in_main_text[feature] += count * (place in region)
-    if seen:
-        columns = [*zip(*seen), [in_main_text[feature] for feature in seen], list(seen.values())]
-        yield pa.record_batch(list(map(list, columns)), ["zone", "kind", "in_main_text", "seen"])
-
-
-def _labelled_region(tokens: Sequence[Token], lines: set[str]) -> range:
-    """The tokens that best cover the given lines, with the tags of their zone at either end."""
-    wanted = {block for block, line in _lines(tokens).items() if line in lines}
-    fits = (t.words if t.block in wanted and t.zone != FURNITURE else -t.words for t in tokens)
-    start, stop, _ = best_region(fits).indices(len(tokens))
-
-    def adjoins(outer: int, inner: int) -> bool:
-        return not tokens[outer].words and tokens[outer].zone == tokens[inner].zone
-
-    while 0 < start < stop and adjoins(start - 1, start):
-        start -= 1
-    while start < stop < len(tokens) and adjoins(stop, stop - 1):
-        stop += 1
-    return range(start, stop)
+        for source, text in zip(decoded(chunk["html"]), decoded(chunk["main_text"])):
+            counts.update(labelled_tokens(source, text))
+    if counts:
+        columns = [*map(list, zip(*counts)), list(counts.values())]
+        yield pa.record_batch(columns, ["cues", "label", "n"])

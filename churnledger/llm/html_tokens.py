@@ -1,18 +1,13 @@
-"""Reading HTML, however broken, as a sequence of tags and runs of words with their context."""
+"""Reading HTML, however broken, as a tree of elements and a sequence of tags and runs of words."""
 
 from __future__ import annotations
 
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
-# Where a token lies. A page that marks its article has tokens inside and outside of it; on any
-# other, the boxes with the most running text are dense and the rest is loose.
-INSIDE, OUTSIDE, DENSE, LOOSE, FURNITURE = "inside", "outside", "dense", "loose", "furniture"
-
 # HTML elements by their part in the text flow.
 PARAGRAPHS = frozenset("blockquote br caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 CONTAINERS = frozenset(
@@ -21,7 +16,7 @@ CONTAINERS = frozenset(
     "ul".split()
 )
 # Containers whose text counts as that of the element around them.
-_INSETS = frozenset("dl figure ol ul".split())
+_INSETS = frozenset("dl figure hgroup ol ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # An open element that may omit its end tag, and the start tags that end it.
 _ENDED_BY = {
@@ -35,26 +30,8 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Elements, and words in a class, id or role, that announce something other than the article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer header menu nav object select svg template "
-    "video".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer "
-    "gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply search share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Prefixes of class names that describe the layout or topic, as in "has-sidebar".
-_MODIFIERS = ("has-", "no-", "with-", "category-", "tag-")
-_MENU_LINKS, _MENU_LINKED_SHARE = 3, 0.8
-_HEADLINE_FACTOR = 3
-# The first text after the headline that has so many words opens the article; a byline has fewer.
-_LEAD_WORDS = 8
-# How firmly an element is said to hold the article, or to be furniture.
-_SURELY_FURNITURE, _MAYBE_FURNITURE, _UNMARKED, _MAIN, _ARTICLE = range(-2, 3)
+# Elements whose contents are controls, drawings or fallbacks, and no text to read.
+_UNREAD = frozenset("audio button canvas object select svg template video".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -63,208 +40,79 @@ _MARKUP = re.compile(
            | [!?/][^>]*(?:>|\Z) )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+_TITLE = re.compile(r"<title[^<>]*>([^<]*)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Token(NamedTuple):
-    """A tag (`p`, `/p`), or else a run of text. Text in one `block` forms one line."""
-
-    zone: str
-    tag: str | None
-    in_link: bool
-    block: int
-    text: str
-    words: int
-
+class Element:
+    """An element with the nearest `block` that makes lines, and the `box` that holds those."""
 
-class _Element:
-    def __init__(self, name: str, parent: _Element | None, mark: int, attributes: str = ""):
-        self.name, self.parent, self.mark, self.attributes = name, parent, mark, attributes
+    def __init__(self, name: str, parent: Element | None, attributes: str = ""):
+        self.name, self.parent, self.values = name, parent, _values(attributes)
         self.block = self if name in PARAGRAPHS or name in CONTAINERS else parent.block
         self.box = self if name in CONTAINERS and name not in _INSETS else parent.box
-        is_link = name == "a" and "href" in attributes.lower()
-        self.in_link = is_link or (parent is not None and parent.in_link)
-        self.in_article = parent is not None and (parent.in_article or parent.name == "article")
-        self.words, self.linked_words, self.links = 0, 0, int(is_link)
-        self.titled, self.zone = name in ("h1", "main"), None
+        self.is_link = name == "a" and "href" in self.values
+        self.in_link = self.is_link or (parent is not None and parent.in_link)
+        is_hidden = "hidden" in self.values or _INVISIBLE.search(self.values.get("style", ""))
+        is_unread = name in _UNREAD or (bool(is_hidden) and name not in ("html", "body"))
+        self.is_unread = is_unread or (parent is not None and parent.is_unread)
 
-    @property
-    def is_menu(self) -> bool:
-        """Whether it is a container of several links, or a box of one, and hardly anything else."""
-        has_links = self.links >= (1 if self.name == "div" else _MENU_LINKS)
-        is_all_links = self.linked_words >= _MENU_LINKED_SHARE * self.words
-        return self.name in CONTAINERS and has_links and is_all_links and not self.titled
 
-    def is_twin_of(self, other: _Element) -> bool:
-        """Whether both are sections, or boxes of one class, that lie side by side."""
-        if self.parent is not other.parent or self.name != other.name:
-            return False
-        own, others = (_values(element.attributes).get("class") for element in (self, other))
-        return own == others and (bool(own) or self.name == "section")
+class Token(NamedTuple):
+    """A tag's name, or else a run of text, with the element around it and its line's number."""
 
+    element: Element
+    tag: str | None
+    line: int
+    text: str = ""
+    words: int = 0
 
-class Page:
-    """A parsed page. Scripts, styles, comments and the title are skipped.
 
-    Without `trust_marks`, no name or class of an element says what is article or furniture.
-    """
+class Page:
+    """A page's `title`, `elements` and `tokens`, without scripts, styles and whatever is hidden."""
 
-    def __init__(self, source: str, trust_marks: bool = True):
-        self._trust_marks = trust_marks
-        self._current = _Element("html", None, _UNMARKED)
-        self._elements, self._open = [self._current], Counter()
-        self._items, block = [], 0
+    def __init__(self, source: str):
+        self._current = Element("html", None)
+        self.elements, self.tokens, self._open = [self._current], [], Counter()
+        title = _TITLE.search(source)
+        self.title = " ".join(_unescape(title[1]).split()) if title else ""
 
-        parts = _MARKUP.split(source)
-        self._add_text(parts[0], block)
+        parts, line = _MARKUP.split(source), 0
+        self._add_text(parts[0], line)
         for slash, name, attributes, text in zip(*(parts[i::5] for i in range(2, 6))):
             if name:
                 name = name.lower()
-                block += name in PARAGRAPHS or name in CONTAINERS
+                line += name in PARAGRAPHS or name in CONTAINERS
                 element = self._close(name) if slash else self._start(name, attributes)
-                self._items.append((element.parent or element, slash + name, block, "", 0))
+                if not element.is_unread:
+                    self.tokens.append(Token(element.parent or element, name, line))
             if text:
-                self._add_text(text, block)
-        self._find_furniture()
-
-    def tokens(self) -> list[Token]:
-        """The tokens in page order, without furniture that is set into the article."""
-        if self._article:
-            inner, outer, holders = INSIDE, OUTSIDE, {self._narrowed(self._article)}
-        else:
-            inner, outer, holders = DENSE, LOOSE, self._densest()
-        for element in self._elements:
-            zone = element.parent.zone if element.parent else outer
-            if element.mark < _UNMARKED:
-                element.zone = None if zone in (inner, None) else FURNITURE
-            else:
-                element.zone = inner if element in holders else zone
-        return [
-            Token(element.zone, tag, element.in_link, block, text, words)
-            for element, tag, block, text, words in self._items
-            if element.zone
-        ]
+                self._add_text(text, line)
 
-    def _add_text(self, text: str, block: int) -> None:
-        text = _unescape(text)
-        words = len(text.split())
-        self._current.words += words
-        self._current.linked_words += words * self._current.in_link
-        self._items.append((self._current, None, block, text, words))
+    def _add_text(self, text: str, line: int) -> None:
+        if text and not self._current.is_unread:
+            text = _unescape(text)
+            self.tokens.append(Token(self._current, None, line, text, len(text.split())))
 
-    def _start(self, name: str, attributes: str) -> _Element:
+    def _start(self, name: str, attributes: str) -> Element:
         while name in _ENDED_BY.get(self._current.block.name, ()):
             self._close(self._current.block.name)
-        mark = _mark(name, attributes) if self._trust_marks else _UNMARKED
-        element = _Element(name, self._current, mark, attributes)
-        self._elements.append(element)
+        self.elements.append(element := Element(name, self._current, attributes))
         if name not in _VOID and not (attributes == "/" or attributes.endswith((" /", '"/', "'/"))):
             self._current = element
             self._open[name] += 1
         return element
 
-    def _close(self, name: str) -> _Element:
+    def _close(self, name: str) -> Element:
         """End the innermost such element and all within it. A stray end tag ends nothing."""
-        element = self._current
-        while self._open[name]:
+        if not self._open[name]:
+            return Element(name, self._current)
+        while True:
             element, self._current = self._current, self._current.parent
             self._open[element.name] -= 1
             if element.name == name:
-                break
-        return element
-
-    def _find_furniture(self) -> None:
-        root, *elements = self._elements
-        for element in reversed(elements):
-            parent = element.parent
-            # An article within an article is, by the HTML standard, a comment on it or the like.
-            if element.is_menu or (element.name == "article" and element.in_article):
-                element.mark = _SURELY_FURNITURE
-            else:
-                parent.words += element.words
-                parent.linked_words += element.linked_words
-                parent.links += element.links
-                parent.titled |= element.titled
-        for element in elements:
-            wraps_page = element.titled and 2 * element.words > root.words
-            if element.parent.mark < _UNMARKED:
-                element.mark = _SURELY_FURNITURE
-            elif element.mark == _MAYBE_FURNITURE and wraps_page:
-                element.mark = _UNMARKED
-        marked = (element for element in elements if element.mark > _UNMARKED and element.words)
-        self._article = max(marked, key=lambda e: (e.mark, e.titled, e.words), default=None)
-
-    def _narrowed(self, marked: _Element) -> _Element:
-        """The marked element or, since `<main>` holds comments too, the article's box within it.
-
-        That box has the headline, and no box beside it has paragraphs of its own.
-        """
-        for box in self._densest() if marked.mark == _MAIN else ():
-            if box.titled and marked in _ancestors(box):
-                filled = {e.box for e in self._elements if e.name == "p" and e.mark >= _UNMARKED}
-                if not any(box.parent in (other, other.parent) for other in filled - {box}):
-                    return box
-        return marked
-
-    def _densest(self) -> set[_Element]:
-        """The box whose own paragraphs have the most words outside links, and what continues it.
-
-        The words beside and after the headline count more, since comments may be longer than
-        the article.
-        """
-        own, credit, lead, headed = Counter(), Counter(), None, set()
-        for element, _, _, _, words in self._items:
-            if not words or element.mark < _UNMARKED:
-                continue
-            box = element.box
-            if element.block.name == "h1":
-                headed.add(box)
-            if element.in_link:
-                continue
-            own[box] += words
-            if element.block is box or (box.name == "section" and box.parent in headed):
-                # Bare text or a section may be the article itself or one of its parts.
-                credit[(box.parent or box).box] += 0.75 * words
-            if headed and not lead and element.block.name != "h1" and own[box] >= _LEAD_WORDS:
-                lead = box
-        credit.update(own)
-        if not credit:
-            return set()
-        if lead:
-            credit[lead] += sum(own[twin] for twin in _twins(lead, own))
-        for box in headed | {lead} - {None}:
-            credit[box] *= _HEADLINE_FACTOR
-        return _with_continuations(max(credit, key=credit.get), own, headed)
-
-
-def _ancestors(element: _Element) -> Iterator[_Element]:
-    while element := element.parent:
-        yield element
-
-
-def _twins(box: _Element, boxes: Iterable[_Element]) -> set[_Element]:
-    """The other parts of a text that is cut into boxes. One that has the headline is whole."""
-    return set() if box.titled else {other for other in boxes if other.is_twin_of(box)} - {box}
-
-
-def _with_continuations(
-    box: _Element, boxes: Iterable[_Element], headed: set[_Element]
-) -> set[_Element]:
-    """The box and its twins, or the box around them if that adds only paragraphs of its own."""
-    parts = _twins(box, boxes) | {box}
-    around = box.parent
-    if not around or around.name in ("html", "body") or not (len(parts) > 1 or around in headed):
-        return parts
-    settled = set(parts)
-    for other in set(boxes) - {around}:
-        while other and other not in settled:
-            if other is around:
-                return parts
-            settled.add(other)
-            other = other.parent
-    return {around}
+                return element
 
 
 def _unescape(text: str) -> str:
@@ -275,24 +123,6 @@ def _unescape(text: str) -> str:
         return html.unescape(re.sub(r"&#\d{640,};?", "\ufffd", text))
 
 
-@lru_cache(maxsize=64)
+@lru_cache(maxsize=1024)
 def _values(attributes: str) -> dict[str, str]:
     return {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-
-
-@lru_cache(maxsize=4096)
-def _mark(name: str, attributes: str) -> int:
-    if name in _FURNITURE_TAGS:
-        return _SURELY_FURNITURE
-    if name in ("html", "body"):
-        return _UNMARKED
-    values = _values(attributes)
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        return _SURELY_FURNITURE
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    labels = " ".join(label for label in labels if not label.startswith(_MODIFIERS))
-    if name == "form" or _FURNITURE_WORDS.intersection(map(str.lower, _NAME_PART.findall(labels))):
-        return _MAYBE_FURNITURE
-    if name == "article" or values.get("itemprop") == "articleBody":
-        return _ARTICLE
-    return _MAIN if name == "main" or values.get("role") == "main" else _UNMARKED

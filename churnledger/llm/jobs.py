@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from churnledger.llm import (
     chat,
+    conversations,
     decontamination,
     html_extraction,
     language_model,
@@ -21,6 +22,7 @@ from churnledger.llm import (
     token_counting,
     top_k,
 )
+from churnledger.llm.practice_pages import practice_pages
 
 # The tokenizer that packing and counting use by default, in the folder TOKENIZER_DIR, and the id
 # that packing puts after each document.
@@ -86,7 +88,7 @@ def near_duplicates(
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     pages = read_table(spark, data_dir, "pages")
-    weights = html_extraction.fit(html_extraction.label_by_markup(pages))
+    weights = html_extraction.fit(practice_pages(spark))
     texts = html_extraction.extract(pages, weights)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -155,6 +157,14 @@ def formatted_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.fit(transcripts).format(transcripts.drop("openings"))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the missing roles of every conversation, and render its turns in ChatML."""
+    turns = conversations.number_turns(read_table(spark, data_dir, "conversations"))
+    chats = conversations.format_chats(turns, conversations.fit(turns))
+    roles = F.col("turns.role").alias("roles")
+    return chats.select("conv_id", "part", F.size("turns").alias("n_turns"), roles, "text")
+
+
 def spelling_variants(
     spark: SparkSession,
     data_dir: str,

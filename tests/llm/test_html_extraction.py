@@ -1,11 +1,13 @@
 """The linear scan, and the text extracted from pages that are made up for the tests."""
 
 import random
+from itertools import accumulate, combinations
 
 import pytest
 
 from churnledger.llm import html_extraction
-from churnledger.llm.html_extraction import TokenWeights, best_region
+from churnledger.llm.html_extraction import TokenWeights, best_region, main_text
+from churnledger.llm.practice_pages import practice_pages
 from tests.llm.corpora import prose
 from tests.support import rows_of
 
@@ -33,7 +35,12 @@ def made_up_page(number, layout):
     return f"<html><head><title>{title}</title></head><body>{html}", "\n".join([title, *paragraphs])
 
 
-def extracted(spark, sources, weights=TokenWeights()):
+@pytest.fixture(scope="module")
+def weights(spark):
+    return html_extraction.fit(practice_pages(spark))
+
+
+def extracted(spark, sources, weights):
     pages = spark.createDataFrame([(n, None, html) for n, html in enumerate(sources)], PAGES)
     return [row[2] for row in rows_of(html_extraction.extract(pages, weights))]
 
@@ -46,18 +53,63 @@ def test_the_scan_finds_the_best_of_all_regions():
         assert sum(scores[best_region(scores)]) == max(sums)
 
 
-@pytest.mark.parametrize("seen", [(0, 0), (0, 5)])
-def test_weights_learnt_from_marked_pages_extract_unmarked_and_unseen_ones(spark, seen):
-    training = [(n, None, made_up_page(n, LAYOUTS[seen[n % 2]])[0]) for n in range(40)]
-    labelled = html_extraction.label_by_markup(spark.createDataFrame(training, PAGES), 30)
-    weights = html_extraction.fit(labelled)
-    assert weights.weight("inside", "word") > 0.99 > 0.01 > weights.weight("furniture", "word") > 0
-    assert 0 > weights.weight("inside", "p") > -0.01 > -5 > weights.weight("furniture", "li")
-
+def test_learnt_weights_extract_marked_and_unmarked_layouts(spark, weights):
     sources, texts = zip(*(made_up_page(n, LAYOUTS[n % len(LAYOUTS)]) for n in range(100, 170)))
     assert extracted(spark, sources, weights) == list(texts)
 
 
+def test_the_scan_and_the_weights_decide_and_equal_a_search_of_all_regions(weights, monkeypatch):
+    pages = [made_up_page(n, LAYOUTS[n % len(LAYOUTS)]) for n in range(200, 228)]
+
+    def right(weights):
+        return sum(main_text(source, weights) == text for source, text in pages)
+
+    def search_all(scores):
+        sums = [0, *accumulate(scores)]
+        return slice(*max(combinations(range(len(sums)), 2), key=lambda r: sums[r[1]] - sums[r[0]]))
+
+    assert right(weights) == len(pages) and right(TokenWeights()) == 0
+    monkeypatch.setattr(html_extraction, "best_region", search_all)
+    assert right(weights) == len(pages)
+    monkeypatch.setattr(html_extraction, "best_region", lambda scores: slice(None))
+    assert right(weights) < 0.75 * len(pages)
+
+
+# A headline {0} and two paragraphs in markup that misleads, or that is usual on real sites.
+MISLEADING = [
+    '{menu}<article class="post legal"><h2>{0}</h2><p>{1}<p>{2}</article><footer>{x}</footer>',
+    '<div class="content-sidebar-wrap"><article><h2>{0}</h2><p>{1}<p>{2}</article>'
+    '<div class="sidebar"><p>{x}</div></div>',
+    "<form><div>{menu}</div><div><h2>{0}</h2><p>{1}<p>{2}</div></form>",
+    "<article><article><h1>{0}</h1><p>{1}<p>{2}</article></article>",
+    "<main><h1>{0}</h1><p>{1}<p>{2}</main><article><h3>More</h3><p>{x}</article>",
+    "<article><h2>More</h2><p>{x}</article><main><h2>{0}</h2><p>{1}<p>{2}</main>",
+    '<article><h1>{0}</h1><p>{1}<section id="related-work"><p>{2}</section></article>',
+    '<article><h1>{0}</h1><p><span class="search-hit">{1}</span><p>{2}</article>',
+    '<header><h1><a href="/">Site</a></h1><p>{x}</header><nav>{menu}</nav><main><article>'
+    '<header class="entry-header"><h2><a href="/a">{0}</a></h2></header><div class="entry-content">'
+    '<p>{1}<p>{2}</div><footer>Posted in news</footer></article><div id="comments"><h2>Replies</h2>'
+    "<ol><li><article><p>{x} {x} {x} {x} {x} {x} {x} {x}</article></ol></div></main>",
+    "<div><h1>Site</h1></div>{menu}<div><div><h2>{0}</h2><p>{1}<p>{2}</div></div><div>{x}</div>",
+    '<div class="row"><div class="col">{menu}</div></div><div class="row"><div class="col">'
+    '<h1>{0}</h1><p>{1}<p>{2}</div><div class="col"><h3>About</h3><p>{x}</div></div>',
+    "<nav>{menu}</nav><h1>{0}</h1><p>{1}<p>{2}<footer><p>{x}</footer>",
+    '<article><h1>{0}</h1><div class="share">{x}</div><div><div><p>{1}</div></div>'
+    "<aside><p>{x}</aside><div><div><p>{2}</div></div></article>",
+    "<article><h1>{0}</h1><table><tr><td>{1}<td>{2}</table></article><div>{x}</div>",
+    '<div id="cookie-bar"><p>{x}</div><div><h1>{0}</h1>{1}<br>{2}</div><div id="foot">{x}</div>',
+    '<article><h1>{0}</h1><p>{1}<blockquote><p>{2}</blockquote><section class="comments"><p>{x}',
+]
+
+
+@pytest.mark.parametrize("layout", MISLEADING, ids=range(len(MISLEADING)))
+def test_no_tag_or_class_word_costs_the_article(weights, layout):
+    for sizes in ((5, 40, 30), (3, 12, 90), (9, 150, 2)):
+        blocks = [prose(size, size) for size in sizes]
+        source = "<html><body>" + layout.format(*blocks, menu=MENU, x=prose("other", 20))
+        assert main_text(source, weights) == "\n".join(blocks)
+
+
 # A headline and three paragraphs, cut up in ways that no tag or class explains.
 DIVIDED_ARTICLES = [
     "<div><h1>{}</h1><p>{}</p><section><p>{}</section><section><p>{}</section></div>{comments}",
@@ -69,11 +121,7 @@ DIVIDED_ARTICLES = [
 ]
 
 
-def test_a_divided_article_is_whole_and_longer_unmarked_comments_stay_out(spark):
-    training = [(n, None, made_up_page(n, LAYOUTS[0])[0]) for n in range(30)]
-    weights = html_extraction.fit(
-        html_extraction.label_by_markup(spark.createDataFrame(training, PAGES))
-    )
+def test_a_divided_article_is_whole_and_longer_unmarked_comments_stay_out(spark, weights):
     blocks = [prose(f"block {words}", words) for words in (4, 12, 70, 30)]
     comments = "".join(f'<div class="r"><p>{prose(f"reader {n}", 140)}</div>' for n in range(5))
     sources = [
@@ -84,7 +132,7 @@ def test_a_divided_article_is_whole_and_longer_unmarked_comments_stay_out(spark)
     assert extracted(spark, sources, weights) == ["\n".join(blocks)] * len(sources)
 
 
-def test_labelled_pages_change_what_is_extracted(spark):
+def test_labelled_pages_change_what_is_extracted(spark, weights):
     def page(number):
         story, author = prose(number, 50), prose(-number, 4)
         return f"<article><p>{story}</p></article><address>{author}</address>", story, author
@@ -93,7 +141,7 @@ def test_labelled_pages_change_what_is_extracted(spark):
     labelled += [(None, "x"), ("x", None)]
     table = spark.createDataFrame(labelled, "html string, main_text string")
     html, story, author = page(500)
-    assert extracted(spark, [html]) == [story]
+    assert extracted(spark, [html], weights) == [story]
     assert extracted(spark, [html], html_extraction.fit(table)) == [f"{story}\n{author}"]
 
 
@@ -113,13 +161,12 @@ CASES = {
 }
 
 
-def test_broken_odd_and_very_long_pages(spark):
-    assert extracted(spark, CASES) == list(CASES.values())
+def test_broken_odd_and_very_long_pages(spark, weights):
+    assert extracted(spark, CASES, weights) == list(CASES.values())
 
 
 @pytest.mark.parametrize("rows", [[], [(None, "u", "<main>a"), (1, None, None), (1, None, None)]])
-def test_null_ids_repeated_rows_clashing_columns_and_an_empty_table(spark, rows):
+def test_null_ids_repeated_rows_clashing_columns_and_an_empty_table(spark, weights, rows):
     pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 AS text", "1 AS main_text")
-    weights = html_extraction.fit(html_extraction.label_by_markup(pages))
     expected = [(1, None, ""), (1, None, ""), (None, "u", "a")] if rows else []
     assert rows_of(html_extraction.extract(pages, weights)) == expected
