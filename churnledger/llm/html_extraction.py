@@ -1,7 +1,7 @@
 """Extracting a page's main text as its maximum-scoring subsequence (Pasternack and Roth, 2009).
 
 From labelled pages, a logistic model learns the probability p that a token lies in the region of
-the main text, given its cues (`html_cues`). A word scores p squared, which is positive, and a tag
+the main text, given its cues (`html_cues`). A word scores p, which is positive, and a tag scores
 log p, which is negative. One linear scan finds the contiguous region with the highest sum. A
 second model learns which whole blocks within such a region are set into it, like adverts.
 """
@@ -22,6 +22,8 @@ from churnledger.llm.tasks import Batches, chunks, decoded, map_batches
 
 _OUTSIDE, _IN_REGION, _INSET, _TEXT = range(4)
 _TRAINING_STEPS, _STEP_SIZE, _PENALTY = 400, 0.05, 20
+# The log odds are multiplied by this, or mere doubt about a page would wear off the region's ends.
+_SHARPNESS = 3
 
 
 class TokenWeights:
@@ -46,8 +48,8 @@ class TokenWeights:
         """The score of one word or tag, and whether its block is text if it is in the region."""
         if cues not in self._known:
             own, of_block = _as_matrix(np.array([cues, cues & ~BIT["linked"]]))
-            log_chance = -np.logaddexp(0, -own @ self.region @ own)
-            score = log_chance if cues & BIT["tag"] else math.exp(2 * log_chance)
+            log_chance = -np.logaddexp(0, -_SHARPNESS * float(own @ self.region @ own))
+            score = log_chance if cues & BIT["tag"] else math.exp(log_chance)
             self._known[cues] = float(score), bool(of_block @ self.text @ of_block >= 0)
         return self._known[cues]
 

@@ -39,14 +39,13 @@ class _Layout(random.Random):
             return self._box(self._paragraphs(False), self.choice(["nav", "footer", "aside"]))
         inner = self._article()
         for _ in range(self.randrange(4)):
-            before = self._some(0.2, self._clutter)
-            after = self._some(0.4, self._comments, self._clutter)
-            columns = [part for part in (before, inner, after) if part]
-            if self._chance(0.2):
-                columns = [f'<div class="column">{self._bare(part)}</div>' for part in columns]
             names = ["div", "div", "form", "td", *["main"] * 4 * self._chance(self._tag_rate)]
             name = "nav" if "<h1>" in inner and self._chance(0.03) else self.choice(names)
-            inner = self._box("".join(columns), name, named=self._chance(0.2))
+            # A site that marks its main content also marks what else it puts in there.
+            clutter = self._inset if name == "main" else self._clutter
+            before, after = self._some(0.2, clutter), self._some(0.4, self._comments, clutter)
+            inner = self._columns(inner) if name != "main" and self._chance(0.2) else inner
+            inner = self._box(before + inner + after, name, named=self._chance(0.2))
         top = self._some(0.5, self._masthead, self._menu, self._clutter)
         bottom = self._some(0.5, self._comments, self._clutter, self._clutter, self._menu)
         return f"<body>{top}{inner}{bottom}</body>" if self._chance(0.8) else top + inner + bottom
@@ -71,7 +70,7 @@ class _Layout(random.Random):
             ]
         )()
         text = head + body
-        if marked and self._chance(0.15):
+        if marked and self._chance(0.3):
             text = self._box(text) + self._some(0.6, lambda: self._box(self._paragraphs(True)))
         article = self._box(text, name, named=self._chance(0.1))
         return self._box(article, name) if self._chance(0.07) else article
@@ -145,10 +144,11 @@ class _Layout(random.Random):
         plain = f'class="c{next(self._numbers)}"' * self._chance(0.5)
         return f"<{name} {telling if named else plain}>{inner}</{name}>"
 
-    def _bare(self, part: str) -> str:
-        """The contents of a part that is a single plain box."""
-        plain = re.fullmatch(r"<div (?:class=.c\d+.)?>(.*)</div>", part)
-        return plain[1] if plain and "<div" not in plain[1] else part
+    def _columns(self, box: str) -> str:
+        """A box, or what a plain one holds, beside an unrelated column of the same class."""
+        plain = re.fullmatch("<div [^>]*>(.*)</div>", box)
+        columns = self.sample([plain[1] if plain else box, self._block(False, "p", 3, 25)], 2)
+        return "".join(f'<div class="column">{column}</div>' for column in columns)
 
     def _paragraphs(self, kept: bool) -> str:
         return "".join(self._block(kept, "p", 1, 40) for _ in range(self.randint(1, 2)))
