@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import posixpath
 import typing
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -13,6 +14,7 @@ from churnledger.functions.scores import Scorecard
 from churnledger.jobs import Job, all_jobs
 from churnledger.plans.views import run_sql
 from churnledger.session import build_session
+from churnledger.sources.csv_files import write_single_csv
 from churnledger.sources.workspace import discard_intermediates
 
 
@@ -26,7 +28,10 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = Non
     spark = build_session()
     try:
         result = job(spark=spark, **options)
-        if result_path:
+        if result_path and result_path.endswith(".csv"):
+            folder, name = posixpath.split(result_path.removesuffix(".csv"))
+            write_single_csv(result, folder or ".", name)
+        elif result_path:
             result.write.parquet(result_path)
         else:
             result.show(truncate=40)
@@ -49,7 +54,9 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--result", metavar="PATH", help="save the result to this new folder")
+        command.add_argument(
+            "--result", metavar="PATH", help="save the result to this new folder, or .csv file"
+        )
         return command
 
     if jobs is None:
