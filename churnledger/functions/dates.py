@@ -52,8 +52,7 @@ def quarter_label(day: Column | str) -> Column:
 
 def micros_of(moment: Column) -> Column:
     """The microseconds from 1970 to a date or a timestamp, whatever the session's time zone."""
-    seconds = (moment.cast("timestamp_ntz") - _epoch()).cast("decimal(18, 6)")
-    return (seconds * SECOND).cast("long")
+    return quotient(moment.cast("timestamp_ntz") - _epoch(), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def moment_at(micros: Column) -> Column:

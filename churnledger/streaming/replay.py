@@ -28,6 +28,7 @@ from churnledger.streaming.updater import Updater
 log = logging.getLogger(__name__)
 
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_PARTITIONS, _BYTES_PER_PARTITION = "spark.sql.shuffle.partitions", 128 << 20
 
 
 class Feed(NamedTuple):
@@ -49,13 +50,14 @@ def table_feed(store: Store, data_dir: str, table: str, time: str) -> Feed:
     Raises SchemaError if the table lacks a declared column.
     """
     spark, sources = store.spark, f"{table}_sources"
-    rows = read_parquet(spark, path := f"{data_dir}/{table}.parquet", table)
+    path = f"{data_dir}/{table}.parquet"
     files = spark.read.load(path, "binaryFile").select("path", "length", "modificationTime")
     if sources in store:
         files = files.join(store.read(sources), files.columns, "left_anti")
     unread = files.toArrow()
     notes = {sources: Append(spark.createDataFrame(unread).coalesce(1))}
 
+    rows = read_parquet(spark, path, table)
     if sources in store:
         named = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         rows = rows.where(named.isin(unread["path"].to_pylist()))
@@ -80,17 +82,22 @@ def replay(
     All feeds are cut at the same moments, which divide the first into about `batches` equal
     slices, or more if they would be too large.
     """
-    if "slices" not in store.progress or any(feed.size for feed in feeds.values()):
-        _cut_into_slices(store, feeds, batches)
+    spark, size = store.spark, sum(feed.size for feed in feeds.values())
+    if size or "slices" not in store.progress:
+        _cut_into_slices(store, feeds, max(batches, math.ceil(size / batch_bytes(spark))))
+    # Each partition of the state writes files in every batch, and the first run fixes their number.
+    needed = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
+    partitions = min(needed, int(spark.conf.get(_PARTITIONS)))
     while waiting := store.progress["slices"]:
         streams = {
-            name: store.spark.readStream.schema(feed.rows.schema).parquet(
+            name: spark.readStream.schema(feed.rows.schema).parquet(
                 f"{store.root}/{waiting[0].replace('*', name)}"
             )
             for name, feed in feeds.items()
         }
         # Timers fire in the batch after the clock has moved, so only the last slice needs another.
-        with setting(store.spark, _EMPTY_BATCHES, str(len(waiting) == 1)):
+        is_last = str(len(waiting) == 1)
+        with setting(spark, _EMPTY_BATCHES, is_last), setting(spark, _PARTITIONS, str(partitions)):
             updater(**streams).catch_up(store)
         store.commit({}, slices=waiting[1:])
 
@@ -107,10 +114,8 @@ def delivered(store: Store, table: str) -> DataFrame:
     return rows.dropna(subset=rows.columns[:1])
 
 
-def _cut_into_slices(store: Store, feeds: Mapping[str, Feed], batches: int) -> None:
+def _cut_into_slices(store: Store, feeds: Mapping[str, Feed], count: int) -> None:
     lead, part = next(iter(feeds.values())), store.new_part("slices")
-    size = sum(feed.size for feed in feeds.values())
-    count = max(batches, math.ceil(size / batch_bytes(store.spark)))
     fractions = [n / count for n in range(count)]
     quantiles = F.percentile_approx(micros_of(F.col(lead.time)), fractions, 20 * count)
     cuts = sorted(set(lead.rows.agg(quantiles).first()[0] or []))[1:]
