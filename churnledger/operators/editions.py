@@ -35,13 +35,13 @@ def changed_blocks(old: DataFrame, new: DataFrame) -> DataFrame:
     values = [part for name in old.columns for part in (F.col(name), F.col(name).isNull())]
     first, second = (F.xxhash64(F.lit(seed), *values) for seed in (1, 2))
     parts = [F.lit(1), first % 2**31, F.shiftright(first, 32), F.shiftright(second, 32)]
-    balance = F.greatest(*(F.abs(F.sum(sign * part)) for part in parts)).alias("balance")
+    is_equal = F.least(*(F.try_sum(sign * part).eqNullSafe(0) for part in parts)).alias("is_equal")
     return (
         _both(old, new)
         .groupBy("_block")
-        .agg(F.min(record_id).alias("first_id"), F.max(record_id).alias("last_id"), balance)
-        .where(F.col("balance") > 0)
-        .drop("balance")
+        .agg(F.min(record_id).alias("first_id"), F.max(record_id).alias("last_id"), is_equal)
+        .where(~F.col("is_equal"))
+        .drop("is_equal")
     )
 
 

@@ -35,23 +35,19 @@ def update_book_from_feeds(
 ) -> DataFrame:
     """Apply all five feeds to the stored book, and publish the result as one new edition.
 
-    The book in `output_dir` starts as the core tables without repeats. A feed row is judged once,
-    so a rerun changes nothing and a corrected row gets a new hearing. Refused rows are added to
-    `quarantine`, and each table's size before and after to `row_counts`. Returns each customer's
-    fees, dates and totals, read from the published tables.
+    The first update starts from the publication in `output_dir`, or else from the core tables, and
+    drops their repeats. A feed row is judged once, so a rerun changes nothing and a corrected row
+    gets a new hearing. Refused rows are added to `quarantine`, and each table's size before and
+    after to `row_counts`. Returns each customer's fees, dates and totals as published.
     """
     require_plain_name(database)
     given, store = Tables.from_folder(spark, data_dir), Store(spark, output_dir)
-    if "last_changes" not in store:
-        core = {name: rows.to(CORE[name]) for name, rows in checked_core(spark, data_dir).items()}
-        first = {name: rows.distinct() for name, rows in core.items()}
-        store.seed(**first, last_changes=given.subscription_changes.limit(0))
-    old = {name: store.read(name) for name in CORE}
+    old, last_changes = _opening_book(store, data_dir)
 
     feeds = {name: given[name] for name in _ROW_FEEDS}
     feeds["csv_lines"] = judge_payment_lines(given.csv_lines)
     news = concurrently(lambda feed, rows: materialize(_unseen(store, feed, rows)), feeds)
-    update = BookUpdate(old, store.read("last_changes"))
+    update = BookUpdate(old, last_changes)
     prices = PriceList(given.price_rules)
     update.onboard(news["signups"], prices)
     update.book_addons(news["addon_orders"], prices)
@@ -59,8 +55,8 @@ def update_book_from_feeds(
     update.amend(news["subscription_changes"])
     update.correct_payments(news["csv_lines"])
 
-    altered = {name: rows for name, rows in update.tables.items() if rows is not old[name]}
-    new = concurrently(store.stage, altered)
+    kept = {name for name in CORE if "last_changes" in store and update.tables[name] is old[name]}
+    new = concurrently(store.stage, {name: update.tables[name] for name in CORE.keys() - kept})
     sizes = concurrently(lambda name, rows: (old[name].count(), rows.count()), old | new)
     counts = literal_table(
         spark,
@@ -101,6 +97,16 @@ def diff_book_editions(
     )
 
 
+def _opening_book(store: Store, data_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The core tables without repeats, and each subscription's last amendment so far."""
+    spark, stored = store.spark, Tables(store.read)
+    if "last_changes" in store:
+        return stored.core(), stored["last_changes"]
+    core = stored.core() if is_published(store) else checked_core(spark, data_dir)
+    once = concurrently(lambda name, rows: materialize(rows.to(CORE[name]).distinct()), core)
+    return once, spark.range(0).to(FEEDS["subscription_changes"])
+
+
 def _unseen(store: Store, feed: str, rows: DataFrame) -> DataFrame:
     """A feed's distinct rows that no update has judged, each with its entry for `seen_rows`."""
     columns = FEEDS[feed].names

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from churnledger.operators import editions
 from churnledger.operators.series import literal_table
 from churnledger.plans import editions as jobs
+from churnledger.plans import exchange
 from churnledger.sources.folders import Folder
 from churnledger.sources.schemas import CORE, SchemaError
 from churnledger.sources.store import Store
@@ -95,6 +96,7 @@ def test_an_update_is_all_or_nothing_repeatable_and_shows_in_the_difference(
             raise RuntimeError("stopped")
         commit(*arguments)
 
+    exchange.publish_tables(spark, folder, output_dir=out, database="editions")
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(Folder, "create_text", stop_at_the_edition)
         update()
