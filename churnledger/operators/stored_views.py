@@ -6,8 +6,10 @@ A stored view is SQL text, so these restate the functions in `views`; the tests
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from churnledger import rules
+from churnledger.operators.skew import hot_values
 from churnledger.sources.catalog import define_view
 
 CUSTOMER_BASE = """
@@ -30,16 +32,23 @@ CUSTOMER_BASE = """
     LEFT JOIN (SELECT DISTINCT customer_id, 1 AS bought FROM {database}.upsells) USING (customer_id)
 """
 
-# Payments meet a single join, in which adaptive execution can split a large account.
+# The payments of the accounts that were large when the view was defined stay where they are, as
+# in `skew.lookup`. That list only chooses routes, so new tables need no new definition.
 PAYMENTS_ENRICHED = """
+    WITH accounts AS (
+        SELECT * FROM {database}.customers FULL JOIN {database}.subscriptions USING (customer_id)
+    ), joined AS (
+        SELECT * FROM (SELECT * FROM {database}.payments WHERE NOT ({is_large}))
+        LEFT JOIN accounts USING (customer_id)
+        UNION ALL
+        SELECT /*+ BROADCAST(large) */ * FROM (SELECT * FROM {database}.payments WHERE {is_large})
+        LEFT JOIN (SELECT * FROM accounts WHERE {is_large}) AS large USING (customer_id)
+    )
     SELECT payment_id, customer_id, payment_date, amount, payment_status,
         region, age_group, acquisition_channel, contract_length_months,
         subscription_id, monthly_fee, status AS subscription_status, cancellation_date,
         int(cancellation_date IS NOT NULL) AS is_churned
-    FROM {database}.payments
-    LEFT JOIN (
-        SELECT * FROM {database}.customers FULL JOIN {database}.subscriptions USING (customer_id)
-    ) USING (customer_id)
+    FROM joined
 """
 
 CHURN_DRIVERS = """
@@ -80,6 +89,15 @@ def store_views(spark: SparkSession, database: str, as_of: date | None = None) -
     They hold no rows. Without `as_of`, recent tickets are counted from the day of each query.
     """
     today = f"DATE '{as_of.isoformat()}'" if as_of else "current_date()"
+    terms = {"today": today, "ticket_days": rules.TICKET_DAYS, "is_large": _large(spark, database)}
     for name, definition in DEFINITIONS.items():
-        query = definition.format(database=database, today=today, ticket_days=rules.TICKET_DAYS)
-        define_view(spark, f"{database}.{name}", query)
+        define_view(spark, f"{database}.{name}", definition.format(database=database, **terms))
+
+
+def _large(spark: SparkSession, database: str) -> str:
+    """A condition, never null, for the bounded number of accounts that are hot among payments."""
+    payers = spark.table(f"{database}.payments").select("customer_id")
+    hot = hot_values(payers, F.col("customer_id"))
+    ids = ", ".join(map(str, sorted(hot - {None})))
+    tests = ["customer_id IS NULL"] * bool(hot) + [f"customer_id IN ({ids})"] * bool(ids)
+    return " OR ".join(tests) or "false"
