@@ -7,16 +7,23 @@ task holds one block at a time, and the visiting words stream past it.
 """
 
 import math
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.llm.arrays import ranges, runs
+from churnledger.llm.arrays import ranges
 from churnledger.llm.letter_trie import Lexicon, Spellings, Trie
-from churnledger.llm.tasks import Batches, chunks, decoded, map_batches, settle, texts_of
+from churnledger.llm.tasks import (
+    Batches,
+    blocks_with_visitors,
+    chunks,
+    decoded,
+    map_batches,
+    settle,
+    texts_of,
+)
 from churnledger.operators.skew import lookup
 
 # What words are made of, as the inside of a character class: A-Z, a-z and the top of Latin-1.
@@ -133,20 +140,9 @@ def _route(batches: Batches, cuts: np.ndarray) -> Batches:
 
 
 def _search(batches: Batches) -> Batches:
-    """Rows come sorted by block, each block's own words before its visitors."""
-    parts = (
-        batch.slice(start, length)
-        for batch in batches
-        for start, length in zip(*runs(2 * batch["block"].to_numpy() + batch["is_visitor"]))
-    )
-    for _, block in groupby(parts, key=lambda part: part["block"][0].as_py()):
-        held = None
-        for is_visitor, rows in groupby(block, key=lambda part: part["is_visitor"][0].as_py()):
-            if not is_visitor:
-                held = pa.concat_batches(list(rows)).select(["word", "n"])
-                lexicon = Lexicon(decoded(held["word"]))
-            elif held is not None:
-                for chunk in chunks(rows, _WORD_BYTES_AT_ONCE, "word"):
-                    given, found = lexicon.near(decoded(chunk["word"]))
-                    columns = [*chunk.take(given).columns[:2], *held.take(found).columns]
-                    yield pa.record_batch(columns, ["word", "n", "other", "other_n"])
+    for held, visitors in blocks_with_visitors(batches):
+        lexicon = Lexicon(decoded(held["word"]))
+        for chunk in chunks(visitors, _WORD_BYTES_AT_ONCE, "word"):
+            given, found = lexicon.near(decoded(chunk["word"]))
+            columns = [*chunk.take(given).columns[:2], *held.take(found).columns[:2]]
+            yield pa.record_batch(columns, ["word", "n", "other", "other_n"])

@@ -1,15 +1,16 @@
 """Running array code in Spark tasks, on slices of bounded size."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnledger.llm.arrays import slices_by_weight
+from churnledger.llm.arrays import runs, slices_by_weight
 from churnledger.session import share_package
 from churnledger.sources.workspace import materialize, setting
 
@@ -59,6 +60,25 @@ def chunks(batches: Batches, limit: int = CHUNK_BYTES, column: str = "text") ->
             yield batch[rows]
 
 
+def blocks_with_visitors(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Batches]]:
+    """Of rows sorted by `block` and `is_visitor`: each block's own rows, and its visitors' stream.
+
+    A block that lacks either is skipped.
+    """
+    parts = (
+        batch.slice(start, length)
+        for batch in batches
+        for start, length in zip(*runs(2 * batch["block"].to_numpy() + batch["is_visitor"]))
+    )
+    for _, block in groupby(parts, key=lambda part: part["block"][0].as_py()):
+        own = []
+        for is_visitor, rows in groupby(block, key=lambda part: part["is_visitor"][0].as_py()):
+            if not is_visitor:
+                own = list(rows)
+            elif own:
+                yield pa.concat_batches(own), rows
+
+
 def decoded(texts: pa.Array) -> list[str]:
     """Python strings for an Arrow column. Nulls become empty and invalid bytes U+FFFD."""
     raw = texts.cast(pa.large_binary()).to_pylist()

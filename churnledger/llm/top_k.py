@@ -1,8 +1,8 @@
 """Exact top-k search by inner product over sparse integer vectors, one term at a time.
 
-Queries and candidates are each dealt into blocks of bounded size, and a task takes one block of
-each. It inverts the candidates into postings, scatters each query term's weighted postings into
-a dense array of scores, and selects each query's best by partitioning. Spark merges those lists.
+The candidates are shuffled once, into blocks of bounded size. A task inverts a block into postings
+and streams all queries past it: it scatters each query term's weighted postings into a dense array
+of scores, and selects each query's best by partitioning. Spark merges those lists.
 Nothing is broadcast or collected, so the query set may be as large as the table.
 """
 
@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnledger.llm.arrays import runs
-from churnledger.llm.tasks import settle
-from churnledger.session import share_package
+from churnledger.llm.tasks import Batches, blocks_with_visitors, map_batches, settle
 
 # An array of scores for this many candidates and queries stays in the processor's cache.
 _TILE_CANDIDATES, _TILE_QUERIES = 512, 256
-# Beyond this many tasks, each works off several pairs of blocks, one at a time.
+# Beyond this many tasks, each works off several blocks, one at a time.
 _MOST_TASKS = 1 << 17
 _NO_SCORE = np.iinfo(np.int64).min
 
 Postings = dict[int, tuple[np.ndarray, np.ndarray]]
+Tile = tuple[np.ndarray, Postings, float]
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -63,23 +63,17 @@ def top_k(
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
     queries, candidates = settle(_usable(queries)), settle(_usable(candidates))
-    query_blocks, rows = queries.count() // block_rows + 1, candidates.count()
-    for_cores = min(spark.sparkContext.defaultParallelism // query_blocks, rows // _TILE_CANDIDATES)
-    blocks = {"query_block": query_blocks, "block": max(rows // block_rows + 1, for_cores)}
-
-    def dealt(vectors: DataFrame, own: str, other: str):
-        home = F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int")
-        every = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
-        copies = vectors.select("*", home.alias(own), every.alias(other))
-        tasks = min(2 * blocks[own] * blocks[other], _MOST_TASKS)
-        return copies.repartition(tasks, *blocks).groupBy(*blocks)
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_block(asking, offered, k, exclude_self)
-
-    share_package(spark)
-    asking, offered = dealt(queries, *blocks), dealt(candidates, *reversed(blocks))
-    best = asking.cogroup(offered).applyInArrow(search, "query_id long, vec_id long, score long")
+    rows, cores = candidates.count(), spark.sparkContext.defaultParallelism
+    blocks = max(rows // block_rows + 1, min(cores, rows // _TILE_CANDIDATES))
+    home = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    offered = candidates.select("*", home.alias("block"), F.lit(False).alias("is_visitor"))
+    dealt = offered.union(queries.select("*", every, F.lit(True)))
+    dealt = dealt.repartitionById(min(blocks, _MOST_TASKS), "block")
+
+    schema = "query_id long, vec_id long, score long"
+    ordered = dealt.sortWithinPartitions("block", "is_visitor", "vec_id")
+    best = map_batches(ordered, _search, schema, k=k, exclude_self=exclude_self)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
@@ -92,31 +86,37 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return whole.dropDuplicates(["vec_id"])
 
 
-def _search_block(queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool) -> pa.Table:
-    index = list(_tiles(candidates.sort_by("vec_id"), _TILE_CANDIDATES))
-    found = [np.empty((3, 0), np.int64)]
-    for query_ids, query_terms, query_norm in _tiles(queries, _TILE_QUERIES):
-        best_ids, best_scores = np.empty((2, len(query_ids), 0), np.int64)
-        for vec_ids, postings, norm in index:
-            # By Cauchy-Schwarz no partial sum exceeds the product of the norms.
-            kind = np.int32 if query_norm * norm < 2**30 else np.int64
-            totals = np.zeros((len(vec_ids), len(query_ids)), kind)
-            _accumulate(totals, query_terms, postings)
-            ids = np.hstack([best_ids, np.broadcast_to(vec_ids, totals.T.shape)])
-            scores = np.hstack([best_scores, totals.T])
-            if exclude_self:
-                scores[ids == query_ids[:, None]] = _NO_SCORE
-            best = _highest(scores, k)
-            best_ids, best_scores = (a[best].reshape(len(query_ids), -1) for a in (ids, scores))
-        askers = np.broadcast_to(query_ids[:, None], best_ids.shape)
-        allowed = (askers != best_ids) | (not exclude_self)
-        found.append([askers[allowed], best_ids[allowed], best_scores[allowed]])
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-
-def _tiles(vectors: pa.Table, size: int) -> Iterator[tuple[np.ndarray, Postings, float]]:
+def _search(batches: Batches, k: int, exclude_self: bool) -> Batches:
+    for candidates, queries in blocks_with_visitors(batches):
+        index = list(_tiles(candidates, _TILE_CANDIDATES))
+        for batch in queries:
+            for tile in _tiles(batch, _TILE_QUERIES):
+                yield _best(tile, index, k, exclude_self)
+
+
+def _best(queries: Tile, index: list[Tile], k: int, exclude_self: bool) -> pa.RecordBatch:
+    query_ids, query_terms, query_norm = queries
+    best_ids, best_scores = np.empty((2, len(query_ids), 0), np.int64)
+    for vec_ids, postings, norm in index:
+        # By Cauchy-Schwarz no partial sum exceeds the product of the norms.
+        kind = np.int32 if query_norm * norm < 2**30 else np.int64
+        totals = np.zeros((len(vec_ids), len(query_ids)), kind)
+        _accumulate(totals, query_terms, postings)
+        ids = np.hstack([best_ids, np.broadcast_to(vec_ids, totals.T.shape)])
+        scores = np.hstack([best_scores, totals.T])
+        if exclude_self:
+            scores[ids == query_ids[:, None]] = _NO_SCORE
+        best = _highest(scores, k)
+        best_ids, best_scores = (a[best].reshape(len(query_ids), -1) for a in (ids, scores))
+    askers = np.broadcast_to(query_ids[:, None], best_ids.shape)
+    allowed = (askers != best_ids) | (not exclude_self)
+    columns = [askers[allowed], best_ids[allowed], best_scores[allowed]]
+    return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+
+def _tiles(vectors: pa.RecordBatch, size: int) -> Iterator[Tile]:
     """For every `size` vectors: their ids, each term's rows and weights, and the largest norm."""
-    for tile in filter(len, vectors.combine_chunks().to_batches(size)):
+    for tile in (vectors.slice(start, size) for start in range(0, len(vectors), size)):
         rows = np.repeat(np.arange(len(tile)), tile["terms"].value_lengths().to_numpy())
         terms, weights = (tile[name].flatten().to_numpy() for name in ("terms", "weights"))
         order = np.argsort(terms, kind="stable")
