@@ -62,6 +62,7 @@ def test_editions_with_other_columns_are_refused(spark, other):
         editions.difference(literal_table(spark, [], COLUMNS), literal_table(spark, [], other))
 
 
+# Orders, requests and files made up for the test.
 FEEDS = {
     "signups": """
         8,2025-01-01,Madrid,,Web,24,30.00,1,2.5

@@ -1,4 +1,7 @@
-"""Streams that follow a clock: exact moments, bounded state, restarts and repeats."""
+"""Streams that follow a clock: exact moments, bounded state, restarts and repeats.
+
+All payments and amendments here are made up for the tests.
+"""
 
 from datetime import date
 from pathlib import Path
