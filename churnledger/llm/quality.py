@@ -40,6 +40,7 @@ _ADDRESS_STARTS = np.frombuffer(b"httpwww.ftp:", "<u4")
 _LOOP_WORDS, _LOOP_TIMES = 4, 20
 # Added to a text's word count, so that one odd word cannot decide a very short text.
 _DAMPING_WORDS = 8
+_TEXT_AT_ONCE = 1 << 19
 _TRAINING_STEPS = 80
 _PENALTY = 1e-6
 
@@ -125,7 +126,7 @@ class QualityModel:
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
             scores = [np.empty(0)]
-            for chunk in chunks([pa.record_batch({"text": texts})]):
+            for chunk in chunks([pa.record_batch({"text": texts})], _TEXT_AT_ONCE):
                 words = WordTraits(chunk["text"])
                 per_word = sum(map(self.weights.take, words.features(len(self.weights))))
                 mean = segment_sums(per_word, words.bounds, float) / (words.counts + _DAMPING_WORDS)
@@ -227,13 +228,13 @@ class WordTraits(Words):
 
 
 def _tally_votes(batches: Batches) -> Batches:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, _TEXT_AT_ONCE):
         votes, documents = np.unique(WordTraits(chunk["text"]).votes(), axis=0, return_counts=True)
         yield pa.record_batch({"votes": list(votes), "documents": documents})
 
 
 def _examples(batches: Batches, labels: LabelModel, dimensions: int) -> Batches:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, _TEXT_AT_ONCE):
         words = WordTraits(chunk["text"])
         origins = np.repeat(np.arange(len(chunk)) * dimensions, words.counts)
         cells, uses = np.unique(origins + words.features(dimensions), return_counts=True)
