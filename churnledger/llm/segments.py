@@ -80,6 +80,17 @@ def allows_cuts(tokenize: Callable[[str], Sequence]) -> bool:
     return list(tokenize(_PROBE)) == list(chain.from_iterable(map(tokenize, parts)))
 
 
+def rejoined(segments: pa.Array, most: int) -> pa.Array:
+    """Runs of at most so many neighbours as one text each, joined only where it would be cut."""
+    nothing = pa.scalar(b"", pa.large_binary())
+    [whole] = pc.binary_join(pa.ListArray.from_arrays([0, len(segments)], segments), nothing)
+    starts = bounds_of(pc.binary_length(segments).to_numpy())[:-1]
+    joins = np.isin(starts, _cut_points(np.frombuffer(whole.as_buffer(), np.uint8)))
+    joins[::most] = False
+    firsts = np.append(np.flatnonzero(~joins), len(segments))
+    return pc.binary_join(pa.ListArray.from_arrays(firsts, segments), nothing)
+
+
 def _cut_points(data: np.ndarray) -> np.ndarray:
     blanks = np.flatnonzero((data == 0x20) | (data == 0x0A))
     last, second, third = (data.take(blanks - back, mode="clip") for back in (1, 2, 3))

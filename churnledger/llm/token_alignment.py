@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from churnledger.llm.arrays import bounds_of, ranges, segment_sums
 from churnledger.llm.segments import Memo, Segments
-from churnledger.llm.tasks import Batches, chunks, decoded, map_batches, settle, texts_of
+from churnledger.llm.tasks import Batches, chunks, map_batches, settle, texts_of
 from churnledger.llm.vocabularies import TokenizerFile, Vocabulary
 
 # The counts of at most this many pairs of ids, at 17 bytes each, are sent to every worker.
@@ -119,9 +119,10 @@ def score_alignments(
 class _Aligner:
     """Both tokenizers end a token at every cut, so each distinct segment is aligned only once."""
 
-    def __init__(self, files: _Files):
+    def __init__(self, files: _Files, remembered: Sequence[str]):
         self._a, self._b = map(Vocabulary, files)
-        self._memo = Memo(self._align_segments)
+        columns = ["is_misspelt", *remembered]
+        self._memo = Memo(lambda segments: self._align_segments(segments).select(columns))
 
     def __call__(self, texts: pa.Array, columns: Sequence[str]) -> tuple[Segments, pa.RecordBatch]:
         spaced = pc.binary_replace_slice(texts.cast(pa.large_binary()), 0, 0, " ")
@@ -132,8 +133,7 @@ class _Aligner:
         return segments, aligned
 
     def _align_segments(self, segments: pa.Array) -> pa.RecordBatch:
-        texts = decoded(segments)
-        a, b = self._a.encode(texts), self._b.encode(texts)
+        a, b = self._a.encode(segments), self._b.encode(segments)
         exact = pc.and_(pc.equal(self._a.spell(a), segments), pc.equal(self._b.spell(b), segments))
         n_a, n_b = (ids.value_lengths().to_numpy() * np.asarray(exact) for ids in (a, b))
         a, b = (ids.filter(exact).flatten().to_numpy() for ids in (a, b))
@@ -149,10 +149,11 @@ class _Aligner:
         link_bounds = np.searchsorted(found.a_linked, bounds_of(n_a))
         groups = pa.StructArray.from_arrays(list(sides.values()), list(sides))
         pairs = _pair_keys(a[found.a_linked], b[found.b_linked])
+        sizes = np.array([n_a, n_b, np.diff(group_bounds), np.diff(link_bounds)], np.int32)
         return pa.record_batch(
             {
                 "is_misspelt": pc.invert(exact),
-                **dict(zip(_SIZES, (n_a, n_b, np.diff(group_bounds), np.diff(link_bounds)))),
+                **dict(zip(_SIZES, sizes)),
                 "groups": pa.ListArray.from_arrays(group_bounds, groups),
                 "written": pc.binary_join(pa.ListArray.from_arrays(group_bounds, written), ";"),
                 "pairs": pa.ListArray.from_arrays(link_bounds, pairs),
@@ -161,9 +162,9 @@ class _Aligner:
 
 
 @lru_cache(maxsize=1)
-def _aligner_for(files: _Files) -> _Aligner:
-    """The worker's aligner, kept from task to task."""
-    return _Aligner(files)
+def _aligner_for(files: _Files, lists_groups: bool) -> _Aligner:
+    """The worker's aligner, kept from task to task, and from counting links to scoring them."""
+    return _Aligner(files, ["groups"] if lists_groups else [*_SIZES, "pairs", "written"])
 
 
 def _read(a_file: str, b_file: str) -> _Files:
@@ -186,7 +187,7 @@ def _aligned_chunks(
     batches: Batches, files: _Files, columns: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, Segments, pa.RecordBatch]]:
     for chunk in chunks(batches):
-        yield chunk, *_aligner_for(files)(chunk["text"], columns)
+        yield chunk, *_aligner_for(files, "groups" in columns)(chunk["text"], columns)
 
 
 def _per_text(segments: Segments, lists: pa.ListArray) -> pa.ListArray:

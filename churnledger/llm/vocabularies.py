@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from churnledger.llm.arrays import slices_by_weight
-from churnledger.llm.segments import Segments, allows_cuts
+from churnledger.llm.arrays import bounds_of, slices_by_weight
+from churnledger.llm.segments import Segments, allows_cuts, rejoined
+from churnledger.llm.tasks import decoded
 
 # In a byte-level vocabulary these bytes stand for themselves, and the others, in order, are
 # written as the code points from 256 on.
@@ -21,7 +22,7 @@ _PIECE_SPACE = "▁"
 # Protocol buffers merge when joined. This is a normalizer_spec (field 3) of four bytes, with
 # add_dummy_prefix (3) and remove_extra_whitespaces (4) turned off.
 _KEEP_SPACES = bytes([3 << 3 | 2, 4, 3 << 3, 0, 4 << 3, 0])
-_CHARS_AT_ONCE = 1 << 16
+_BYTES_AT_ONCE, _SEGMENTS_PER_TEXT = 1 << 16, 24
 _IDS = pa.list_(pa.int32())
 
 _Encode = Callable[[list[str]], list[list[int]]]
@@ -52,17 +53,26 @@ class Vocabulary:
         spans_a_cut = len(Segments(self._spellings).kinds) > sum(map(bool, spellings))
         self.allows_cuts = not spans_a_cut and allows_cuts(lambda text: self._encode([text])[0])
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        """The ids of each text."""
-        lots = slices_by_weight(np.fromiter(map(len, texts), np.int64, len(texts)), _CHARS_AT_ONCE)
-        encoded = (pa.array(self._encode(texts[lot]), _IDS) for lot in lots)
-        return pa.concat_arrays([pa.array([], _IDS), *encoded])
+    def encode(self, segments: pa.Array) -> pa.ListArray:
+        """The ids of each segment."""
+        lots = slices_by_weight(pc.binary_length(segments).to_numpy(), _BYTES_AT_ONCE)
+        return pa.concat_arrays([pa.array([], _IDS), *(self._together(segments[n]) for n in lots)])
 
     def spell(self, ids: pa.ListArray) -> pa.Array:
         """The joined bytes of each list of ids."""
         tokens = pa.ListArray.from_arrays(ids.offsets, self._spellings.take(ids.values))
         return pc.binary_join(tokens, pa.scalar(b"", pa.large_binary()))
 
+    def _together(self, segments: pa.Array) -> pa.ListArray:
+        """Each text has a fixed cost, so segments go in joined, and are parted by their bytes."""
+        if self.allows_cuts:
+            texts = rejoined(segments, _SEGMENTS_PER_TEXT)
+            if self.spell(ids := pa.array(self._encode(decoded(texts)), _IDS)).equals(texts):
+                bounds = bounds_of(pc.binary_length(segments).to_numpy())
+                firsts = np.searchsorted(bounds_of(self.sizes[ids.values]), bounds)
+                return pa.ListArray.from_arrays(firsts, ids.values)
+        return pa.array(self._encode(decoded(segments)), _IDS)
+
 
 def _byte_level(contents: bytes) -> tuple[_Encode, list[bytes]]:
     tokenizer = Tokenizer.from_buffer(contents)

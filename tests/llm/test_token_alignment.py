@@ -91,8 +91,9 @@ def test_odd_texts_score_alike_however_few_pairs_are_broadcast(spark, broadcast_
 
 
 def test_groups_as_lists_of_ids(spark):
-    expected = sorted((i, plain_alignment(text)[0]) for i, text in ROWS if i is not None)
-    assert rows_of(token_alignment.aligned_groups(documents(spark, ROWS), *FILES)) == expected
+    rows = [(n, jumble(n + 0.5, n % 90)) for n in range(2000)]
+    expected = [(doc_id, plain_alignment(text)[0]) for doc_id, text in rows]
+    assert rows_of(token_alignment.aligned_groups(documents(spark, rows), *FILES)) == expected
 
 
 def test_all_pairs_that_tie_for_a_b_id_are_best(spark):
