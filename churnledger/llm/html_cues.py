@@ -5,7 +5,7 @@ prominent heading. No cue keeps or drops anything; the extractor learns what eac
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import lru_cache
 
 from churnledger.llm.html_tokens import CONTAINERS, Element, Page, Token
@@ -15,12 +15,13 @@ CUES = (
     # What the token is, if not plain words, and whether it precedes the headline or the anchor.
     *"linked tag box_tag early".split(),
     # About the anchor.
-    *"no_headline top_headline anchor_in_furniture".split(),
+    *"no_headline top_headline brief_anchor anchor_in_furniture".split(),
     # How far up from the anchor the token's branch forks off, and from within what.
-    *"up up_twice beyond_headline beyond_article beyond_main at_body in_article in_main".split(),
+    *"up up_twice beyond_headline beyond_article beyond_main beyond_section".split(),
+    *"at_body in_article in_main".split(),
     # What lies on that branch.
     *"twin headline down down_twice repeated link_list named id_partly_named".split(),
-    *"furniture header form article section table address".split(),
+    *"sequel furniture header form article section table address".split(),
 )
 BIT = {cue: 1 << number for number, cue in enumerate(CUES)}
 
@@ -41,10 +42,11 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MENU_LINKS, _MENU_LINKED_SHARE = 3, 0.8
 
 # In choosing the anchor, words weigh so much more after a heading or within some element.
-_HEADING_FACTORS, _TITLE_FACTOR = {"h1": 20, "h2": 3, "h3": 1.5}, 3
+_HEADING_FACTORS, _TITLE_FACTOR = {"h1": 20, "h2": 3, "h3": 1.5, "h4": 1.2}, 3
 _AMBIENT_FACTORS = dict(furniture=0.02, named=0.15, repeated=0.4, in_article=2, in_main=2)
 # The first text after a heading that has so many words is what it heads; a byline has fewer.
 _LEAD_WORDS = 8
+_BRIEF_LINES = 2
 
 
 def cues_of(page: Page) -> list[int]:
@@ -69,11 +71,13 @@ class _Layout:
     def __init__(self, page: Page):
         self._page = page
         self._root, *self._blocks = (e for e in page.elements if e.block is e and not e.is_unread)
-        words, linked = Counter(), Counter()
+        words, linked, self._lines = Counter(), Counter(), defaultdict(set)
         links = Counter(element.block for element in page.elements if element.is_link)
         for token in page.tokens:
             if token.words:
                 (linked if token.element.in_link else words)[token.element.block] += token.words
+                if token.element.block.name not in _HEADING_FACTORS:
+                    self._lines[token.element.box].add(token.line)
 
         self._own, alike = {self._root: 0}, Counter(map(_kinship, self._blocks))
         for block in reversed(self._blocks):
@@ -129,27 +133,42 @@ class _Layout:
         general = BIT["always"] | BIT["no_headline"] * (headline is None)
         general |= BIT["top_headline"] * (headline is not None and headline.name == "h1")
         general |= BIT["anchor_in_furniture"] * bool(self._ambient[anchor] & BIT["furniture"])
+        general |= BIT["brief_anchor"] * (len(self._lines[anchor]) <= _BRIEF_LINES)
         cues, left_behind = {}, 0
         for steps, block in enumerate(above):
             fork = BIT["up"] * (steps > 0) | BIT["up_twice"] * (steps > 1) | left_behind
             fork |= self._ambient[block] & (BIT["in_article"] | BIT["in_main"])
             fork |= BIT["at_body"] * (steps > 0 and block.name in ("html", "body"))
+            fork |= BIT["beyond_section"] * (steps > 0 and above[steps - 1].name == "section")
             cues[block] = general | fork
             left_behind |= BIT["beyond_headline"] * (block in with_headline)
             left_behind |= BIT["beyond_article"] * (_role(block) == BIT["in_article"])
             left_behind |= BIT["beyond_main"] * (_role(block) == BIT["in_main"])
 
-        twins = set(map(_kinship, above))
+        twins, sequel = set(map(_kinship, above)), set(_upwards(self._sequel(anchor)))
         for block in self._blocks:
             if block not in cues:
                 branch = cues[block.parent.block]
                 if block.box is block:
                     branch |= BIT["down_twice"] if branch & BIT["down"] else BIT["down"]
                 branch |= BIT["twin"] * (_kinship(block) in twins)
+                branch |= BIT["sequel"] * (block in sequel)
                 branch |= BIT["headline"] if block in with_headline else self._own[block]
                 cues[block] = branch
         return cues
 
+    def _sequel(self, anchor: Element) -> Element | None:
+        """The next box of several lines after a brief anchor, which may be a mere standfirst."""
+        own, marks = self._lines[anchor], BIT["furniture"] | BIT["named"] | BIT["link_list"]
+        later = [
+            box
+            for box, lines in self._lines.items()
+            if len(own) <= _BRIEF_LINES < len(lines)
+            and min(lines) > max(own, default=0)
+            and not self._ambient[box] & ~self._ambient[anchor] & marks
+        ]
+        return later[0] if later else None
+
     def _prominence(self, token: Token) -> float:
         """A heading that makes up much of the title stands out; a site's linked name does not."""
         heading, text, title = token.element.block, " ".join(token.text.split()), self._page.title

@@ -22,8 +22,9 @@ from churnledger.llm.tasks import Batches, chunks, decoded, map_batches
 
 _OUTSIDE, _IN_REGION, _INSET, _TEXT = range(4)
 _TRAINING_STEPS, _STEP_SIZE, _PENALTY = 400, 0.05, 20
-# The log odds are multiplied by this, or mere doubt about a page would wear off the region's ends.
-_SHARPNESS = 3
+# Mere doubt about a page must not wear off the region's ends. So its log odds are lifted until its
+# likeliest words have these at least, and are then multiplied by this.
+_SURE_LOG_ODDS, _SHARPNESS = 1.5, 3
 
 
 class TokenWeights:
@@ -45,12 +46,10 @@ class TokenWeights:
         )
 
     def judge(self, cues: int) -> tuple[float, bool]:
-        """The score of one word or tag, and whether its block is text if it is in the region."""
+        """A token's log odds of being in the region, and whether its block is text if it is."""
         if cues not in self._known:
             own, of_block = _as_matrix(np.array([cues, cues & ~BIT["linked"]]))
-            log_chance = -np.logaddexp(0, -_SHARPNESS * float(own @ self.region @ own))
-            score = log_chance if cues & BIT["tag"] else math.exp(log_chance)
-            self._known[cues] = float(score), bool(of_block @ self.text @ of_block >= 0)
+            self._known[cues] = float(own @ self.region @ own), of_block @ self.text @ of_block >= 0
         return self._known[cues]
 
 
@@ -79,12 +78,17 @@ def extract(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 def main_text(source: str, weights: TokenWeights) -> str:
     """The whole blocks of one page's best region, but for those set into it."""
     tokens = (page := Page(source)).tokens
-    judged = list(map(weights.judge, cues_of(page)))
-    scores = (score * (1 if t.tag else t.words) for t, (score, _) in zip(tokens, judged))
-    if not (region := tokens[best_region(scores)]):
+    cues = cues_of(page)
+    judged = {kind: weights.judge(kind) for kind in set(cues)}
+    likeliest = max((judged[kind][0] for t, kind in zip(tokens, cues) if t.words), default=0)
+    lift = max(_SURE_LOG_ODDS - likeliest, 0)
+    scores = {kind: _score(kind, log_odds + lift) for kind, (log_odds, _) in judged.items()}
+
+    best = best_region(scores[kind] * (1 if t.tag else t.words) for t, kind in zip(tokens, cues))
+    if not (region := tokens[best]):
         return ""
     lines = range(region[0].line, region[-1].line + 1)
-    text = (token for token, (_, is_text) in zip(tokens, judged) if is_text or not token.words)
+    text = (token for token, kind in zip(tokens, cues) if judged[kind][1] or not token.words)
     return "\n".join(_lines(token for token in text if token.line in lines).values())
 
 
@@ -121,6 +125,11 @@ def labelled_tokens(source: str, text: str) -> Iterable[tuple[int, int]]:
             yield cues[number], _IN_REGION if adjoins else _OUTSIDE
 
 
+def _score(cues: int, log_odds: float) -> float:
+    log_chance = -float(np.logaddexp(0, -_SHARPNESS * log_odds))
+    return log_chance if cues & BIT["tag"] else math.exp(log_chance)
+
+
 def _lines(tokens: Iterable[Token]) -> dict[int, str]:
     """The tidy text of each line that has any."""
     runs = groupby((token for token in tokens if token.text), key=lambda token: token.line)

@@ -54,22 +54,28 @@ class _Layout(random.Random):
         marked = self._chance(self._tag_rate)
         name = self.choice(["article", "article", "main"]) if marked else "div"
         head = self._some(0.8, lambda: self._block(True, self.choice(["h1", "h1", "h2"]), 2, 9))
-        if head and self._chance(0.25):
+        has_standfirst = head and self._chance(0.2)
+        head += self._block(True, "p", 10, 40) if has_standfirst else ""
+        if head and self._chance(0.7 if has_standfirst else 0.25):
             byline = self._some(0.4, lambda: self._block(True, "p", 2, 5))
             head = self._box(head + byline, self.choice(["header", "div"]), self._chance(0.3))
-        label = f' class="c{next(self._numbers)}"'
-        parts = range(self.randint(2, 4))
-        body = self.choice(
-            [
-                self._flow,
-                self._flow,
-                lambda: self._box(self._flow()),
-                lambda: "".join(f"<div{label}>{self._flow()}</div>" for _ in parts),
-                lambda: self._some(0.6, self._flow) + "".join(self._section() for _ in parts),
-                lambda: self._flow() + self._box(self._paragraphs(True)),
-            ]
-        )()
-        text = head + body
+
+        label, parts = f' class="c{next(self._numbers)}"', range(self.randint(2, 4))
+        holder = "article" if name != "article" and self._chance(self._tag_rate) else "div"
+
+        def sections() -> str:
+            return "".join(self._section() for _ in parts)
+
+        bodies = [
+            lambda: head + self._box(self._paragraphs(True, 2) + self._flow(), holder),
+            lambda: head + self._paragraphs(True, 2) + self._flow(),
+            lambda: head + self._flow(),
+            lambda: head + "".join(f"<div{label}>{self._flow()}</div>" for _ in parts),
+            lambda: head + self._some(0.6, self._flow) + sections(),
+            lambda: f"<section>{head}{self._flow()}</section>{sections()}",
+            lambda: head + self._flow() + self._box(self._paragraphs(True)),
+        ]
+        text = self.choice(bodies[:2] if has_standfirst else bodies)()
         if marked and self._chance(0.3):
             text = self._box(text) + self._some(0.6, lambda: self._box(self._paragraphs(True)))
         article = self._box(text, name, named=self._chance(0.1))
@@ -150,8 +156,8 @@ class _Layout(random.Random):
         columns = self.sample([plain[1] if plain else box, self._block(False, "p", 3, 25)], 2)
         return "".join(f'<div class="column">{column}</div>' for column in columns)
 
-    def _paragraphs(self, kept: bool) -> str:
-        return "".join(self._block(kept, "p", 1, 40) for _ in range(self.randint(1, 2)))
+    def _paragraphs(self, kept: bool, fewest: int = 1) -> str:
+        return "".join(self._block(kept, "p", 1, 40) for _ in range(fewest + self.randrange(2)))
 
     def _block(self, kept: bool, name: str, fewest: int, most: int) -> str:
         start, end = self.choice([("", "")] * 9 + [("<b>", "</b>"), ("", "<br>"), ("<i>", "</i>")])

@@ -110,6 +110,48 @@ def test_no_tag_or_class_word_costs_the_article(weights, layout):
         assert main_text(source, weights) == "\n".join(blocks)
 
 
+# Five blocks with a standfirst, sections, wrappers or tables, as real sites arrange them.
+SPREAD_OUT = [
+    '<nav>{menu}</nav><div class="post"><div class="post-top"><h1>{0}</h1><p>{1}</p></div>'
+    '<div class="post-body"><p>{2}<p>{3}<p>{4}</div></div><footer>{x}</footer>',
+    '<article><header><h1>{0}</h1><p>{1}</p></header><div class="body"><p>{2}<p>{3}<p>{4}</div>'
+    "</article><aside>{x}</aside>",
+    '<div><header><h1>{0}</h1><p>{1}</p></header><p>{2}<p>{3}<p>{4}</div><div class="footer">{x}'
+    "</div>",
+    "<article><div><div><h1>{0}</h1></div><div><p>{1}</div><div><p>{2}</div><div><p>{3}</div>"
+    "<div><p>{4}</div></div></article><div>{x}</div>",
+    '{menu}<div id="content"><h1>{0}</h1><div><p>{1}</div><div><p>{2}</div><div><p>{3}</div><div>'
+    '<p>{4}</div></div><div id="footer">{x}</div>',
+    '<main><h1>{0}</h1><div id="bodyContent"><div class="out"><p>{1}<div class="h"><h2>{2}</h2>'
+    "</div><p>{3}<table><tbody><tr><td>{4}</table></div></div></main><footer>{x}</footer>",
+    "<main><section><h1>{0}</h1><p>{1}</section><section><h2>{2}</h2><p>{3}</section><section>"
+    "<p>{4}</section></main><footer>{x}</footer>",
+    '<article><h1>{0}</h1><p>{1}<div class="highlight"><div><pre>{2}</pre></div></div><details>'
+    "<summary>{3}</summary><p>{4}</details></article><div>{x}</div>",
+    '<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<div class="note"><p>{4}</div></article><section>'
+    "<h2>Comments</h2><p>{x}</section>",
+    "<table><tr><td>{menu}</td><td><font><b>{0}</b><br><br>{1}<br>{2}<br>{3}<br>{4}</font></td>"
+    "</tr><tr><td>{x}</table>",
+    '<header><h1>Site name</h1></header><nav>{menu}</nav><div class="entry"><h2>{0}</h2><p>{1}'
+    "<p>{2}<p>{3}<p>{4}</div><footer>{x}</footer>",
+    "<header><h1>Site name</h1><p>{x}</header><main><h2>{0}</h2><p>{1}<p>{2}<p>{3}<p>{4}</main>",
+    '<article><h1>{0}</h1><ol><li>{1}<li>{2}</ol><dl><dt>{3}<dd>{4}</dl><p class="share">{x}</p>'
+    "</article>",
+    '<div class="notice">{x}</div><article><h4>{0}</h4><p>{1}<p>{2}<p>{3}<p>{4}</article>'
+    '<div class="comments"><div class="comment"><h3>Ann</h3><p>{x} {x} {x} {x} {x} {x}</div>'
+    "</div>",
+    "<main><h1>{0}</h1><p>{1}<article><p>{2}<p>{3}<p>{4}</article></main><footer>{x}</footer>",
+]
+
+
+@pytest.mark.parametrize("layout", SPREAD_OUT, ids=range(len(SPREAD_OUT)))
+def test_an_article_that_is_spread_over_boxes_is_whole(weights, layout):
+    for sizes in ((5, 22, 60, 45, 30), (6, 12, 4, 90, 3), (4, 60, 80, 7, 50)):
+        blocks = [prose(size, size) for size in sizes]
+        source = "<html><body>" + layout.format(*blocks, menu=MENU, x=prose("other", 20))
+        assert main_text(source, weights) == "\n".join(blocks)
+
+
 # A headline and three paragraphs, cut up in ways that no tag or class explains.
 DIVIDED_ARTICLES = [
     "<div><h1>{}</h1><p>{}</p><section><p>{}</section><section><p>{}</section></div>{comments}",
