@@ -1,5 +1,7 @@
 """Running array code in Spark tasks, on slices of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 from functools import partial
@@ -49,7 +51,15 @@ def salt(column: str) -> Column:
 def map_batches(rows: DataFrame, step: Callable[..., Batches], schema: str, **options) -> DataFrame:
     """Apply `step(batches, **options)` to each partition."""
     share_package(rows.sparkSession)
-    return rows.mapInArrow(partial(step, **options), schema)
+    return rows.mapInArrow(partial(_tidily, partial(step, **options)), schema)
+
+
+def _tidily(step: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Workers are reused, and their allocators would each keep the most that any task needed."""
+    yield from step(batches)
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def chunks(batches: Batches, limit: int = CHUNK_BYTES, column: str = "text") -> Batches:
