@@ -26,6 +26,7 @@ from churnledger.operators.skew import shuffle_width
 POOL_BYTES = 4 << 20
 
 _POOLS_PER_TASK = 32
+_TEXT_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -175,7 +176,7 @@ def _pack_pool(
     pool: int, rows: Batches, encoder: Encoder, end_id: int, shape: SequenceShape
 ) -> pa.RecordBatch:
     parts = []
-    for chunk in chunks(rows):
+    for chunk in chunks(rows, _TEXT_AT_ONCE):
         ids, counts = encoder.encode(chunk["text"])
         ids = np.insert(ids, np.cumsum(counts), end_id)
         parts.append((chunk["doc_id"].to_numpy(), ids, counts + 1))

@@ -13,7 +13,7 @@ from churnledger.llm.tasks import decoded
 from churnledger.llm.words import Words
 
 # A worker forgets the words it has encoded when their ids come to this many.
-_REMEMBERED_IDS = 1 << 23
+_REMEMBERED_IDS = 1 << 22
 _CHARS_AT_ONCE = 1 << 16
 _SPACING_PROBE = " It's  one,\ttwo\n\n3 \r\nfour\x0bfive\x0c(six) \u0301é "
 
