@@ -55,11 +55,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """One row, with all its columns, for the earliest document of each group."""
+    """One row, with all its columns, for the earliest document of each group.
+
+    Texts are joined only to the ids that lose a row, and only those of a repeated id are grouped.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    fates = groups.groupBy("doc_id").agg(stays.alias("stays"), F.count("*").alias("copies"))
+    losing = settle(fates.where("NOT stays OR copies > 1").select("doc_id", "stays"))
+    docs = docs.where(F.col("doc_id").isNotNull())
+    same_id = docs["doc_id"] == losing["doc_id"]
+    repeated = docs.join(losing.where("stays"), same_id, "left_semi")
+    return docs.join(losing, same_id, "left_anti").union(repeated.dropDuplicates(["doc_id"]))
 
 
 def drop_shortened_copies(

@@ -80,5 +80,12 @@ def test_documents_are_grouped_and_one_of_each_group_is_kept(spark):
     assert [row[0] for row in rows_of(kept)] == sorted({row[2] for row in expected})
 
 
+def test_a_repeated_row_stays_once_unless_it_copies_an_earlier_document(spark):
+    first, second, third = (prose(name, 60) for name in ("first", "second", "third"))
+    rows = [(1, first), (2, first), (2, first), (3, second), (3, second), (4, third), (None, "x")]
+    kept = simhash.drop_near_duplicates(documents(spark, rows)).select("doc_id", "text")
+    assert rows_of(kept) == [(1, first), (3, second), (4, third)]
+
+
 def test_an_empty_table(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
