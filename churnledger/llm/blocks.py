@@ -1,40 +1,45 @@
 """Shuffling one record per word without one Spark row per word.
 
-A task groups its integer records by shard and sends each group as one compressed block. Spark
-shuffles the blocks like any other rows, and each receiving task gets one shard. The number of
-shards follows the size of the input, so a shard always fits in a task's memory.
-
-With very many shards, blocks would shrink to a few records. They are then addressed to ranges of
-shards and dealt again on arrival, as in a radix sort, at the price of one more shuffle each time
-the input grows a thousandfold.
+Records belong to shards, whose number follows the size of the input, so that a shard always fits
+in memory. A task is given many shards. Senders put their records for each task into one
+compressed block, and Spark shuffles the blocks like any other rows. The receiving task opens
+them, has Spark sort the parts by shard, spilling if need be, and works through one shard at a
+time. That is one shuffle, and the same plan for any amount of text.
 """
 
 from __future__ import annotations
 
-import math
-import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from churnledger.llm.arrays import runs
+from churnledger.llm.arrays import bounds_of, runs, slices_by_weight
 from churnledger.llm.tasks import Batches, map_batches, text_bytes
 
-BLOCKS = "shard int, kind int, records long, block binary"
+BLOCKS = "task int, kind int, records long, layout binary, block binary"
 SHARD_BYTES_SETTING = "spark.churnledger.llm.shardBytes"
-FAN_OUT_SETTING = "spark.churnledger.llm.fanOut"
+SHARDS_PER_TASK_SETTING = "spark.churnledger.llm.shardsPerTask"
 
-_SHARD_BYTES, _FAN_OUT = 6 << 20, 1024
-# Smaller inputs are not cut finer than this share of a full shard merely to use more cores.
-_FINEST_CUT = 32
+_PARTS = "shard int, kind int, records long, columns array<binary>"
+_COUNTED = {"kind": pa.int32(), "records": pa.int64()}
 _ARROW_BLOCKS = pa.schema(
-    {"shard": pa.int32(), "kind": pa.int32(), "records": pa.int64(), "block": pa.binary()}
+    {"task": pa.int32(), **_COUNTED, "layout": pa.binary(), "block": pa.binary()}
 )
+_ARROW_PARTS = pa.schema({"shard": pa.int32(), **_COUNTED, "columns": pa.list_(pa.binary())})
+
+_SHARD_BYTES, _SHARDS_PER_TASK = 6 << 20, 1024
+# Smaller inputs are not cut finer than this share of a full shard merely to use more cores.
+_FINEST_CUT = 32
+_OPENED_AT_ONCE = 1 << 18
+# In a block of fewer records, a code table for each byte plane costs more than it saves.
+_SMALL_BLOCK = 128
 # Byte planes have skewed values but few repeats, so only long matches are worth coding.
 _COMPRESSION = {"min_match": 7, "window_log": 15, "hash_log": 10}
 
@@ -46,26 +51,23 @@ def shard_of(hashes: np.ndarray, count: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Shards:
-    """How many shards there are, and into how many blocks a task may cut its records at once."""
+    """How many shards there are, and among how many tasks they are dealt in turn."""
 
     count: int
-    fan_out: int = _FAN_OUT
+    tasks: int
 
     @classmethod
     def for_texts(cls, texts: DataFrame) -> Shards:
-        """As many shards as the per-word records of these texts need."""
+        """As many shards as the per-word records of these texts need.
+
+        There is a task for each shuffle partition, and more if those would get too many shards.
+        """
         settings, size = texts.sparkSession.conf, text_bytes(texts)
         full = int(settings.get(SHARD_BYTES_SETTING, str(_SHARD_BYTES)))
+        per_task = int(settings.get(SHARDS_PER_TASK_SETTING, str(_SHARDS_PER_TASK)))
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
         count = max(size // full + 1, min(partitions, size * _FINEST_CUT // full))
-        return cls(count, int(settings.get(FAN_OUT_SETTING, str(_FAN_OUT))))
-
-    @property
-    def spans(self) -> list[int]:
-        """For each shuffle on a record's way, how many shards a block is addressed to."""
-        shuffles = max(math.ceil(math.log(self.count, self.fan_out)), 1)
-        ratio = math.ceil(self.count ** (1 / shuffles))
-        return [ratio**power for power in reversed(range(shuffles))]
+        return cls(count, max(min(count, partitions), -(-count // per_task)))
 
     def deal(
         self, kind: int, hashes: np.ndarray, columns: Sequence[np.ndarray], ordered: int = 0
@@ -75,7 +77,18 @@ class Shards:
         The first `ordered` columns should change little from record to record, and are sent as
         differences.
         """
-        return self._deal(kind, shard_of(hashes, self.count), columns, ordered, self.spans[0])
+        turns, tasks = np.divmod(shard_of(hashes, self.count), self.tasks)
+        order = np.argsort(_narrowed(tasks), kind="stable")
+        starts, sizes = runs(tasks := tasks[order])
+        by_task = (column[order] for column in [*columns, turns])
+        layout, blocks = _packed(by_task, starts, sizes, ordered)
+        fields = [tasks[starts], [kind] * len(sizes), sizes, [layout] * len(sizes), blocks]
+        return pa.record_batch(fields, _ARROW_BLOCKS)
+
+    def forward(self, shard: Shard, kind: int, width: int) -> pa.RecordBatch:
+        """Blocks that take a shard's records of one kind to the same shard of the next shuffle."""
+        records = shard.columns(kind, width)
+        return self.deal(kind, np.full(records.shape[1], shard.number), records)
 
     def scatter(self, texts: DataFrame, step: Callable[..., Batches], **options) -> DataFrame:
         """The blocks that `step(batches, shards, **options)` deals from each partition of texts.
@@ -89,115 +102,119 @@ class Shards:
     def gather(
         self, blocks: DataFrame, step: Callable[..., Batches], schema: str = BLOCKS, **options
     ) -> DataFrame:
-        """Shuffle the blocks to their shards, and apply `step(shard, **options)` to each."""
+        """Shuffle the blocks to their tasks, and apply `step(shard, **options)` to each shard.
 
-        def shuffled(sent: DataFrame, receive: Callable, schema: str, **options) -> DataFrame:
-            def receive_all(batches: Batches) -> Batches:
-                if rows := [row for batch in batches for row in batch.to_pylist()]:
-                    yield from receive(Shard(rows), **options)
+        Records arrive in any order. So that a task may be run again, what the step sends to each
+        shard must not depend on that order.
+        """
 
-            return map_batches(sent.repartitionById(self.count, "shard"), receive_all, schema)
+        def work_through(batches: Batches) -> Batches:
+            for number, parts in groupby(_rows(batches), key=itemgetter("shard")):
+                yield from step(Shard(number, list(parts)), **options)
+
+        opened = map_batches(blocks.repartitionById(self.tasks, "task"), self.open, _PARTS)
+        return map_batches(opened.sortWithinPartitions("shard"), work_through, schema)
+
+    def open(self, blocks: Batches) -> Batches:
+        """The records of some blocks, in parts that each belong to one shard."""
+        for batch in blocks:
+            for lot in slices_by_weight(batch["records"].to_numpy(), _OPENED_AT_ONCE):
+                alike = defaultdict(list)
+                for task, kind, size, layout, block in zip(*batch[lot].to_pydict().values()):
+                    alike[task, kind, layout].append((block, size))
+                for (task, kind, layout), sized in alike.items():
+                    yield self._parts(task, kind, _unpacked(layout, *zip(*sized)))
+
+    def _parts(self, task: int, kind: int, records: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(_narrowed(records[-1]), kind="stable")
+        starts, sizes = runs(turns := records[-1].take(order))
+        columns = [_narrowed(column).take(order) for column in records[:-1]]
+        cuts = map(slice, starts.tolist(), (starts + sizes).tolist())
+        parts = [[column[cut].tobytes() for column in columns] for cut in cuts]
+        shards = (turns[starts] * self.tasks + task).astype(np.int32)
+        return pa.record_batch([shards, [kind] * len(sizes), sizes, parts], _ARROW_PARTS)
 
-        for span, next_span in zip(self.spans, self.spans[1:]):
-            blocks = shuffled(blocks, self._relay, BLOCKS, span=span, next_span=next_span)
-        return shuffled(blocks, step, schema, **options)
 
-    def _deal(
-        self, kind: int, shards: np.ndarray, columns: Sequence[np.ndarray], ordered: int, span: int
-    ) -> pa.RecordBatch:
-        groups = shards // span
-        groups -= (lowest := groups.min(initial=self.count))
-        order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
-        starts, sizes = runs(groups[order])
-        columns = [*columns, shards % span] if span > 1 else columns
-        layout = bytes([span > 1, len(columns), ordered])
-        blocks = _packed((column[order] for column in columns), starts, sizes, layout)
-
-        # Any shard of its range may relay a block. Its checksum picks one, the same on a retry.
-        firsts = (groups[order[starts]] + lowest) * span
-        checksums = np.fromiter(map(zlib.crc32, blocks), np.int64)
-        addresses = (firsts + checksums % np.minimum(span, self.count - firsts)).astype(np.int32)
-        return pa.record_batch([addresses, [kind] * len(sizes), sizes, blocks], _ARROW_BLOCKS)
-
-    def _relay(self, shard: Shard, span: int, next_span: int) -> Batches:
-        alike = defaultdict(list)
-        for row in shard.rows:
-            alike[row["kind"], row["block"][:3]].append(row)
-        for (kind, (is_on_its_way, width, ordered)), rows in alike.items():
-            if not is_on_its_way:
-                yield pa.RecordBatch.from_pylist(rows, _ARROW_BLOCKS)
-                continue
-            records = _unpacked(rows, width)
-            *columns, places = records.take(np.argsort(records[0], kind="stable"), axis=1)
-            shards = shard.number // span * span + places
-            yield self._deal(kind, shards, columns, ordered, next_span)
+@dataclass(frozen=True)
+class Shard:
+    """The opened records of one shard."""
 
+    number: int
+    parts: Sequence[dict]
 
-class Shard:
-    """The blocks that were sent to one shard."""
+    def columns(self, kind: int, count: int) -> np.ndarray:
+        """The first `count` columns of the records of one kind, as the rows of a matrix."""
+        return columns_of([part for part in self.parts if part["kind"] == kind], count)
 
-    def __init__(self, rows: Sequence[dict]):
-        # Blocks arrive in any order; a fixed one makes a retried task write the same output.
-        self.rows = sorted(rows, key=lambda row: (row["kind"], row["block"]))
 
-    @property
-    def number(self) -> int:
-        """Which shard this is."""
-        return self.rows[0]["shard"]
+def columns_of(parts: Sequence[dict], count: int) -> np.ndarray:
+    """The first `count` columns of some opened parts. Those that a record lacks are zero."""
+    table, start = np.zeros((count, sum(part["records"] for part in parts)), "<u8"), 0
+    for part in parts:
+        size = part["records"]
+        for values, data in zip(table[:, start : start + size], part["columns"]):
+            values[:] = np.frombuffer(data, f"<u{len(data) // size}")
+        start += size
+    return table.view("<i8")
 
-    def forward(self, kind: int) -> pa.RecordBatch:
-        """The blocks of one kind, unopened, for the same shard of the next shuffle."""
-        return pa.RecordBatch.from_pylist(self._of(kind), _ARROW_BLOCKS)
 
-    def columns(self, kind: int, count: int) -> np.ndarray:
-        """The first `count` columns of the records of one kind, as the rows of a matrix."""
-        return _unpacked(self._of(kind), count)
+def _rows(batches: Batches) -> Iterator[dict]:
+    """The rows one by one, so that a batch is never copied whole."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield from batch.slice(row, 1).to_pylist()
+
 
-    def _of(self, kind: int) -> list[dict]:
-        return [row for row in self.rows if row["kind"] == kind]
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The same bits in the narrowest unsigned type that holds them."""
+    unsigned = values.view(f"<u{values.itemsize}")
+    return unsigned.astype(np.min_scalar_type(unsigned.max(initial=0)), copy=False)
 
 
 def _packed(
-    columns: Iterable[np.ndarray], starts: np.ndarray, sizes: np.ndarray, layout: bytes
-) -> list[bytes]:
-    """A block for each run of records. Each used byte of each column is compressed on its own."""
-    planes, places = [], []
-    for number, column in enumerate(columns):
+    columns: Iterable[np.ndarray], starts: np.ndarray, sizes: np.ndarray, ordered: int
+) -> tuple[bytes, list[bytes]]:
+    """A layout, and a block for each run of records: the used bytes of each column, in planes."""
+    planes, places, count = [], [], 0
+    for column in columns:
         values = column.astype("<i8", copy=False)
-        if number < layout[-1]:
+        if count < ordered:
             steps = np.diff(values, prepend=0)
             steps[starts] = values[starts]
             values = (steps << 1) ^ (steps >> 63)
         width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
         planes.extend(values.view(np.uint8)[byte::8].copy() for byte in range(width))
-        places.extend(range(8 * number, 8 * number + width))
+        places.extend(range(8 * count, 8 * count + width))
+        count += 1
 
-    header = layout + bytes([len(places), *places])
+    planes = np.array(planes, np.uint8).reshape(len(places), sizes.sum())
     parameters = zstandard.ZstdCompressionParameters.from_level(1, **_COMPRESSION)
     compressor = zstandard.ZstdCompressor(compression_params=parameters)
 
     def block(start: int, size: int) -> bytes:
-        stream, parts = compressor.compressobj(size * len(planes)), [header]
-        for plane in planes:
-            parts.append(stream.compress(plane[start : start + size]))
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        own = planes[:, start : start + size]
+        if size < _SMALL_BLOCK:
+            return compressor.compress(own.tobytes())
+        stream, parts = compressor.compressobj(own.size), []
+        for plane in own:
+            parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         return b"".join([*parts, stream.flush()])
 
-    return list(map(block, starts.tolist(), sizes.tolist()))
+    return bytes([count, ordered, *places]), list(map(block, starts.tolist(), sizes.tolist()))
 
 
-def _unpacked(rows: Sequence[dict], count: int) -> np.ndarray:
-    table = np.zeros((count, sum(row["records"] for row in rows)), "<i8")
+def _unpacked(layout: bytes, blocks: Sequence[bytes], sizes: Sequence[int]) -> np.ndarray:
+    """The columns of some blocks that have one layout, as the rows of a matrix."""
+    count, ordered, *places = layout
+    contents = zip(map(zstandard.ZstdDecompressor().decompress, blocks), sizes)
+    planes = [np.frombuffer(data, np.uint8).reshape(len(places), size) for data, size in contents]
+    table = np.zeros((count, sum(sizes)), "<i8")
     table_bytes = table.view(np.uint8).reshape(*table.shape, 8)
-    decompressor, start = zstandard.ZstdDecompressor(), 0
-    for row in rows:
-        block, stop = row["block"], start + row["records"]
-        ordered, places = block[2], block[4 : 4 + block[3]]
-        planes = np.frombuffer(decompressor.decompress(block[4 + len(places) :]), np.uint8)
-        for place, plane in zip(places, planes.reshape(len(places), stop - start)):
-            if place < 8 * count:
-                table_bytes[place // 8, start:stop, place % 8] = plane
-        for values in table[:ordered, start:stop]:
-            np.cumsum((values.view("<u8") >> 1).view("<i8") ^ -(values & 1), out=values)
-        start = stop
+    for place, plane in zip(places, np.hstack(planes)):
+        table_bytes[place // 8, :, place % 8] = plane
+    starts = bounds_of(sizes)[:-1]
+    for values in table[:ordered]:
+        steps = (values.view("<u8") >> 1).view("<i8") ^ -(values & 1)
+        np.cumsum(steps, out=values)
+        values -= np.repeat(values[starts] - steps[starts], sizes)
     return table

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from churnledger.llm.arrays import bounds_of, runs, segment_sums, sorting_order
-from churnledger.llm.blocks import Shard, Shards
+from churnledger.llm.blocks import Shard, Shards, columns_of
 from churnledger.llm.hash_arrays import (
     SHARDS_PER_VOLUME,
     HashTable,
@@ -126,7 +126,7 @@ def fit(docs: DataFrame, order: int = 3, path: str | None = None) -> LanguageMod
     sharding = {"shards": shards, "drafts": drafts.full_path()}
 
     blocks = shards.scatter(texts, _count_words)
-    words = _bind(shards.gather(blocks, _store_words, **sharding), model, drafts)
+    words = _bind(shards.gather(blocks, _store_words, **sharding), shards, model, drafts)
     model = _described(model, words)
     model.distribute(spark)
 
@@ -134,7 +134,7 @@ def fit(docs: DataFrame, order: int = 3, path: str | None = None) -> LanguageMod
     for length in range(order, 0, -1):
         level = {"length": length, "width": model.width(length)}
         blocks = shards.gather(blocks, _store_ngrams, **level, **sharding)
-    model = _described(model, words | _bind(blocks, model, drafts))
+    model = _described(model, words | _bind(blocks, shards, model, drafts))
     Folder(spark, path).create_text(_DESCRIPTION, json.dumps(asdict(model)))
     return model
 
@@ -150,10 +150,12 @@ def estimate_discounts(counts_of_counts: Sequence[int]) -> list[float]:
     return list(FALLBACK_DISCOUNTS)
 
 
-def _bind(tally_blocks: DataFrame, model: LanguageModel, drafts: Folder) -> dict[int, Row]:
+def _bind(
+    tally_blocks: DataFrame, shards: Shards, model: LanguageModel, drafts: Folder
+) -> dict[int, Row]:
     """Have the shards written, bind them into volumes, and return each order's summed tally."""
     schema = ", ".join(f"`{name}` long" for name in _TALLY)
-    tallies = settle(map_batches(settle(tally_blocks), _open_tallies, schema))
+    tallies = settle(map_batches(settle(tally_blocks), _open_tallies, schema, shards=shards))
     tallies = tallies.withColumn("volume", F.floor(F.col("shard") / SHARDS_PER_VOLUME))
     volumes = tallies.groupBy("order", "volume").agg(F.collect_list("shard").alias("shards"))
     tasks = (model.order + 1) * (model.shards // SHARDS_PER_VOLUME + 1)
@@ -195,10 +197,9 @@ def _tally(order: int, shard: int, counts: np.ndarray, shards: Shards) -> pa.Rec
     return shards.deal(_TALLIES, np.array([shard]), np.array(figures)[:, None])
 
 
-def _open_tallies(batches: Batches) -> Batches:
-    for batch in batches:
-        columns = Shard(batch.to_pylist()).columns(_TALLIES, len(_TALLY))
-        yield pa.record_batch(list(columns), list(_TALLY))
+def _open_tallies(batches: Batches, shards: Shards) -> Batches:
+    for parts in shards.open(batches):
+        yield pa.record_batch(list(columns_of(parts.to_pylist(), len(_TALLY))), list(_TALLY))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -273,14 +274,15 @@ def _received(shard: Shard, length: int, width: int) -> tuple[np.ndarray, np.nda
     records = shard.columns(_COUNTS, length + width)
     hashes = hash_columns(records[:length])
     order, starts = _groups(hashes)
-    statistics = np.empty((width, len(starts)), np.int64)
-    for parts, sums in zip(records[length:], statistics):
-        np.add.reduceat(parts.take(order), starts, out=sums)
-    return hashes[order[starts]], records[:length].take(order[starts], axis=1), statistics
+    distinct = np.empty((length + width, len(starts)), np.int64)
+    # The least words stand for n-grams whose hashes collide, in whatever order those arrive.
+    for merge, parts, merged in zip([np.minimum] * length + [np.add] * width, records, distinct):
+        merge.reduceat(parts.take(order), starts, out=merged)
+    return hashes[order[starts]], distinct[:length], distinct[length:]
 
 
 def _store_ngrams(shard: Shard, length: int, width: int, shards: Shards, drafts: str) -> Batches:
-    yield shard.forward(_TALLIES)
+    yield shards.forward(shard, _TALLIES, len(_TALLY))
     hashes, ngrams, statistics = _received(shard, length, width)
     if not len(hashes):
         return

@@ -74,7 +74,7 @@ def _send_probes(batches: Batches, shards: Shards, block: int) -> Batches:
 
 def _probe_anchors(shard: Shard, shards: Shards, block: int) -> Batches:
     """Mark the starts of the windows to compare, around each anchor and probe that meet."""
-    yield shard.forward(_SPANS)
+    yield shards.forward(shard, _SPANS, 3)
     doc_ids, starts, probes = shard.columns(_OCCURRENCES, 3)
     index = np.sort(probes[probes & 1 == 1])
     if len(index):
@@ -103,7 +103,7 @@ def _send_extensions(batches: Batches, shards: Shards, window: int) -> Batches:
 
 
 def _compare_extensions(shard: Shard, shards: Shards, window: int) -> Batches:
-    yield shard.forward(_SPANS)
+    yield shards.forward(shard, _SPANS, 3)
     doc_ids, starts, hashes = shard.columns(_OCCURRENCES, 3)
     _, later = _first_and_later(hashes, doc_ids, starts)
     yield _send_spans(doc_ids[later], starts[later], starts[later] + window, shards)

@@ -11,13 +11,20 @@ from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 
 from churnledger.llm.arrays import GOLDEN, mixed, rolling_hashes, sorting_order
-from churnledger.llm.blocks import BLOCKS, Shard, Shards, shard_of
+from churnledger.llm.blocks import (
+    BLOCKS,
+    SHARD_BYTES_SETTING,
+    SHARDS_PER_TASK_SETTING,
+    Shards,
+    columns_of,
+    shard_of,
+)
 from churnledger.llm.components import LINKS, connected_components
 from churnledger.llm.hash_arrays import SHARDS_PER_VOLUME, HashTable, bind_volume, write_shard
 from churnledger.llm.tasks import bounded_sample, chunks, map_batches
 from churnledger.llm.words import Words
 from tests.llm.corpora import split_words
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 repeatable = example_settings(deadline=None, derandomize=True, database=None)
 LONGS = st.integers(-(2**63), 2**63 - 1)
@@ -53,14 +60,19 @@ def test_rolling_hashes_equal_their_definition():
 @repeatable
 @given(st.lists(st.tuples(st.integers(0, 2), LONGS, LONGS, st.just(0))), st.integers(0, 3))
 def test_blocks_round_trip_any_records(records, ordered):
-    shards, *columns = np.array(records, np.int64).reshape(-1, 4).T
-    blocks = Shards(3).deal(0, shards, columns, ordered).to_pylist()
-    opened = [(b["shard"], *row) for b in blocks for row in Shard([b]).columns(0, 3).T.tolist()]
-    assert opened == sorted(records, key=lambda record: record[0])
+    shards = Shards(3, tasks=2)
+    for sent in (records, records * 200):
+        homes, *columns = np.array(sent, np.int64).reshape(-1, 4).T
+        twice = pa.concat_batches([shards.deal(0, homes, columns, ordered)] * 2)
+        parts = [part for batch in shards.open([twice]) for part in batch.to_pylist()]
+        parts.sort(key=lambda part: part["shard"])
+        opened = [(p["shard"], *row) for p in parts for row in columns_of([p], 3).T.tolist()]
+        assert opened == sorted(sent * 2, key=lambda record: record[0])
 
 
-def test_relayed_records_reach_their_shards_in_few_blocks(spark):
-    shards = Shards(23, fan_out=3)
+@pytest.mark.parametrize("count", [3, 23, 5000])
+def test_each_shard_is_received_whole_after_one_shuffle_of_few_blocks(spark, count):
+    shards = Shards(count, tasks=3)
 
     def send(batches):
         for batch in batches:
@@ -69,13 +81,22 @@ def test_relayed_records_reach_their_shards_in_few_blocks(spark):
 
     def receive(shard):
         ids, negated = shard.columns(0, 2)
-        yield pa.record_batch({"id": ids, "negated": negated, "shard": 0 * ids + shard.number})
+        about = {"shard": 0 * ids + shard.number, "size": 0 * ids + len(ids)}
+        yield pa.record_batch({"id": ids, "negated": negated, **about})
 
     sent = map_batches(spark.range(3000, numPartitions=4), send, BLOCKS)
-    homes = shard_of(mixed(np.arange(3000)), 23).tolist()
-    arrived = shards.gather(sent, receive, "id long, negated long, shard long")
-    assert shards.spans == [9, 3, 1] and sent.count() == 4 * 3
-    assert rows_of(arrived) == [(n, -n, home) for n, home in enumerate(homes)]
+    homes = shard_of(mixed(np.arange(3000)), count).tolist()
+    arrived = shards.gather(sent, receive, "id long, negated long, shard long, size long")
+    assert physical_plan(arrived).count("Exchange") == 1 and sent.count() == 4 * 3
+    assert rows_of(arrived) == [(n, -n, home, homes.count(home)) for n, home in enumerate(homes)]
+
+
+def test_tasks_follow_the_shuffle_partitions_until_they_would_get_too_many_shards(spark, settings):
+    texts = spark.range(1).selectExpr("repeat('a', 999) AS text")
+    settings(SHARD_BYTES_SETTING, "10")
+    assert Shards.for_texts(texts) == Shards(100, tasks=8)
+    settings(SHARDS_PER_TASK_SETTING, "7")
+    assert Shards.for_texts(texts) == Shards(100, tasks=15)
 
 
 def test_chunks_are_bounded_and_lose_no_row():

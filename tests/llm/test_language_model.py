@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from churnledger.llm import language_model
-from churnledger.llm.blocks import FAN_OUT_SETTING, SHARD_BYTES_SETTING
+from churnledger.llm.blocks import SHARD_BYTES_SETTING
 from churnledger.llm.language_model import LanguageModel, estimate_discounts
 from tests.llm.corpora import ODD_ROWS, documents, prose, split_words
 from tests.support import assert_same_rows, rows_of
@@ -59,9 +59,9 @@ class PlainModel:
         return len(counts), sum(map(bool, counts)), unigram, score, 10 ** (-score / len(counts))
 
 
-@pytest.mark.parametrize("order, fan_out", [(1, "99"), (3, "4"), (4, "99")])
-def test_scores_equal_the_formulas_over_many_shards(spark, settings, order, fan_out):
-    settings(FAN_OUT_SETTING, fan_out)
+@pytest.mark.parametrize("order, tasks", [(1, "16"), (3, "3"), (4, "8")])
+def test_scores_equal_the_formulas_over_many_shards(spark, settings, order, tasks):
+    settings("spark.sql.shuffle.partitions", tasks)
     settings(SHARD_BYTES_SETTING, "20000")
     model = language_model.fit(documents(spark, TRAINING), order)
     plain = PlainModel([text for doc_id, text in TRAINING if doc_id is not None], order)

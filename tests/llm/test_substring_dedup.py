@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from churnledger.llm.blocks import FAN_OUT_SETTING, SHARD_BYTES_SETTING, Shards
+from churnledger.llm.blocks import SHARD_BYTES_SETTING, Shards
 from churnledger.llm.substring_dedup import _send_probes, remove_repeats
 from tests.llm.corpora import ODD_ROWS, documents, prose, split_words
 from tests.support import rows_of
@@ -24,10 +24,10 @@ def brute_force(rows, window):
     return sorted((doc_id, *results[doc_id]) for doc_id, _ in rows if doc_id is not None)
 
 
-@pytest.mark.parametrize("window, fan_out", [(1, "99"), (7, "3"), (20, "99")])
-def test_every_length_and_alignment_of_a_repeat_is_found(spark, settings, window, fan_out):
-    settings(FAN_OUT_SETTING, fan_out)
-    settings(SHARD_BYTES_SETTING, "50000")
+@pytest.mark.parametrize("window, tasks", [(1, "8"), (7, "1"), (20, "3")])
+def test_every_length_and_alignment_of_a_repeat_is_found(spark, settings, window, tasks):
+    settings("spark.sql.shuffle.partitions", tasks)
+    settings(SHARD_BYTES_SETTING, "1500")
     draw, source = random.Random(window), prose("source", 900).split()
     rows = [(500, " ".join(source)), (501, "la " * 60), (502, "a b c " * 30), *ODD_ROWS]
     for doc_id in draw.sample([*range(500), *range(510, 900)], 150):
@@ -63,6 +63,6 @@ def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_blocks(spark)
 
     def sent(rows):
         texts = documents(spark, rows, partitions=1)
-        return Shards(9, fan_out=3).scatter(texts, _send_probes, block=10).collect()
+        return Shards(9, tasks=3).scatter(texts, _send_probes, block=10).collect()
 
     assert sent(rows) == sent(rows[::-1])
