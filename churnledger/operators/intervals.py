@@ -1,19 +1,20 @@
-"""Overlaps between intervals that share a key, without comparing all of a key's intervals.
+"""Overlaps, unions and differences of intervals with one key, without comparing all of them.
 
 An interval is a row with whole numbers `start` and `stop`, and excludes its stop. One that is
 empty or has a null end overlaps nothing, and neither does a null key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.functions.numbers import exact, flag
 from churnledger.functions.terms import filled
-from churnledger.operators.ordered import running_total, scan
+from churnledger.operators.ordered import previous, running_total, scan
 from churnledger.operators.series import stack, steps
 from churnledger.operators.skew import every_lane, find_hot_keys, one_lane, shuffle_width
+from churnledger.sources.workspace import materialize
 
 # The bins of one level are 2^3 times as wide as those of the level below.
 LEVEL_BITS = 3
@@ -94,6 +95,42 @@ def overlap_join(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFr
     )
 
 
+def union(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `start` and `stop` of each longest stretch that a key's intervals cover without a gap."""
+    return _stretches([intervals], keys, lambda is_open: is_open)
+
+
+def difference(intervals: DataFrame, removed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The longest stretches that one of a key's `intervals` covers and none of `removed` does."""
+    return _stretches([intervals, removed], keys, lambda is_open, is_removed: is_open & ~is_removed)
+
+
+def _stretches(
+    sides: Sequence[DataFrame], keys: Sequence[str], holds: Callable[..., Column]
+) -> DataFrame:
+    """The longest stretches in which `holds` is true of whether each side has an open interval.
+
+    The ends that fall on one point are netted before they are shuffled, so copies cost nothing.
+    Running totals then find the points where the answer changes, and those alternate between a
+    start and its stop. A large key's timeline is swept in slices.
+    """
+    names, at = [f"_side{number}" for number in range(len(sides))], F.col("at")
+    is_proper = (F.col("start") < F.col("stop")) & filled(*keys)
+    ends = [
+        side.where(is_proper).select(*keys, _ends(1, -1), F.lit(name).alias("_side"))
+        for name, side in zip(names, sides)
+    ]
+    nets = [F.sum(F.col("event") * flag(F.col("_side") == name)).alias(name) for name in names]
+    changes = materialize(stack(ends).groupBy(*keys, "at").agg(*nets))
+    depths = {f"{name}_open": running_total(F.col(name)) for name in names}
+    after = holds(*(F.col(depth) > 0 for depth in depths))
+    before = holds(*(F.col(depth) > F.col(name) for depth, name in zip(depths, names)))
+    turns = scan(changes, keys, ["at"], **depths).where(before != after)
+    turns = materialize(turns.select(*keys, at, before.alias("_is_stop")))
+    stops = scan(turns, keys, ["at"], start=previous(at)).where("_is_stop")
+    return stops.select(*keys, "start", at.alias("stop"))
+
+
 def _ends(at_start: int, at_stop: int) -> Column:
     return F.stack(F.lit(2), "start", F.lit(at_start), "stop", F.lit(at_stop)).alias("at", "event")
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from churnledger import rules
-from churnledger.operators import amendments, billing, installations, support
+from churnledger.operators import amendments, billing, coverage, installations, support
 from churnledger.operators.customers import with_early_tickets
 from churnledger.sources.tables import Tables
 from churnledger.sources.workspace import materialize
@@ -86,3 +86,28 @@ def service_credits(
     tables = Tables.from_folder(spark, data_dir)
     charges = billing.schedule(tables, window_end, cycle_days)
     return support.open_by_charge(charges, tables.support_tickets, window_end, cycle_days)
+
+
+def charge_credits(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_end: date = rules.WINDOW_END,
+    cycle_days: int = rules.CYCLE_DAYS,
+) -> DataFrame:
+    """Work out one credit note per charge, in which tickets open at the same time count once."""
+    tables = Tables.from_folder(spark, data_dir)
+    charges = billing.schedule(tables, window_end, cycle_days)
+    return coverage.credits_by_charge(charges, tables.support_tickets, window_end, cycle_days)
+
+
+def unpaid_service_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_end: date = rules.WINDOW_END,
+    cycle_days: int = rules.CYCLE_DAYS,
+) -> DataFrame:
+    """List the runs of days on which a subscription was served and no payment covered it."""
+    tables = Tables.from_folder(spark, data_dir)
+    return coverage.unpaid_gaps(tables.subscriptions, tables.payments, window_end, cycle_days)

@@ -1,12 +1,12 @@
-"""Overlap totals and the overlap join, against nested loops."""
+"""Overlap totals, the overlap join, unions and differences, against nested loops."""
 
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from churnledger.operators.intervals import overlap_join, overlap_totals
+from churnledger.operators.intervals import difference, overlap_join, overlap_totals, union
 from churnledger.operators.series import literal_table
 from churnledger.plans import service
 from tests.support import assert_rows, assert_same_rows
@@ -30,6 +30,29 @@ def shared_part(first, second):
     return (start, stop) if start < stop else None
 
 
+def plain_stretches(kept, removed=()):
+    def covers(rows, key, start, stop):
+        return any(shared_part(row, (0, key, start, stop)) for row in rows)
+
+    stretches = []
+    for key in {row[1] for row in kept}:
+        ends = {end for row in [*kept, *removed] if row[1] == key for end in row[2:]} - {None}
+        for start, stop in pairwise(sorted(ends)):
+            if covers(kept, key, start, stop) and not covers(removed, key, start, stop):
+                goes_on = stretches and stretches[-1][::2] == (key, start)
+                stretches.append((key, stretches.pop()[1] if goes_on else start, stop))
+    return stretches
+
+
+def short_intervals(seed, count):
+    """Mostly on one key, with many gaps between them. Some are empty, reversed or open-ended."""
+    draw, rows = random.Random(seed), [(-1, 0, None, 5), (-2, 0, 5, None)]
+    for number in range(count):
+        start, key = draw.randrange(-500, 500), draw.choice([0, 0, 0, 0, 1, 2, None])
+        rows.append((number, key, start, start + draw.choice([-3, 0, 1, 1, 2, 5, 20])))
+    return rows + rows[:40]
+
+
 def table(spark, name, rows):
     return literal_table(spark, rows, f"{name} long, key long, start long, stop long")
 
@@ -61,6 +84,19 @@ def test_totals_are_those_of_all_pairs(spark, route):
     assert sorted((*row[:-1], int(row[-1])) for row in totals) == expected
 
 
+def test_a_union_joins_what_overlaps_or_touches(spark, route):
+    rows = short_intervals(5, 300)
+    expected = plain_stretches(rows)
+    assert len(expected) > 50
+    assert_same_rows(union(table(spark, "a", rows), ["key"]).collect(), expected)
+
+
+def test_a_difference_leaves_the_longest_uncovered_stretches(spark, route):
+    kept, removed = [*short_intervals(6, 300), (0, 1, -(2**61), 2**62)], short_intervals(7, 200)
+    left = difference(table(spark, "a", kept), table(spark, "b", removed), ["key"])
+    assert_same_rows(left.collect(), plain_stretches(kept, removed))
+
+
 def test_ten_billion_overlaps_of_one_key_are_counted_without_being_listed(spark):
     spans = spark.range(100_000).selectExpr("id", "0L AS key", "id AS start", "id + 200000 AS stop")
     totals = overlap_totals(spans, spans, ["key"], "id").agg(F.sum("overlaps"), F.max("carried_in"))
@@ -104,3 +140,28 @@ def test_a_ticket_is_credited_to_each_charge_that_it_spans(run):
     }
     expected = "1,7,2025-01-01,24,1.2\n1,7,2025-01-31,6,0.3\n2,7,2025-01-31,24,1.2"
     assert_rows(run(service.service_credits, **tables), expected)
+
+
+def test_tickets_open_at_the_same_time_are_credited_once(run):
+    tickets = """
+        1,7,2025-01-02,,True,30.0
+        2,7,2025-01-03,,True,12.0
+        3,7,2025-01-30,,False,
+        4,7,2025-02-01,,False,
+    """
+    tables = {"subscriptions": "1,7,2025-01-01,36.00,,2025-02-05", "support_tickets": tickets}
+    expected = "7,2025-01-01,2,60,36,3\n7,2025-01-31,1,720,720,36"
+    assert_rows(run(service.charge_credits, **tables), expected)
+
+
+def test_unpaid_days_worked_by_hand(run):
+    payments = """
+        1,7,2025-01-01,30.00,paid
+        2,7,2025-01-31,30.00,failed
+        3,7,2025-02-04,30.00,paid
+        4,7,2025-02-04,30.00,paid
+        5,7,2025-03-06,-30.00,paid
+    """
+    tables = {"subscriptions": "1,7,2025-01-01,30.00,,2025-03-10", "payments": payments}
+    expected = "7,2025-01-31,2025-02-03,4,4,True\n7,2025-03-06,2025-03-10,5,5,False"
+    assert_rows(run(service.unpaid_service_gaps, **tables), expected)
