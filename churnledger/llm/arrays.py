@@ -63,6 +63,19 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray, dtype=np.int64) -> np.n
     return sums
 
 
+def run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each run of integers, given its start. It is fast where most runs are short."""
+    before = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(values, dtype=np.int64, out=before[1:])
+    return np.diff(before.take(starts), append=before[-1])
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """The same bits in the narrowest unsigned type that holds them."""
+    unsigned = values.view(f"<u{values.itemsize}")
+    return unsigned.astype(np.min_scalar_type(unsigned.max(initial=0)), copy=False)
+
+
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most `limit`. A heavier element is a slice of its own."""
     before, start = bounds_of(weights), 0

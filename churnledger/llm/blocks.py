@@ -9,10 +9,10 @@ time. That is one shuffle, and the same plan for any amount of text.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from churnledger.llm.arrays import bounds_of, runs, slices_by_weight
+from churnledger.llm.arrays import bounds_of, narrowed, runs, slices_by_weight
 from churnledger.llm.tasks import Batches, map_batches, text_bytes
 
 BLOCKS = "task int, kind int, records long, layout binary, block binary"
@@ -78,9 +78,9 @@ class Shards:
         differences.
         """
         turns, tasks = np.divmod(shard_of(hashes, self.count), self.tasks)
-        order = np.argsort(_narrowed(tasks), kind="stable")
-        starts, sizes = runs(tasks := tasks[order])
-        by_task = (column[order] for column in [*columns, turns])
+        order = np.argsort(narrowed(tasks), kind="stable")
+        starts, sizes = runs(tasks := tasks.take(order))
+        by_task = (column.take(order) for column in [*columns, narrowed(turns)])
         layout, blocks = _packed(by_task, starts, sizes, ordered)
         fields = [tasks[starts], [kind] * len(sizes), sizes, [layout] * len(sizes), blocks]
         return pa.record_batch(fields, _ARROW_BLOCKS)
@@ -125,13 +125,13 @@ class Shards:
                 for (task, kind, layout), sized in alike.items():
                     yield self._parts(task, kind, _unpacked(layout, *zip(*sized)))
 
-    def _parts(self, task: int, kind: int, records: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(_narrowed(records[-1]), kind="stable")
-        starts, sizes = runs(turns := records[-1].take(order))
-        columns = [_narrowed(column).take(order) for column in records[:-1]]
+    def _parts(self, task: int, kind: int, records: Sequence[np.ndarray]) -> pa.RecordBatch:
+        order = np.argsort(records[-1], kind="stable")
+        *columns, turns = (column.take(order) for column in records)
+        starts, sizes = runs(turns)
         cuts = map(slice, starts.tolist(), (starts + sizes).tolist())
         parts = [[column[cut].tobytes() for column in columns] for cut in cuts]
-        shards = (turns[starts] * self.tasks + task).astype(np.int32)
+        shards = turns[starts].astype(np.int32) * self.tasks + task
         return pa.record_batch([shards, [kind] * len(sizes), sizes, parts], _ARROW_PARTS)
 
 
@@ -144,18 +144,21 @@ class Shard:
 
     def columns(self, kind: int, count: int) -> np.ndarray:
         """The first `count` columns of the records of one kind, as the rows of a matrix."""
+        return np.array([column.astype(np.int64) for column in self.narrow_columns(kind, count)])
+
+    def narrow_columns(self, kind: int, count: int) -> list[np.ndarray]:
+        """The same columns, each in the narrowest unsigned type that holds its bits."""
         return columns_of([part for part in self.parts if part["kind"] == kind], count)
 
 
-def columns_of(parts: Sequence[dict], count: int) -> np.ndarray:
-    """The first `count` columns of some opened parts. Those that a record lacks are zero."""
-    table, start = np.zeros((count, sum(part["records"] for part in parts)), "<u8"), 0
+def columns_of(parts: Sequence[dict], count: int) -> list[np.ndarray]:
+    """The first `count` columns of opened parts, unsigned. Those that a record lacks are zero."""
+    pieces = [[np.empty(0, np.uint8)] for _ in range(count)]
     for part in parts:
         size = part["records"]
-        for values, data in zip(table[:, start : start + size], part["columns"]):
-            values[:] = np.frombuffer(data, f"<u{len(data) // size}")
-        start += size
-    return table.view("<i8")
+        for column, data in zip(pieces, chain(part["columns"], repeat(bytes(size)))):
+            column.append(np.frombuffer(data, f"<u{len(data) // size}"))
+    return [np.concatenate(column) for column in pieces]
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
@@ -165,25 +168,22 @@ def _rows(batches: Batches) -> Iterator[dict]:
             yield from batch.slice(row, 1).to_pylist()
 
 
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    """The same bits in the narrowest unsigned type that holds them."""
-    unsigned = values.view(f"<u{values.itemsize}")
-    return unsigned.astype(np.min_scalar_type(unsigned.max(initial=0)), copy=False)
-
-
 def _packed(
     columns: Iterable[np.ndarray], starts: np.ndarray, sizes: np.ndarray, ordered: int
 ) -> tuple[bytes, list[bytes]]:
     """A layout, and a block for each run of records: the used bytes of each column, in planes."""
     planes, places, count = [], [], 0
-    for column in columns:
-        values = column.astype("<i8", copy=False)
+    for values in columns:
         if count < ordered:
+            values = values.astype("<i8", copy=False)
             steps = np.diff(values, prepend=0)
             steps[starts] = values[starts]
             values = (steps << 1) ^ (steps >> 63)
-        width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
-        planes.extend(values.view(np.uint8)[byte::8].copy() for byte in range(width))
+        if values.dtype.kind != "u":
+            values = values.astype("<i8", copy=False).view("<u8")
+        width = (int(values.max(initial=0)).bit_length() + 7) // 8
+        as_bytes = values.view(np.uint8)
+        planes.extend(as_bytes[byte :: values.itemsize].copy() for byte in range(width))
         places.extend(range(8 * count, 8 * count + width))
         count += 1
 
@@ -203,18 +203,20 @@ def _packed(
     return bytes([count, ordered, *places]), list(map(block, starts.tolist(), sizes.tolist()))
 
 
-def _unpacked(layout: bytes, blocks: Sequence[bytes], sizes: Sequence[int]) -> np.ndarray:
-    """The columns of some blocks that have one layout, as the rows of a matrix."""
+def _unpacked(layout: bytes, blocks: Sequence[bytes], sizes: Sequence[int]) -> list[np.ndarray]:
+    """The narrowed columns of some blocks that have one layout."""
     count, ordered, *places = layout
     contents = zip(map(zstandard.ZstdDecompressor().decompress, blocks), sizes)
     planes = [np.frombuffer(data, np.uint8).reshape(len(places), size) for data, size in contents]
-    table = np.zeros((count, sum(sizes)), "<i8")
-    table_bytes = table.view(np.uint8).reshape(*table.shape, 8)
+    widths = Counter(place // 8 for place in places)
+    columns = [np.zeros(sum(sizes), np.min_scalar_type(256 ** widths[n] - 1)) for n in range(count)]
     for place, plane in zip(places, np.hstack(planes)):
-        table_bytes[place // 8, :, place % 8] = plane
+        column = columns[place // 8]
+        column.view(np.uint8)[place % 8 :: column.itemsize] = plane
     starts = bounds_of(sizes)[:-1]
-    for values in table[:ordered]:
-        steps = (values.view("<u8") >> 1).view("<i8") ^ -(values & 1)
-        np.cumsum(steps, out=values)
+    for number, column in enumerate(columns[:ordered]):
+        steps = (column >> 1).astype("<i8") ^ -(column & 1).astype("<i8")
+        values = np.cumsum(steps)
         values -= np.repeat(values[starts] - steps[starts], sizes)
-    return table
+        columns[number] = narrowed(values)
+    return columns

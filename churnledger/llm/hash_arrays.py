@@ -125,7 +125,7 @@ class HashTable:
 
     def _rows_in_order(self, hashes: np.ndarray) -> np.ndarray:
         volumes, shards = np.divmod(shard_of(hashes, self._shards), SHARDS_PER_VOLUME)
-        rows = np.zeros((len(hashes), self._width), np.int64)
+        rows = np.zeros((len(hashes), self._width), np.uint32)
         for start, size in zip(*runs(volumes)):
             if (volume := int(volumes[start])) not in self._mapped:
                 continue
@@ -134,6 +134,8 @@ class HashTable:
             for first in range(start, start + size, _LOOKUPS_AT_ONCE):
                 asked = slice(first, min(first + _LOOKUPS_AT_ONCE, start + size))
                 present, found = self._mapped[volume].find(hashes[asked], shards[asked])
+                if found.itemsize > rows.itemsize:
+                    rows = rows.astype(np.int64)
                 rows[first + present] = found
         return rows
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from churnledger.llm.arrays import bounds_of, runs, segment_sums, sorting_order
+from churnledger.llm.arrays import bounds_of, narrowed, run_sums, runs, segment_sums, sorting_order
 from churnledger.llm.blocks import Shard, Shards, columns_of
 from churnledger.llm.hash_arrays import (
     SHARDS_PER_VOLUME,
@@ -199,7 +199,8 @@ def _tally(order: int, shard: int, counts: np.ndarray, shards: Shards) -> pa.Rec
 
 def _open_tallies(batches: Batches, shards: Shards) -> Batches:
     for parts in shards.open(batches):
-        yield pa.record_batch(list(columns_of(parts.to_pylist(), len(_TALLY))), list(_TALLY))
+        columns = columns_of(parts.to_pylist(), len(_TALLY))
+        yield pa.record_batch([column.astype(np.int64) for column in columns], list(_TALLY))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -251,7 +252,8 @@ def _count_ngrams(batches: Batches, shards: Shards, model: LanguageModel) -> Bat
     for chunk in chunks(batches):
         hashes, lengths = _tokens(chunk["text"])
         ids, places = _padded(_ids_and_counts(vocabulary, hashes)[0], lengths, model.order)
-        ngrams = [ids[places - back] for back in reversed(range(model.order))]
+        ids = narrowed(ids)
+        ngrams = [ids.take(places - back) for back in reversed(range(model.order))]
         yield _send(ngrams, [np.ones(len(places), bool)], shards)
 
 
@@ -264,21 +266,26 @@ def _send(
     examples = order.take(starts)
     by_first_word = sorting_order(ngrams[0].take(examples))
     examples = examples.take(by_first_word)
-    sums = (np.add.reduceat(parts.take(order), starts, dtype=np.int64) for parts in statistics)
+    sums = (narrowed(run_sums(parts.take(order), starts)) for parts in statistics)
     columns = [*(ids.take(examples) for ids in ngrams), *(s.take(by_first_word) for s in sums)]
     return shards.deal(_COUNTS, hashes.take(examples), columns, ordered=1)
 
 
-def _received(shard: Shard, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _received(
+    shard: Shard, length: int, width: int
+) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """A shard's distinct n-grams: their ascending hashes, their words and their statistics."""
-    records = shard.columns(_COUNTS, length + width)
+    records = shard.narrow_columns(_COUNTS, length + width)
     hashes = hash_columns(records[:length])
     order, starts = _groups(hashes)
-    distinct = np.empty((length + width, len(starts)), np.int64)
+    firsts, repeats = order.take(starts), np.delete(np.arange(len(order)), starts)
+    owners, others = repeats - np.arange(len(repeats)) - 1, order.take(repeats)
+    ngrams = [ids.take(firsts) for ids in records[:length]]
     # The least words stand for n-grams whose hashes collide, in whatever order those arrive.
-    for merge, parts, merged in zip([np.minimum] * length + [np.add] * width, records, distinct):
-        merge.reduceat(parts.take(order), starts, out=merged)
-    return hashes[order[starts]], distinct[:length], distinct[length:]
+    for least, ids in zip(ngrams, records):
+        np.minimum.at(least, owners, ids.take(others))
+    sums = [narrowed(run_sums(parts.take(order), starts)) for parts in records[length:]]
+    return hashes.take(firsts), ngrams, np.stack(sums)
 
 
 def _store_ngrams(shard: Shard, length: int, width: int, shards: Shards, drafts: str) -> Batches:
@@ -287,11 +294,11 @@ def _store_ngrams(shard: Shard, length: int, width: int, shards: Shards, drafts:
     if not len(hashes):
         return
     write_shard(f"{drafts}/{length}", shard.number, hashes, statistics)
-    yield _tally(length, shard.number, statistics[0], shards)
+    yield _tally(length, shard.number, statistics[0].astype(np.int64), shards)
     if length > 1:
         # Runs of start marks are contexts only, and continue nothing.
         seen = np.flatnonzero(statistics[0])
-        ngrams, counts = ngrams.take(seen, axis=1), statistics[0, seen]
+        ngrams, counts = [ids.take(seen) for ids in ngrams], statistics[0].take(seen)
         yield _send(ngrams[1:], [counts > 0], shards)
         as_context = [np.zeros(len(counts), bool), counts, counts == 1, counts == 2, counts > 2]
         yield _send(ngrams[:-1], as_context, shards)

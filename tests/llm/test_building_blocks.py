@@ -15,8 +15,8 @@ from churnledger.llm.blocks import (
     BLOCKS,
     SHARD_BYTES_SETTING,
     SHARDS_PER_TASK_SETTING,
+    Shard,
     Shards,
-    columns_of,
     shard_of,
 )
 from churnledger.llm.components import LINKS, connected_components
@@ -66,7 +66,8 @@ def test_blocks_round_trip_any_records(records, ordered):
         twice = pa.concat_batches([shards.deal(0, homes, columns, ordered)] * 2)
         parts = [part for batch in shards.open([twice]) for part in batch.to_pylist()]
         parts.sort(key=lambda part: part["shard"])
-        opened = [(p["shard"], *row) for p in parts for row in columns_of([p], 3).T.tolist()]
+        received = [Shard(part["shard"], [part]) for part in parts]
+        opened = [(s.number, *row) for s in received for row in s.columns(0, 3).T.tolist()]
         assert opened == sorted(sent * 2, key=lambda record: record[0])
 
 
@@ -122,6 +123,14 @@ def test_hash_arrays_return_their_rows_and_nothing_for_others(tmp_path, shards,
     assert not table.lookup(mixed(np.arange(20_000, 60_000))).any()
 
 
+def test_hash_arrays_keep_counts_beyond_32_bits(tmp_path):
+    hashes, counts = np.sort(mixed(np.arange(1, 4))), np.array([[1, 2**40, 7]])
+    write_shard(f"file:{tmp_path}/drafts", 0, hashes, counts)
+    bind_volume(f"file:{tmp_path}/drafts", f"file:{tmp_path}/table", 0, [0])
+    table = HashTable(f"{tmp_path}/table", 1, [0], width=1)
+    assert table.lookup(hashes).tolist() == [[1], [2**40], [7]]
+
+
 def test_components_of_a_long_chain_a_large_star_and_a_triangle(spark):
     chain = random.Random(2).sample(range(1000, 1300), 300)
     pairs = [*zip(chain, chain[1:]), *((n, 9999) for n in range(5000, 5500))]
