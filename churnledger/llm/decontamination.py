@@ -88,7 +88,7 @@ def find_leaks(
     about `block_bytes` of the benchmark at a time, and the result does not depend on that size.
     """
     options = {"index_folder": _store_index(benchmark, rule, block_bytes), "rule": rule}
-    return settle(map_batches(texts_of(docs), _search, _MATCHES, **options)).distinct()
+    return settle(map_batches(texts_of(docs), _search, _MATCHES, **options).distinct())
 
 
 def flag_contaminated(

@@ -49,7 +49,9 @@ def near_duplicate_groups(
     smallest id reachable through links. Null and empty texts have fingerprint zero and are
     linked like any other.
     """
-    return group_fingerprints(settle(_fingerprints_of(docs, shingle_words)), max_distance)
+    # Sixteen bytes a document would otherwise make a tiny file for every split of the corpus.
+    prints = _fingerprints_of(docs, shingle_words).hint("rebalance")
+    return group_fingerprints(settle(prints), max_distance)
 
 
 def drop_near_duplicates(
