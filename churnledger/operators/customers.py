@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from churnledger import rules
 from churnledger.functions.numbers import flag, or_zero, total
 from churnledger.functions.terms import filled, is_paid
+from churnledger.operators.skew import left_join
 from churnledger.sources.tables import Tables
 
 _FLAG_SOURCES = {"has_ticket": "support_tickets", "has_upsell": "upsells"}
@@ -48,7 +49,7 @@ def with_addon_fees(customers: DataFrame, upsells: DataFrame) -> DataFrame:
 
     Here has_upsell means paying for add-ons, so a free one alone does not count.
     """
-    return customers.join(addon_fees(upsells), "customer_id", "left").withColumns(
+    return left_join(customers, addon_fees(upsells), on=["customer_id"]).withColumns(
         {"upsell_fee": or_zero("upsell_fee"), "has_upsell": flag(F.col("upsell_fee") > 0)}
     )
 

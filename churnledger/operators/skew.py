@@ -6,7 +6,7 @@ Where the rows are derived from a stored table, pass that as `sampled`: it is co
 footers, and only its key columns are read.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +18,8 @@ MAX_SHARES = 16_384
 SAMPLES_PER_SHARE = 32
 MIN_SHARE_ROWS_SETTING = "spark.churnledger.minShareRows"
 MIN_SHARE_ROWS = 20_000
+# Spark judges a table by its compressed files. As a hash table it is about this many times larger.
+UNPACKED_FACTOR = 16
 
 
 class Sample(NamedTuple):
@@ -74,12 +76,12 @@ def lookup(
 ) -> DataFrame:
     """Left-join rows to tables that have at most one row per key.
 
-    Tables that Spark would broadcast anyway are simply joined. Otherwise the rows of hot keys
+    Tables that are small enough to broadcast are simply joined. Otherwise the rows of hot keys
     stay where they are and get their matches by broadcast, which the number of hot keys bounds,
     and all other rows take an ordinary join.
     """
     if all(map(_fits_broadcast, tables)):
-        return left_join(rows, *tables, on=on)
+        return _join_each(rows, tables, on)
     return lookup_apart(rows, *tables, on=on, is_hot=find_hot_keys(sampled or rows, on))
 
 
@@ -91,18 +93,31 @@ def lookup_apart(
         return left_join(rows, *tables, on=on)
     matches = [F.broadcast(table.where(is_hot)) for table in tables]
     return left_join(rows.where(~is_hot), *tables, on=on).unionByName(
-        left_join(rows.where(is_hot), *matches, on=on)
+        _join_each(rows.where(is_hot), matches, on)
     )
 
 
+def shuffled_if_large(table: DataFrame) -> DataFrame:
+    """Mark a join's side for a sort-merge join, unless it is small even when unpacked.
+
+    Millions of ids compress to a few megabytes, and Spark would gather them all on the driver.
+    """
+    return table if _fits_broadcast(table) else table.hint("merge")
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within spark.sql.autoBroadcastJoinThreshold."""
+    """Whether the table's unpacked size is within spark.sql.autoBroadcastJoinThreshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size * UNPACKED_FACTOR <= limit
 
 
 def left_join(rows: DataFrame, *tables: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join several tables on the same keys, for inputs that have no hot keys."""
+    return _join_each(rows, map(shuffled_if_large, tables), on)
+
+
+def _join_each(rows: DataFrame, tables: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:
     for table in tables:
         rows = rows.join(table, list(on), "left")
     return rows

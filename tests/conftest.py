@@ -4,11 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from churnledger import build_session
 from churnledger.operators.skew import MIN_SHARE_ROWS_SETTING
 from tests import datasets
-from tests.support import write_tables
+from tests.support import physical_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +51,19 @@ def tiny_shares(settings):
     settings(MIN_SHARE_ROWS_SETTING, "3")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every DataFrame that gets written, where a job that stores does its work."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def note_plan(writer, frame):
+        plans.append(physical_plan(frame))
+        start_writing(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    return plans
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a job on tables given as text. Payments may leave out the time of booking."""
