@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnledger import rules
 from churnledger.functions.numbers import flag, or_zero, total
 from churnledger.functions.terms import filled, is_paid
-from churnledger.operators.skew import left_join
+from churnledger.operators.skew import left_join, shuffled_if_large
 from churnledger.sources.tables import Tables
 
 _FLAG_SOURCES = {"has_ticket": "support_tickets", "has_upsell": "upsells"}
@@ -20,9 +20,9 @@ def subscribers(tables: Tables, flags: Sequence[str] = (), installed: bool = Fal
 
     `flags` may name has_ticket and has_upsell: 1 with any row in that table, else 0.
     """
-    rows = tables.customers.join(tables.subscriptions, "customer_id")
+    rows = tables.customers.join(shuffled_if_large(tables.subscriptions), "customer_id")
     if installed:
-        rows = rows.join(tables.installations, "customer_id")
+        rows = rows.join(shuffled_if_large(tables.installations), "customer_id")
     for name in flags:
         rows = mark_presence(rows, tables[_FLAG_SOURCES[name]], name)
     return rows
@@ -31,7 +31,7 @@ def subscribers(tables: Tables, flags: Sequence[str] = (), installed: bool = Fal
 def mark_presence(customers: DataFrame, facts: DataFrame, name: str) -> DataFrame:
     """Add a column that is 1 for customers with any row in `facts`, else 0."""
     present = facts.select("customer_id").distinct().withColumn(name, F.lit(1))
-    return customers.join(present, "customer_id", "left").withColumn(name, or_zero(name))
+    return left_join(customers, present, on=["customer_id"]).withColumn(name, or_zero(name))
 
 
 def addon_fees(upsells: DataFrame) -> DataFrame:

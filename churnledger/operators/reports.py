@@ -12,6 +12,7 @@ from churnledger.functions.numbers import bit_block, bit_in_block, exact, flag,
 from churnledger.functions.terms import delay_bucket, is_churned, is_paid
 from churnledger.operators.customers import subscribers
 from churnledger.operators.series import side_by_side, stack
+from churnledger.operators.skew import shuffled_if_large
 from churnledger.sources.tables import Tables
 
 
@@ -49,7 +50,7 @@ def kpi_snapshot(tables: Tables, paid_only: bool = False) -> DataFrame:
 
 def churn_by_install_delay(tables: Tables) -> DataFrame:
     """Churn for quick, middling and slow installations, highest first."""
-    installed = tables.subscriptions.join(tables.installations, "customer_id")
+    installed = tables.subscriptions.join(shuffled_if_large(tables.installations), "customer_id")
     return _churn_by(installed.withColumn("delay_group", delay_bucket(" days")), "delay_group")
 
 

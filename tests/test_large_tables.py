@@ -5,7 +5,8 @@ Limits are lowered so that small tables are planned like huge ones.
 
 from pathlib import Path
 
-from churnledger.plans import book
+from churnledger.plans import book, report_pack
+from tests.support import assert_matches_sql
 
 
 def test_a_book_is_built_without_broadcasting_customers(
@@ -15,3 +16,13 @@ def test_a_book_is_built_without_broadcasting_customers(
     settings("spark.sql.autoBroadcastJoinThreshold", str(2 * signups))
     book.build_and_report_book(spark, sample_data, database="unbroadcast_book")
     assert "BroadcastHashJoin [customer_id" not in "\n".join(written_plans)
+
+
+def test_reports_do_not_broadcast_tables_that_are_small_only_when_compressed(
+    spark, sample_data, settings, written_plans
+):
+    customers = Path(sample_data, "customers.parquet").stat().st_size
+    settings("spark.sql.autoBroadcastJoinThreshold", str(customers))
+    manifest = report_pack.run_report_pack(spark, sample_data)
+    assert "BroadcastExchange" not in "\n".join(written_plans)
+    assert_matches_sql(report_pack.run_report_pack, manifest, sample_data)
