@@ -6,6 +6,7 @@ Where the rows are derived from a stored table, pass that as `sampled`: it is co
 footers, and only its key columns are read.
 """
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
@@ -20,6 +21,10 @@ MIN_SHARE_ROWS_SETTING = "spark.churnledger.minShareRows"
 MIN_SHARE_ROWS = 20_000
 # Spark judges a table by its compressed files. As a hash table it is about this many times larger.
 UNPACKED_FACTOR = 16
+# A task that groups or sorts a large table gets about this many rows, however many that takes.
+TASK_ROWS_SETTING = "spark.churnledger.taskRows"
+TASK_ROWS = 500_000
+MAX_TASKS = 100_000
 
 
 class Sample(NamedTuple):
@@ -35,9 +40,29 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def sample_shares(rows: DataFrame) -> Sample | None:
-    """About MAX_SHARES x SAMPLES_PER_SHARE rows at most; None if too few rows to divide."""
-    spark, size = rows.sparkSession, rows.count()
+def tasks_for(spark: SparkSession, size: int) -> int | None:
+    """How many tasks should share so many rows; None if they are few enough to leave to Spark.
+
+    Spark only merges partitions, and by compressed size, which leaves a task millions of rows.
+    """
+    needed = math.ceil(size / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    if needed <= min(shuffle_width(spark), spark.sparkContext.defaultParallelism):
+        return None
+    return min(max(needed, shuffle_width(spark)), MAX_TASKS)
+
+
+def by_keys(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Shuffle about `size` rows, which have no hot keys, to tasks of bounded size."""
+    tasks = tasks_for(rows.sparkSession, size)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def sample_shares(rows: DataFrame, size: int | None = None) -> Sample | None:
+    """About MAX_SHARES x SAMPLES_PER_SHARE rows at most; None if too few rows to divide.
+
+    `size` is the number of rows, if they have been counted already.
+    """
+    spark, size = rows.sparkSession, rows.count() if size is None else size
     smallest = int(spark.conf.get(MIN_SHARE_ROWS_SETTING, str(MIN_SHARE_ROWS)))
     shares = min(SHARES_PER_TASK * shuffle_width(spark), MAX_SHARES, size // smallest)
     if shares < 2:
@@ -46,19 +71,19 @@ def sample_shares(rows: DataFrame) -> Sample | None:
     return Sample(rows.sample(shares * per_share / size, seed=0), per_share)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> Column | None:
     """A condition that picks out the hot keys, about MAX_SHARES at most; None without any."""
     # A single id is tested by value, which Parquet scans can use. Other keys go by their hash.
     keyed = rows.select(*keys)
     is_id = [kind for _, kind in keyed.dtypes] == ["bigint"]
     key = F.col(keys[0]) if is_id else F.xxhash64(*keys)
-    hot = hot_values(keyed, key)
+    hot = hot_values(keyed, key, size)
     return is_among(key, hot) if hot else None
 
 
-def hot_values(rows: DataFrame, key: Column) -> set:
+def hot_values(rows: DataFrame, key: Column, size: int | None = None) -> set:
     """The values of a key that fill a share of the rows, about MAX_SHARES at most."""
-    sample = sample_shares(rows)
+    sample = sample_shares(rows, size)
     if sample is None:
         return set()
     counts = sample.rows.groupBy(key).count()
@@ -146,10 +171,16 @@ def within_keys(
     Ordinary keys are shuffled once, and every step reuses that partitioning. Hot keys are
     shuffled at each step, after its partial aggregation, so they arrive already reduced.
     """
-    is_hot = find_hot_keys(sampled or rows, keys)
+    size = (sampled or rows).count()
+    is_hot = find_hot_keys(sampled or rows, keys, size)
     if is_hot is None:
-        return steps(rows.repartition(*keys))
-    return steps(rows.where(~is_hot).repartition(*keys)).unionByName(steps(rows.where(is_hot)))
+        return steps(by_keys(rows, keys, size))
+    return steps(by_keys(rows.where(~is_hot), keys, size)).unionByName(steps(rows.where(is_hot)))
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a table whose first column is its id, in tasks of bounded size."""
+    return within_keys(rows, rows.columns[:1], lambda some: some.distinct())
 
 
 def spread_if_narrow(rows: DataFrame, row_id: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from churnledger.functions.dates import month_of
+from churnledger.operators.skew import shuffled_if_large
 from churnledger.sources.folders import Folder
 from churnledger.sources.workspace import cached, concurrently, output_folder, save
 
@@ -150,6 +151,7 @@ class Store:
         changes = read(StructType([*schema, *marks]), sorted(layers))
         # The rows that an upsert wrote say whether they are gone. Appended ones replace nothing.
         cuts = changes.dropna(subset=_IS_GONE).groupBy(*key).agg(F.max(_LAYER).alias("_cut"))
+        cuts = shuffled_if_large(cuts)
         is_current = ~(F.col(_IS_GONE) | (F.col(_LAYER) < F.col("_cut"))).eqNullSafe(True)
         parts = rows.join(cuts, key, "left_anti"), changes.join(cuts, key, "left").where(is_current)
         return parts[0].select(*rows.columns).union(parts[1].select(*rows.columns))
@@ -185,7 +187,8 @@ class Store:
             old = [folder for folder in table["folders"] if _bucket_of(folder) in full]
             stored, is_full = self._open(table, old), _bucket(table).isin(sorted(full))
             if is_upsert:
-                stored = stored.join(layer.where(is_full), table["key"], "left_anti")
+                replaced = shuffled_if_large(layer.where(is_full).select(*table["key"]))
+                stored = stored.join(replaced, table["key"], "left_anti")
             merged = layer.where(is_full & ~F.col(_IS_GONE).eqNullSafe(True)).select(*columns)
             rows = layer.where(~is_full).unionByName(merged.unionByName(stored), True)
             written = self._write_buckets(name, table, rows) if added else {}

@@ -1,19 +1,22 @@
-"""Agreed fees that are never billed, found by an outer join of two streams with bounded state."""
+"""Agreed fees that are never billed, found by matching two streams with bounded state.
+
+Payments outnumber changes many times over, and a join of two streams would put every one into the
+state store. Here each batch's payments flow past the changes that are still open, and the running
+state is three stored tables: `open_changes`, `held_charges` and `feed_clocks`.
+"""
 
 from collections.abc import Collection
-from datetime import timedelta
-from functools import reduce
-from operator import and_
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.functions.numbers import MONEY_TOTAL, or_zero
 from churnledger.functions.terms import filled, is_attempt, is_churned
-from churnledger.operators.series import stack
-from churnledger.operators.skew import every_lane, is_among, lookup, lookup_apart, one_lane
+from churnledger.operators.series import literal_table, stack
+from churnledger.operators.skew import by_keys, is_among, lookup, lookup_apart, shuffled_if_large
 from churnledger.sources.store import Append, Upsert
-from churnledger.streaming.clock import EVENT_TIME, LAG_MILLIS, clocked, only
 from churnledger.streaming.updater import Batch, Updater
 
 # A new fee must be charged within so many days of the change, and booked within so many.
@@ -21,6 +24,17 @@ CHARGE_DAYS, BOOKING_DAYS = 30, 90
 
 # Changes that agree in these are met by the same payments, and are joined as one.
 _CLAIM = ["customer_id", "expected_amount", "change_day"]
+# Payments that agree in these meet the same changes, so only their lowest id matters.
+_CHARGE = ["customer_id", "expected_amount", "payment_date", "booked_day"]
+
+_BEFORE_ANY_DAY = -(2**31)
+
+
+class _Clocks(NamedTuple):
+    """The latest day read from each feed, counted from 1970."""
+
+    changes: int = _BEFORE_ANY_DAY
+    payments: int = _BEFORE_ANY_DAY
 
 
 def unbilled_fee_changes(
@@ -32,46 +46,31 @@ def unbilled_fee_changes(
 ) -> Updater:
     """From both feeds in time order, keep `fee_changes`, and append the expired to `unbilled`.
 
-    `addon_fees` has each customer's upsell_fee. The payments of `large_accounts` are dealt among
-    `lanes` keys of the join; both must stay the same when the stream is resumed.
+    `addon_fees` has each customer's upsell_fee. The payments of `large_accounts` are reduced before
+    the join, and dealt by their date among `lanes` of its keys.
 
-    Spark evicts by the slower stream's watermark, but a change must expire by the payments' clock
-    alone. So the changes' clock is set ahead by more than their lifetime. In return, a payment is
-    held that long too, which is what lets the changes lag behind by any time.
+    A change stays open until the payments' clock is past its days of booking, and a payment is held
+    until the changes' clock reaches it, so either feed may lag behind by any time. A change from
+    before the day of its own feed's clock is taken for a repeat.
     """
     is_large = is_among(F.col("customer_id"), set(large_accounts)) if large_accounts else None
-    day, ahead = F.col("changed_at").cast("date"), BOOKING_DAYS + 2
     sets_a_fee = ~F.col("is_delete") & filled("monthly_fee") & ~is_churned()
-    columns = ["change_id", "customer_id", "monthly_fee", day.alias("change_day")]
-    fees = only(clocked(subscription_changes, F.date_add(day, ahead)), sets_a_fee, columns)
-    expected = (F.col("monthly_fee") + or_zero("upsell_fee")).cast(MONEY_TOTAL)
-    agreed = lookup_apart(fees, addon_fees, on=["customer_id"], is_hot=is_large).select(
-        EVENT_TIME, "change_id", "customer_id", expected.alias("expected_amount"), "change_day"
+    # Every row moves its feed's clock, so those that cannot match are blanked instead of dropped.
+    fees = subscription_changes.select(
+        F.when(sets_a_fee, F.col("change_id")).alias("change_id"),
+        F.col("customer_id").alias("subscriber"),
+        "monthly_fee",
+        F.col("changed_at").cast("date").alias("change_day"),
     )
-
-    claims = agreed.drop("change_id").dropDuplicates()
-    claims = claims.withColumn("lane", every_lane(is_large, lanes))
-    charges = only(
-        clocked(payments, F.col("booked_at")),
-        is_attempt() & filled("amount"),
-        [
-            "payment_id",
-            "customer_id",
-            "payment_date",
-            F.col("amount").cast(MONEY_TOTAL).alias("expected_amount"),
-            one_lane(is_large, lanes, "payment_id").alias("lane"),
-        ],
+    charges = payments.select(
+        "payment_id",
+        "customer_id",
+        F.when(is_attempt(), F.col("amount").cast(MONEY_TOTAL)).alias("expected_amount"),
+        "payment_date",
+        F.col("booked_at").cast("date").alias("booked_day"),
     )
-    outcomes = claims.alias("claim").join(charges.alias("charge"), _bills(), "left")
-    events = [
-        agreed.dropDuplicates(["change_id", EVENT_TIME]).drop(EVENT_TIME),
-        outcomes.select(
-            *(f"claim.{name}" for name in _CLAIM),
-            "payment_id",
-            F.isnull("payment_id").alias("is_expired"),
-        ),
-    ]
-    return Updater(stack(events), _record, stateful=True)
+    record = partial(_record, addon_fees=addon_fees, is_large=is_large, lanes=lanes)
+    return Updater(stack([fees, charges]), record)
 
 
 def outcome() -> Column:
@@ -80,32 +79,89 @@ def outcome() -> Column:
     return F.when(filled("payment_id"), "billed").otherwise(unmatched)
 
 
-def _bills() -> Column:
-    """The join's condition. Spark reads from its two time bounds when each side may be evicted."""
-    keys = ("customer_id", "expected_amount", "lane")
-    same = [F.col(f"claim.{name}") == F.col(f"charge.{name}") for name in keys]
-    claimed, booked = (F.col(f"{side}.{EVENT_TIME}") for side in ("claim", "charge"))
-    return (
-        reduce(and_, same)
-        & F.datediff("payment_date", "change_day").between(1, CHARGE_DAYS)
-        & (booked >= claimed - timedelta(days=BOOKING_DAYS + 1))
-        & (booked < claimed - timedelta(days=1, milliseconds=LAG_MILLIS))
+def _record(batch: Batch, addon_fees: DataFrame, is_large: Column | None, lanes: int) -> dict:
+    """Match, expire and evict. A batch that is delivered again changes nothing."""
+    store, day = batch.store, F.unix_date("change_day")
+    # One pass drops the copies of changes, and reduces all payments to one row with their clock.
+    changes = batch.rows.groupBy("change_id", "subscriber", "monthly_fee", "change_day")
+    arrived = batch.cache(changes.agg(F.max("booked_day").alias("booked_day")))
+    before = _Clocks(*store.read("feed_clocks").first()) if "fee_changes" in store else _Clocks()
+    latest = F.max(day), F.max(F.unix_date("booked_day"))
+    now = _Clocks(*arrived.agg(*map(F.greatest, latest, map(F.lit, before))).first())
+
+    fees = arrived.where(filled("change_id") & (day >= before.changes))
+    known = _with_open_changes(batch, _agreed(fees, addon_fees, is_large))
+    charges = batch.rows.where(filled(*_CHARGE)).select(*_CHARGE, "payment_id")
+    charges = batch.with_stored(charges, "held_charges")
+    bills = batch.cache(_lowest_bills(known.where(~F.col("is_expired")), charges, is_large, lanes))
+    judged = lookup(known, bills, on=_CLAIM).withColumns(
+        {
+            "was": outcome(),
+            "payment_id": F.least("payment_id", F.when(~F.col("is_expired"), F.col("lowest"))),
+            "is_expired": day < now.payments - BOOKING_DAYS,
+        }
     )
+    judged = batch.cache(judged)
 
-
-def _record(batch: Batch) -> dict:
-    """Give new and stored changes what is known of their claim, in any lane and any batch."""
-    rows = batch.with_stored(batch.rows, "fee_changes", *_CLAIM)
-    known = batch.cache(
-        rows.groupBy(*_CLAIM).agg(
-            F.min("payment_id").alias("lowest"), F.max("is_expired").alias("ended")
-        )
-    )
-    judged = lookup(rows.where(filled("change_id")), known, on=_CLAIM).withColumns(
-        {"was": outcome(), "payment_id": F.col("lowest"), "is_expired": F.col("ended")}
-    )
+    current = judged.select(*known.columns)
     newly_unbilled = judged.where((outcome() == "unbilled") & (F.col("was") == "pending"))
+    may_yet_match = F.unix_date(F.least("payment_date", "booked_day")) > now.changes
     return {
-        "fee_changes": Upsert(judged.select(*rows.columns), ["change_id", "change_day"]),
+        "fee_changes": Upsert(current, ["change_id", "change_day"]),
         "unbilled": Append(newly_unbilled.select("change_id", *_CLAIM)),
+        "open_changes": current.where(~F.col("is_expired") | (day >= now.changes)),
+        "held_charges": _lowest_ids(charges.where(may_yet_match)),
+        "feed_clocks": literal_table(store.spark, [now], "changes int, payments int"),
     }
+
+
+def _agreed(fees: DataFrame, addon_fees: DataFrame, is_large: Column | None) -> DataFrame:
+    """New changes as pending rows of `fee_changes`."""
+    fees = fees.withColumnRenamed("subscriber", "customer_id")
+    return lookup_apart(fees, addon_fees, on=["customer_id"], is_hot=is_large).select(
+        "change_id",
+        "customer_id",
+        (F.col("monthly_fee") + or_zero("upsell_fee")).cast(MONEY_TOTAL).alias("expected_amount"),
+        "change_day",
+        F.lit(None).cast("long").alias("payment_id"),
+        F.lit(False).alias("is_expired"),
+    )
+
+
+def _with_open_changes(batch: Batch, agreed: DataFrame) -> DataFrame:
+    """The open changes and those agreed ones that do not repeat them."""
+    if "open_changes" in batch.store:
+        seen = batch.store.read("open_changes").select("change_id")
+        agreed = agreed.join(shuffled_if_large(seen), "change_id", "left_anti")
+    return batch.cache(batch.with_stored(agreed, "open_changes"))
+
+
+def _lowest_bills(
+    changes: DataFrame, charges: DataFrame, is_large: Column | None, lanes: int
+) -> DataFrame:
+    """The `lowest` matching payment_id of each claim. Only the claims are kept in memory."""
+
+    def lane(day: Column) -> Column:
+        period = F.floor(F.unix_date(day) / CHARGE_DAYS)
+        return F.when(F.lit(False) if is_large is None else is_large, period % lanes).otherwise(0)
+
+    def days_to(column: str) -> Column:
+        return F.datediff(column, "change_day")
+
+    if is_large is not None:
+        charges = charges.where(~is_large).unionByName(_lowest_ids(charges.where(is_large)))
+    keys = ["customer_id", "expected_amount", "lane"]
+    ends = F.array(*(lane(F.date_add("change_day", days)) for days in (1, CHARGE_DAYS)))
+    claims = changes.select(*_CLAIM, F.explode(ends).alias("lane")).distinct()
+    return (
+        charges.withColumn("lane", lane(F.col("payment_date")))
+        .join(by_keys(claims, keys, changes.count()).hint("shuffle_hash"), keys)
+        .where(days_to("payment_date").between(1, CHARGE_DAYS))
+        .where(days_to("booked_day").between(1, BOOKING_DAYS))
+        .groupBy(*_CLAIM)
+        .agg(F.min("payment_id").alias("lowest"))
+    )
+
+
+def _lowest_ids(charges: DataFrame) -> DataFrame:
+    return charges.groupBy(*_CHARGE).agg(F.min("payment_id").alias("payment_id"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from churnledger.functions.dates import micros_of, moment_at
 from churnledger.operators.series import literal_table, stack
+from churnledger.operators.skew import without_copies
 from churnledger.sources.schemas import SCHEMAS
 from churnledger.sources.store import Append, Change, Store
 from churnledger.sources.tables import read_parquet
@@ -135,20 +136,20 @@ def _cut_into_slices(store: Store, feeds: Mapping[str, Feed], count: int) -> Non
 
 def _write_slices(feed: Feed, cuts: Sequence[int], clock: int | None, path: str) -> int | None:
     """Write a feed's slices and their heartbeats, and return its clock after the last."""
-    time = F.col(feed.time)
-    passed = F.filter(F.lit(list(cuts)).cast("array<long>"), lambda cut: cut <= F.col("_micros"))
+    time = F.col(feed.time).cast("timestamp_ntz")
+    earlier = F.when(time.isNull(), 0)
+    for number, cut in enumerate(cuts):
+        earlier = earlier.when(time < moment_at(F.lit(cut)), number)
+    in_slice = earlier.otherwise(len(cuts)).alias("slice")
 
-    def with_slice(rows: DataFrame) -> DataFrame:
-        timed = rows.withColumn("_micros", F.explode(F.array(micros_of(time))))
-        return timed.withColumn("slice", F.size(passed))
-
-    latest = dict(with_slice(feed.rows).groupBy("slice").max("_micros").collect())
+    latest = dict(feed.rows.groupBy(in_slice).agg(micros_of(F.max(time))).collect())
     beats = []
     for number in range(len(cuts) + 1):
         if (clock := latest.get(number, clock)) is not None:
             beats.append((number, clock))
     heartbeats = literal_table(feed.rows.sparkSession, beats, "slice int, _micros long").coalesce(1)
     beat_time = moment_at(F.col("_micros")).cast(feed.rows.schema[feed.time].dataType)
-    rows = stack([with_slice(feed.rows.distinct()), heartbeats.withColumn(feed.time, beat_time)])
+    sliced = without_copies(feed.rows).select("*", in_slice)
+    rows = stack([sliced, heartbeats.withColumn(feed.time, beat_time)])
     rows.drop("_micros").write.parquet(path, partitionBy="slice")
     return clock

@@ -149,7 +149,26 @@ def test_changes_expire_by_the_payments_clock_whichever_stream_is_ahead(spark, l
     state = live.land(updater, **feeds)
     assert outcomes()[2:] == [(3, None, "unbilled"), (4, 2, "billed"), (5, None, "pending")]
     assert rows_of(live.store.read("unbilled").select("change_id")) == [(2,), (3,)]
-    assert state == [("dedupe", 1), ("dedupe", 1), ("symmetricHashJoin", 3)]
+    assert state == []
+    assert rows_of(live.store.read("open_changes").select("change_id")) == [(5,)]
+    assert rows_of(live.store.read("held_charges")) == []
+
+
+def test_only_payments_that_a_later_change_could_match_are_held(spark, live, empty_data):
+    streams = live.stream("subscription_changes"), live.stream("payments")
+    fees = addon_fees(Tables.from_folder(spark, empty_data).upsells)
+    changes = "1,2,2,2025-01-01T18:00,False,,30,,\n2,3,3,2025-01-20T08:00,True,,,,"
+    payments = """
+        1,2,2025-01-05,30,paid,2025-01-05T09:00
+        2,4,2025-01-20,30,paid,2025-01-21T09:00
+        3,4,2025-01-21,30,paid,2025-01-21T09:00
+        4,4,2025-01-21,30,failed,2025-01-21T10:00
+        5,4,2025-01-22,30,refunded,2025-01-22T09:00
+    """
+    updater = fee_changes.unbilled_fee_changes(*streams, fees)
+    assert live.land(updater, subscription_changes=changes, payments=payments) == []
+    assert rows_of(live.store.read("held_charges").select("payment_id")) == [(3,)]
+    assert_rows(live.store.read("fee_changes"), "1,2,30,2025-01-01,1,False")
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
