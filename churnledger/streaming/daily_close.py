@@ -13,20 +13,25 @@ from churnledger.streaming.updater import Batch, Updater
 WAIT_DAYS = 3
 
 
-def daily_close(payments: DataFrame, wait_days: int = WAIT_DAYS) -> Updater:
+def daily_close(
+    payments: DataFrame, wait_days: int = WAIT_DAYS, has_repeats: bool = True
+) -> Updater:
     """From payments in the order of booking, append to `closed_days` and `set_aside`.
 
     A day closes when the clock is `wait_days` past its end. Its figures are then appended once and
     leave the state. Payments booked from that moment on are set aside as 'late', and those without
     a date as 'undated'. A repeat has its original's time of booking, so an id is remembered only
     until the clock moves on, after which the watermark drops the repeat.
+
+    Remembering costs an entry of state for each payment of a batch. Turn `has_repeats` off for a
+    feed whose repeats have been dropped already, as a replay's have.
     """
     clock, closes = clocked(payments, F.col("booked_at")), _closing_time(wait_days)
     reason = F.when(~filled("payment_date"), "undated").when(F.col("booked_at") >= closes, "late")
 
     def once(condition: Column) -> DataFrame:
         rows = only(clock, filled("payment_id") & condition, payments.columns)
-        return rows.dropDuplicates(["payment_id", EVENT_TIME])
+        return rows.dropDuplicates(["payment_id", EVENT_TIME]) if has_repeats else rows
 
     on_time = once(reason.isNull()).select(*payments.columns, final_at(closes, clock))
     days = on_time.groupBy("payment_date", EVENT_TIME).agg(*_figures()).drop(EVENT_TIME)

@@ -88,6 +88,18 @@ def test_a_day_closes_at_the_very_moment_once_and_leaves_the_state(live):
     assert_rows(live.store.read("set_aside").select("payment_id", "reason"), "5,undated\n6,late")
 
 
+def test_a_replayed_close_counts_repeats_once_without_state_for_each_payment(spark, tmp_path):
+    payments = """
+        1,5,2025-03-01,10.00,paid,2025-03-01T08:00
+        2,5,2025-03-01,4.00,paid,2025-03-08T08:00
+        3,5,2025-03-09,7.00,paid,2025-03-09T08:00"""
+    folder, out = write_tables(tmp_path / "in", payments=payments * 2), str(tmp_path / "out")
+    days = timed_jobs.stream_daily_close(spark, folder, output_dir=out, batches=2)
+    assert_rows(days, "2025-03-01,True,1,1,10,1,4\n2025-03-09,False,1,1,7,0,0")
+    operators = spark.read.format("state-metadata").load(f"{out}/_checkpoint")
+    assert rows_of(operators.select("operatorName")) == [("stateStoreSave",)]
+
+
 def test_an_alert_fires_for_a_silent_account_and_keeps_its_late_answer(spark, live, tmp_path):
     subscriptions = "\n".join(f"{n},{n},2025-12-01,,,2025-12-30" for n in (1, 2, 3))
     book = Tables.from_folder(spark, write_tables(tmp_path / "in", subscriptions=subscriptions))
