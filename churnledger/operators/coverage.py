@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnledger import rules
-from churnledger.functions.dates import DAY, HOUR, micros_of
+from churnledger.functions.dates import DAY, HOUR
 from churnledger.functions.numbers import ratio
 from churnledger.functions.terms import is_paid
 from churnledger.operators import intervals
+from churnledger.operators.skew import shuffled_if_large
 from churnledger.operators.support import open_spans
 from churnledger.sources.workspace import materialize
 
@@ -25,9 +26,15 @@ def credits_by_charge(
     Tickets that overlap or touch make one spell, and its hours count once, so no credit exceeds
     its charge. `spells`, `open_hours` and `longest_hours` cover only the charge's own days.
     """
-    start, shared = micros_of(F.col("payment_date")), F.col("stop") - F.col("start")
-    cycles = materialize(charges.withColumns({"start": start, "stop": start + cycle_days * DAY}))
+    start, shared = F.unix_date("payment_date").cast("long") * DAY, F.col("stop") - F.col("start")
+    stop = start + cycle_days * DAY
     spells = materialize(intervals.union(open_spans(tickets, window_end), ["customer_id"]))
+    # Most charges meet no spell, and are dropped before they are stored and copied into bins.
+    # A customer has at most one spell a day, so the calendar bounds the tests for each charge.
+    faults = shuffled_if_large(spells.toDF("_customer", "_from", "_to"))
+    meets = (F.col("_from") < stop) & (start < F.col("_to"))
+    faulty = charges.join(faults, (F.col("customer_id") == F.col("_customer")) & meets, "left_semi")
+    cycles = materialize(faulty.withColumns({"start": start, "stop": stop}))
     return (
         intervals.overlap_join(spells, cycles, ["customer_id"])
         .groupBy("customer_id", F.col("payment_date").alias("charge_date"))

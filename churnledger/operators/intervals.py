@@ -13,7 +13,13 @@ from churnledger.functions.numbers import exact, flag
 from churnledger.functions.terms import filled
 from churnledger.operators.ordered import previous, running_total, scan
 from churnledger.operators.series import stack, steps
-from churnledger.operators.skew import every_lane, find_hot_keys, one_lane, shuffle_width
+from churnledger.operators.skew import (
+    every_lane,
+    find_hot_keys,
+    one_lane,
+    shuffle_width,
+    shuffled_if_large,
+)
 from churnledger.sources.workspace import materialize
 
 # The bins of one level are 2^3 times as wide as those of the level below.
@@ -85,10 +91,11 @@ def overlap_join(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFr
     right = _in_bins(right, left_levels, is_left=False).withColumn(
         "_lane", every_lane(is_hot, lanes)
     )
+    right = shuffled_if_large(right.withColumnsRenamed({"start": "_start", "stop": "_stop"}))
     meeting = ["_left_hosts", "_level", "_bin", "_lane"]
     start, stop = F.greatest("start", "_start"), F.least("stop", "_stop")
     return (
-        left.join(right.withColumnsRenamed({"start": "_start", "stop": "_stop"}), [*keys, *meeting])
+        left.join(right, [*keys, *meeting])
         .where((start < stop) & (_bin(start) == F.col("_bin")))
         .withColumns({"start": start, "stop": stop})
         .drop(*meeting, "_start", "_stop")

@@ -5,8 +5,9 @@ Limits are lowered so that small tables are planned like huge ones.
 
 from pathlib import Path
 
-from churnledger.plans import book, report_pack
-from tests.support import assert_matches_sql
+from churnledger.operators import intervals
+from churnledger.plans import book, report_pack, service
+from tests.support import assert_matches_sql, assert_rows
 
 
 def test_a_book_is_built_without_broadcasting_customers(
@@ -26,3 +27,20 @@ def test_reports_do_not_broadcast_tables_that_are_small_only_when_compressed(
     manifest = report_pack.run_report_pack(spark, sample_data)
     assert "BroadcastExchange" not in "\n".join(written_plans)
     assert_matches_sql(report_pack.run_report_pack, manifest, sample_data)
+
+
+def test_only_charges_that_meet_a_ticket_are_copied_into_bins(run, monkeypatch):
+    binned, join = [], intervals.overlap_join
+
+    def note_cycles(spells, cycles, keys):
+        binned.append(cycles.count())
+        return join(spells, cycles, keys)
+
+    monkeypatch.setattr(intervals, "overlap_join", note_cycles)
+    credits = run(
+        service.charge_credits,
+        subscriptions="1,1,2025-01-01,30.00,active,\n2,2,2025-01-01,30.00,active,",
+        support_tickets="1,1,2025-01-30,Billing,True,24\n2,1,2025-04-01,Billing,True,12",
+    )
+    assert_rows(credits, "1,2025-01-01,1,24,24,1\n1,2025-04-01,1,12,12,0.5")
+    assert binned == [2]
