@@ -107,19 +107,26 @@ def lookup(
     """
     if all(map(_fits_broadcast, tables)):
         return _join_each(rows, tables, on)
-    return lookup_apart(rows, *tables, on=on, is_hot=find_hot_keys(sampled or rows, on))
+    size = (sampled or rows).count()
+    is_hot = find_hot_keys(sampled or rows, on, size)
+    return lookup_apart(rows, *tables, on=on, is_hot=is_hot, size=size)
 
 
 def lookup_apart(
-    rows: DataFrame, *tables: DataFrame, on: Sequence[str], is_hot: Column | None
+    rows: DataFrame, *tables: DataFrame, on: Sequence[str], is_hot: Column | None, size: int = 0
 ) -> DataFrame:
-    """Like `lookup`, for a bounded set of hot keys that is known already, as a stream's must be."""
+    """Like `lookup`, for a bounded set of hot keys that is known already, as a stream's must be.
+
+    Given the `size` of the rows, they are joined in tasks of bounded size.
+    """
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    if tasks := tasks_for(rows.sparkSession, size):
+        ordinary = ordinary.repartition(tasks, *on)
+    joined = left_join(ordinary, *tables, on=on)
     if is_hot is None:
-        return left_join(rows, *tables, on=on)
+        return joined
     matches = [F.broadcast(table.where(is_hot)) for table in tables]
-    return left_join(rows.where(~is_hot), *tables, on=on).unionByName(
-        _join_each(rows.where(is_hot), matches, on)
-    )
+    return joined.unionByName(_join_each(rows.where(is_hot), matches, on))
 
 
 def shuffled_if_large(table: DataFrame) -> DataFrame:

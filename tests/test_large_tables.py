@@ -3,11 +3,33 @@
 Limits are lowered so that small tables are planned like huge ones.
 """
 
+import math
+import re
 from pathlib import Path
 
-from churnledger.operators import intervals
-from churnledger.plans import book, report_pack, service
-from tests.support import assert_matches_sql, assert_rows
+import pytest
+
+from churnledger import Tables
+from churnledger.operators import intervals, skew
+from churnledger.plans import book, learning, report_pack, service
+from tests.support import assert_matches_sql, assert_rows, physical_plan, rows_of
+
+TASKS = 5
+
+
+@pytest.fixture
+def in_small_tasks(spark, awkward_data, settings, written_plans):
+    """Run a job whose payments fill TASKS tasks. Return its result and its plans, without ids."""
+
+    def run_job(job, **options):
+        payments = Tables.from_folder(spark, awkward_data).payments.count()
+        settings("spark.sql.shuffle.partitions", "2")
+        settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+        settings(skew.TASK_ROWS_SETTING, str(math.ceil(payments / TASKS)))
+        result = job(spark, awkward_data, **options)
+        return result, re.sub(r"#\d+L?", "", "\n".join([*written_plans, physical_plan(result)]))
+
+    return run_job
 
 
 def test_a_book_is_built_without_broadcasting_customers(
@@ -44,3 +66,11 @@ def test_only_charges_that_meet_a_ticket_are_copied_into_bins(run, monkeypatch):
     )
     assert_rows(credits, "1,2025-01-01,1,24,24,1\n1,2025-04-01,1,12,12,0.5")
     assert binned == [2]
+
+
+def test_failures_are_learnt_and_scored_in_bounded_tasks(spark, awkward_data, in_small_tasks):
+    expected = rows_of(learning.payment_failure_model(spark, awkward_data))
+    scored, plans = in_small_tasks(learning.payment_failure_model)
+    assert f"hashpartitioning(customer_id, {TASKS})" in plans
+    assert f"hashpartitioning(customer_id, payment_date, {TASKS})" in plans
+    assert rows_of(scored) == expected
