@@ -12,7 +12,7 @@ from churnledger.functions.terms import filled, is_paid
 from churnledger.operators.customers import paid_totals
 from churnledger.operators.ordered import key_total, running_total, scan
 from churnledger.operators.series import fill_gaps, stack, steps
-from churnledger.operators.skew import within_keys
+from churnledger.operators.skew import shuffled_if_large, within_keys
 from churnledger.sources.workspace import materialize
 
 
@@ -31,7 +31,7 @@ def paid_per_customer(
             rows.distinct()
             .groupBy("customer_id", *periods)
             .agg(F.count("*").alias("payments"), F.sum("amount").alias("revenue_paid"))
-            .join(customers, "customer_id", "left")
+            .join(shuffled_if_large(customers), "customer_id", "left")
         )
 
     paid = receipts(payments).where(F.lit(covered)).withColumns(periods)

@@ -11,7 +11,7 @@ import pytest
 
 from churnledger import Tables
 from churnledger.operators import intervals, skew
-from churnledger.plans import book, learning, report_pack, service
+from churnledger.plans import book, learning, report_pack, revenue, service
 from tests.support import assert_matches_sql, assert_rows, physical_plan, rows_of
 
 TASKS = 5
@@ -74,3 +74,16 @@ def test_failures_are_learnt_and_scored_in_bounded_tasks(spark, awkward_data, in
     assert f"hashpartitioning(customer_id, {TASKS})" in plans
     assert f"hashpartitioning(customer_id, payment_date, {TASKS})" in plans
     assert rows_of(scored) == expected
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        revenue.revenue_by_segment,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_payments_are_summed_per_customer_in_bounded_tasks(awkward_data, in_small_tasks, job):
+    result, plans = in_small_tasks(job)
+    assert f"hashpartitioning(customer_id, {TASKS})" in plans
+    assert_matches_sql(job, result, awkward_data)
