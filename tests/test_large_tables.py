@@ -80,6 +80,7 @@ def test_failures_are_learnt_and_scored_in_bounded_tasks(spark, awkward_data, in
     "job",
     [
         revenue.revenue_by_segment,
+        revenue.revenue_growth_by_region,
     ],
     ids=lambda job: job.__name__,
 )
