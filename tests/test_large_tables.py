@@ -81,6 +81,7 @@ def test_failures_are_learnt_and_scored_in_bounded_tasks(spark, awkward_data, in
     [
         revenue.revenue_by_segment,
         revenue.revenue_growth_by_region,
+        revenue.cohort_revenue_curve,
     ],
     ids=lambda job: job.__name__,
 )
