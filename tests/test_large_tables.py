@@ -12,7 +12,7 @@ import pytest
 from churnledger import Tables
 from churnledger.operators import intervals, skew
 from churnledger.plans import book, learning, report_pack, revenue, service
-from tests.support import assert_matches_sql, assert_rows, physical_plan, rows_of
+from tests.support import assert_matches_sql, assert_rows, assert_same_rows, physical_plan, rows_of
 
 TASKS = 5
 
@@ -89,3 +89,10 @@ def test_payments_are_summed_per_customer_in_bounded_tasks(awkward_data, in_smal
     result, plans = in_small_tasks(job)
     assert f"hashpartitioning(customer_id, {TASKS})" in plans
     assert_matches_sql(job, result, awkward_data)
+
+
+def test_revenue_is_forecast_in_bounded_tasks(spark, awkward_data, in_small_tasks):
+    expected = learning.revenue_forecast(spark, awkward_data).collect()
+    forecast, plans = in_small_tasks(learning.revenue_forecast)
+    assert f"hashpartitioning(customer_id, {TASKS})" in plans
+    assert_same_rows(forecast.collect(), expected)
