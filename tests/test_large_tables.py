@@ -11,7 +11,7 @@ import pytest
 
 from churnledger import Tables
 from churnledger.operators import intervals, skew
-from churnledger.plans import book, learning, report_pack, revenue, service
+from churnledger.plans import billing, book, learning, report_pack, revenue, service
 from tests.support import assert_matches_sql, assert_rows, assert_same_rows, physical_plan, rows_of
 
 TASKS = 5
@@ -82,6 +82,7 @@ def test_failures_are_learnt_and_scored_in_bounded_tasks(spark, awkward_data, in
         revenue.revenue_by_segment,
         revenue.revenue_growth_by_region,
         revenue.cohort_revenue_curve,
+        billing.billing_reconciliation,
     ],
     ids=lambda job: job.__name__,
 )
