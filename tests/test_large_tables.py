@@ -11,7 +11,7 @@ import pytest
 
 from churnledger import Tables
 from churnledger.operators import intervals, skew
-from churnledger.plans import billing, book, learning, report_pack, revenue, service
+from churnledger.plans import billing, book, exchange, learning, report_pack, revenue, service
 from tests.support import assert_matches_sql, assert_rows, assert_same_rows, physical_plan, rows_of
 
 TASKS = 5
@@ -97,3 +97,10 @@ def test_revenue_is_forecast_in_bounded_tasks(spark, awkward_data, in_small_task
     forecast, plans = in_small_tasks(learning.revenue_forecast)
     assert f"hashpartitioning(customer_id, {TASKS})" in plans
     assert_same_rows(forecast.collect(), expected)
+
+
+def test_ids_and_links_are_audited_in_bounded_tasks(awkward_data, in_small_tasks):
+    violations, plans = in_small_tasks(exchange.integrity_audit)
+    assert f"hashpartitioning(record_id, {TASKS})" in plans
+    assert f"hashpartitioning(customer_id, {TASKS})" in plans
+    assert_matches_sql(exchange.integrity_audit, violations, awkward_data)
