@@ -83,6 +83,7 @@ def test_failures_are_learnt_and_scored_in_bounded_tasks(spark, awkward_data, in
         revenue.revenue_growth_by_region,
         revenue.cohort_revenue_curve,
         billing.billing_reconciliation,
+        billing.arrears_aging,
     ],
     ids=lambda job: job.__name__,
 )
