@@ -84,6 +84,7 @@ def test_failures_are_learnt_and_scored_in_bounded_tasks(spark, awkward_data, in
         revenue.cohort_revenue_curve,
         billing.billing_reconciliation,
         billing.arrears_aging,
+        revenue.lifetime_value_deciles,
     ],
     ids=lambda job: job.__name__,
 )
