@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnledger.functions.numbers import quotient
 from churnledger.operators.series import stack, steps
-from churnledger.operators.skew import shuffle_width
+from churnledger.operators.skew import shuffle_width, within_keys
 from churnledger.sources.schemas import SchemaError
 from churnledger.sources.workspace import materialize
 
@@ -49,22 +49,26 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row whose `old_copies` and `new_copies` differ.
 
     Raises SchemaError unless both editions have the same columns and types in the same order.
-    Each is read twice, the second time only from the first changed id to the last.
+    Beside a sample of its ids, each is read twice, the second time only from the first changed id
+    to the last.
     """
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*old.columns).agg(
+            F.count_if(F.col("_sign") < 0).alias("old_copies"),
+            F.count_if(F.col("_sign") > 0).alias("new_copies"),
+        )
+
     _require_same_columns(old, new)
     blocks, record_id = materialize(changed_blocks(old, new)), F.col(old.columns[0])
     first_id, last_id = blocks.agg(F.min("first_id"), F.max("last_id")).first()
-    return (
+    suspects = (
         _both(old, new)
         .where(record_id.isNull() | record_id.between(first_id, last_id))
         .join(F.broadcast(blocks.select("_block")), "_block", "left_semi")
-        .groupBy(*old.columns)
-        .agg(
-            F.count_if(F.col("_sign") < 0).alias("old_copies"),
-            F.count_if(F.col("_sign") > 0).alias("new_copies"),
-        )
-        .where(_gain() != 0)
     )
+    counted = within_keys(suspects, old.columns[:1], count_copies, sampled=_both(old, new))
+    return counted.where(_gain() != 0)
 
 
 def removed_rows(differing: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnledger.sources.workspace import materialize, materialize_in_buckets
+
 # A table is thought of as equal shares, several for each task. A key is hot if it fills a share.
 SHARES_PER_TASK = 16
 MAX_SHARES = 16_384
@@ -190,6 +192,12 @@ def without_copies(rows: DataFrame) -> DataFrame:
     return within_keys(rows, rows.columns[:1], lambda some: some.distinct())
 
 
+def stored_without_copies(rows: DataFrame) -> DataFrame:
+    """`without_copies`, computed once. A large result joins on its id without another shuffle."""
+    once, tasks = without_copies(rows), tasks_for(rows.sparkSession, rows.count())
+    return materialize_in_buckets(once, rows.columns[0], tasks) if tasks else materialize(once)
+
+
 def spread_if_narrow(rows: DataFrame, row_id: str) -> DataFrame:
     """Ahead of costly work per row, spread a table of too few files to keep all cores busy."""
     spark = rows.sparkSession

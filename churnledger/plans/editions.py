@@ -14,7 +14,7 @@ from churnledger.operators.branch_files import judge_payment_lines
 from churnledger.operators.customers import mark_presence
 from churnledger.operators.pricing import PriceList
 from churnledger.operators.series import literal_table, stack
-from churnledger.operators.skew import left_join
+from churnledger.operators.skew import left_join, stored_without_copies
 from churnledger.operators.stored_views import store_views
 from churnledger.sources.catalog import is_published, register, require_plain_name
 from churnledger.sources.schemas import BRANCH_FILES, CORE, FEEDS
@@ -154,7 +154,7 @@ def _edition_in(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def _before_and_after_merging(given: Tables) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     old = {"subscriptions": given.subscriptions, "payments": given.payments}
-    once = materialize(given.payments.to(CORE["payments"]).distinct())
+    once = stored_without_copies(given.payments.to(CORE["payments"]))
     update = BookUpdate(old | {"payments": once}, given.subscription_changes.limit(0))
     update.amend(given.subscription_changes)
     update.correct_payments(materialize(judge_payment_lines(given.csv_lines)))

@@ -70,6 +70,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, intermediate_folder(rows.sparkSession))
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `materialize`, for rows in so many partitions by `key`. Joins on it leave them in place.
+
+    Spark writes buckets only through the catalog, so the table has a name until it has been opened.
+    """
+    spark, name = rows.sparkSession, f"intermediate_{uuid.uuid4().hex}"
+    path = Folder(spark, intermediate_folder(spark)).full_path()
+    rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=path)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def discard_intermediates(spark: SparkSession) -> None:
     """Remove the intermediate folders that this process made, and nothing else.
 

@@ -11,7 +11,16 @@ import pytest
 
 from churnledger import Tables
 from churnledger.operators import intervals, skew
-from churnledger.plans import billing, book, exchange, learning, report_pack, revenue, service
+from churnledger.plans import (
+    billing,
+    book,
+    editions,
+    exchange,
+    learning,
+    report_pack,
+    revenue,
+    service,
+)
 from tests.support import assert_matches_sql, assert_rows, assert_same_rows, physical_plan, rows_of
 
 TASKS = 5
@@ -106,3 +115,11 @@ def test_ids_and_links_are_audited_in_bounded_tasks(awkward_data, in_small_tasks
     assert f"hashpartitioning(record_id, {TASKS})" in plans
     assert f"hashpartitioning(customer_id, {TASKS})" in plans
     assert_matches_sql(exchange.integrity_audit, violations, awkward_data)
+
+
+def test_editions_are_compared_in_bounded_tasks(awkward_data, in_small_tasks):
+    changed, plans = in_small_tasks(editions.diff_book_editions)
+    widths = re.findall(r"hashpartitioning\(payment_id, (\d+)\), REPARTITION_BY_NUM", plans)
+    one_edition, both_editions = map(int, widths)
+    assert TASKS == one_edition < both_editions
+    assert_matches_sql(editions.diff_book_editions, changed, awkward_data)
