@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from churnledger.operators import amendments, branch_files, cancellations, installations, orders
 from churnledger.operators.pricing import PriceList, price_subscriptions, price_upsells
 from churnledger.operators.series import stack
+from churnledger.operators.skew import shuffled_if_large
 from churnledger.sources.schemas import CORE, FEEDS
 from churnledger.sources.workspace import materialize
 
@@ -84,7 +85,8 @@ class BookUpdate:
         self.tables[table] = self.tables[table].unionByName(rows.to(CORE[table]))
 
     def _remove(self, table: str, rows: DataFrame) -> None:
-        self.tables[table] = self.tables[table].join(rows, CORE[table].names[0], "left_anti")
+        ids = shuffled_if_large(rows.select(CORE[table].names[0]))
+        self.tables[table] = self.tables[table].join(ids, ids.columns, "left_anti")
 
     def _accept(self, feed: str, judged: DataFrame, outcome: str) -> DataFrame:
         is_accepted = F.col("outcome") == outcome

@@ -103,7 +103,7 @@ def _opening_book(store: Store, data_dir: str) -> tuple[dict[str, DataFrame], Da
     if "last_changes" in store:
         return stored.core(), stored["last_changes"]
     core = stored.core() if is_published(store) else checked_core(spark, data_dir)
-    once = concurrently(lambda name, rows: materialize(rows.to(CORE[name]).distinct()), core)
+    once = concurrently(lambda name, rows: stored_without_copies(rows.to(CORE[name])), core)
     return once, spark.range(0).to(FEEDS["subscription_changes"])
 
 

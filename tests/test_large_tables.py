@@ -123,3 +123,12 @@ def test_editions_are_compared_in_bounded_tasks(awkward_data, in_small_tasks):
     one_edition, both_editions = map(int, widths)
     assert TASKS == one_edition < both_editions
     assert_matches_sql(editions.diff_book_editions, changed, awkward_data)
+
+
+def test_an_update_corrects_payments_without_shuffling_them_again(
+    spark, awkward_data, in_small_tasks
+):
+    customers, plans = in_small_tasks(editions.update_book_from_feeds, database="bucketed_book")
+    assert re.findall(r"intermediate_\w+\[payment_id.*Bucketed: (\w+)", plans) == ["true", "true"]
+    assert spark.catalog.listTables(pattern="intermediate_*") == []
+    assert_matches_sql(editions.update_book_from_feeds, customers, awkward_data)
