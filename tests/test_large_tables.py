@@ -47,7 +47,9 @@ def test_a_book_is_built_without_broadcasting_customers(
     signups = Path(sample_data, "signups.parquet").stat().st_size
     settings("spark.sql.autoBroadcastJoinThreshold", str(2 * signups))
     book.build_and_report_book(spark, sample_data, database="unbroadcast_book")
-    assert "BroadcastHashJoin [customer_id" not in "\n".join(written_plans)
+    building = "\n".join(plan for plan in written_plans if "_editions." not in plan)
+    assert "SortMergeJoin [customer_id" in building
+    assert "BroadcastHashJoin [customer_id" not in building
 
 
 def test_reports_do_not_broadcast_tables_that_are_small_only_when_compressed(
