@@ -15,6 +15,8 @@ from churnledger.llm.words import Words
 # A worker forgets the words it has encoded when their ids come to this many.
 _REMEMBERED_IDS = 1 << 22
 _CHARS_AT_ONCE = 1 << 16
+# New words are encoded in lines of so many, each followed by the marker.
+_WORDS_PER_LINE, _MARKER = 24, b" | "
 _SPACING_PROBE = " It's  one,\ttwo\n\n3 \r\nfour\x0bfive\x0c(six) \u0301é "
 
 
@@ -31,6 +33,7 @@ class Encoder:
         self._tokenizer.no_padding()
         whole, apart = self._encode([_SPACING_PROBE]), self._encode(_SPACING_PROBE.split())
         self._by_word = np.array_equal(whole[0], apart[0])
+        self._marker_ids, _ = self._encode([_MARKER.decode()])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,13 +59,33 @@ class Encoder:
             self._forget()
         slots = np.searchsorted(self._hashes, hashes)
         new = slots == np.searchsorted(self._hashes, hashes, "right")
-        spellings = [word.decode(errors="replace") for word in words.spelled(examples[new])]
-        ids, counts = self._encode(spellings)
+        ids, counts = self._encode_words(words.spelled(examples[new]))
         self._hashes = np.insert(self._hashes, slots[new], hashes[new])
         self._starts = np.insert(self._starts, slots[new], len(self._ids) + bounds_of(counts)[:-1])
         self._counts = np.insert(self._counts, slots[new], counts)
         self._ids = np.concatenate([self._ids, ids])
 
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode`, but in lines, because the tokenizer has a fixed cost for each text.
+
+        Unless a line gives exactly one marker id for each word, its words are encoded one by one.
+        """
+        lines = [words[at : at + _WORDS_PER_LINE] for at in range(0, len(words), _WORDS_PER_LINE)]
+        sizes = np.fromiter(map(len, lines), np.int64)
+        texts = [(_MARKER.join(line) + _MARKER).decode(errors="replace") for line in lines]
+        marked, lengths = self._encode(texts)
+        is_marker = np.isin(marked, self._marker_ids)
+        is_clear = segment_sums(is_marker, bounds_of(lengths)) == sizes
+        clear_words, clear_ids = np.repeat(is_clear, sizes), np.repeat(is_clear, lengths)
+
+        others = [words[word].decode(errors="replace") for word in np.flatnonzero(~clear_words)]
+        counts = np.empty(len(words), np.int64)
+        counts[clear_words] = np.diff(np.flatnonzero(is_marker[clear_ids]), prepend=-1) - 1
+        other_ids, counts[~clear_words] = self._encode(others)
+        ids, from_lines = np.empty(counts.sum(), "<u4"), np.repeat(clear_words, counts)
+        ids[from_lines], ids[~from_lines] = marked[clear_ids & ~is_marker], other_ids
+        return ids, counts
+
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [np.empty(0, "<u4")], []
         for lot in slices_by_weight(np.fromiter(map(len, texts), np.int64), _CHARS_AT_ONCE):

@@ -68,6 +68,19 @@ def test_ids_are_the_tokenizers_own_also_after_forgetting_words(monkeypatch, nam
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_new_words_reach_the_tokenizer_in_lines_even_if_some_hold_the_marker(monkeypatch):
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    encoder, tokenizer = tokenization.Encoder(definition), Tokenizer.from_str(definition)
+    sent, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sent.extend(texts) or encode(texts))
+    texts = [f"word{number}" for number in range(1000)] + ["|", "a|b", "\xa0", ""]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    for _ in range(2):
+        ids, counts = encoder.encode(pa.array(texts))
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+    assert len(sent) < len(texts) / 10
+
+
 def test_pieces_rebuild_every_document_and_fill_their_sequences(spark, settings):
     rows = [(n, prose(n, n * 7 % 150)) for n in range(200)] + ODD_ROWS[:7] + ODD_ROWS[8:]
     docs, shape = documents(spark, rows), SequenceShape(capacity=256)
