@@ -12,7 +12,7 @@ from churnledger.functions.terms import filled, is_paid
 from churnledger.operators.customers import paid_totals
 from churnledger.operators.ordered import key_total, running_total, scan
 from churnledger.operators.series import fill_gaps, stack, steps
-from churnledger.operators.skew import shuffled_if_large, within_keys
+from churnledger.operators.skew import once_within_keys, shuffled_if_large
 from churnledger.sources.workspace import materialize
 
 
@@ -28,15 +28,14 @@ def paid_per_customer(
 
     def summarize(rows: DataFrame) -> DataFrame:
         return (
-            rows.distinct()
-            .groupBy("customer_id", *periods)
+            rows.groupBy("customer_id", *periods)
             .agg(F.count("*").alias("payments"), F.sum("amount").alias("revenue_paid"))
             .join(shuffled_if_large(customers), "customer_id", "left")
         )
 
     paid = receipts(payments).where(F.lit(covered)).withColumns(periods)
     paid = paid.select("payment_id", "customer_id", "amount", *periods)
-    return within_keys(paid, ["customer_id"], summarize, sampled=payments)
+    return once_within_keys(paid, ["customer_id"], summarize, "payment_id", sampled=payments)
 
 
 def by_segment(payments: DataFrame, customers: DataFrame) -> DataFrame:

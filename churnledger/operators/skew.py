@@ -187,6 +187,32 @@ def within_keys(
     return steps(by_keys(rows.where(~is_hot), keys, size)).unionByName(steps(rows.where(is_hot)))
 
 
+def once_within_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    steps: Callable[[DataFrame], DataFrame],
+    row_id: str,
+    sampled: DataFrame,
+) -> DataFrame:
+    """Like `within_keys`, but `steps` gets only one of each group of identical rows.
+
+    Partial aggregation does not reduce rows that nearly all differ. In a large table the hot keys'
+    rows are therefore dealt by `row_id`, which `sampled` must have too, to tasks of bounded size.
+    """
+    size = sampled.count()
+    is_hot = find_hot_keys(sampled, keys, size)
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    result = steps(by_keys(ordinary, keys, size).distinct())
+    if is_hot is None:
+        return result
+    hot = rows.where(is_hot)
+    if tasks_for(rows.sparkSession, size):
+        once = within_keys(hot, [row_id], lambda some: some.distinct(), sampled.where(is_hot))
+    else:
+        once = hot.distinct()
+    return result.unionByName(steps(once))
+
+
 def without_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows of a table whose first column is its id, in tasks of bounded size."""
     return within_keys(rows, rows.columns[:1], lambda some: some.distinct())

@@ -41,6 +41,27 @@ def in_small_tasks(spark, awkward_data, settings, written_plans):
     return run_job
 
 
+@pytest.fixture
+def with_large_account(spark, awkward_data, settings, tiny_shares, written_plans):
+    """Like `in_small_tasks`, but the payments of the largest account alone fill TASKS tasks."""
+
+    def run_job(job):
+        accounts = Tables.from_folder(spark, awkward_data).payments.groupBy("customer_id").count()
+        largest = max(payments for _, payments in accounts.collect())
+        settings("spark.sql.shuffle.partitions", "2")
+        settings(skew.TASK_ROWS_SETTING, str(largest // TASKS))
+        result = job(spark, awkward_data)
+        return result, "\n".join([*written_plans, physical_plan(result)])
+
+    return run_job
+
+
+def tasks_by(key, plans):
+    """The widths of the shuffles by a key that Spark may not merge into fewer tasks."""
+    found = re.findall(rf"hashpartitioning\({key}#\d+L?, (\d+)\), REPARTITION_BY_NUM", plans)
+    return [int(width) for width in found]
+
+
 def test_a_book_is_built_without_broadcasting_customers(
     spark, sample_data, settings, written_plans
 ):
@@ -112,6 +133,20 @@ def test_revenue_is_forecast_in_bounded_tasks(spark, awkward_data, in_small_task
     assert_same_rows(forecast.collect(), expected)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        revenue.revenue_growth_by_region,
+        revenue.revenue_by_segment,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_large_account_gets_as_many_tasks_as_it_fills(awkward_data, with_large_account, job):
+    result, plans = with_large_account(job)
+    assert max(tasks_by("payment_id", plans), default=0) >= TASKS
+    assert_matches_sql(job, result, awkward_data)
+
+
 def test_ids_and_links_are_audited_in_bounded_tasks(awkward_data, in_small_tasks):
     violations, plans = in_small_tasks(exchange.integrity_audit)
     assert f"hashpartitioning(record_id, {TASKS})" in plans

@@ -59,6 +59,24 @@ def test_within_keys_equals_the_plain_steps(facts, names):
     assert rows_of(skew.within_keys(repeated, ["key"], steps)) == rows_of(steps(facts))
 
 
+@pytest.mark.parametrize("task_rows", [1_000, 100_000])
+def test_once_within_keys_equals_the_plain_steps(facts, names, settings, task_rows):
+    def steps(rows):
+        weekly = rows.groupBy("key", (F.col("id") % 7).alias("weekday")).count()
+        return weekly.join(names, "key", "left")
+
+    settings(skew.TASK_ROWS_SETTING, str(task_rows))
+    repeated = facts.union(facts.where("id < 500"))
+    once = skew.once_within_keys(repeated, ["key"], steps, "id", repeated)
+    assert rows_of(once) == rows_of(steps(facts))
+
+
+def test_a_hot_key_loses_its_copies_in_tasks_of_bounded_size(facts, settings):
+    settings(skew.TASK_ROWS_SETTING, "1000")
+    once = skew.once_within_keys(facts, ["key"], lambda rows: rows, "id", facts)
+    assert largest_task(once) < 1200
+
+
 def test_hot_ids_are_filtered_in_the_scan_and_rare_nulls_are_kept(facts, names):
     rare_nulls = materialize(facts.where("key IS NOT NULL OR id < 9"))
     routed = skew.lookup(rare_nulls, materialize(names), on=["key"])
