@@ -148,6 +148,13 @@ def test_a_large_account_gets_as_many_tasks_as_it_fills(awkward_data, with_large
     assert_matches_sql(job, result, awkward_data)
 
 
+def test_a_large_account_is_forecast_in_bounded_tasks(spark, awkward_data, with_large_account):
+    expected = learning.revenue_forecast(spark, awkward_data).collect()
+    forecast, plans = with_large_account(learning.revenue_forecast)
+    assert max(tasks_by("payment_id", plans), default=0) >= TASKS
+    assert_same_rows(forecast.collect(), expected)
+
+
 def test_ids_and_links_are_audited_in_bounded_tasks(awkward_data, in_small_tasks):
     violations, plans = in_small_tasks(exchange.integrity_audit)
     assert f"hashpartitioning(record_id, {TASKS})" in plans
