@@ -22,13 +22,15 @@ from churnledger.operators.accounts import PAYMENT
 from churnledger.operators.customers import paid_totals, with_addon_fees
 from churnledger.operators.ordered import Slices, running_total
 from churnledger.operators.series import stack, steps
-from churnledger.operators.skew import lookup, within_keys
+from churnledger.operators.skew import lookup, once_within_keys, tasks_for
 from churnledger.sources.tables import Tables
 
 
-def billing_terms(tables: Tables, window_end: date, cycle_days: int) -> DataFrame:
+def billing_terms(
+    tables: Tables, window_end: date, cycle_days: int, tasks: int | None = None
+) -> DataFrame:
     """Per subscription, the amount of each charge and the number of charges due."""
-    return with_addon_fees(tables.subscriptions, tables.upsells).select(
+    return with_addon_fees(tables.subscriptions, tables.upsells, tasks).select(
         "customer_id",
         "start_date",
         (F.col("monthly_fee") + F.col("upsell_fee")).cast(MONEY_TOTAL).alias("amount"),
@@ -72,8 +74,7 @@ def reconciliation(
         cycles = F.explode_outer(F.sequence(F.lit(0), F.col("charges") - 1))
         day = F.coalesce("payment_date", _due_date(F.col("cycle"), cycle_days))
         return (
-            rows.distinct()
-            .withColumn("cycle", cycles)
+            rows.withColumn("cycle", cycles)
             .groupBy("customer_id", day.alias("payment_date"))
             .agg(
                 F.bool_or(filled("cycle")).alias("is_due"),
@@ -83,9 +84,10 @@ def reconciliation(
             )
         )
 
-    terms = billing_terms(tables, window_end, cycle_days).where(F.col("charges") > 0)
-    recorded = tables.payments.where(is_attempt()).select(*PAYMENT)
-    compared = within_keys(stack([terms, recorded]), ["customer_id"], compare, tables.payments)
+    tasks = tasks_for(tables.subscriptions.sparkSession, tables.subscriptions.count())
+    terms = billing_terms(tables, window_end, cycle_days, tasks).where(F.col("charges") > 0)
+    both = stack([terms, tables.payments.where(is_attempt()).select(*PAYMENT)])
+    compared = once_within_keys(both, ["customer_id"], compare, "payment_id", tables.payments)
     differs = F.coalesce(F.col("expected_amount") != F.col("charged_amount"), F.lit(True))
     issue = (
         F.when(F.col("attempts") == 0, "missing")

@@ -44,12 +44,19 @@ def addon_fees(upsells: DataFrame) -> DataFrame:
     )
 
 
-def with_addon_fees(customers: DataFrame, upsells: DataFrame) -> DataFrame:
+def with_addon_fees(
+    customers: DataFrame, upsells: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Add upsell_fee, the sum of all add-on fees whatever their dates, and has_upsell.
 
     Here has_upsell means paying for add-ons, so a free one alone does not count.
+    The fees are joined in so many `tasks`, or else in as many as Spark chooses.
     """
-    return left_join(customers, addon_fees(upsells), on=["customer_id"]).withColumns(
+    sides = [customers, addon_fees(upsells)]
+    if tasks:
+        # Both sides, or else Spark would deal the customers like the fees' own grouping.
+        sides = [side.repartition(tasks, "customer_id") for side in sides]
+    return left_join(*sides, on=["customer_id"]).withColumns(
         {"upsell_fee": or_zero("upsell_fee"), "has_upsell": flag(F.col("upsell_fee") > 0)}
     )
 

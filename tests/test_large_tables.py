@@ -139,6 +139,7 @@ def test_revenue_is_forecast_in_bounded_tasks(spark, awkward_data, in_small_task
         revenue.revenue_growth_by_region,
         revenue.revenue_by_segment,
         revenue.cohort_revenue_curve,
+        billing.billing_reconciliation,
     ],
     ids=lambda job: job.__name__,
 )
@@ -155,6 +156,16 @@ def test_a_large_account_is_forecast_in_bounded_tasks(spark, awkward_data, with_
     assert_same_rows(forecast.collect(), expected)
 
 
+def test_subscriptions_meet_their_addons_in_bounded_tasks(spark, awkward_data, settings):
+    subscriptions = Tables.from_folder(spark, awkward_data).subscriptions.count()
+    settings("spark.sql.shuffle.partitions", "2")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings(skew.TASK_ROWS_SETTING, str(math.ceil(subscriptions / 3)))
+    issues = billing.billing_reconciliation(spark, awkward_data)
+    assert 3 in tasks_by("customer_id", physical_plan(issues))
+    assert_matches_sql(billing.billing_reconciliation, issues, awkward_data)
+
+
 def test_ids_and_links_are_audited_in_bounded_tasks(awkward_data, in_small_tasks):
     violations, plans = in_small_tasks(exchange.integrity_audit)
     assert f"hashpartitioning(record_id, {TASKS})" in plans
