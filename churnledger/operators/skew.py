@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnledger.sources.workspace import materialize, materialize_in_buckets
+from churnledger.sources.workspace import copy_into_buckets, materialize, materialize_in_buckets
 
 # A table is thought of as equal shares, several for each task. A key is hot if it fills a share.
 SHARES_PER_TASK = 16
@@ -27,6 +27,9 @@ UNPACKED_FACTOR = 16
 TASK_ROWS_SETTING = "spark.churnledger.taskRows"
 TASK_ROWS = 500_000
 MAX_TASKS = 100_000
+# A stored bucket holds the rows of several such tasks, because each bucket adds many files.
+TASKS_PER_BUCKET = 6
+MAX_BUCKETS = 512
 
 
 class Sample(NamedTuple):
@@ -53,6 +56,17 @@ def tasks_for(spark: SparkSession, size: int) -> int | None:
     return min(max(needed, shuffle_width(spark)), MAX_TASKS)
 
 
+def buckets_for(spark: SparkSession, size: int) -> int | None:
+    """How many stored buckets should hold so many rows; None if a shuffle serves them better.
+
+    It does for few rows, and for so many that their buckets would break up into tiny files.
+    """
+    if (tasks := tasks_for(spark, size)) is None:
+        return None
+    buckets = max(math.ceil(tasks / TASKS_PER_BUCKET), spark.sparkContext.defaultParallelism)
+    return buckets if buckets <= MAX_BUCKETS else None
+
+
 def by_keys(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """Shuffle about `size` rows, which have no hot keys, to tasks of bounded size."""
     tasks = tasks_for(rows.sparkSession, size)
@@ -99,30 +113,42 @@ def is_among(key: Column, values: set) -> Column:
 
 
 def lookup(
-    rows: DataFrame, *tables: DataFrame, on: Sequence[str], sampled: DataFrame | None = None
+    rows: DataFrame,
+    *tables: DataFrame,
+    on: Sequence[str],
+    sampled: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Left-join rows to tables that have at most one row per key.
 
     Tables that are small enough to broadcast are simply joined. Otherwise the rows of hot keys
     stay where they are and get their matches by broadcast, which the number of hot keys bounds,
-    and all other rows take an ordinary join.
+    and all other rows take an ordinary join. For tables stored in so many `buckets` of a single
+    key, those rows are at once copied into matching buckets instead of being shuffled.
     """
     if all(map(_fits_broadcast, tables)):
         return _join_each(rows, tables, on)
     size = (sampled or rows).count()
     is_hot = find_hot_keys(sampled or rows, on, size)
-    return lookup_apart(rows, *tables, on=on, is_hot=is_hot, size=size)
+    return lookup_apart(rows, *tables, on=on, is_hot=is_hot, size=size, buckets=buckets)
 
 
 def lookup_apart(
-    rows: DataFrame, *tables: DataFrame, on: Sequence[str], is_hot: Column | None, size: int = 0
+    rows: DataFrame,
+    *tables: DataFrame,
+    on: Sequence[str],
+    is_hot: Column | None,
+    size: int = 0,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Like `lookup`, for a bounded set of hot keys that is known already, as a stream's must be.
 
     Given the `size` of the rows, they are joined in tasks of bounded size.
     """
     ordinary = rows if is_hot is None else rows.where(~is_hot)
-    if tasks := tasks_for(rows.sparkSession, size):
+    if buckets:
+        ordinary = copy_into_buckets(ordinary, on[0], buckets)
+    elif tasks := tasks_for(rows.sparkSession, size):
         ordinary = ordinary.repartition(tasks, *on)
     joined = left_join(ordinary, *tables, on=on)
     if is_hot is None:

@@ -10,16 +10,20 @@ from churnledger.functions.dates import month_label, month_of
 from churnledger.functions.numbers import flag, or_zero, total
 from churnledger.functions.terms import is_churned, is_paid
 from churnledger.operators.customers import mark_presence
-from churnledger.operators.skew import left_join, lookup
+from churnledger.operators.skew import buckets_for, left_join, lookup
 from churnledger.sources.tables import Tables
+from churnledger.sources.workspace import concurrently, copy_into_buckets
 
 PROFILE = ("region", "age_group", "acquisition_channel", "contract_length_months")
 
 
-def customer_base(tables: Tables, as_of: date | None = None) -> DataFrame:
+def customer_base(
+    tables: Tables, as_of: date | None = None, buckets: int | None = None
+) -> DataFrame:
     """One row per customer: profile, subscription, installation, recent tickets and add-on flag.
 
     Recent tickets are those from 60 days before `as_of` (today by default) onwards.
+    Pass `buckets` if the one-row tables are stored in so many by customer_id.
     """
     today = F.current_date() if as_of is None else F.lit(as_of)
     recent_tickets = (
@@ -27,6 +31,11 @@ def customer_base(tables: Tables, as_of: date | None = None) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.count("*").alias("tickets"), F.avg("resolution_time_hours").alias("hours"))
     )
+    buyers = tables.upsells
+    if buckets:
+        # Otherwise Spark may shuffle the stored tables to match these two small groupings.
+        recent_tickets = recent_tickets.repartition(buckets, "customer_id")
+        buyers = buyers.select("customer_id").distinct().repartition(buckets, "customer_id")
     joined = left_join(
         tables.customers,
         tables.subscriptions,
@@ -34,7 +43,7 @@ def customer_base(tables: Tables, as_of: date | None = None) -> DataFrame:
         recent_tickets,
         on=["customer_id"],
     )
-    return mark_presence(joined, tables.upsells, "has_upsell").select(
+    return mark_presence(joined, buyers, "has_upsell").select(
         "customer_id",
         "signup_date",
         *PROFILE,
@@ -52,15 +61,16 @@ def customer_base(tables: Tables, as_of: date | None = None) -> DataFrame:
     )
 
 
-def payments_enriched(tables: Tables) -> DataFrame:
-    """Every payment row with its customer's profile and the subscription's present state."""
-    joined = lookup(tables.payments, tables.customers, tables.subscriptions, on=["customer_id"])
+def payments_enriched(tables: Tables, buckets: int | None = None) -> DataFrame:
+    """Every payment row with its customer's profile and the subscription's present state.
+
+    Pass `buckets` if customers and subscriptions are stored in so many by customer_id.
+    """
+    shown = ("payment_id", "customer_id", "payment_date", "amount", "payment_status")
+    accounts = tables.customers, tables.subscriptions
+    joined = lookup(tables.payments.select(*shown), *accounts, on=["customer_id"], buckets=buckets)
     return joined.select(
-        "payment_id",
-        "customer_id",
-        "payment_date",
-        "amount",
-        "payment_status",
+        *shown,
         *PROFILE,
         "subscription_id",
         "monthly_fee",
@@ -70,9 +80,11 @@ def payments_enriched(tables: Tables) -> DataFrame:
     )
 
 
-def churn_drivers(tables: Tables, as_of: date | None = None) -> DataFrame:
+def churn_drivers(
+    tables: Tables, as_of: date | None = None, buckets: int | None = None
+) -> DataFrame:
     """Nine features and the churn label for each customer, taken from `customer_base`."""
-    return customer_base(tables, as_of).select(
+    return customer_base(tables, as_of, buckets).select(
         "customer_id",
         *PROFILE,
         "install_delay_days",
@@ -103,12 +115,32 @@ def monthly_kpis(tables: Tables) -> DataFrame:
 
 def register_views(tables: Tables, as_of: date | None = None) -> dict[str, DataFrame]:
     """Define the four views by name for spark.sql, replacing earlier definitions."""
-    views = {
-        "v_customer_base": customer_base(tables, as_of),
-        "v_payments_enriched": payments_enriched(tables),
-        "v_churn_drivers": churn_drivers(tables, as_of),
-        "v_monthly_kpis": monthly_kpis(tables),
-    }
+    views = _by_name(tables, as_of)
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return views
+
+
+def in_buckets(tables: Tables, as_of: date | None = None) -> dict[str, DataFrame] | None:
+    """The four views of a large book, made ready to be read whole; None if that would not pay.
+
+    Three views join on customer_id, and each would shuffle its tables anew. Here the tables are
+    copied once into compressed buckets of that id, which all the joins then share.
+    """
+    buckets = buckets_for(tables.payments.sparkSession, tables.payments.count())
+    if buckets is None:
+        return None
+    joined = {name: tables[name] for name in ("customers", "subscriptions", "installations")}
+    stored = concurrently(lambda _, rows: copy_into_buckets(rows, "customer_id", buckets), joined)
+    return _by_name(Tables.of(**tables.core() | stored), as_of, buckets)
+
+
+def _by_name(
+    tables: Tables, as_of: date | None, buckets: int | None = None
+) -> dict[str, DataFrame]:
+    return {
+        "v_customer_base": customer_base(tables, as_of, buckets),
+        "v_payments_enriched": payments_enriched(tables, buckets),
+        "v_churn_drivers": churn_drivers(tables, as_of, buckets),
+        "v_monthly_kpis": monthly_kpis(tables),
+    }

@@ -55,7 +55,8 @@ def run_sql(statement: str, spark: SparkSession, data_dir: str, as_of: date | No
 
 def export_views(tables: Tables, folder: str, as_of: date | None = None) -> dict[str, DataFrame]:
     """Define the views by name, as of today by default, export them and open the exports."""
-    return export_csv(views.register_views(tables, as_of), folder)
+    defined = views.register_views(tables, as_of)
+    return export_csv(views.in_buckets(tables, as_of) or defined, folder)
 
 
 def create_and_export_views(

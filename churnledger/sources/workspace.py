@@ -10,7 +10,7 @@ from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from churnledger.sources.folders import Folder
 
@@ -73,11 +73,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Like `materialize`, for rows in so many partitions by `key`. Joins on it leave them in place.
 
-    Spark writes buckets only through the catalog, so the table has a name until it has been opened.
+    Each bucket is sorted by the key.
     """
-    spark, name = rows.sparkSession, f"intermediate_{uuid.uuid4().hex}"
-    path = Folder(spark, intermediate_folder(spark)).full_path()
-    rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=path)
+    return _save_buckets(rows.sparkSession, rows.write.bucketBy(buckets, key).sortBy(key))
+
+
+def copy_into_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Store rows by `key` in place of a shuffle, which would take more than twice the disk.
+
+    Every task writes a file for each bucket, so the buckets should be few and large.
+    """
+    writer = rows.write.bucketBy(buckets, key).option("compression", "zstd")
+    return _save_buckets(rows.sparkSession, writer)
+
+
+def _save_buckets(spark: SparkSession, writer: DataFrameWriter) -> DataFrame:
+    """Spark writes buckets only through the catalog, so the table has a name until it is opened."""
+    name = f"intermediate_{uuid.uuid4().hex}"
+    writer.saveAsTable(name, "parquet", path=Folder(spark, intermediate_folder(spark)).full_path())
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return stored

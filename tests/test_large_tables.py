@@ -11,6 +11,7 @@ import pytest
 
 from churnledger import Tables
 from churnledger.operators import intervals, skew
+from churnledger.operators.views import in_buckets
 from churnledger.plans import (
     billing,
     book,
@@ -20,6 +21,7 @@ from churnledger.plans import (
     report_pack,
     revenue,
     service,
+    views,
 )
 from tests.support import assert_matches_sql, assert_rows, assert_same_rows, physical_plan, rows_of
 
@@ -188,3 +190,32 @@ def test_an_update_corrects_payments_without_shuffling_them_again(
     assert re.findall(r"intermediate_\w+\[payment_id.*Bucketed: (\w+)", plans) == ["true", "true"]
     assert spark.catalog.listTables(pattern="intermediate_*") == []
     assert_matches_sql(editions.update_book_from_feeds, customers, awkward_data)
+
+
+def test_large_views_are_exported_without_shuffling_their_tables(
+    spark, awkward_data, in_small_tasks, tiny_shares, tmp_path
+):
+    def exported_lines(folder):
+        files = [(file.parent.name, file.read_bytes()) for file in folder.glob("*.csv/part-*")]
+        split = [(view, *text.split(b"\n")[:-1]) for view, text in files]
+        return sorted((view, header, line) for view, header, *lines in split for line in lines)
+
+    small, large = tmp_path / "small", tmp_path / "large"
+    expected = rows_of(views.export_closing_views(spark, awkward_data, output_dir=str(small)))
+    totals, plans = in_small_tasks(views.export_closing_views, output_dir=str(large))
+    assert re.findall(r"intermediate_\w+\[payment_id.*Bucketed: (\w+)", plans) == ["true"]
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n\W*(\w+)", plans)
+    assert plans.count("Bucketed: true") == 9 and set(shuffled) == {"HashAggregate"}
+    assert rows_of(totals) == expected
+    assert exported_lines(large) == exported_lines(small) != []
+    assert "intermediate_" not in physical_plan(spark.table("v_payments_enriched"))
+
+
+def test_customers_stay_in_their_buckets_when_shuffles_are_wider(spark, awkward_data, settings):
+    tables, cores = Tables.from_folder(spark, awkward_data), spark.sparkContext.defaultParallelism
+    settings("spark.sql.shuffle.partitions", str(3 * cores))
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings(skew.TASK_ROWS_SETTING, str(tables.payments.count() // (2 * cores)))
+    plan = physical_plan(in_buckets(tables)["v_customer_base"])
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n\W*(\w+)", plan)
+    assert plan.count("Bucketed: true") == 3 and set(shuffled) == {"HashAggregate"}
