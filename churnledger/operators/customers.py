@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnledger import rules
 from churnledger.functions.numbers import flag, or_zero, total
 from churnledger.functions.terms import filled, is_paid
-from churnledger.operators.skew import left_join, shuffled_if_large, within_keys
+from churnledger.operators.skew import left_join, once_within_keys, shuffled_if_large
 from churnledger.sources.tables import Tables
 
 _FLAG_SOURCES = {"has_ticket": "support_tickets", "has_upsell": "upsells"}
@@ -111,8 +111,8 @@ def paid_totals(payments: DataFrame) -> DataFrame:
     """What each customer has paid in all, as paid_total."""
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.distinct().groupBy("customer_id").agg(F.sum("amount").alias("paid_total"))
+        return rows.groupBy("customer_id").agg(F.sum("amount").alias("paid_total"))
 
     paid = payments.where(is_paid() & filled("customer_id", "amount"))
     paid = paid.select("payment_id", "customer_id", "amount")
-    return within_keys(paid, ["customer_id"], add_up, sampled=payments)
+    return once_within_keys(paid, ["customer_id"], add_up, "payment_id", sampled=payments)

@@ -133,15 +133,23 @@ class Slices:
         is_first = F.row_number().over(self._in_slice) == F.rank().over(self._in_slice)
         return self.assign(rows).withColumn("_first", is_first).where("_first").drop("_first")
 
-    def scan(self, rows: DataFrame, raw: DataFrame | None = None, **measures: Measure) -> DataFrame:
+    def scan(
+        self,
+        rows: DataFrame,
+        raw: DataFrame | None = None,
+        tasks: int | None = None,
+        **measures: Measure,
+    ) -> DataFrame:
         """Add one column per measure to rows that have been assigned their slices.
 
         `raw` may hold the same rows before their copies were dropped. Where copies do not matter
         the slices are summarized from it, which spares the cut keys a second shuffle.
+        The slices are sorted in so many `tasks`, or else in as many as Spark chooses.
         """
         values = {name: measure.value for name, measure in measures.items()}
         within = {name: m.over_rows(name, self._in_slice) for name, m in measures.items()}
-        local = rows.withColumns(values).withColumns(within)
+        dealt = rows.repartition(tasks, *self.keys, SLICE) if tasks else rows
+        local = dealt.withColumns(values).withColumns(within)
         if not self._cuts:
             return local
 
@@ -187,16 +195,18 @@ def scan(
     *,
     distinct: bool = False,
     sampled: DataFrame | None = None,
+    tasks: int | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, each taken over a key's rows in `order`.
 
     `rows` is read more than once, so it should be a stored table or little more than one.
     The cuts are taken from `sampled`, if given. With `distinct`, identical rows count once.
+    The rows are sorted in so many `tasks`, or else in as many as Spark chooses.
     """
     slices = Slices(sampled or rows, keys, order)
     assigned = slices.assign_distinct(rows) if distinct else slices.assign(rows)
-    return slices.scan(assigned, rows, **measures).drop(SLICE)
+    return slices.scan(assigned, rows, tasks, **measures).drop(SLICE)
 
 
 def number_rows(

@@ -12,7 +12,7 @@ from churnledger.functions.terms import filled, is_paid
 from churnledger.operators.customers import paid_totals
 from churnledger.operators.ordered import key_total, running_total, scan
 from churnledger.operators.series import fill_gaps, stack, steps
-from churnledger.operators.skew import once_within_keys, shuffled_if_large
+from churnledger.operators.skew import lookup_apart, once_within_keys, shuffled_if_large, tasks_for
 from churnledger.sources.workspace import materialize
 
 
@@ -169,12 +169,14 @@ def recognized(payments: DataFrame, service_days: int = rules.CYCLE_DAYS) -> Dat
 
 def value_deciles(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Rank all customers exactly by what they have paid, and describe each tenth."""
-    values = customers.join(paid_totals(payments), "customer_id", "left")
+    paid, size = paid_totals(payments), customers.count()
+    values = lookup_apart(customers, paid, on=["customer_id"], is_hot=None, size=size)
     values = materialize(values.select("customer_id", or_zero("paid_total").alias("value")))
     ranked = scan(
         values.withColumn("highest_first", -F.col("value")),
         [],
         ["highest_first", "customer_id"],
+        tasks=tasks_for(customers.sparkSession, size),
         rank=running_total(F.lit(1)),
         size=key_total(F.lit(1)),
     )

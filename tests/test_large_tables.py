@@ -142,6 +142,8 @@ def test_revenue_is_forecast_in_bounded_tasks(spark, awkward_data, in_small_task
         revenue.revenue_by_segment,
         revenue.cohort_revenue_curve,
         billing.billing_reconciliation,
+        revenue.lifetime_value_deciles,
+        billing.arrears_aging,
     ],
     ids=lambda job: job.__name__,
 )
@@ -168,6 +170,18 @@ def test_subscriptions_meet_their_addons_in_bounded_tasks(spark, awkward_data, s
     assert_matches_sql(billing.billing_reconciliation, issues, awkward_data)
 
 
+def test_customers_are_valued_and_ranked_in_bounded_tasks(
+    spark, awkward_data, settings, tiny_shares, written_plans
+):
+    customers = Tables.from_folder(spark, awkward_data).customers.count()
+    settings("spark.sql.shuffle.partitions", "2")
+    settings(skew.TASK_ROWS_SETTING, str(math.ceil(customers / 3)))
+    deciles = revenue.lifetime_value_deciles(spark, awkward_data)
+    assert 3 in tasks_by("customer_id", "\n".join(written_plans))
+    assert tasks_by("_slice", physical_plan(deciles)) == [3]
+    assert_matches_sql(revenue.lifetime_value_deciles, deciles, awkward_data)
+
+
 def test_ids_and_links_are_audited_in_bounded_tasks(awkward_data, in_small_tasks):
     violations, plans = in_small_tasks(exchange.integrity_audit)
     assert f"hashpartitioning(record_id, {TASKS})" in plans
