@@ -27,6 +27,8 @@ UNPACKED_FACTOR = 16
 TASK_ROWS_SETTING = "spark.churnledger.taskRows"
 TASK_ROWS = 500_000
 MAX_TASKS = 100_000
+# A key is also hot if so many of its size would fill such a task, however large the table is.
+HOT_KEYS_PER_TASK = 2
 # A stored bucket holds the rows of several such tasks, because each bucket adds many files.
 TASKS_PER_BUCKET = 6
 MAX_BUCKETS = 512
@@ -73,14 +75,15 @@ def by_keys(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
-def sample_shares(rows: DataFrame, size: int | None = None) -> Sample | None:
+def sample_shares(rows: DataFrame, size: int | None = None, wanted: int = 0) -> Sample | None:
     """About MAX_SHARES x SAMPLES_PER_SHARE rows at most; None if too few rows to divide.
 
-    `size` is the number of rows, if they have been counted already.
+    `size` is the number of rows, if they have been counted already. `wanted` asks for more shares
+    than the width of a shuffle gives.
     """
     spark, size = rows.sparkSession, rows.count() if size is None else size
     smallest = int(spark.conf.get(MIN_SHARE_ROWS_SETTING, str(MIN_SHARE_ROWS)))
-    shares = min(SHARES_PER_TASK * shuffle_width(spark), MAX_SHARES, size // smallest)
+    shares = min(max(SHARES_PER_TASK * shuffle_width(spark), wanted), MAX_SHARES, size // smallest)
     if shares < 2:
         return None
     per_share = min(SAMPLES_PER_SHARE, size // shares)
@@ -98,8 +101,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], size: int | None = None)
 
 
 def hot_values(rows: DataFrame, key: Column, size: int | None = None) -> set:
-    """The values of a key that fill a share of the rows, about MAX_SHARES at most."""
-    sample = sample_shares(rows, size)
+    """The values of a key that fill a share of the rows, about MAX_SHARES at most.
+
+    A larger table gets more shares, not larger ones, so any other value's rows fit in one task.
+    """
+    size = rows.count() if size is None else size
+    tasks = tasks_for(rows.sparkSession, size) or 0
+    sample = sample_shares(rows, size, wanted=HOT_KEYS_PER_TASK * tasks)
     if sample is None:
         return set()
     counts = sample.rows.groupBy(key).count()

@@ -23,7 +23,14 @@ from churnledger.plans import (
     service,
     views,
 )
-from tests.support import assert_matches_sql, assert_rows, assert_same_rows, physical_plan, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    write_tables,
+)
 
 TASKS = 5
 
@@ -64,6 +71,19 @@ def tasks_by(key, plans):
     return [int(width) for width in found]
 
 
+def write_book(folder, customers, payers):
+    """A made-up book of so many customers, with one payment for each entry of `payers`."""
+    return write_tables(
+        folder,
+        customers="\n".join(f"{n},2025-01-01,Madrid,25-34,Web,24" for n in range(customers)),
+        payments="\n".join(
+            f"{n},{payer},2025-{n % 12 + 1:02}-15,30.00,paid,2026-01-01T00:00"
+            for n, payer in enumerate(payers)
+        ),
+        price_rules="Madrid,region,0.00",
+    )
+
+
 def test_a_book_is_built_without_broadcasting_customers(
     spark, sample_data, settings, written_plans
 ):
@@ -160,6 +180,15 @@ def test_a_large_account_is_forecast_in_bounded_tasks(spark, awkward_data, with_
     assert_same_rows(forecast.collect(), expected)
 
 
+def test_a_cohorts_account_is_spread_once_it_fills_a_task(spark, settings, tiny_shares, tmp_path):
+    folder = write_book(tmp_path, customers=2901, payers=[0] * 100 + [*range(1, 2901)])
+    settings("spark.sql.shuffle.partitions", "1")
+    settings(skew.TASK_ROWS_SETTING, "50")
+    curve = revenue.cohort_revenue_curve(spark, folder)
+    assert tasks_by("payment_id", physical_plan(curve)) == [2]
+    assert_matches_sql(revenue.cohort_revenue_curve, curve, folder)
+
+
 def test_subscriptions_meet_their_addons_in_bounded_tasks(spark, awkward_data, settings):
     subscriptions = Tables.from_folder(spark, awkward_data).subscriptions.count()
     settings("spark.sql.shuffle.partitions", "2")

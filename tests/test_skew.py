@@ -77,6 +77,15 @@ def test_a_hot_key_loses_its_copies_in_tasks_of_bounded_size(facts, settings):
     assert largest_task(once) < 1200
 
 
+def test_a_key_that_overfills_a_task_is_spread_however_small_its_share(spark, settings):
+    settings("spark.sql.shuffle.partitions", "1")
+    settings(skew.TASK_ROWS_SETTING, "500")
+    rows = spark.range(ROWS, numPartitions=8).selectExpr("IF(id % 30 = 0, 0, id) AS key", "id")
+    once = skew.once_within_keys(rows, ["key"], lambda some: some, "id", rows)
+    assert largest_task(once) < 600
+    assert rows_of(once) == rows_of(rows)
+
+
 def test_hot_ids_are_filtered_in_the_scan_and_rare_nulls_are_kept(facts, names):
     rare_nulls = materialize(facts.where("key IS NOT NULL OR id < 9"))
     routed = skew.lookup(rare_nulls, materialize(names), on=["key"])
