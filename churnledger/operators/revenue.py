@@ -35,7 +35,9 @@ def paid_per_customer(
 
     paid = receipts(payments).where(F.lit(covered)).withColumns(periods)
     paid = paid.select("payment_id", "customer_id", "amount", *periods)
-    return once_within_keys(paid, ["customer_id"], summarize, "payment_id", sampled=payments)
+    return once_within_keys(
+        paid, ["customer_id"], summarize, "payment_id", payments, joined_size=customers.count()
+    )
 
 
 def by_segment(payments: DataFrame, customers: DataFrame) -> DataFrame:

@@ -227,16 +227,18 @@ def once_within_keys(
     steps: Callable[[DataFrame], DataFrame],
     row_id: str,
     sampled: DataFrame,
+    joined_size: int = 0,
 ) -> DataFrame:
     """Like `within_keys`, but `steps` gets only one of each group of identical rows.
 
     Partial aggregation does not reduce rows that nearly all differ. In a large table the hot keys'
     rows are therefore dealt by `row_id`, which `sampled` must have too, to tasks of bounded size.
+    A table that `steps` joins lands in the same tasks, so its `joined_size` rows count as well.
     """
     size = sampled.count()
     is_hot = find_hot_keys(sampled, keys, size)
     ordinary = rows if is_hot is None else rows.where(~is_hot)
-    result = steps(by_keys(ordinary, keys, size).distinct())
+    result = steps(by_keys(ordinary, keys, max(size, joined_size)).distinct())
     if is_hot is None:
         return result
     hot = rows.where(is_hot)

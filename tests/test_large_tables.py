@@ -189,6 +189,21 @@ def test_a_cohorts_account_is_spread_once_it_fills_a_task(spark, settings, tiny_
     assert_matches_sql(revenue.cohort_revenue_curve, curve, folder)
 
 
+def test_many_customers_with_few_payments_are_forecast_in_bounded_tasks(
+    spark, settings, written_plans, tmp_path
+):
+    folder = write_book(tmp_path, customers=100 * TASKS, payers=range(60))
+    expected = learning.revenue_forecast(spark, folder).collect()
+    settings("spark.sql.shuffle.partitions", "2")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings(skew.TASK_ROWS_SETTING, "100")
+    forecast = learning.revenue_forecast(spark, folder).collect()
+    widths = re.findall(r"hashpartitioning\(customer_id#\d+L, (\d+)\)", written_plans[-1])
+    assert widths == [str(TASKS)] * 2
+    assert [row.actual_revenue for row in forecast] == [150.0] * 3
+    assert_same_rows(forecast, expected)
+
+
 def test_subscriptions_meet_their_addons_in_bounded_tasks(spark, awkward_data, settings):
     subscriptions = Tables.from_folder(spark, awkward_data).subscriptions.count()
     settings("spark.sql.shuffle.partitions", "2")
